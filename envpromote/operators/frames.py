@@ -1,0 +1,82 @@
+"""Shapes that recur when one job covers many tables."""
+
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from envpromote.model import ID
+
+Tables = Mapping[str, DataFrame]
+
+
+def pick(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The named tables."""
+    return {name: tables[name] for name in names}
+
+
+def row_id() -> Column:
+    """The id as text, so that tables with different id types fit into one result."""
+    return F.col(ID).cast("string").alias("row_id")
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames, matched by column name; missing columns are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def labelled(rows: DataFrame, **labels: object) -> DataFrame:
+    """The rows with constant columns in front."""
+    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+
+
+def stack(tables: Tables, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring every table into one shape and stack them under `table_name`, for a single job."""
+    return union_all(labelled(shape(rows), table_name=name) for name, rows in tables.items())
+
+
+def constant(value: object, data_type: str) -> Column:
+    """A nested Python value as a literal of `data_type`."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A job's own bookkeeping, such as one action per table, as a frame that can be joined."""
+    fields = ",".join(":".join(field.split()) for field in schema.split(","))
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(rows, f"array<struct<{fields}>>")))
+
+
+def cells(label: str, values: Mapping[str, Sequence[Column]]) -> Column:
+    """A generator of one row per entry of `values`: its key as `label`, then its columns."""
+    return F.inline(
+        F.array(*(F.struct(F.lit(key).alias(label), *columns) for key, columns in values.items()))
+    )
+
+
+def one_row_per_label(
+    facts: DataFrame, keys: Sequence[str], label: str, labels: Sequence[str]
+) -> DataFrame:
+    """Give every group of `keys` a row for each of `labels`, with nulls where it had none.
+
+    A group may hold each label once, which bounds its size. A null label only marks its presence.
+    """
+    values = F.struct(*(name for name in facts.columns if name not in (*keys, label)))
+    entry = F.when(F.col(label).isNotNull(), F.struct(label, values))
+    return (
+        facts.groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("_by_label"))
+        .withColumn(label, F.explode(constant(list(labels), "array<string>")))
+        .withColumn("_values", F.try_element_at("_by_label", F.col(label)))
+        .select(*keys, label, "_values.*")
+    )
+
+
+def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is evaluated once per row.
+
+    The optimizer copies a plain column's expression into every filter that uses it. It cannot
+    do so through a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

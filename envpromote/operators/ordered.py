@@ -1,0 +1,97 @@
+"""Running aggregates over ordered groups of any size.
+
+A window sorts each group in one task. Here a group is cut into consecutive blocks: a window runs
+within each block, and a second one carries a single total per block across the group.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from envpromote.functions.columns import all_of
+from envpromote.operators.skew import is_small
+from envpromote.sources.scratch import materialize
+
+_BLOCK = "_block"
+_CARRIED = "_carried"
+
+
+def with_preceding_sum(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column | None = None,
+) -> DataFrame:
+    """Add the sum of `value` over the earlier rows of the same group; 0 for the first.
+
+    `order` must be unique within a group. `block` may number stretches of bounded size in
+    ascending order; without it, the blocks are cut by range partitioning. Rows with a null key
+    belong to no group and get null.
+    """
+
+    def add(near: Column, far: Column) -> Column:
+        return F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0))
+
+    return _with_preceding(rows, name, F.sum, add, value, keys, order, block)
+
+
+def with_preceding_last(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column | None = None,
+) -> DataFrame:
+    """Add the last non-null `value` among the earlier rows of the same group, if there is one.
+
+    The arguments are those of `with_preceding_sum`.
+    """
+    placed = F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))
+
+    def nearest(near: Column, far: Column) -> Column:
+        return F.coalesce(near, far)["_value"]
+
+    return _with_preceding(rows, name, F.max, nearest, placed, keys, order, block)
+
+
+def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _with_preceding(
+    rows: DataFrame,
+    name: str,
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+    value: Column,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column | None,
+) -> DataFrame:
+    in_group = all_of(F.col(key).isNotNull() for key in keys)
+    if block is None and is_small(rows):
+        near = aggregate(value).over(_earlier(keys, order))
+        return rows.withColumn(name, F.when(in_group, combine(near, F.lit(None))))
+
+    if block is None:
+        # Range boundaries come from a sample, so they are fixed by writing the rows out.
+        ranged = rows.repartitionByRange(*keys, *order)
+        blocks = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+    else:
+        blocks = rows.withColumn(_BLOCK, block)
+    block_keys = [*keys, _BLOCK]
+    carried = (
+        blocks.groupBy(*block_keys)
+        .agg(aggregate(value).alias(_CARRIED))
+        .withColumn(_CARRIED, aggregate(F.col(_CARRIED)).over(_earlier(keys, [_BLOCK])))
+    )
+    near = aggregate(value).over(_earlier(block_keys, order))
+    return (
+        blocks.join(carried, block_keys, "left")
+        .withColumn(name, F.when(in_group, combine(near, F.col(_CARRIED))))
+        .drop(_BLOCK, _CARRIED)
+    )

@@ -1,0 +1,51 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Such keys are the rule here: one environment holds most of the content, one placeholder image or
+service account is named by a tenth of all rows, and null references are more common still.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key that holds more than this share of the rows is spread over all shuffle partitions.
+HOT_SHARE = 0.01
+
+_SALT = "_salt"
+
+
+def is_small(rows: DataFrame) -> bool:
+    """True if Spark's size estimate for the rows is within the session's broadcast threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def join_hot_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """Join `rows`, in which some keys may be very frequent, with `other`.
+
+    A small `other` is broadcast by Spark and `rows` do not move. Otherwise one pass finds the hot
+    keys, at most 1 / HOT_SHARE of them. Their rows are salted by a hash of `spread_by`, which a
+    retried task reproduces, and only their partners in `other` are copied for every salt.
+    `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    """
+    if is_small(other):
+        return rows.join(other, list(keys), how)
+    # Both sides hash the keys in the same types, or they would disagree on which are hot.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(key_hash.isin(hot), partitions).otherwise(1)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def with_group_size(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], name: str
+) -> DataFrame:
+    """Add the number of rows that share the keys, without gathering a group as a window would."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").cast("int").alias(name))
+    return join_hot_keys(rows, sizes, keys, spread_by, "inner")

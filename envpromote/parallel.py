@@ -1,0 +1,32 @@
+"""Submit independent Spark actions together, so that small tables do not leave a cluster idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_CONCURRENT_ACTIONS = 8
+
+Result = TypeVar("Result")
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run the actions side by side and return their results in order.
+
+    A failure is raised only when the other actions have ended, so that nothing is still writing
+    while the caller handles it.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
+
+
+def for_each(
+    spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
+) -> dict[str, Result]:
+    """Call `action` for all names side by side and return the results by name."""
+    names = list(names)
+    return dict(zip(names, together(spark, *(partial(action, name) for name in names))))

@@ -1,0 +1,27 @@
+"""A Spark session with the settings that the jobs are tuned for."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Splitting an oversized join partition is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Recording the Python call site of every column expression slows wide plans down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or reuse a session; without `master`, the one given to `spark-submit` applies."""
+    builder = SparkSession.builder.appName("envpromote")
+    if master:
+        builder = builder.master(master)
+    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

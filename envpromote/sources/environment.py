@@ -1,0 +1,134 @@
+"""An environment as the jobs see it: named tables, each with its rows and declared structure."""
+
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, replace
+from typing import Protocol
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from envpromote.functions.columns import named
+
+
+@dataclass(frozen=True)
+class ColumnSpec:
+    """A column as the database declares it; `data_type` is the database's name for the type."""
+
+    name: str
+    data_type: str
+    nullable: bool = True
+    default: str | None = None
+    primary: bool = False
+    ref_table: str | None = None
+    ref_column: str | None = None
+    on_delete: str | None = None
+
+
+Structure = tuple[ColumnSpec, ...]
+
+
+@dataclass(frozen=True)
+class Table:
+    """Rows with their structure.
+
+    The two need not agree: shared storage holds the columns of all environments, and a catalog
+    may declare columns of which no values are stored.
+    """
+
+    rows: DataFrame
+    structure: Structure
+
+    @classmethod
+    def as_stored(cls, rows: DataFrame) -> "Table":
+        """A table that declares exactly the columns that its rows have."""
+        specs = (ColumnSpec(field.name, field.dataType.simpleString()) for field in rows.schema)
+        return cls(rows, tuple(specs))
+
+    @property
+    def declared_columns(self) -> list[str]:
+        """The columns that are both declared and stored, in declared order."""
+        return [spec.name for spec in self.structure if spec.name in self.rows.columns]
+
+    def declared(self) -> "Table":
+        """The table without the stored columns that it does not declare."""
+        return self.with_rows(self.rows.select(*map(named, self.declared_columns)))
+
+    def with_rows(self, rows: DataFrame) -> "Table":
+        """The same structure over other rows."""
+        return replace(self, rows=rows)
+
+    def emptied(self) -> "Table":
+        """The table without rows."""
+        return self.with_rows(self.rows.where("false"))
+
+    def extended(self, rows: DataFrame) -> "Table":
+        """The table with more rows."""
+        return self.with_rows(self.rows.unionByName(rows, allowMissingColumns=True))
+
+
+@dataclass(frozen=True)
+class Environment:
+    """The tables of one environment at one moment; `release` counts the changes published."""
+
+    name: str
+    tables: Mapping[str, Table]
+    release: int = 0
+
+    @property
+    def rows(self) -> dict[str, DataFrame]:
+        """The rows of each table by name."""
+        return {name: table.rows for name, table in self.tables.items()}
+
+    def structure_of(self, name: str) -> Structure:
+        """The structure of a table, which is empty if the environment lacks the table."""
+        return self.tables[name].structure if name in self.tables else ()
+
+    def only(self, names: Collection[str]) -> "Environment":
+        """The part of the environment that `names` lists."""
+        return replace(self, tables={n: table for n, table in self.tables.items() if n in names})
+
+    def without(self, names: Collection[str]) -> "Environment":
+        """The part of the environment that `names` does not list."""
+        return self.only(self.tables.keys() - set(names))
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """Where a table's rows were written. Without a location, only the structure is new."""
+
+    structure: Structure
+    location: str | None = None
+    schema: StructType | None = None
+
+    def to_json(self) -> dict:
+        """The form in which manifests and run records hold the table."""
+        document = {"structure": [asdict(spec) for spec in self.structure]}
+        if self.location is not None:
+            document |= {"location": self.location, "schema": self.schema.jsonValue()}
+        return document
+
+    @classmethod
+    def from_json(cls, document: Mapping) -> "StoredTable":
+        """The reverse of `to_json`."""
+        structure = tuple(ColumnSpec(**spec) for spec in document["structure"])
+        if "location" not in document:
+            return cls(structure)
+        return cls(structure, document["location"], StructType.fromJson(document["schema"]))
+
+
+class Store(Protocol):
+    """Holds environments and changes them in two steps, so that no reader sees half a change."""
+
+    def read(self, env: str) -> Environment:
+        """The environment as last published."""
+
+    def stage(self, env: str, name: str, table: Table) -> StoredTable:
+        """Write a table where readers of the environment do not see it yet."""
+
+    def publish(
+        self, env: str, staged: Mapping[str, StoredTable], dropped: Collection[str], after: int
+    ) -> None:
+        """Show the staged tables and hide the dropped ones at once, on top of release `after`.
+
+        Repeating a call that went through changes nothing.
+        """

@@ -1,0 +1,115 @@
+"""Files and folders on any file system that Spark can reach. Nothing here overwrites a path."""
+
+import json
+import re
+import uuid
+from dataclasses import dataclass, field
+from functools import cached_property
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
+
+from envpromote.errors import ConflictError
+
+_UNSAFE_IN_NAME = re.compile(r"\A[_.]|[^A-Za-z0-9_.-]")
+
+
+def safe_name(text: str) -> str:
+    """The text as one path segment; characters that paths or globs treat specially are escaped."""
+    return _UNSAFE_IN_NAME.sub(lambda found: f"~{found[0].encode().hex()}~", text)
+
+
+@dataclass(frozen=True)
+class Location:
+    """A path together with the session that reads and writes it."""
+
+    spark: SparkSession = field(repr=False, compare=False)
+    path: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def fresh(self, prefix: str) -> "Location":
+        """A child that no other run or attempt uses."""
+        return self / f"{safe_name(prefix)}-{uuid.uuid4().hex}"
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Write the rows here as a new Parquet table and return them as read back."""
+        rows.write.parquet(self.path)
+        return self.read(rows.schema)
+
+    def write_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Like `write`, and also return an aggregate that is taken as the rows go by."""
+        observation = Observation()
+        written = self.write(rows.observe(observation, measure.alias("measure")))
+        return written, observation.get["measure"]
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The Parquet table here, with the schema of its files unless one is given."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path)
+
+    def exists(self) -> bool:
+        """True if there is a file or a folder here."""
+        return self._file_system.exists(self._hadoop_path)
+
+    def make_folder(self) -> None:
+        """Make sure that there is a folder here."""
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        children = self._file_system.listStatus(self._hadoop_path)
+        return sorted(child.getPath().getName() for child in children)
+
+    def size(self) -> tuple[int, int]:
+        """The number of data files in this folder and their bytes."""
+        if not self.exists():
+            return 0, 0
+        summary = self._file_system.getContentSummary(self._hadoop_path)
+        markers = int((self / "_SUCCESS").exists())
+        return summary.getFileCount() - markers, summary.getLength()
+
+    def move_to(self, destination: "Location") -> None:
+        """Rename this file or folder; raise `ConflictError` if the new name is taken."""
+        new_path = destination._hadoop_path
+        self._file_system.mkdirs(new_path.getParent())
+        if destination.exists() or not self._file_system.rename(self._hadoop_path, new_path):
+            raise ConflictError(f"{destination.path} already exists")
+
+    def create_json(self, document: Any) -> None:
+        """Create a JSON file here; raise `ConflictError` if there is one.
+
+        The file is written under another name and renamed, so a reader finds all of it or nothing.
+        """
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        stream = self._file_system.create(draft._hadoop_path, False)
+        try:
+            stream.write(json.dumps(document, indent=1).encode())
+        finally:
+            stream.close()
+        try:
+            draft.move_to(self)
+        except ConflictError:
+            self._file_system.delete(draft._hadoop_path, False)
+            raise
+
+    def read_json(self) -> Any:
+        """The content of the JSON file here."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -1,0 +1,45 @@
+"""The lists of system tables that each kind of job leaves alone."""
+
+from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from envpromote.errors import RefusedError
+
+# Policies are configuration: a few dozen names, however many environments and rows there are.
+MAX_POLICY_ENTRIES = 100_000
+
+
+@dataclass(frozen=True)
+class Policies:
+    """Protected table names by policy. A policy that is not given protects nothing."""
+
+    lists: Mapping[str, frozenset[str]]
+
+    @classmethod
+    def load(cls, entries: DataFrame) -> "Policies":
+        """Read the policies from rows of `policy` and `table_name`."""
+        rows = entries.select("policy", "table_name").take(MAX_POLICY_ENTRIES + 1)
+        if len(rows) > MAX_POLICY_ENTRIES:
+            raise RefusedError(f"the policies have more than {MAX_POLICY_ENTRIES} entries")
+        lists = defaultdict(set)
+        for policy, table_name in rows:
+            lists[policy].add(table_name)
+        return cls({policy: frozenset(names) for policy, names in lists.items()})
+
+    @property
+    def narrow(self) -> frozenset[str]:
+        """What a content replacement keeps: people, access rules, settings and automation."""
+        return self.lists.get("narrow", frozenset())
+
+    @property
+    def wide(self) -> frozenset[str]:
+        """What a full promotion keeps: all system tables, the files among them."""
+        return self.lists.get("wide", frozenset())
+
+    @property
+    def scrub(self) -> frozenset[str]:
+        """The tables whose user references stay when those of the content are cleared."""
+        return self.lists.get("scrub", frozenset())

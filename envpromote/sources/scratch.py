@@ -1,0 +1,39 @@
+"""Intermediate tables, kept in the shared folder that `spark.checkpoint.dir` names."""
+
+import re
+import tempfile
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from envpromote.errors import RefusedError
+from envpromote.sources.locations import Location
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RefusedError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="envpromote-"))
+    return context.getCheckpointDir()
+
+
+def scratch(spark: SparkSession, purpose: str) -> Location:
+    """A new folder that every executor can reach and that outlives any of them."""
+    return (Location(spark, _shared_folder(spark)) / "envpromote").fresh(purpose)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage.
+
+    A written table survives the loss of executors, and it gives the optimizer a true size.
+    """
+    return scratch(rows.sparkSession, "step").write(rows)
+
+
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like `materialize`, and also return an aggregate of the rows at no extra pass."""
+    return scratch(rows.sparkSession, "step").write_measured(rows, measure)
