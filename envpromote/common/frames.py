@@ -3,8 +3,9 @@
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from envpromote.model import ID
@@ -17,6 +18,11 @@ def pick(tables: Tables, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: tables[name] for name in names}
 
 
+def session_of(tables: Tables) -> SparkSession:
+    """The session to which one or more tables belong."""
+    return next(iter(tables.values())).sparkSession
+
+
 def row_id() -> Column:
     """The id as text, so that tables with different id types fit into one result."""
     return F.col(ID).cast("string").alias("row_id")
@@ -73,6 +79,15 @@ def one_row_per_label(
     )
 
 
+def measure_during(
+    write: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: Column
+) -> tuple[DataFrame, Any]:
+    """The result of `write(rows)`, and an aggregate that is taken as the rows go by."""
+    observation = Observation()
+    written = write(rows.observe(observation, measure.alias("measure")))
+    return written, observation.get["measure"]
+
+
 def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 

@@ -8,7 +8,7 @@ from functools import cached_property
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from envpromote.errors import ConflictError
@@ -40,12 +40,6 @@ class Location:
         rows.write.parquet(self.path)
         return self.read(rows.schema)
 
-    def write_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-        """Like `write`, and also return an aggregate that is taken as the rows go by."""
-        observation = Observation()
-        written = self.write(rows.observe(observation, measure.alias("measure")))
-        return written, observation.get["measure"]
-
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The Parquet table here, with the schema of its files unless one is given."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -59,12 +53,9 @@ class Location:
         """Make sure that there is a folder here."""
         self._file_system.mkdirs(self._hadoop_path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        children = self._file_system.listStatus(self._hadoop_path)
-        return sorted(child.getPath().getName() for child in children)
+    def remove_at_exit(self) -> None:
+        """Have a folder that this application has just made removed when the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path)
 
     def size(self) -> tuple[int, int]:
         """The number of data files in this folder and their bytes."""

@@ -9,9 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from envpromote.common.scratch import materialize
+from envpromote.common.skew import is_small
 from envpromote.functions.columns import all_of
-from envpromote.operators.skew import is_small
-from envpromote.sources.scratch import materialize
 
 _BLOCK = "_block"
 _CARRIED = "_carried"

@@ -6,8 +6,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from envpromote.common.frames import measure_during
+from envpromote.common.locations import Location
+from envpromote.common.skew import is_small
 from envpromote.errors import RefusedError
-from envpromote.sources.locations import Location
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -27,13 +29,21 @@ def scratch(spark: SparkSession, purpose: str) -> Location:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage.
+    """Compute the rows once and cut their lineage, for as long as the application runs.
 
     A written table survives the loss of executors, and it gives the optimizer a true size.
     """
-    return scratch(rows.sparkSession, "step").write(rows)
+    folder = scratch(rows.sparkSession, "step")
+    written = folder.write(rows)
+    folder.remove_at_exit()
+    return written
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like `materialize`, and also return an aggregate of the rows at no extra pass."""
-    return scratch(rows.sparkSession, "step").write_measured(rows, measure)
+    return measure_during(materialize, rows, measure)
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, unless the rows come from so little input that recomputing is cheaper."""
+    return rows if is_small(rows) else materialize(rows)

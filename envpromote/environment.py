@@ -79,6 +79,10 @@ class Environment:
         """The rows of each table by name."""
         return {name: table.rows for name, table in self.tables.items()}
 
+    def declared(self) -> "Environment":
+        """The environment without the stored columns that its tables do not declare."""
+        return replace(self, tables={name: table.declared() for name, table in self.tables.items()})
+
     def structure_of(self, name: str) -> Structure:
         """The structure of a table, which is empty if the environment lacks the table."""
         return self.tables[name].structure if name in self.tables else ()

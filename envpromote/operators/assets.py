@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import Tables, union_all
+from envpromote.common.skew import join_hot_keys
 from envpromote.functions.columns import holds, sum_if
 from envpromote.functions.identifiers import canonical_uuid
 from envpromote.model import FILES, ID, IMAGE_COLUMN, REFERENCES
-from envpromote.operators.frames import Tables, union_all
-from envpromote.operators.skew import join_hot_keys
 
 
 def _known_files(files: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -44,11 +44,11 @@ def classify_images(rows: DataFrame, files: DataFrame, scope: Sequence[str] = ()
 def reference_report(
     rows: DataFrame, files: DataFrame, scope: Sequence[str] = (), by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per `scope` and `by`, the rows in each image state and the distinct files that are missing."""
+    """Per `scope` and `by`, the rows in each image state and the distinct missing files."""
     image, state, uses = F.col(IMAGE_COLUMN), _state(F.col("has_image")), F.col("count")
-    file_id, has_image = canonical_uuid(image).alias("file_id"), image.isNotNull().alias("has_image")
     return (
-        rows.groupBy(*scope, *by, file_id, has_image)
+        rows.withColumns({"file_id": canonical_uuid(image), "has_image": image.isNotNull()})
+        .groupBy(*scope, *by, "file_id", "has_image")
         .count()
         .join(_known_files(files, scope), [*scope, "file_id"], "left")
         .groupBy(*scope, *by)

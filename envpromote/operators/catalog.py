@@ -5,11 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import Tables, constant, literal_rows, union_all
+from envpromote.common.skew import with_group_size
 from envpromote.functions.columns import any_of
 from envpromote.model import ACTOR_COLUMNS, ENV, PUBLIC_SCHEMA, SYSTEM_PREFIX
-from envpromote.operators.frames import Tables, constant, literal_rows, union_all
-from envpromote.operators.skew import with_group_size
-from envpromote.sources.policies import Policies
+from envpromote.policies import Policies
 
 
 def is_listed(names: Collection[str], column: str = "table_name") -> Column:
@@ -84,12 +84,12 @@ def actor_column_tables(catalog: DataFrame, exempt: Collection[str]) -> DataFram
 
 def policy_coverage(catalog: DataFrame, policies: Policies) -> DataFrame:
     """Per table name, the policies that list it and the number of environments that have it."""
-    listed = [{"table_name": name} for name in sorted(set().union(*policies.lists.values()))]
-    names = [public_tables(catalog), literal_rows(catalog.sparkSession, listed, "table_name string")]
+    names = [{"table_name": name} for name in sorted(set().union(*policies.lists.values()))]
+    listed = literal_rows(catalog.sparkSession, names, "table_name string")
     narrow, wide, scrub = map(is_listed, (policies.narrow, policies.wide, policies.scrub))
     is_system = F.col("table_name").startswith(SYSTEM_PREFIX)
     return (
-        union_all(names)
+        union_all([public_tables(catalog), listed])
         .groupBy("table_name")
         .agg(F.count(ENV).alias("env_count"))
         .select(

@@ -11,12 +11,12 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import Tables, labelled, row_id, stack, union_all
+from envpromote.common.skew import join_hot_keys
 from envpromote.functions.columns import named
 from envpromote.model import ENV
 from envpromote.operators.catalog import is_listed, public_tables, stored_columns
-from envpromote.operators.frames import Tables, labelled, row_id, stack, union_all
 from envpromote.operators.pairs import PAIR, side_by_side
-from envpromote.operators.skew import join_hot_keys
 from envpromote.operators.validation import table_sizes
 
 _TABLE = [ENV, "table_name"]
@@ -113,4 +113,5 @@ def _referring_rows(tables: Tables, keys: DataFrame) -> DataFrame:
     enforced = join_hot_keys(references, keys, [ENV, *key], ["values"], "left_semi")
     in_use = join_hot_keys(enforced, ids, [*_TABLE, "row_id"], ["values"], "left_semi")
     each_once = in_use.select(*combination, "rows").distinct().drop("values")
-    return union_all([declared, each_once]).groupBy(*_TABLE, "child").agg(F.sum("rows").alias("rows"))
+    per_child = union_all([declared, each_once]).groupBy(*_TABLE, "child")
+    return per_child.agg(F.sum("rows").alias("rows"))

@@ -1,7 +1,7 @@
 """What the foreign keys of each environment mean for loading and clearing its tables.
 
-There are many environments with a small graph each, so each graph is walked in a task of its own,
-which takes one shuffle however long its chains are. An environment with more keys than
+There are many environments with a small graph each, so each graph is walked within one task,
+which takes one shuffle however long its chains are. An environment with more columns than
 `task_limit` is never gathered: it gets the same answer from repeated joins.
 """
 
@@ -9,70 +9,43 @@ from collections.abc import Callable, Collection
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from envpromote.common.scratch import materialize
+from envpromote.common.skew import join_hot_keys
 from envpromote.model import ENV, USERS
-from envpromote.operators import graphs
-from envpromote.operators.catalog import is_listed, public_columns, public_tables
-from envpromote.operators.frames import union_all
-from envpromote.operators.skew import join_hot_keys, with_group_size
-from envpromote.sources.scratch import materialize, materialize_measured
+from envpromote.operators import graph_joins, graphs
+from envpromote.operators.catalog import public_columns
 
-MAX_KEYS_PER_TASK = 50_000
-
-_TABLE = [ENV, "table_name"]
+MAX_COLUMNS_PER_TASK = 50_000
 
 cloudpickle.register_pickle_by_value(graphs)
 
 
-def load_order(catalog: DataFrame, task_limit: int = MAX_KEYS_PER_TASK) -> DataFrame:
+def load_order(catalog: DataFrame, task_limit: int = MAX_COLUMNS_PER_TASK) -> DataFrame:
     """Per `env` and table, its group of mutually referring tables and the wave in which it loads.
 
     Wave 0 refers to no other group. Loading goes up the waves and clearing goes down; a group
     that is `in_cycle` can only be loaded with its checks off.
     """
-    linked = _per_environment(
-        catalog, task_limit, graphs.load_order, graphs.LOAD_ORDER, _load_order_by_joins
-    )
-    return (
-        public_tables(catalog)
-        .join(linked, _TABLE, "left")
-        .withColumn("group_name", F.coalesce("group_name", "table_name"))
-        .fillna({"in_cycle": False, "wave": 0})
+    return _per_environment(
+        catalog, task_limit, graphs.load_order, graphs.LOAD_ORDER, graph_joins.load_order
     )
 
 
 def cascade_reach(
-    catalog: DataFrame, protected: Collection[str], task_limit: int = MAX_KEYS_PER_TASK
+    catalog: DataFrame, protected: Collection[str], task_limit: int = MAX_COLUMNS_PER_TASK
 ) -> DataFrame:
     """Per `env` and unprotected table, what clearing it with CASCADE would empty as well."""
-    reach = _per_environment(
+    return _per_environment(
         catalog,
         task_limit,
-        lambda keys: graphs.cascade_reach(keys, protected, USERS),
+        lambda links: graphs.cascade_reach(links, protected, USERS),
         graphs.REACH,
-        lambda keys: _reach_by_joins(keys, protected),
-    )
-    return (
-        public_tables(catalog)
-        .where(~is_listed(protected))
-        .join(reach, _TABLE, "left")
-        .fillna({"reached": 0, "protected_reached": 0, "reaches_users": False, "max_distance": 0})
-    )
-
-
-def _foreign_keys(catalog: DataFrame) -> DataFrame:
-    """Distinct (`env`, `child`, `parent`) between two different tables that the `env` has."""
-    keys = (
-        public_columns(catalog)
-        .select(ENV, F.col("table_name").alias("child"), F.col("ref_table").alias("parent"))
-        .where(F.col("child") != F.col("parent"))
-        .distinct()
+        lambda links: graph_joins.cascade_reach(links, protected, USERS),
     )
-    parents = public_tables(catalog).withColumnRenamed("table_name", "parent")
-    return join_hot_keys(keys, parents, [ENV, "parent"], ["child"], "left_semi")
 
 
 def _per_environment(
@@ -82,113 +55,16 @@ def _per_environment(
     schema: pa.Schema,
     by_joins: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    sized = with_group_size(_foreign_keys(catalog), [ENV], ["child", "parent"], "key_count")
-    keys, largest = materialize_measured(sized, F.max("key_count"))
-    fits = F.col("key_count") <= task_limit
-    result = keys.where(fits).groupBy(ENV).applyInArrow(in_task, from_arrow_schema(schema))
-    if (largest or 0) > task_limit:
-        result = result.unionByName(by_joins(keys.where(~fits).drop("key_count")))
-    return result
-
-
-def _at_end(keys: DataFrame, end: str, values: DataFrame) -> DataFrame:
-    """Add to each key the `value` of its `child` or `parent`, as `child_value` or `parent_value`."""
-    at_end = values.select(ENV, F.col("table_name").alias(end), F.col("value").alias(f"{end}_value"))
-    return join_hot_keys(keys, at_end, [ENV, end], ["child", "parent"], "inner")
-
-
-def _spread(
-    keys: DataFrame, sender: str, receiver: str, start: Column, step: Callable[[Column], Column]
-) -> DataFrame:
-    """Pass values along the keys until each table holds the least `value` that reaches it."""
-    tables = keys.select(ENV, F.explode(F.array("child", "parent")).alias("table_name")).distinct()
-    values = tables.withColumns({"value": start, "lowered": F.lit(True)})
-    while True:
-        offers = _at_end(keys, sender, values.where("lowered")).select(
-            ENV, F.col(receiver).alias("table_name"), step(F.col(f"{sender}_value")).alias("offer")
-        )
-        best = union_all([values, offers]).groupBy(*_TABLE)
-        best = best.agg(
-            F.least(F.min("value"), F.min("offer")).alias("value"),
-            (F.min("offer") < F.min("value")).alias("lowered"),
-        )
-        values, lowered = materialize_measured(best, F.count_if("lowered"))
-        if not lowered:
-            return values.drop("lowered")
-
-
-def _groups_by_joins(keys: DataFrame) -> DataFrame:
-    """Each linked table with the least name of its group as `value`.
-
-    A table that both reaches and is reached by the same least name is in that name's group. The
-    tables of one group agree on both names, so keys whose ends disagree can be left out next time.
-    """
-    found = []
-    while not keys.isEmpty():
-        above = _spread(keys, "parent", "child", F.col("table_name"), lambda name: name)
-        below = _spread(keys, "child", "parent", F.col("table_name"), lambda name: name)
-        names = (
-            above.withColumnRenamed("value", "above")
-            .join(below.withColumnRenamed("value", "below"), _TABLE)
-            .withColumn("value", F.struct("above", "below"))
-        )
-        settled = F.col("above") == F.col("below")
-        group = F.when(settled, F.col("above")).otherwise(F.col("table_name"))
-        found.append(names.select(*_TABLE, group.alias("value")))
-        unsettled = names.where(~settled)
-        keys = materialize(
-            _at_end(_at_end(keys, "child", unsettled), "parent", unsettled)
-            .where(F.col("child_value") == F.col("parent_value"))
-            .select(ENV, "child", "parent")
-        )
-    return materialize(union_all(found).groupBy(*_TABLE).agg(F.min("value").alias("value")))
-
-
-def _load_order_by_joins(keys: DataFrame) -> DataFrame:
-    groups = _groups_by_joins(keys)
-    between_groups = materialize(
-        _at_end(_at_end(keys, "child", groups), "parent", groups)
-        .select(ENV, F.col("child_value").alias("child"), F.col("parent_value").alias("parent"))
-        .where(F.col("child") != F.col("parent"))
-        .distinct()
-    )
-    # Counting downwards makes the longest chain the least value.
-    waves = _spread(between_groups, "parent", "child", F.lit(0), lambda depth: depth - 1).select(
-        ENV, F.col("table_name").alias("group_name"), (-F.col("value")).alias("wave")
-    )
-    group = [ENV, "group_name"]
-    members = groups.withColumnRenamed("value", "group_name")
-    sized = with_group_size(members, group, ["table_name"], "members")
-    return join_hot_keys(sized, waves, group, ["table_name"], "left").select(
-        *_TABLE, "group_name", (F.col("members") > 1).alias("in_cycle"), "wave"
-    )
-
+    def walk(links: DataFrame) -> DataFrame:
+        return links.groupBy(ENV).applyInArrow(in_task, from_arrow_schema(schema))
 
-def _reach_by_joins(keys: DataFrame, protected: Collection[str]) -> DataFrame:
-    """A breadth-first search from all unprotected tables at once, one join per step."""
-    found = [*_TABLE, "child"]
-    ring = keys.withColumnRenamed("parent", "table_name").where(~is_listed(protected))
-    rings = []
-    while True:
-        rings.append(ring.withColumn("distance", F.lit(len(rings) + 1)))
-        frontier = ring.withColumnRenamed("child", "parent")
-        ring, size = materialize_measured(
-            join_hot_keys(frontier, keys, [ENV, "parent"], ["table_name"], "inner")
-            .where(F.col("child") != F.col("table_name"))
-            .select(*found)
-            .distinct()
-            .join(union_all(rings), found, "left_anti"),
-            F.count("*"),
-        )
-        if not size:
-            break
-    return (
-        union_all(rings)
-        .groupBy(*_TABLE)
-        .agg(
-            F.count("*").cast("int").alias("reached"),
-            F.count_if(is_listed(protected, "child")).cast("int").alias("protected_reached"),
-            F.bool_or(F.col("child") == USERS).alias("reaches_users"),
-            F.max("distance").alias("max_distance"),
-        )
+    links = public_columns(catalog).select(
+        ENV, F.col("table_name").alias("child"), F.col("ref_table").alias("parent")
     )
+    oversized = links.groupBy(ENV).count().where(F.col("count") > task_limit).select(ENV)
+    if oversized.isEmpty():
+        return walk(links)
+    oversized = materialize(oversized)
+    small = join_hot_keys(links, oversized, [ENV], ["child"], "left_anti")
+    large = join_hot_keys(links, oversized, [ENV], ["child"], "left_semi")
+    return walk(small).unionByName(by_joins(materialize(large.distinct())))

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import cells, with_pinned
 from envpromote.functions.columns import holds
 from envpromote.functions.documents import member, truthy_member
 from envpromote.model import HTTP_NO_CONTENT, HTTP_OK
-from envpromote.operators.frames import cells, with_pinned
 from envpromote.operators.snapshots import with_document
 
 # The arrays of a diff, with the name under which each is counted.

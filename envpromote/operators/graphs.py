@@ -1,9 +1,9 @@
 """Walks over the foreign keys of a single database, which run inside a task.
 
-The module is sent to the executors with the task, so it imports nothing else from the package.
+Each takes the `env`, `child` table and referenced `parent` of all columns of one environment. The
+module is sent to the executors with the task, so it imports nothing else from the package.
 """
 
-from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 
 import pyarrow as pa
@@ -28,14 +28,17 @@ REACH = pa.schema(
     }
 )
 
-Neighbours = defaultdict[str, list[str]]
+Neighbours = dict[str, set[str]]
 
 
-def _neighbours(keys: pa.Table, start: str, end: str) -> Neighbours:
-    neighbours = defaultdict(list)
-    for table, other in zip(keys[start].to_pylist(), keys[end].to_pylist()):
-        neighbours[table].append(other)
-    return neighbours
+def _parents_and_children(links: pa.Table) -> tuple[Neighbours, Neighbours]:
+    tables = links["child"].to_pylist()
+    parents, children = {table: set() for table in tables}, {table: set() for table in tables}
+    for child, parent in zip(tables, links["parent"].to_pylist()):
+        if parent in children and parent != child:
+            parents[child].add(parent)
+            children[parent].add(child)
+    return parents, children
 
 
 def _rings(origin: str, neighbours: Neighbours, seen: set[str]) -> Iterator[set[str]]:
@@ -50,7 +53,7 @@ def _rings(origin: str, neighbours: Neighbours, seen: set[str]) -> Iterator[set[
 def _finishing_order(neighbours: Neighbours) -> list[str]:
     """The tables in the order in which a depth-first search is done with them."""
     finished, seen = [], set()
-    path = [(None, iter(list(neighbours)))]
+    path = [(None, iter(neighbours))]
     while path:
         following = next((table for table in path[-1][1] if table not in seen), None)
         if following is None:
@@ -61,33 +64,33 @@ def _finishing_order(neighbours: Neighbours) -> list[str]:
     return finished[:-1]
 
 
-def _result(keys: pa.Table, rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
-    env = keys["env"][0].as_py()
+def _result(links: pa.Table, rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
+    env = links["env"][0].as_py()
     return pa.Table.from_pylist([dict(zip(schema.names, (env, *row))) for row in rows], schema)
 
 
-def load_order(keys: pa.Table) -> pa.Table:
+def load_order(links: pa.Table) -> pa.Table:
     """Groups and waves by Kosaraju's algorithm, which meets each group after those it refers to."""
-    parents, children = _neighbours(keys, "child", "parent"), _neighbours(keys, "parent", "child")
+    parents, children = _parents_and_children(links)
     rows, waves, seen = [], {}, set()
     for table in reversed(_finishing_order(children)):
         if table in seen:
             continue
         group = {table}.union(*_rings(table, parents, seen))
-        earlier = (waves[other] for name in group for other in parents[name] if other not in group)
+        earlier = (waves[other] for name in group for other in parents[name] - group)
         wave, group_name = max(earlier, default=-1) + 1, min(group)
         waves |= dict.fromkeys(group, wave)
         rows += [(name, group_name, len(group) > 1, wave) for name in group]
-    return _result(keys, rows, LOAD_ORDER)
+    return _result(links, rows, LOAD_ORDER)
 
 
-def cascade_reach(keys: pa.Table, protected: Collection[str], users: str) -> pa.Table:
-    """A breadth-first search down from each unprotected table that has children."""
-    children = _neighbours(keys, "parent", "child")
+def cascade_reach(links: pa.Table, protected: Collection[str], users: str) -> pa.Table:
+    """A breadth-first search down from each unprotected table."""
+    _, children = _parents_and_children(links)
     rows = []
     for table in children.keys() - set(protected):
         seen = set()
         distance = sum(1 for _ in _rings(table, children, seen))
         seen.remove(table)
         rows.append((table, len(seen), len(seen.intersection(protected)), users in seen, distance))
-    return _result(keys, rows, REACH)
+    return _result(links, rows, REACH)

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import union_all
+from envpromote.common.scratch import materialize_measured
+from envpromote.common.skew import join_hot_keys
 from envpromote.functions.columns import holds
 from envpromote.model import ID
-from envpromote.operators.frames import union_all
-from envpromote.operators.skew import join_hot_keys
-from envpromote.sources.scratch import materialize_measured
 
 
 def chain_ends(rows: DataFrame, parent: str, scope: Sequence[str] = ()) -> DataFrame:

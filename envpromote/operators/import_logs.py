@@ -8,11 +8,11 @@ reduced to the flags or fields that the result needs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import union_all
+from envpromote.common.ordered import with_preceding_last
 from envpromote.functions import log_lines
 from envpromote.functions.columns import any_of, holds
 from envpromote.model import FULL_MODE, REPLACE_MODE, TIMEOUT_EXIT
-from envpromote.operators.frames import union_all
-from envpromote.operators.ordered import with_preceding_last
 
 LINE = ("run_id", "line_no")
 OPENING_LINES = 10

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import Tables, cells, row_id, stack
+from envpromote.common.skew import join_hot_keys
 from envpromote.model import ID, REFERENCES
-from envpromote.operators.frames import Tables, cells, row_id, stack
-from envpromote.operators.skew import join_hot_keys
 
 
 def orphans(tables: Tables, references: Mapping[str, str] = REFERENCES) -> DataFrame:

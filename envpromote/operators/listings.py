@@ -5,11 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.ordered import with_preceding_sum
+from envpromote.common.skew import join_hot_keys, with_group_size
 from envpromote.functions.columns import holds, sorted_list
 from envpromote.model import ENV, PUBLIC_SCHEMA
 from envpromote.operators.catalog import is_listed, public_tables
-from envpromote.operators.ordered import with_preceding_sum
-from envpromote.operators.skew import join_hot_keys, with_group_size
 
 # An entry reads `3706; 0 19199 TABLE DATA public articles owner`; fields count from 1.
 DATA_ENTRY = "TABLE DATA"
@@ -49,8 +49,8 @@ def target_check(
     Clearing goes by the bare name. A public table is therefore endangered if it is protected, or
     if the export holds only a namesake from another schema and will not refill it.
     """
-    run_targets = runs.select("run_id", "target_env")
-    listed = join_hot_keys(_listed_tables(listings), run_targets, ["run_id"], ["table_name"], "inner")
+    targets = runs.select("run_id", "target_env")
+    listed = join_hot_keys(_listed_tables(listings), targets, ["run_id"], ["table_name"], "inner")
     existing = public_tables(catalog).select(
         F.col(ENV).alias("target_env"), "table_name", F.lit(True).alias("exists")
     )

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import union_all
+from envpromote.common.skew import join_hot_keys
 from envpromote.functions.columns import all_of, holds
 from envpromote.model import ID
-from envpromote.operators.frames import union_all
-from envpromote.operators.skew import join_hot_keys
 
 MERGE_ACTION = "merge_action"
 
@@ -61,7 +61,7 @@ def insert_verdicts(
 def count_conflicts(
     existing: DataFrame, incoming: DataFrame, natural_key: Sequence[str] = ()
 ) -> DataFrame:
-    """One row: `incoming_rows`, `rows_before`, and the incoming rows that share a key with any row."""
+    """One row with the sizes of both sides and `conflicts`, the incoming rows that share a key."""
     key = _natural_key(natural_key)
     arriving = _with_id_taken(incoming.select(ID, key), existing).select("key", "id_taken")
     key_shared = F.col("key").isNotNull() & (F.col("holders") > 1)

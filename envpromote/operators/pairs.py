@@ -5,28 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.scratch import materialize_if_large
+from envpromote.common.skew import join_hot_keys
 from envpromote.model import ENV
 from envpromote.operators.catalog import environments, is_listed, public_tables
-from envpromote.operators.skew import join_hot_keys
-from envpromote.sources.policies import Policies
+from envpromote.policies import Policies
 
 PAIR = ("source_env", "target_env")
 
 
-def between_known_environments(
-    rows: DataFrame, catalog: DataFrame, spread_by: Sequence[str]
-) -> DataFrame:
-    """The rows whose `source_env` and `target_env` differ and both occur in the catalog."""
-    known = rows.where(F.col("source_env") != F.col("target_env"))
+def between_known_environments(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The pairs whose `source_env` and `target_env` differ and both occur in the catalog.
+
+    Pairs and environments are far fewer than the rows they are drawn from. Once written out,
+    their true size decides whether they are broadcast.
+    """
+    names = materialize_if_large(environments(catalog))
+    known = materialize_if_large(pairs.where(F.col("source_env") != F.col("target_env")))
     for side in PAIR:
-        names = environments(catalog).withColumnRenamed(ENV, side)
-        known = join_hot_keys(known, names, [side], spread_by, "left_semi")
-    return known.select(rows.columns)
+        known = join_hot_keys(known, names.withColumnRenamed(ENV, side), [side], PAIR, "left_semi")
+    return known.select(pairs.columns)
 
 
 def promotion_pairs(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct pairs of known environments between which a promotion was ever requested."""
-    return between_known_environments(runs.select(*PAIR).distinct(), catalog, PAIR)
+    return between_known_environments(runs.select(*PAIR).distinct(), catalog)
 
 
 def side_by_side(facts: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import Tables
+from envpromote.common.skew import join_hot_keys
 from envpromote.model import ARTICLES, BLOCKS, FILES, ID, TRANSLATIONS
-from envpromote.operators.frames import Tables
 from envpromote.operators.hierarchy import relatives
-from envpromote.operators.skew import join_hot_keys
 
 REASON = "transfer_reason"
 

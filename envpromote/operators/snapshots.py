@@ -5,6 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import union_all, with_pinned
+from envpromote.common.ordered import with_preceding_last
+from envpromote.common.scratch import materialize
+from envpromote.common.skew import join_hot_keys, spread_if_small
 from envpromote.functions.columns import change_kind, differs, holds
 from envpromote.functions.documents import (
     has_value,
@@ -17,10 +21,6 @@ from envpromote.functions.documents import (
 from envpromote.functions.times import file_stamp
 from envpromote.model import ENV, HTTP_OK
 from envpromote.operators.catalog import environments, is_listed, public_columns
-from envpromote.operators.frames import union_all, with_pinned
-from envpromote.operators.ordered import with_preceding_last
-from envpromote.operators.skew import join_hot_keys
-from envpromote.sources.scratch import materialize
 
 REJECTED_BODY_LINES = 3
 
@@ -52,6 +52,7 @@ def intake_verdict() -> Column:
 
 def intake(runs: DataFrame) -> DataFrame:
     """The runs that fetched a snapshot, with its `verdict`, `body_bytes` and `file_name`."""
+    size = F.coalesce(F.octet_length("snapshot_body"), F.lit(0))
     file_name = F.concat(
         "source_env",
         F.lit("_to_"),
@@ -63,7 +64,7 @@ def intake(runs: DataFrame) -> DataFrame:
     return (
         runs.where(F.col("snapshot_status").isNotNull())
         .withColumn("verdict", intake_verdict())
-        .withColumn("body_bytes", F.coalesce(F.octet_length("snapshot_body"), F.lit(0)).cast("long"))
+        .withColumn("body_bytes", size.cast("bigint"))
         .withColumn("file_name", F.when(F.col("verdict") == "accepted", file_name))
     )
 
@@ -78,7 +79,7 @@ def rejections(judged: DataFrame) -> DataFrame:
 
 def documents(runs: DataFrame) -> DataFrame:
     """The runs whose download succeeded, with `is_json`, `wrapped` and the unwrapped `document`."""
-    fetched = runs.where(F.col("snapshot_status") == HTTP_OK)
+    fetched = spread_if_small(runs.where(F.col("snapshot_status") == HTTP_OK))
     parsed = with_document(fetched, "_body", F.col("snapshot_body"))
     return (
         with_pinned(parsed, "_data", truthy_member(F.col("_body"), "$.data"))
@@ -91,7 +92,11 @@ def documents(runs: DataFrame) -> DataFrame:
 
 def metadata(runs: DataFrame) -> DataFrame:
     """What each snapshot says about its origin, and as `payload` the JSON text to compare."""
-    document = F.col("document")
+    document, body = F.col("document"), F.col("snapshot_body")
+    is_object = member(document, "$", "struct<version:variant>").isNotNull()
+    # An object is copied from the body, which keeps its key order and is faster than `to_json`.
+    as_written = F.from_json(body, "data string")["data"]
+    data = F.when(is_object, as_written).otherwise(F.to_json(document))
     return documents(runs).select(
         "run_id",
         "is_json",
@@ -102,7 +107,7 @@ def metadata(runs: DataFrame) -> DataFrame:
         ),
         string_member(document, "$.platform").alias("platform"),
         string_member(document, "$.vendor").alias("vendor"),
-        F.to_json(document).alias("payload"),
+        F.when(F.col("wrapped"), data).when(F.col("is_json"), body).alias("payload"),
     )
 
 
@@ -113,8 +118,8 @@ def _definition(schema: Column) -> Column:
     )
 
 
-def fields(runs: DataFrame) -> DataFrame:
-    """One typed row per element of each snapshot's fields, with the collection it relates to.
+def fields(parsed: DataFrame) -> DataFrame:
+    """One typed row per field of each of the `documents`, with the collection it relates to.
 
     Fields and relations leave the document in one pass and meet again in a window, whose groups
     are no larger than one document.
@@ -141,8 +146,7 @@ def fields(runs: DataFrame) -> DataFrame:
     entries = F.concat(F.transform(listed, as_field), F.transform(relations, as_relation))
     first_relation = F.min("relation").over(Window.partitionBy(*_FIELD))
     return (
-        documents(runs)
-        .select("run_id", F.inline(entries))
+        parsed.select("run_id", F.inline(entries))
         .withColumn("related_collection", first_relation["parent"])
         .where(F.col("field_no").isNotNull())
         .select("run_id", "field_no", "collection", "field", "definition.*", "related_collection")

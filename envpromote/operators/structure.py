@@ -7,14 +7,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
+from envpromote.common.frames import (
+    Tables,
+    cells,
+    labelled,
+    literal_rows,
+    row_id,
+    session_of,
+    union_all,
+)
+from envpromote.common.scratch import materialize
+from envpromote.common.skew import join_hot_keys
+from envpromote.environment import ColumnSpec, Structure, Table
 from envpromote.functions.columns import differs, named
 from envpromote.functions.conversions import CONVERSIONS, is_rejected
 from envpromote.model import ENV
 from envpromote.operators.catalog import stored_columns
-from envpromote.operators.frames import Tables, cells, labelled, literal_rows, row_id, union_all
 from envpromote.operators.pairs import PAIR, side_by_side
-from envpromote.sources.environment import ColumnSpec, Structure, Table
-from envpromote.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -48,6 +57,16 @@ def merged_structure(source: Structure, target: Structure) -> Structure:
     return source + tuple(spec for spec in target if spec.name not in names)
 
 
+def refilled(target: Table | None, source: Table) -> Table:
+    """The target's table with exactly the source's rows; its own columns stay, and are null."""
+    if target is None:
+        return source
+    schema = target.rows.schema
+    own = {name: schema[name].dataType for name in schema.names if name not in source.rows.columns}
+    rows = apply_change(source.rows, RowChange(add=own))
+    return Table(rows, merged_structure(source.structure, target.structure))
+
+
 def row_change(source: Table, target: Table) -> RowChange:
     """What has to happen to the target's rows for them to fit the source's structure."""
     changes = column_changes(source.structure, target.structure)
@@ -152,7 +171,7 @@ def apply_losses(tables: Tables, catalog: DataFrame, pairs: DataFrame) -> DataFr
     counts = _value_counts(tables, wanted).withColumnRenamed(ENV, "target_env")
     lost = F.when(F.col("change") == "dropped", F.col("non_null")).otherwise(F.col("rejected"))
     return (
-        changed.join(counts, ["target_env", *column, "conversion"], "left")
+        join_hot_keys(changed, counts, ["target_env", *column, "conversion"], PAIR, "left")
         .fillna(0, ["non_null", "rejected"])
         .select(*PAIR, *column, "change", "non_null", lost.alias("lost"))
     )
@@ -173,7 +192,7 @@ def _value_counts(tables: Tables, wanted: list[tuple[str, str, str]]) -> DataFra
 
     schema = """env string, table_name string, column_name string, conversion string,
         non_null bigint, rejected bigint"""
-    frames = [literal_rows(next(iter(tables.values())).sparkSession, [], schema)]
+    frames = [literal_rows(session_of(tables), [], schema)]
     for table, rows in tables.items():
         counts = [counted(rows, name, to) for owner, name, to in wanted if owner == table]
         if counts:

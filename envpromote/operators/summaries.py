@@ -8,12 +8,12 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import Tables, stack
+from envpromote.common.scratch import materialize
+from envpromote.common.skew import join_hot_keys
 from envpromote.functions.hashing import row_hash
 from envpromote.model import ENV
-from envpromote.operators.frames import Tables, stack
 from envpromote.operators.pairs import PAIR
-from envpromote.operators.skew import join_hot_keys
-from envpromote.sources.scratch import materialize
 
 # 2^14 registers: at most 16 KiB per sketch, and a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
@@ -22,7 +22,7 @@ _SEEDS = (1, 2)
 
 
 def fingerprints(tables: Tables) -> DataFrame:
-    """Per `env` and table with rows, a fingerprint, and as `same_as` the least `env` that shares it.
+    """Per `env` and table with rows, a fingerprint; `same_as` is the least `env` that has it.
 
     A fingerprint combines the row count with the exact sums of two independent row hashes. Sums
     ignore row order and file layout, and unlike XOR they do not let equal rows cancel out.

@@ -3,6 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import (
+    Tables,
+    cells,
+    one_row_per_label,
+    pick,
+    row_id,
+    stack,
+    union_all,
+)
 from envpromote.functions.columns import any_of, holds, sum_if
 from envpromote.functions.times import file_stamp
 from envpromote.model import (
@@ -17,9 +26,8 @@ from envpromote.model import (
 )
 from envpromote.operators.assets import working_references
 from envpromote.operators.catalog import is_listed, is_public
-from envpromote.operators.frames import Tables, cells, one_row_per_label, pick, row_id, stack, union_all
-from envpromote.operators.run_history import has_usable_backup, latest_per_target
-from envpromote.sources.policies import Policies
+from envpromote.operators.run_history import has_usable_backup, latest_runs
+from envpromote.policies import Policies
 
 # How bad it is if a table is empty after a promotion, worst first. Without users nobody can sign
 # in; without settings the site falls back on its defaults.
@@ -61,10 +69,8 @@ def unsound_ids(tables: Tables) -> DataFrame:
 
 def row_counts(tables: Tables, catalog: DataFrame) -> DataFrame:
     """For every `env` and table, whether the catalog lists it and how many rows it holds."""
-    is_row_table = is_public() & is_listed(tables)
-    listed = catalog.select(
-        ENV, F.when(is_row_table, F.col("table_name")).alias("table_name"), F.lit(True).alias("listed")
-    )
+    row_table = F.when(is_public() & is_listed(tables), F.col("table_name")).alias("table_name")
+    listed = catalog.select(ENV, row_table, F.lit(True).alias("listed"))
     facts = (
         union_all([listed, stack(tables, lambda rows: rows.select(ENV))])
         .groupBy(ENV, "table_name")
@@ -88,14 +94,14 @@ def severity_gate(tables: Tables, catalog: DataFrame, runs: DataFrame) -> DataFr
         .groupBy(ENV)
         .agg(*(_rows_of(name).alias(count) for name, count in counted.items()))
     )
-    backups = latest_per_target(runs.where(has_usable_backup())).withColumnRenamed("target_env", ENV)
+    backups = latest_runs(runs.where(has_usable_backup()), ["target_env"])
     levels = (F.when(F.col(counted[name]) == 0, level) for name, level in SEVERITY_IF_EMPTY.items())
     severity = F.coalesce(*levels, F.lit(OK))
     return (
         listed.join(sizes, ENV, "left")
         .withColumns({count: F.when(F.col(name), F.col(count)) for name, count in counted.items()})
         .fillna(0)
-        .join(backups, ENV, "left")
+        .join(backups.withColumnRenamed("target_env", ENV), ENV, "left")
         .select(
             ENV,
             *counted.values(),
@@ -109,7 +115,7 @@ def severity_gate(tables: Tables, catalog: DataFrame, runs: DataFrame) -> DataFr
 def status_report(tables: Tables, runs: DataFrame) -> DataFrame:
     """The closing status of every environment into which rows were ever imported."""
     counted = {USERS: "user_count", SETTINGS: "settings_count", FILES: "file_count"}
-    imports = latest_per_target(runs.where(F.col("import_exit").isNotNull()), "backup_bytes")
+    imports = latest_runs(runs.dropna(subset=["import_exit"]), ["target_env"], "backup_bytes")
     sizes = (
         table_sizes(pick(tables, counted))
         .groupBy(ENV)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import literal_rows, stack
+from envpromote.common.locations import Location
+from envpromote.environment import Environment
 from envpromote.errors import ArchiveError
 from envpromote.operators.drift import id_changes, row_changes
-from envpromote.operators.frames import literal_rows, stack
 from envpromote.operators.structure import column_fill
 from envpromote.plans.workspace import FULL_BACKUP, PARTIAL_BACKUP, Workspace
 from envpromote.sources.archives import Archive
-from envpromote.sources.environment import Environment
-from envpromote.sources.locations import Location
 
 
 def list_contents(archive: Archive) -> DataFrame:
@@ -43,7 +43,9 @@ def inspect(archive: Archive) -> DataFrame:
     return cells.join(files, "table_name")
 
 
-def restore(workspace: Workspace, env: str, backup: Location, drop_extra: bool = False) -> Environment:
+def restore(
+    workspace: Workspace, env: str, backup: Location, drop_extra: bool = False
+) -> Environment:
     """Bring every backed-up table back, structure and rows, from the backup's files alone.
 
     Tables made after the backup stay unless `drop_extra` is set, which takes a full backup.
@@ -61,8 +63,8 @@ def restore_report(
     spark: SparkSession, original: Environment, replaced: Environment, restored: Environment
 ) -> DataFrame:
     """Per restored table, what the restore changed and how many rows differ from the `original`."""
-    tables = [{"table_name": name, "in_backup": name in original.tables} for name in restored.tables]
-    declared = {name: table.declared().rows for name, table in original.tables.items()}
+    declared = original.declared().rows
+    tables = [{"table_name": name, "in_backup": name in declared} for name in restored.tables]
     differing = row_changes(declared, restored.only(declared).rows).select(
         "table_name", (F.col("removed") + F.col("added")).alias("differing")
     )

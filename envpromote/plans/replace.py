@@ -5,15 +5,15 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import labelled, literal_rows, stack
+from envpromote.common.parallel import together
+from envpromote.environment import Environment
 from envpromote.errors import RefusedError
 from envpromote.model import CONFIRMATION_WORD, FILES, REPLACE_MODE, TRANSLATIONS
 from envpromote.operators.assets import working_references
-from envpromote.operators.frames import labelled, literal_rows, stack
-from envpromote.parallel import together
 from envpromote.plans.run import Draft, Outcome, Run, closing_status
 from envpromote.plans.workspace import Workspace
-from envpromote.sources.environment import Environment
-from envpromote.sources.policies import Policies
+from envpromote.policies import Policies
 
 
 def replace_content(
@@ -79,7 +79,7 @@ def replacement_actions(
 def _report(spark: SparkSession, tables: list[dict], published: Environment) -> DataFrame:
     rows = published.rows
     sizes = stack(rows, lambda table: table.select()).groupBy("table_name").count()
-    working = literal_rows(spark, [], "working bigint")
+    working = literal_rows(spark, [{"working": 0}], "working bigint")
     if TRANSLATIONS in rows:
         files = rows[FILES] if FILES in rows else literal_rows(spark, [], "id string")
         working = working_references(rows[TRANSLATIONS], files)

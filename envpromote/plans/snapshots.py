@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import union_all
+from envpromote.common.locations import Location
+from envpromote.common.parallel import together
+from envpromote.common.scratch import materialize
 from envpromote.operators import snapshots
-from envpromote.operators.frames import union_all
-from envpromote.parallel import together
-from envpromote.sources.locations import Location
 
 
 def take_in(runs: DataFrame, folder: Location) -> DataFrame:
@@ -29,10 +30,13 @@ def store_payloads(runs: DataFrame, folder: Location) -> DataFrame:
 
 def store_fields(runs: DataFrame, folder: Location) -> DataFrame:
     """Store and return the table of fields, and quarantine the bodies that are not JSON."""
-    not_json = snapshots.documents(runs).where(~F.col("is_json")).select("run_id", "snapshot_body")
+    unparsed = F.when(~F.col("is_json"), F.col("snapshot_body")).alias("snapshot_body")
+    parsed = snapshots.documents(runs).select("run_id", "is_json", "document", unparsed)
+    parsed = materialize(parsed)
+    not_json = parsed.where(~F.col("is_json")).select("run_id", "snapshot_body")
     fields, _ = together(
         folder.spark,
-        lambda: (folder / "fields").write(snapshots.fields(runs)),
+        lambda: (folder / "fields").write(snapshots.fields(parsed)),
         lambda: (folder / "not_json").write(not_json),
     )
     return fields

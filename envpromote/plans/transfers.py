@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from envpromote.common.frames import labelled, measure_during, union_all
+from envpromote.common.locations import Location
+from envpromote.common.parallel import together
+from envpromote.environment import Environment, Table
 from envpromote.errors import RefusedError
 from envpromote.model import ID, NATURAL_KEYS
 from envpromote.operators import actors, loading, selection, structure
-from envpromote.operators.frames import labelled, union_all
-from envpromote.parallel import together
 from envpromote.plans.workspace import Workspace, require_sound_ids
 from envpromote.sources.archives import Archive
-from envpromote.sources.environment import Environment, Table
-from envpromote.sources.locations import Location
 from envpromote.sources.scripts import read_script
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def refresh_tables(
     """Give the target exactly the source's unprotected tables, and leave its others alone."""
     incoming, current = workspace.read_pair(source, target)
     imported = {
-        name: Table(table.rows, structure.merged_structure(table.structure, current.structure_of(name)))
+        name: structure.refilled(current.tables.get(name), table)
         for name, table in incoming.without(protected).tables.items()
     }
     return workspace.publish(current, imported)
@@ -60,11 +60,12 @@ def append_tables(
     if not incoming.tables:
         raise RefusedError(f"all tables of {source!r} are protected")
     require_sound_ids(incoming, current.only(incoming.tables))
-    existing = {name: current.tables.get(name, new.emptied()) for name, new in incoming.tables.items()}
+    existing = {name: table.emptied() for name, table in incoming.tables.items()}
+    existing.update(current.tables)
 
     def conflicts(name: str) -> DataFrame:
-        sides = existing[name].rows, incoming.rows[name]
-        return labelled(loading.count_conflicts(*sides, NATURAL_KEYS.get(name, ())), table_name=name)
+        old, new, key = existing[name].rows, incoming.rows[name], NATURAL_KEYS.get(name, ())
+        return labelled(loading.count_conflicts(old, new, key), table_name=name)
 
     loads = F.col("conflicts") == 0
     appended = F.when(loads, F.col("incoming_rows")).otherwise(0)
@@ -181,11 +182,16 @@ def reshape_table(
 def load_script(
     workspace: Workspace, script: Location, name: str, schema: StructType
 ) -> tuple[DataFrame, Location]:
-    """Load a script's inserts into a new table; return its rows and the quarantine of the rest."""
-    contents = read_script(script, name, schema)
-    rows, quarantine = together(
-        workspace.spark,
-        lambda: (workspace.root / "loaded").fresh(name).write(contents.rows),
-        lambda: workspace.set_aside(f"{name}_script", contents.unread),
-    )
-    return rows, quarantine
+    """Load a script's inserts into a new table; return its rows and the quarantine of the rest.
+
+    The script is read a second time only if there is something to quarantine.
+    """
+
+    def write_rows(statements: DataFrame) -> DataFrame:
+        rows = statements.where(F.col("row").isNotNull()).select("row.*")
+        return (workspace.root / "loaded").fresh(name).write(rows)
+
+    statements = read_script(script, name, schema)
+    loaded, problems = measure_during(write_rows, statements, F.count("problem"))
+    unread = statements.drop("row").where(F.lit(problems > 0) & F.col("problem").isNotNull())
+    return loaded, workspace.set_aside(f"{name}_script", unread)

@@ -3,19 +3,17 @@
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from envpromote.common.frames import Tables, labelled, union_all
 from envpromote.operators.actors import clear_actors
-from envpromote.operators.drift import row_changes
-from envpromote.operators.frames import Tables, labelled, literal_rows, union_all
+from envpromote.operators.drift import preservation
 from envpromote.plans.workspace import Workspace
 
 
 def after_full_promotion(source: Tables, target: Tables, protected: Collection[str]) -> Tables:
-    """The target with the source's unprotected tables, and no user references outside `protected`."""
-    loaded = {name: rows for name, rows in source.items() if name not in protected}
-    tables = {**target, **loaded}
-    return {name: rows if name in protected else clear_actors(rows) for name, rows in tables.items()}
+    """The target with the source's unprotected tables, and the content's user references gone."""
+    content = {name: rows for name, rows in {**target, **source}.items() if name not in protected}
+    return {**target, **{name: clear_actors(rows) for name, rows in content.items()}}
 
 
 def after_replacement(source: Tables, target: Tables, protected: Collection[str]) -> Tables:
@@ -27,22 +25,12 @@ def after_replacement(source: Tables, target: Tables, protected: Collection[str]
 def prove_preservation(
     workspace: Workspace, source: str, target: str, protections: Mapping[str, Collection[str]]
 ) -> DataFrame:
-    """Save the target, then compare the copy row by row with what a load under each policy leaves.
-
-    One row per `policy` and table. Equal counts prove nothing, so a table is `preserved` only if
-    no row was `removed` and none `added`.
-    """
+    """Save the target, and compare the copy with what a load under each `policy` would leave."""
     incoming, current = workspace.read_pair(source, target)
     saved = workspace.back_up_tables(current, current.tables).read().rows
 
-    def changes(policy: str) -> DataFrame:
+    def proof(policy: str) -> DataFrame:
         after = current.rows | incoming.only(saved).without(protections[policy]).rows
-        return labelled(row_changes(saved, after), policy=policy)
-
-    compared = [{"policy": policy, "table_name": name} for policy in protections for name in saved]
-    return (
-        literal_rows(workspace.spark, compared, "policy string, table_name string")
-        .join(union_all(map(changes, protections)), ["policy", "table_name"], "left")
-        .fillna(0)
-        .withColumn("preserved", F.greatest("removed", "added") == 0)
-    )
+        return labelled(preservation(saved, after), policy=policy)
+
+    return union_all(map(proof, protections))

@@ -2,17 +2,17 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from envpromote.common.locations import Location
+from envpromote.common.parallel import for_each
+from envpromote.environment import Environment, Store, Table
 from envpromote.errors import RefusedError
 from envpromote.operators.validation import unsound_ids
-from envpromote.parallel import for_each
+from envpromote.policies import Policies
 from envpromote.sources.archives import Archive
-from envpromote.sources.environment import Environment, Store, Table
-from envpromote.sources.locations import Location
-from envpromote.sources.policies import Policies
 from envpromote.sources.releases import ReleaseStore
 
 FULL_BACKUP = "full_backup"
@@ -63,8 +63,7 @@ class Workspace:
 
     def back_up(self, environment: Environment) -> Archive:
         """Write every table, protected or not, with its structure and its declared columns."""
-        tables = {name: table.declared() for name, table in environment.tables.items()}
-        return self._archive("backups", FULL_BACKUP, replace(environment, tables=tables), True)
+        return self._archive("backups", FULL_BACKUP, environment.declared(), True)
 
     def back_up_tables(self, environment: Environment, names: Collection[str]) -> Archive:
         """Write the named tables with their structure, before a change to them alone."""

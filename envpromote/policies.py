@@ -29,17 +29,20 @@ class Policies:
             lists[policy].add(table_name)
         return cls({policy: frozenset(names) for policy, names in lists.items()})
 
+    def __getitem__(self, policy: str) -> frozenset[str]:
+        return self.lists.get(policy, frozenset())
+
     @property
     def narrow(self) -> frozenset[str]:
         """What a content replacement keeps: people, access rules, settings and automation."""
-        return self.lists.get("narrow", frozenset())
+        return self["narrow"]
 
     @property
     def wide(self) -> frozenset[str]:
         """What a full promotion keeps: all system tables, the files among them."""
-        return self.lists.get("wide", frozenset())
+        return self["wide"]
 
     @property
     def scrub(self) -> frozenset[str]:
         """The tables whose user references stay when those of the content are cleared."""
-        return self.lists.get("scrub", frozenset())
+        return self["scrub"]

@@ -15,6 +15,19 @@ from pyspark.sql import DataFrame
 
 TOPICS = ("promotions", "transfers", "catalog", "schemas", "content", "checks", "runs", "streams")
 
+# Queries with file sizes, hashes or estimates in their result. Their SQL gives what can be stated:
+# the other columns, or the true values that an estimate has to come close to.
+PARTLY_STATED = frozenset(
+    {
+        "approx_drift_estimate",
+        "backup_environment",
+        "export_content",
+        "import_time_model",
+        "import_time_percentiles",
+        "table_fingerprints",
+    }
+)
+
 
 def available() -> dict[str, Callable[..., DataFrame]]:
     """All queries by name."""

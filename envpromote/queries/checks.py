@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from envpromote.common.frames import labelled, pick, union_all
 from envpromote.model import (
     ARTICLES,
     BLOCKS,
@@ -15,7 +16,6 @@ from envpromote.model import (
     USERS,
 )
 from envpromote.operators import assets, hierarchy, integrity, summaries, validation
-from envpromote.operators.frames import labelled, pick, union_all
 from envpromote.plans import trials
 from envpromote.queries.defaults import DEV, PROD, stored_rehearsal
 from envpromote.sources.fleet import Fleet

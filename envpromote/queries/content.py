@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import pick
+from envpromote.common.scratch import scratch
 from envpromote.model import (
     ACTOR_COLUMNS,
     ARTICLES,
@@ -16,11 +18,9 @@ from envpromote.model import (
     USERS,
 )
 from envpromote.operators import actors, assets, drift, integrity, summaries
-from envpromote.operators.frames import pick
 from envpromote.operators.pairs import promotion_pairs
 from envpromote.queries.defaults import DEV, PROD
 from envpromote.sources.fleet import Fleet
-from envpromote.sources.scratch import scratch
 
 # The tables that both sides edit, and the content tables that use files.
 SHARED_TABLES = (ARTICLES, TRANSLATIONS, FILES)
@@ -65,7 +65,7 @@ def misattached_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_assets(
     spark: SparkSession, data_dir: str, source: str = DEV, target: str = PROD
 ) -> DataFrame:
-    """Find the files that the source's content needs and the target lacks; list them for copying."""
+    """List for copying the files that the source's content needs and the target lacks."""
     fleet = Fleet(spark, data_dir, (*ILLUSTRATED_TABLES, FILES))
     new, old = fleet.rows_of(source), fleet.rows_of(target)
     folder = scratch(spark, "missing_assets")
@@ -93,6 +93,7 @@ def remap_user_references(
     fleet = Fleet(spark, data_dir, (ARTICLES, USERS))
     new, old = fleet.rows_of(source), fleet.rows_of(target)
     columns = (*ACTOR_COLUMNS, "reviewer")
-    articles = actors.remap_users(new[ARTICLES], columns, actors.user_mapping(new[USERS], old[USERS]))
+    mapping = actors.user_mapping(new[USERS], old[USERS])
+    articles = actors.remap_users(new[ARTICLES], columns, mapping)
     stored = scratch(spark, f"{source}_to_{target}_{ARTICLES}").write(articles)
     return stored.select(ID, *columns, "remapped", "cleared")

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from envpromote.common.scratch import scratch
 from envpromote.plans.workspace import Workspace
 from envpromote.sources.fleet import Fleet
-from envpromote.sources.scratch import scratch
 
 DEV = "dev"
 STAGING = "staging"

@@ -1,9 +1,9 @@
 """Schema snapshots, differences between schemas, and what applying them does to rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from envpromote.common.scratch import scratch
 from envpromote.model import ARTICLES, EDITING_ONLY_COLUMNS, ID, LIVE_ONLY_COLUMNS
 from envpromote.operators import diff_responses, schema_diff, snapshots, structure
 from envpromote.operators.pairs import promotion_pairs
@@ -11,7 +11,6 @@ from envpromote.plans import snapshots as snapshot_jobs
 from envpromote.plans.transfers import reshape_table
 from envpromote.queries.defaults import PROD, stored_rehearsal
 from envpromote.sources.fleet import Fleet
-from envpromote.sources.scratch import scratch
 
 # How the editing side's articles differ from the live side's.
 ARTICLE_CHANGE = structure.RowChange(

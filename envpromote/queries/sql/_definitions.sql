@@ -116,7 +116,7 @@ judged_runs AS (
         ) AS accepted,
         CASE WHEN json_valid(snapshot_body) THEN snapshot_body::JSON END AS snapshot_json,
         CASE WHEN json_valid(diff_body) THEN diff_body::JSON -> '$.data.diff' END AS diff_json,
-        coalesce(diff_status = 200 AND diff_json::VARCHAR NOT IN ('null', 'false'), false) AS has_diff
+        (diff_status = 200 AND diff_json::VARCHAR NOT IN ('null', 'false')) IS TRUE AS has_diff
     FROM promotion_runs
 ),
 snapshots AS (

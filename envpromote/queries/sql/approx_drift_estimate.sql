@@ -1,7 +1,8 @@
 -- The true counts, against which the estimates are held.
 WITH compared AS (
     SELECT env, table_name, json_merge_patch(
-        content, '{"user_created": null, "user_updated": null, "subtitle": null, "legacy_code": null}'
+        content,
+        '{"user_created": null, "user_updated": null, "subtitle": null, "legacy_code": null}'
     )::VARCHAR AS content
     FROM all_rows
 ),

@@ -7,7 +7,9 @@ SELECT
     table_name, row_id,
     CASE WHEN count(p.env) = 0 THEN 'new' WHEN count(d.env) = 0 THEN 'deleted'
         ELSE 'edited' END AS change,
-    if(change = 'edited', string_agg(column_name, ',' ORDER BY column_name), NULL) AS changed_columns
+    CASE WHEN change = 'edited'
+        THEN string_agg(column_name, ',' ORDER BY column_name)
+    END AS changed_columns
 FROM (FROM compared WHERE env = 'dev') d
 FULL JOIN (FROM compared WHERE env = 'prod') p USING (table_name, row_id, column_name)
 WHERE d.value IS DISTINCT FROM p.value

@@ -1,6 +1,7 @@
 SELECT
     source_env, target_env, table_name, column_name,
-    CASE WHEN t.env IS NULL THEN 'new' WHEN s.env IS NULL THEN 'deleted' ELSE 'edited' END AS change,
+    CASE WHEN t.env IS NULL THEN 'new' WHEN s.env IS NULL THEN 'deleted'
+        ELSE 'edited' END AS change,
     CASE WHEN change = 'edited' THEN concat_ws(
         ',',
         if(s.data_type <> t.data_type, 'data_type', NULL),

@@ -8,7 +8,8 @@ WITH imports AS (
 lines AS (
     SELECT
         run_mode,
-        if(count(DISTINCT export_bytes) > 1, regr_slope(ln(actual_seconds), ln(export_bytes)), 0) AS slope,
+        CASE WHEN count(DISTINCT export_bytes) = 1 THEN 0
+            ELSE regr_slope(ln(actual_seconds), ln(export_bytes)) END AS slope,
         avg(ln(actual_seconds)) - slope * avg(ln(export_bytes)) AS intercept
     FROM imports
     WHERE started_at < '2025-07-01' AND actual_seconds IS NOT NULL

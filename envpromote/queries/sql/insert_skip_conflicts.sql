@@ -1,5 +1,7 @@
 WITH prod AS (FROM articles_translations WHERE env = 'prod'),
-dev AS (SELECT *, id IN (SELECT id FROM prod) AS taken FROM articles_translations WHERE env = 'dev'),
+dev AS (
+    SELECT *, id IN (SELECT id FROM prod) AS taken FROM articles_translations WHERE env = 'dev'
+),
 held AS (
     SELECT *, coalesce(
         (SELECT min(id) FROM prod o

@@ -10,7 +10,7 @@ clashing AS (
         OR count(pair) OVER (PARTITION BY table_name, pair) > 1
 ),
 counted AS (
-    SELECT *, (SELECT count(*) FROM clashing c WHERE env = 'dev' AND c.table_name = t.table_name) AS n
+    SELECT *, (SELECT count(*) FROM clashing WHERE env = 'dev' AND table_name = t.table_name) AS n
     FROM dev_and_prod t
     WHERE in_dev AND table_name NOT IN (FROM wide)
 )

@@ -7,4 +7,5 @@ SELECT
     if(t.ref_table IS NULL, NULL, t.on_delete) AS target_on_delete
 FROM paired_columns
 WHERE coalesce(s.ref_table, t.ref_table) IS NOT NULL
-    AND (s.ref_table, s.ref_column, s.on_delete) IS DISTINCT FROM (t.ref_table, t.ref_column, t.on_delete)
+    AND (s.ref_table, s.ref_column, s.on_delete)
+        IS DISTINCT FROM (t.ref_table, t.ref_column, t.on_delete)

@@ -1,7 +1,8 @@
 WITH plan AS (
     SELECT
         *,
-        CASE WHEN table_name IN (FROM narrow) THEN 'preserved' WHEN in_dev AND in_prod THEN 'replaced'
+        CASE WHEN table_name IN (FROM narrow) THEN 'preserved'
+            WHEN in_dev AND in_prod THEN 'replaced'
             WHEN in_dev THEN 'created' ELSE 'dropped' END AS action,
         CASE WHEN table_name IN (FROM narrow) THEN 'prod' WHEN in_dev THEN 'dev' END AS origin
     FROM dev_and_prod

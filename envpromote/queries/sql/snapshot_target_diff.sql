@@ -1,4 +1,6 @@
-WITH compared AS (SELECT run_id, target_env FROM snapshots WHERE has_fields AND target_env IN (FROM envs)),
+WITH compared AS (
+    SELECT run_id, target_env FROM snapshots WHERE has_fields AND target_env IN (FROM envs)
+),
 today AS (
     SELECT run_id, table_name AS collection, column_name AS field, data_type, is_nullable
     FROM compared JOIN public_columns ON env = target_env

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envpromote.common.scratch import scratch
 from envpromote.model import ENV, FILES, ID, IMAGE_COLUMN, TRANSLATIONS
 from envpromote.queries.defaults import DEV, PROD, STAGING
 from envpromote.sources.fleet import Fleet
-from envpromote.sources.scratch import scratch
 from envpromote.streaming.content import follow_edits, follow_image_references
 from envpromote.streaming.import_logs import follow_import_progress, follow_log_counts
 from envpromote.streaming.jobs import backfill

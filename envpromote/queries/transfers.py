@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import row_id, stack
+from envpromote.common.scratch import scratch
 from envpromote.functions.columns import column_or_null
 from envpromote.model import (
     ACTOR_COLUMNS,
@@ -16,7 +18,6 @@ from envpromote.model import (
 )
 from envpromote.operators import actors, clearing
 from envpromote.operators.catalog import is_listed
-from envpromote.operators.frames import row_id, stack
 from envpromote.operators.loading import MERGE_ACTION
 from envpromote.operators.pairs import promotion_pairs
 from envpromote.operators.selection import REASON
@@ -24,7 +25,6 @@ from envpromote.plans import transfers
 from envpromote.queries.defaults import DEV, PROD, rehearsal, stored_rehearsal
 from envpromote.sources import scripts
 from envpromote.sources.fleet import Fleet
-from envpromote.sources.scratch import scratch
 
 
 def refresh_imported_tables(
@@ -71,7 +71,8 @@ def null_actor_references(spark: SparkSession, data_dir: str, target: str = PROD
     fleet, workspace = stored_rehearsal(spark, data_dir, CONTENT_TABLES)
     before = workspace.store.read(target)
     after = transfers.clear_user_references(workspace, target, fleet.policies.scrub)
-    shown = dict.fromkeys((*ACTOR_COLUMNS, "reviewer"), "string") | {"date_updated": "timestamp_ntz"}
+    shown = dict.fromkeys((*ACTOR_COLUMNS, "reviewer"), "string")
+    shown["date_updated"] = "timestamp_ntz"
 
     def changed(rows: DataFrame) -> DataFrame:
         return rows.select(ID, actors.names_actor(rows).alias("changed"))

@@ -6,10 +6,11 @@ from typing import Any
 
 from pyspark.sql import functions as F
 
+from envpromote.common.frames import measure_during
+from envpromote.common.locations import Location, safe_name
+from envpromote.common.parallel import for_each
+from envpromote.environment import Environment, StoredTable, Table
 from envpromote.errors import ArchiveError, ConflictError
-from envpromote.parallel import for_each
-from envpromote.sources.environment import Environment, StoredTable, Table
-from envpromote.sources.locations import Location, safe_name
 
 MANIFEST = "manifest.json"
 _CLAIM = "started.json"
@@ -88,7 +89,7 @@ class Archive:
 
 def _write_table(archive: Location, name: str, table: Table, with_structure: bool) -> dict:
     folder = archive / safe_name(name)
-    written, row_count = folder.write_measured(table.rows, F.count("*"))
+    written, row_count = measure_during(folder.write, table.rows, F.count("*"))
     file_count, total_bytes = folder.size()
     if total_bytes == 0 or written.count() != row_count:
         raise ArchiveError(f"{folder.path} does not hold the {row_count} rows written to it")

@@ -11,13 +11,15 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from envpromote.common.parallel import for_each
+from envpromote.environment import ColumnSpec, Environment, StoredTable, Structure, Table
 from envpromote.errors import PromotionError, RefusedError
+from envpromote.functions.columns import named
 from envpromote.functions.sql_text import quoted_identifier as quoted
 from envpromote.model import ID, ROW_TABLES
-from envpromote.parallel import for_each
-from envpromote.sources.environment import ColumnSpec, Environment, StoredTable, Structure, Table
 
 ROWS_PER_EXCHANGE = 2000
 STAGING_ATTEMPTS = 3
@@ -80,13 +82,15 @@ class Database:
 
     def read(self, table: str, structure: Structure) -> DataFrame:
         """The table's rows, fetched by ranges of id over several connections."""
-        ranges = self._id_ranges(table, structure)
-        return self.spark.read.jdbc(self.url, quoted(table), predicates=ranges, properties=self._options)
+        ranges, options = self._id_ranges(table, structure), self._options
+        return self.spark.read.jdbc(self.url, quoted(table), predicates=ranges, properties=options)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Insert the rows into an existing table."""
+        """Insert the rows into an existing table, in the types of its columns."""
         options = self._options | {"numPartitions": str(self.connections)}
-        rows.write.jdbc(self.url, quoted(table), "append", options)
+        schema = self.spark.read.jdbc(self.url, quoted(table), properties=options).schema
+        typed = rows.withColumns({n: named(n).cast(schema[n].dataType) for n in rows.columns})
+        typed.write.jdbc(self.url, quoted(table), "append", options)
 
     def count(self, table: str) -> int:
         """The number of rows, as counted by the database."""
@@ -113,7 +117,12 @@ class Database:
         properties = self.spark._jvm.java.util.Properties()
         for name, value in {**self.dialect.properties, **self.properties}.items():
             properties.setProperty(name, value)
-        return self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            return self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        except Py4JJavaError as error:
+            # The database's own message may repeat the URL, and with it a password.
+            reason = error.java_exception.getClass().getSimpleName()
+            raise RefusedError(f"cannot connect to the database ({reason})") from error
 
     def _numbers(self, query: str) -> list[int]:
         with closing(self._connect()) as connection:
@@ -122,7 +131,7 @@ class Database:
                 return [row.getLong(i + 1) for i in range(row.getMetaData().getColumnCount())]
 
     def _id_ranges(self, table: str, structure: Structure) -> list[str] | None:
-        """Conditions that each row meets exactly one of. Ids that are not numbers count as uuids."""
+        """Conditions of which each row meets exactly one; ids are numbers or else uuids."""
         id_type = next((spec.data_type for spec in structure if spec.name == ID), None)
         if id_type is None or self.connections == 1:
             return None
@@ -139,7 +148,7 @@ class Database:
 class DatabaseStore:
     """A `Store` with one database per environment.
 
-    It creates and drops tables, adds and retypes the columns of tables that it refills, and leaves
+    It creates and drops tables and gives those that it refills the staged columns, but leaves
     defaults, indexes and foreign keys as the target has them. Editing should pause while a job
     reads, since each connection sees the database at its own moment.
     """
@@ -203,7 +212,8 @@ def _each_row(results: JavaObject) -> Iterator[JavaObject]:
 
 
 def _column_spec(row: JavaObject, primary: Collection[str]) -> ColumnSpec:
-    name, code, size = row.getString("COLUMN_NAME"), row.getInt("DATA_TYPE"), row.getInt("COLUMN_SIZE")
+    name = row.getString("COLUMN_NAME")
+    code, size = row.getInt("DATA_TYPE"), row.getInt("COLUMN_SIZE")
     data_type = _STANDARD_TYPES.get(code) or row.getString("TYPE_NAME").lower()
     if code in _TEXT_TYPES and 0 < size < _UNLIMITED:
         data_type += f"({size})"
@@ -236,6 +246,8 @@ def _refill(database: Database, name: str, staged: StoredTable) -> Iterator[str]
             elif spec.data_type != old_types[spec.name]:
                 for template in database.dialect.retype_empty_column:
                     yield template.format(table=table, column=column, data_type=spec.data_type)
+        for column in sorted(old_types.keys() - {spec.name for spec in staged.structure}):
+            yield f"ALTER TABLE {table} DROP COLUMN {quoted(column)}"
     columns = ", ".join(map(quoted, staged.schema.names))
     yield f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {quoted(staged.location)}"
     yield f"DROP TABLE {quoted(staged.location)}"

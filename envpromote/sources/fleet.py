@@ -7,12 +7,12 @@ from itertools import groupby
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from envpromote.common.locations import Location
+from envpromote.common.parallel import for_each
+from envpromote.environment import ColumnSpec, Environment, Structure, Table
 from envpromote.errors import RefusedError
 from envpromote.model import ENV, PUBLIC_SCHEMA, ROW_TABLES
-from envpromote.parallel import for_each
-from envpromote.sources.environment import ColumnSpec, Environment, Structure, Table
-from envpromote.sources.locations import Location
-from envpromote.sources.policies import Policies
+from envpromote.policies import Policies
 
 CATALOG = "db_columns"
 POLICIES = "protected_tables"

@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envpromote.common.locations import Location
+from envpromote.common.parallel import for_each
+from envpromote.common.skew import join_hot_keys
 from envpromote.model import ENV, ID, PUBLIC_SCHEMA, ROW_TABLES
-from envpromote.operators.skew import join_hot_keys
-from envpromote.parallel import for_each
 from envpromote.sources.fleet import CATALOG, Fleet
 from envpromote.sources.journal import Journal
-from envpromote.sources.locations import Location
 
 _REPLACED = "replaced"
 

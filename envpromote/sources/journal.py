@@ -6,8 +6,8 @@ is what makes a change visible, so any number of tables change together or not a
 
 from dataclasses import dataclass
 
+from envpromote.common.locations import Location
 from envpromote.errors import ConflictError
-from envpromote.sources.locations import Location
 
 
 @dataclass(frozen=True)

@@ -3,9 +3,9 @@
 from collections.abc import Callable, Collection, Mapping
 from functools import cache
 
-from envpromote.sources.environment import Environment, StoredTable, Table
+from envpromote.common.locations import Location, safe_name
+from envpromote.environment import Environment, StoredTable, Table
 from envpromote.sources.journal import Journal
-from envpromote.sources.locations import Location, safe_name
 
 
 class ReleaseStore:

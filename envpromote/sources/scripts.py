@@ -1,50 +1,46 @@
 """Scripts of column inserts, the form in which a content replacement ships rows.
 
 A script is read like any large text file, in splits and by many tasks. It is cut wherever a line
-starts like an insert; the rare cuts that fall inside a quoted text are found by counting quotes
-through the file, and mended.
+starts like an insert. In the rare files where such a line lies inside a quoted text, the quotes
+are counted from the start of the file, and the wrong cuts are mended.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from envpromote.common.frames import union_all, with_pinned
+from envpromote.common.locations import Location
+from envpromote.common.ordered import with_preceding_sum
+from envpromote.common.scratch import materialize, materialize_measured
+from envpromote.common.skew import join_hot_keys
 from envpromote.functions import sql_text
-from envpromote.functions.columns import any_of, named
+from envpromote.functions.columns import any_of, holds, named
 from envpromote.model import PUBLIC_SCHEMA
-from envpromote.operators.frames import cells, union_all, with_pinned
-from envpromote.operators.ordered import with_preceding_sum
-from envpromote.operators.skew import join_hot_keys
-from envpromote.sources.locations import Location
-from envpromote.sources.scratch import materialize_measured
 
+# The fixed parts of `INSERT INTO public.table (names) VALUES (literals);`.
 _VERB = "INSERT "
+_VALUES = ") VALUES ("
+_END = ");"
+
 _CUT = "\n" + _VERB
 _NAME = r'(?:"(?:[^"]++|"")*+"|\w++)'
+# Takes one literal after the other, and then all that is left as a last token.
+_TOKEN = rf"(?s)\G(?:(?!\A), *+(?!\)))?({sql_text.LITERAL}(?=[,)])|.+)"
 # A piece that starts inside a quoted text either never leaves it, or leaves it where a value ends.
 _CONTINUATION = rf"\A{sql_text.QUOTED_CONTENT}(?:\z|'[,)])"
 _NOTHING_BUT_COMMENTS = r"\A(?:\s++|--[^\n]*+)*+\z"
 
 
-class ScriptContents(NamedTuple):
-    """The typed rows of a script, and the `file`, `problem` and `text` of all that was not read."""
-
-    rows: DataFrame
-    unread: DataFrame
-
-
-def _insert_into(table: str) -> str:
-    return f"{_VERB}INTO {PUBLIC_SCHEMA}.{sql_text.identifier(table)}"
+def _opening(table: str) -> str:
+    return f"{_VERB}INTO {PUBLIC_SCHEMA}.{sql_text.identifier(table)} ("
 
 
 def insert_statement(table: str, schema: StructType) -> Column:
     """The statement that inserts the current row into `table`, naming every column."""
-    names = ", ".join(map(sql_text.identifier, schema.names))
+    head = _opening(table) + ", ".join(map(sql_text.identifier, schema.names)) + _VALUES
     values = (sql_text.to_literal(named(field.name), field.dataType) for field in schema)
-    head = f"{_insert_into(table)} ({names}) VALUES ("
-    return F.concat(F.lit(head), F.concat_ws(", ", *values), F.lit(");"))
+    return F.concat(F.lit(head), F.concat_ws(", ", *values), F.lit(_END))
 
 
 def write_script(folder: Location, table: str, rows: DataFrame) -> None:
@@ -52,78 +48,91 @@ def write_script(folder: Location, table: str, rows: DataFrame) -> None:
     rows.select(insert_statement(table, rows.schema)).write.text(folder.path)
 
 
-def read_script(folder: Location, table: str, schema: StructType) -> ScriptContents:
-    """Read the inserts into `table`. Columns may come in any order; those left out are null."""
-    opening = rf"\A\Q{_insert_into(table)}\E \("
-    head = rf"{opening}({_NAME}(?:, *{_NAME})*+)\) VALUES \("
-    whole = rf"{head}{sql_text.LITERAL}(?:, *{sql_text.LITERAL})*+\);"
+def read_script(folder: Location, table: str, schema: StructType) -> DataFrame:
+    """One row per statement of the script: its `file`, its typed `row`, and what was `unread`.
 
-    names = F.regexp_extract_all(F.regexp_extract("statement", head, 1), F.lit(_NAME), 0)
-    values = F.substr("statement", F.length(F.regexp_extract("statement", head, 0)) + 1)
-    parsed = with_pinned(_statements(folder), "statement", F.regexp_extract("text", whole, 0))
-    parsed = with_pinned(parsed, "names", F.transform(names, sql_text.from_identifier))
-    parsed = with_pinned(parsed, "values", F.regexp_extract_all(values, F.lit(sql_text.LITERAL), 0))
+    `row` is null unless the statement is a sound insert into `table`. Its columns may come in any
+    order, and those left out are null. `unread` is the statement if it gave no row, else anything
+    but comments between it and the next insert; `problem` says what is wrong with that text.
+    """
+    head = F.substring_index("text", _VALUES, 1)
+    name_list = F.regexp_extract(head, rf"\A\Q{_opening(table)}\E({_NAME}(?:, *{_NAME})*+)\z", 1)
+    names = F.transform(F.regexp_extract_all(name_list, F.lit(_NAME), 0), sql_text.from_identifier)
+    tail = F.substr("text", F.length(head) + len(_VALUES) + 1)
+    statements = with_pinned(_statements(folder), "names", names)
+    statements = with_pinned(statements, "tokens", F.regexp_extract_all(tail, F.lit(_TOKEN), 1))
 
     def literal(field: StructField) -> Column:
-        return F.get("values", F.array_position("names", field.name).cast("int") - 1)
+        return F.get("tokens", F.array_position("names", field.name).cast("int") - 1)
 
     def value(field: StructField) -> Column:
         return sql_text.from_literal(literal(field), field.dataType).alias(field.name)
 
-    is_insert = F.col("statement") != ""
+    ending = F.try_element_at("tokens", F.lit(-1))
     known = F.size(F.array_intersect("names", F.lit(schema.names)))
-    columns_fit = (known == F.size("names")) & (known == F.size("values"))
     ill_typed = any_of(
-        literal(field).isNotNull() & (literal(field) != sql_text.NULL) & value(field).isNull()
+        (literal(field) != sql_text.NULL) & value(field).isNull()
         for field in schema
         if not isinstance(field.dataType, StringType)
     )
-    rest = F.substr("text", F.length("statement") + 1)
-    problems = {
-        "wrong_columns": F.when(is_insert & ~columns_fit, F.col("statement")),
-        "wrong_type": F.when(is_insert & columns_fit & ill_typed, F.col("statement")),
-        "unreadable": F.when(~rest.rlike(_NOTHING_BUT_COMMENTS), rest),
-    }
-    unread = cells("problem", {problem: [text.alias("text")] for problem, text in problems.items()})
-    return ScriptContents(
-        rows=parsed.where(is_insert & columns_fit & ~ill_typed).select(*map(value, schema)),
-        unread=parsed.select("file", unread).dropna(),
+    fault = (
+        F.when((F.size("names") == 0) | ~holds(ending.startswith(_END)), "unreadable")
+        .when((known != F.size("names")) | (known != F.size("tokens") - 1), "wrong_columns")
+        .when(ill_typed, "wrong_type")
+    )
+    is_sound = F.col("fault").isNull()
+    rest = F.substr(ending, F.lit(len(_END) + 1))
+    has_rest = ~rest.rlike(_NOTHING_BUT_COMMENTS)
+    return with_pinned(statements, "fault", fault).select(
+        "file",
+        F.when(is_sound, F.struct(*map(value, schema))).alias("row"),
+        F.coalesce("fault", F.when(has_rest, "unreadable")).alias("problem"),
+        F.when(~is_sound, F.col("text")).when(has_rest, rest).alias("unread"),
     )
 
 
 def _statements(folder: Location) -> DataFrame:
     """One row of `file` and `text` per statement; the text includes what follows up to the next."""
-    pieces = folder.spark.read.text(folder.path, lineSep=_CUT).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("text"),
+    text = F.col("text")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("'")))
+    pieces = (
+        folder.spark.read.text(folder.path, lineSep=_CUT)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("text"),
+        )
+        .withColumn("odd", quotes % 2)
     )
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("'")))
-    pieces = pieces.withColumn("odd", quotes % 2)
-    pieces = with_preceding_sum(pieces, "odd_before", F.col("odd"), ["file"], ["place"], F.col("split"))
-    pieces, has_odd = materialize_measured(pieces, F.max("odd"))
-    if has_odd:
-        pieces = _mend(pieces)
+    with_open_quote = pieces.where(F.col("odd") == 1).select("file").distinct()
+    miscut_files, any_miscut = materialize_measured(with_open_quote, F.count("*") > 0)
+    if any_miscut:
+        well_cut = join_hot_keys(pieces, miscut_files, ["file"], ["split"], "left_anti")
+        miscut = join_hot_keys(pieces, miscut_files, ["file"], ["split"], "left_semi")
+        pieces = union_all([well_cut, _mend(miscut)])
     # Cutting took the verb from every statement but the first of its file.
-    text = F.col("text")
-    restored = F.when(text.startswith("INTO "), F.concat(F.lit(_VERB), text)).otherwise(text)
-    return pieces.select("file", restored.alias("text"))
+    lost_verb = text.startswith("INTO ")
+    restored = F.when(lost_verb, F.concat(F.lit(_VERB), text)).otherwise(text)
+    is_statement = lost_verb | ~text.rlike(_NOTHING_BUT_COMMENTS)
+    return pieces.where(is_statement).select("file", restored.alias("text"))
 
 
 def _mend(pieces: DataFrame) -> DataFrame:
     """Join the pieces from one that leaves a quote open to the one that closes it.
 
     A damaged statement leaves a quote open too. The pieces after it do not read as the rest of a
-    text, so they stay apart and only the damaged one is lost.
+    text, so they stay apart and are read one by one.
     """
+    odd, span, place = F.col("odd"), ["file", "span"], ["split", "place"]
+    counted = with_preceding_sum(pieces, "odd_before", odd, ["file"], ["place"], F.col("split"))
+    counted = materialize(counted)
     inside = F.col("odd_before") % 2 == 1
-    spanned = inside | (F.col("odd") == 1)
-    span, place = ["file", "span"], ["split", "place"]
-    spans = pieces.where(spanned).withColumn("span", F.expr("odd_before div 2"))
-    closed_well = (F.sum("odd") == 2) & F.bool_and(~inside | F.col("text").rlike(_CONTINUATION))
+    spanned = inside | (odd == 1)
+    spans = counted.where(spanned).withColumn("span", F.expr("odd_before div 2"))
+    closed_well = (F.sum(odd) == 2) & F.bool_and(~inside | F.col("text").rlike(_CONTINUATION))
     verdicts = spans.groupBy(*span).agg(closed_well.alias("sound"))
     judged = join_hot_keys(spans, verdicts, span, place, "inner")
     in_order = F.sort_array(F.collect_list(F.struct(*place, "text")))["text"]
     mended = judged.where("sound").groupBy(*span).agg(F.array_join(in_order, _CUT).alias("text"))
-    return union_all([pieces.where(~spanned), judged.where(~F.col("sound")), mended])
+    return union_all([counted.where(~spanned), judged.where(~F.col("sound")), mended])

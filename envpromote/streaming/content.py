@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.locations import Location
+from envpromote.common.parallel import together
 from envpromote.functions.hashing import row_hash
 from envpromote.model import ENV, ID
 from envpromote.operators.actors import clear_actors
 from envpromote.operators.assets import classify_images
-from envpromote.parallel import together
-from envpromote.sources.locations import Location
 from envpromote.streaming.jobs import StreamJob
 from envpromote.streaming.tables import StreamTable
 

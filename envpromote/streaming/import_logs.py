@@ -9,10 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.locations import Location
 from envpromote.functions import log_lines
 from envpromote.functions.times import minute_start
 from envpromote.operators.import_logs import LINE
-from envpromote.sources.locations import Location
 from envpromote.streaming.jobs import StreamJob
 from envpromote.streaming.tables import StreamTable
 
@@ -45,7 +45,7 @@ def follow_log_counts(log: DataFrame, folder: Location) -> StreamJob:
 
 
 def follow_import_progress(log: DataFrame, folder: Location, runs: DataFrame) -> StreamJob:
-    """Keep one row per run and minute: its lines, inserted rows and errors, and the run's target."""
+    """Keep one row per run and minute: its lines, inserted rows, errors and the run's target."""
     counts = ("line_count", "inserted", "errors")
 
     def summarise(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from envpromote.sources.locations import Location
+from envpromote.common.locations import Location
 from envpromote.streaming.tables import StreamTable
 
 # State that grows with the input belongs on disk, not on the executors' heaps.

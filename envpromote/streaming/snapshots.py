@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envpromote.common.locations import Location
+from envpromote.common.parallel import together
 from envpromote.operators import snapshots
 from envpromote.operators.run_history import RUN_ORDER
-from envpromote.parallel import together
-from envpromote.sources.locations import Location
 from envpromote.streaming.jobs import StreamJob
 from envpromote.streaming.tables import StreamTable
 
@@ -34,7 +34,8 @@ def follow_snapshots(runs: DataFrame, folder: Location) -> StreamJob:
 
 def _accepted(judged: DataFrame) -> DataFrame:
     accepted = judged.where((F.col("verdict") == "accepted") & F.col("source_env").isNotNull())
-    return accepted.select("source_env", *_SNAPSHOT, F.lit(1).cast("bigint").alias("accepted_count"))
+    count = F.lit(1).cast("bigint").alias("accepted_count")
+    return accepted.select("source_env", *_SNAPSHOT, count)
 
 
 def _newest_per_source(rows: DataFrame) -> DataFrame:

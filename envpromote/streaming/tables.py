@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from envpromote.common.locations import Location
 from envpromote.sources.journal import Journal
-from envpromote.sources.locations import Location
 
 # Up to this size a table is simply rewritten with every batch.
 SMALL_PART_BYTES = 32 * 2**20
