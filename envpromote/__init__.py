@@ -1 +1,21 @@
 """Promote the structure and content of CMS databases between named environments with Spark."""
+
+from envpromote.common.locations import Location
+from envpromote.common.session import build_session
+from envpromote.plans.backups import restore
+from envpromote.plans.full import promote_full
+from envpromote.plans.replace import replace_content
+from envpromote.plans.schema import promote_schema
+from envpromote.plans.workspace import Workspace
+from envpromote.sources.fleet import Fleet
+
+__all__ = [
+    "Fleet",
+    "Location",
+    "Workspace",
+    "build_session",
+    "promote_full",
+    "promote_schema",
+    "replace_content",
+    "restore",
+]

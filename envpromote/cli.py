@@ -13,30 +13,33 @@ from pyspark.sql import functions as F
 
 from envpromote import queries
 from envpromote.common.locations import Location
+from envpromote.common.session import build_session
 from envpromote.errors import PromotionError
 from envpromote.model import CONFIRMATION_WORD
 from envpromote.plans import backups
 from envpromote.plans.audit import audit_promotion
-from envpromote.plans.fleet import promote_fleet
+from envpromote.plans.fleet import promote_fleet, restore_fleet
 from envpromote.plans.full import promote_full
 from envpromote.plans.replace import replace_content
 from envpromote.plans.run import Outcome
 from envpromote.plans.schema import promote_schema
 from envpromote.plans.workspace import Workspace
-from envpromote.session import build_session
+from envpromote.sources.archives import Archive
 from envpromote.sources.databases import Database, DatabaseStore
 from envpromote.sources.fleet import Fleet
 from envpromote.sources.fleet_releases import ReleasedFleet
 
-EXIT_FAILED = 1
+# Python itself exits with 1 after an unexpected error.
 EXIT_REFUSED = 2
+EXIT_FAILED = 3
+
 SHOWN_ROWS = 100
 
 Command = Callable[[Fleet, Namespace], int]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command; return 0, 1 if its result failed validation, or 2 if it was refused."""
+    """Run one command; return 0, or 2 if it was refused, or 3 if its result failed validation."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="[%(asctime)s] %(message)s")
     logging.getLogger("envpromote").setLevel(logging.WARNING if options.quiet else logging.INFO)
@@ -75,7 +78,8 @@ def _parser() -> ArgumentParser:
     add("full", _full, promoting)
     replace = add("replace", _replace, promoting)
     replace.add_argument("--confirm", help=f"has to be {CONFIRMATION_WORD}")
-    add("fleet", _fleet, writing)
+    all_sites = add("fleet", _fleet, writing)
+    all_sites.add_argument("--restore", metavar="BACKUP", help="roll back to this backup instead")
     add("backup", _backup, on_one_site, "env")
     restore = add("restore", _restore, on_one_site, "env", "backup")
     restore.add_argument("--drop-extra", action="store_true", help="drop the tables made since")
@@ -87,14 +91,10 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _released(fleet: Fleet, options: Namespace) -> ReleasedFleet:
-    return ReleasedFleet(fleet.spark, options.data, Location(fleet.spark, options.workspace))
-
-
 def _workspace(fleet: Fleet, options: Namespace) -> Workspace:
     root = Location(fleet.spark, options.workspace)
     if options.databases is None:
-        return Workspace.over(_released(fleet, options).environment, root)
+        return Workspace.over(fleet.environment, root)
     settings = tomllib.loads(options.databases.read_text("utf-8"))
     databases = {env: Database(fleet.spark, **settings[env]) for env in settings}
     return Workspace(root, DatabaseStore(databases))
@@ -131,7 +131,11 @@ def _replace(fleet: Fleet, options: Namespace) -> int:
 
 def _fleet(fleet: Fleet, options: Namespace) -> int:
     """Carry out the latest content promotion requested for every target."""
-    _show(promote_fleet(_released(fleet, options)))
+    released = ReleasedFleet(fleet.spark, options.data, Location(fleet.spark, options.workspace))
+    if options.restore:
+        restore_fleet(released, Location(fleet.spark, options.restore))
+    else:
+        _show(promote_fleet(released))
     return 0
 
 
@@ -146,8 +150,12 @@ def _backup(fleet: Fleet, options: Namespace) -> int:
 
 def _restore(fleet: Fleet, options: Namespace) -> int:
     """Roll an environment back to a backup."""
-    backup = Location(fleet.spark, options.backup)
-    backups.restore(_workspace(fleet, options), options.env, backup, options.drop_extra)
+    workspace, backup = _workspace(fleet, options), Location(fleet.spark, options.backup)
+    replaced = workspace.store.read(options.env)
+    restored = backups.restore(workspace, options.env, backup, options.drop_extra)
+    # A database keeps no earlier release to compare with.
+    if options.databases is None:
+        _show(backups.restore_report(Archive.open(backup).read(), replaced, restored))
     return 0
 
 

@@ -48,10 +48,14 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
-    """A job's own bookkeeping, such as one action per table, as a frame that can be joined."""
-    fields = ",".join(":".join(field.split()) for field in schema.split(","))
-    return spark.range(0, 1, 1, 1).select(F.inline(constant(rows, f"array<struct<{fields}>>")))
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A job's own bookkeeping, such as one action per table, as a frame that can be joined.
+
+    Unlike `createDataFrame`, this starts no Python workers and has a size that Spark knows.
+    """
+    names = [field.split()[0] for field in schema.split(",")]
+    records = [dict(zip(names, row, strict=True)) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(records, f"array<struct<{schema}>>")))
 
 
 def cells(label: str, values: Mapping[str, Sequence[Column]]) -> Column:

@@ -31,6 +31,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last segment of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def fresh(self, prefix: str) -> "Location":
         """A child that no other run or attempt uses."""
         return self / f"{safe_name(prefix)}-{uuid.uuid4().hex}"
@@ -53,8 +58,12 @@ class Location:
         """Make sure that there is a folder here."""
         self._file_system.mkdirs(self._hadoop_path)
 
+    def remove(self) -> None:
+        """Remove a folder that this application made itself."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def remove_at_exit(self) -> None:
-        """Have a folder that this application has just made removed when the application ends."""
+        """Like `remove`, but only when the application ends."""
         self._file_system.deleteOnExit(self._hadoop_path)
 
     def size(self) -> tuple[int, int]:
@@ -77,6 +86,8 @@ class Location:
 
         The file is written under another name and renamed, so a reader finds all of it or nothing.
         """
+        if self.exists():
+            raise ConflictError(f"{self.path} already exists")
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:

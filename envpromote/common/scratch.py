@@ -1,6 +1,5 @@
 """Intermediate tables, kept in the shared folder that `spark.checkpoint.dir` names."""
 
-import re
 import tempfile
 from typing import Any
 
@@ -8,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from envpromote.common.frames import measure_during
 from envpromote.common.locations import Location
+from envpromote.common.session import is_local
 from envpromote.common.skew import is_small
 from envpromote.errors import RefusedError
 
@@ -17,7 +17,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RefusedError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="envpromote-"))
     return context.getCheckpointDir()

@@ -84,7 +84,7 @@ def actor_column_tables(catalog: DataFrame, exempt: Collection[str]) -> DataFram
 
 def policy_coverage(catalog: DataFrame, policies: Policies) -> DataFrame:
     """Per table name, the policies that list it and the number of environments that have it."""
-    names = [{"table_name": name} for name in sorted(set().union(*policies.lists.values()))]
+    names = [(name,) for name in sorted(set().union(*policies.lists.values()))]
     listed = literal_rows(catalog.sparkSession, names, "table_name string")
     narrow, wide, scrub = map(is_listed, (policies.narrow, policies.wide, policies.scrub))
     is_system = F.col("table_name").startswith(SYSTEM_PREFIX)

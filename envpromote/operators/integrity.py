@@ -32,10 +32,12 @@ def orphans(tables: Tables, references: Mapping[str, str] = REFERENCES) -> DataF
     ids = (
         stack(tables, lambda rows: rows.select(row_id()))
         .toDF("parent_table", "missing_id")
-        .where(F.col("parent_table").isin(*set(references.values())))
+        .where(F.col("parent_table").isin(sorted(set(references.values()))))
+        .withColumn("found", F.lit(True))
     )
-    dangling = join_hot_keys(values, ids, ["parent_table", "missing_id"], ["row_id"], "left_anti")
-    return dangling.select(values.columns)
+    # Spark would repeat an anti join for every table of the stack.
+    looked_up = join_hot_keys(values, ids, ["parent_table", "missing_id"], ["row_id"], "left")
+    return looked_up.where(F.col("found").isNull()).select(values.columns)
 
 
 def misattached_comments(comments: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from envpromote.common.skew import join_hot_keys, with_group_size
 from envpromote.functions.columns import holds, sorted_list
 from envpromote.model import ENV, PUBLIC_SCHEMA
 from envpromote.operators.catalog import is_listed, public_tables
+from envpromote.operators.import_logs import table_results
 
 # An entry reads `3706; 0 19199 TABLE DATA public articles owner`; fields count from 1.
 DATA_ENTRY = "TABLE DATA"
@@ -29,6 +30,17 @@ def _listed_tables(listings: DataFrame) -> DataFrame:
     )
 
 
+def _in_target(listings: DataFrame, runs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The listed tables of `runs`, with the run's `target_env` and whether each `exists` there."""
+    targets = runs.select("run_id", "target_env")
+    listed = join_hot_keys(_listed_tables(listings), targets, ["run_id"], ["table_name"], "inner")
+    existing = public_tables(catalog).select(
+        F.col(ENV).alias("target_env"), "table_name", F.lit(True).alias("exists")
+    )
+    looked_up = join_hot_keys(listed, existing, ["target_env", "table_name"], ["run_id"], "left")
+    return looked_up.fillna({"exists": False})
+
+
 def tables_to_import(listings: DataFrame) -> DataFrame:
     """Each run's table names with their `clear_order` from 1 and the run's `table_count`."""
     names = _listed_tables(listings).drop("in_public")
@@ -49,15 +61,10 @@ def target_check(
     Clearing goes by the bare name. A public table is therefore endangered if it is protected, or
     if the export holds only a namesake from another schema and will not refill it.
     """
-    targets = runs.select("run_id", "target_env")
-    listed = join_hot_keys(_listed_tables(listings), targets, ["run_id"], ["table_name"], "inner")
-    existing = public_tables(catalog).select(
-        F.col(ENV).alias("target_env"), "table_name", F.lit(True).alias("exists")
-    )
-    name, exists = F.col("table_name"), holds(F.col("exists"))
+    name, exists = F.col("table_name"), F.col("exists")
     endangered = exists & (is_listed(protected) | ~F.col("in_public"))
     return (
-        join_hot_keys(listed, existing, ["target_env", "table_name"], ["run_id"], "left")
+        _in_target(listings, runs, catalog)
         .groupBy("run_id", "target_env")
         .agg(
             F.count("*").cast("int").alias("listed"),
@@ -66,3 +73,28 @@ def target_check(
             sorted_list(F.when(endangered, name), ",").alias("endangered_tables"),
         )
     )
+
+
+def emptied_tables(
+    listings: DataFrame, log: DataFrame, runs: DataFrame, catalog: DataFrame
+) -> DataFrame:
+    """The tables that an import cleared and, according to its log, did not refill.
+
+    The `reason` is `load_failed` or `never_loaded`. A load that met only duplicate keys found rows
+    in the table, so that table is not empty. Runs without a log are not judged.
+    """
+    imports = runs.dropna(subset=["import_exit"])
+    logged = imports.join(log.select("run_id").distinct(), "run_id", "left_semi")
+    loads = (
+        table_results(log)
+        .groupBy("run_id", F.col("table_name").alias("qualified_name"))
+        .agg(F.bool_or(F.col("status") != "failed").alias("has_rows"))
+    )
+    reason = F.when(F.col("has_rows").isNull(), "never_loaded").otherwise("load_failed")
+    return (
+        _in_target(listings, logged, catalog)
+        .withColumn("qualified_name", F.concat(F.lit(f"{PUBLIC_SCHEMA}."), "table_name"))
+        .join(loads, ["run_id", "qualified_name"], "left")
+        .where(F.col("exists") & ~holds(F.col("has_rows")))
+        .select("run_id", "target_env", "table_name", reason.alias("reason"))
+    )

@@ -89,6 +89,7 @@ def merge_rows(existing: DataFrame, incoming: DataFrame, keep: Sequence[str] = (
     Each row gains a `merge_action`: `inserted`, `replaced` or `kept`.
     """
     new, old = F.col("new"), F.col("old")
+    is_kept, is_inserted = new[ID].isNull(), old[ID].isNull()
     both = existing.select(ID, F.struct("*").alias("old")).join(
         incoming.select(ID, F.struct("*").alias("new")), ID, "full"
     )
@@ -96,7 +97,7 @@ def merge_rows(existing: DataFrame, incoming: DataFrame, keep: Sequence[str] = (
     def merged(name: str) -> Column:
         if name in keep or name not in incoming.columns:
             return old[name].alias(name)
-        return F.when(new.isNull(), old[name]).otherwise(new[name]).alias(name)
+        return F.when(is_kept, old[name]).otherwise(new[name]).alias(name)
 
-    action = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("replaced")
+    action = F.when(is_kept, "kept").when(is_inserted, "inserted").otherwise("replaced")
     return both.select(*map(merged, existing.columns), action.alias(MERGE_ACTION))

@@ -41,7 +41,7 @@ def side_by_side(facts: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> Dat
     values = [name for name in facts.columns if name not in (ENV, *keys)]
 
     def side(name: str) -> DataFrame:
-        # The marker keeps the struct from being empty when the facts are nothing but keys.
+        # Testing a marker, not the struct, for null lets Spark prune the values that go unused.
         packed = F.struct(F.lit(True).alias("_present"), *values).alias(name)
         own = facts.select(F.col(ENV).alias(f"{name}_env"), *keys, packed)
         return join_hot_keys(own, pairs, [f"{name}_env"], keys, "inner")
@@ -49,8 +49,8 @@ def side_by_side(facts: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> Dat
     return (
         side("source")
         .join(side("target"), [*pairs.columns, *keys], "full")
-        .withColumn("in_source", F.col("source").isNotNull())
-        .withColumn("in_target", F.col("target").isNotNull())
+        .withColumn("in_source", F.col("source._present").isNotNull())
+        .withColumn("in_target", F.col("target._present").isNotNull())
     )
 
 

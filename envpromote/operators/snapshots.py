@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from envpromote.common.frames import union_all, with_pinned
 from envpromote.common.ordered import with_preceding_last
 from envpromote.common.scratch import materialize
+from envpromote.common.session import default_settings
 from envpromote.common.skew import join_hot_keys, spread_if_small
 from envpromote.functions.columns import change_kind, differs, holds
 from envpromote.functions.documents import (
@@ -33,10 +34,10 @@ def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the text as a parsed JSON document, which is null if the text is not JSON.
 
     JSON lets an object repeat a key, and the last value counts. Spark reads such a document only
-    under a session setting, which is therefore switched on.
+    under a session setting, which it looks at when it analyses the expression.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_pinned(rows, name, parse_document(text))
+    with default_settings(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return with_pinned(rows, name, parse_document(text))
 
 
 def intake_verdict() -> Column:

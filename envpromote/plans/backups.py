@@ -1,9 +1,9 @@
 """Inspect a backup, and roll an environment back to it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from envpromote.common.frames import literal_rows, stack
+from envpromote.common.frames import literal_rows, session_of, stack
 from envpromote.common.locations import Location
 from envpromote.environment import Environment
 from envpromote.errors import ArchiveError
@@ -17,13 +17,13 @@ def list_contents(archive: Archive) -> DataFrame:
     """Per table: its rows as read back, its `structure` if the archive has it, and its files."""
     stored = archive.read()
 
-    def described(name: str) -> dict:
-        columns = (f"{spec.name} {spec.data_type}" for spec in stored.structure_of(name))
-        sizes = {key: archive.contents[name][key] for key in ("file_count", "total_bytes")}
-        return {"table_name": name, "structure": ", ".join(columns) or None, **sizes}
+    def described(name: str) -> tuple:
+        columns = ", ".join(f"{spec.name} {spec.data_type}" for spec in stored.structure_of(name))
+        entry = archive.contents[name]
+        return name, columns or None, entry["file_count"], entry["total_bytes"]
 
     schema = "table_name string, structure string, file_count bigint, total_bytes bigint"
-    listed = literal_rows(archive.folder.spark, [described(name) for name in stored.tables], schema)
+    listed = literal_rows(archive.folder.spark, map(described, stored.tables), schema)
     counts = stack(stored.rows, lambda rows: rows.select()).groupBy("table_name")
     return listed.join(counts.agg(F.count("*").alias("row_count")), "table_name", "left").fillna(0)
 
@@ -60,16 +60,16 @@ def restore(
 
 
 def restore_report(
-    spark: SparkSession, original: Environment, replaced: Environment, restored: Environment
+    original: Environment, replaced: Environment, restored: Environment
 ) -> DataFrame:
     """Per restored table, what the restore changed and how many rows differ from the `original`."""
     declared = original.declared().rows
-    tables = [{"table_name": name, "in_backup": name in declared} for name in restored.tables]
+    tables = [(name, name in declared) for name in restored.tables]
     differing = row_changes(declared, restored.only(declared).rows).select(
         "table_name", (F.col("removed") + F.col("added")).alias("differing")
     )
     return (
-        literal_rows(spark, tables, "table_name string, in_backup boolean")
+        literal_rows(session_of(declared), tables, "table_name string, in_backup boolean")
         .join(id_changes(replaced.rows, restored.rows), "table_name", "left")
         .join(differing, "table_name", "left")
         .fillna(0)

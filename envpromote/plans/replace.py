@@ -2,10 +2,10 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from envpromote.common.frames import labelled, literal_rows, stack
+from envpromote.common.frames import Tables, labelled, literal_rows, stack, union_all
 from envpromote.common.parallel import together
 from envpromote.environment import Environment
 from envpromote.errors import RefusedError
@@ -48,50 +48,42 @@ def replace_content(
 
     _, exported = together(workspace.spark, export_protected, export_content)
     records = run.stage(current, exported.tables, lambda name: Draft(exported.tables[name], True))
-    actions = replacement_actions(backup.contents, exported.tables, policies)
+    actions = _actions(backup.contents, exported.tables, policies)
     published = run.publish(records, [name for name in actions if actions[name] == "dropped"])
 
     rows_before = {name: entry["row_count"] for name, entry in backup.contents.items()}
-    tables = [
-        {"table_name": name, "action": action, "rows_before": rows_before.get(name, 0)}
-        for name, action in actions.items()
-    ]
+    tables = [(name, action, rows_before.get(name, 0)) for name, action in actions.items()]
+    report = run.keep_report(_report(tables, published.rows))
+    counts = report.collect()
+    status = closing_status({row.table_name: row.rows_after for row in counts}, backup)
+    status["working_refs"] = sum(row.working_refs or 0 for row in counts)
+    return run.finish(report, status)
 
-    def judge(stored: DataFrame) -> dict:
-        rows = stored.collect()
-        status = closing_status({row.table_name: row.rows_after for row in rows}, backup)
-        return status | {"working_refs": sum(row.working_refs or 0 for row in rows)}
 
-    return run.finish(_report(workspace.spark, tables, published), judge)
-
-
-def replacement_actions(
+def _actions(
     existing: Collection[str], incoming: Collection[str], policies: Policies
 ) -> dict[str, str]:
     """What a replacement does to each table that the target has or that the source brings."""
     actions = {name: "preserved" if name in policies.narrow else "dropped" for name in existing}
-    for name in incoming:
-        if name not in policies.narrow:
-            actions[name] = "replaced" if name in existing else "created"
-    return actions
-
-
-def _report(spark: SparkSession, tables: list[dict], published: Environment) -> DataFrame:
-    rows = published.rows
-    sizes = stack(rows, lambda table: table.select()).groupBy("table_name").count()
-    working = literal_rows(spark, [{"working": 0}], "working bigint")
-    if TRANSLATIONS in rows:
-        files = rows[FILES] if FILES in rows else literal_rows(spark, [], "id string")
-        working = working_references(rows[TRANSLATIONS], files)
+    return actions | {name: "replaced" if name in existing else "created" for name in incoming}
+
+
+def _report(tables: list[tuple], published: Tables) -> DataFrame:
+    one_row = F.lit(1).alias("rows"), F.lit(0).alias("working")
+    counts = [stack(published, lambda rows: rows.select(*one_row))]
+    if TRANSLATIONS in published and FILES in published:
+        references = working_references(published[TRANSLATIONS], published[FILES])
+        counts.append(labelled(references, table_name=TRANSLATIONS))
+    totals = (
+        union_all(counts)
+        .groupBy("table_name")
+        .agg(F.sum("rows").alias("rows_after"), F.sum("working").alias("working_refs"))
+    )
+    schema = "table_name string, action string, rows_before bigint"
+    has_images = F.col("table_name") == TRANSLATIONS
     return (
-        literal_rows(spark, tables, "table_name string, action string, rows_before bigint")
-        .join(sizes, "table_name", "left")
-        .join(labelled(working, table_name=TRANSLATIONS), "table_name", "left")
-        .select(
-            "table_name",
-            "action",
-            "rows_before",
-            F.coalesce("count", F.lit(0)).alias("rows_after"),
-            F.col("working").alias("working_refs"),
-        )
+        literal_rows(totals.sparkSession, tables, schema)
+        .join(totals, "table_name", "left")
+        .fillna(0)
+        .withColumn("working_refs", F.when(has_images, F.col("working_refs")))
     )

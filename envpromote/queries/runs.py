@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from envpromote.operators import import_logs, import_times, run_history
+from envpromote.operators import import_logs, import_times, listings, run_history
 from envpromote.sources.fleet import Fleet
 
 FIRST_PREDICTED_DAY = date(2025, 7, 1)
@@ -48,6 +48,12 @@ def table_load_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return import_logs.table_results(Fleet(spark, data_dir).import_log)
 
 
+def emptied_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tables that an import cleared and never refilled, which no closing count shows."""
+    fleet = Fleet(spark, data_dir)
+    return listings.emptied_tables(fleet.listings, fleet.import_log, fleet.runs, fleet.catalog)
+
+
 def run_stop_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the gate at which each run stopped, and whether it left its target half changed."""
     return run_history.stop_stages(Fleet(spark, data_dir).runs)

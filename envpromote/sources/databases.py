@@ -30,6 +30,9 @@ _TEXT_TYPES = (1, 12)
 _DECIMAL_TYPES = (2, 3)
 _UNLIMITED = 2**31 - 1
 
+# The types of ids that a database counts up.
+_COUNTED_TYPES = ("smallint", "integer", "bigint")
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -41,6 +44,7 @@ class Dialect:
         "ALTER TABLE {table} DROP COLUMN {column}",
         "ALTER TABLE {table} ADD COLUMN {column} {data_type}",
     )
+    advance_id_sequence: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -48,6 +52,9 @@ POSTGRESQL = Dialect(
     before_load=("SET LOCAL session_replication_role = replica",),
     drop_table="DROP TABLE {table} CASCADE",
     retype_empty_column=("ALTER TABLE {table} ALTER COLUMN {column} TYPE {data_type} USING NULL",),
+    advance_id_sequence=(
+        "SELECT setval(pg_get_serial_sequence($name${table}$name$, 'id'), max(id)) FROM {table}"
+    ),
     # Lets the server read Spark's strings as uuid or json where a column has that type.
     properties={"stringtype": "unspecified"},
 )
@@ -132,11 +139,11 @@ class Database:
 
     def _id_ranges(self, table: str, structure: Structure) -> list[str] | None:
         """Conditions of which each row meets exactly one; ids are numbers or else uuids."""
-        id_type = next((spec.data_type for spec in structure if spec.name == ID), None)
+        id_type = _id_type(structure)
         if id_type is None or self.connections == 1:
             return None
         key, steps = quoted(ID), range(1, self.connections)
-        if id_type in ("smallint", "integer", "bigint"):
+        if id_type in _COUNTED_TYPES:
             low, high = self._numbers(f"SELECT MIN({key}), MAX({key}) FROM {quoted(table)}")
             bounds = sorted({low + (high - low) * step // self.connections for step in steps})
         else:
@@ -164,8 +171,6 @@ class DatabaseStore:
         database = self._databases[env]
         found = for_each(database.spark, self._row_tables, database.structure)
         structures = {name: structure for name, structure in found.items() if structure}
-        if not structures:
-            raise RefusedError(f"the database of {env!r} has none of the row tables")
         rows = for_each(database.spark, structures, lambda name: database.read(name, found[name]))
         return Environment(env, {name: Table(rows[name], found[name]) for name in structures})
 
@@ -223,6 +228,10 @@ def _column_spec(row: JavaObject, primary: Collection[str]) -> ColumnSpec:
     return ColumnSpec(name, data_type, nullable, primary=name in primary)
 
 
+def _id_type(structure: Structure) -> str | None:
+    return next((spec.data_type for spec in structure if spec.name == ID), None)
+
+
 def _create_table(name: str, structure: Structure, with_key: bool) -> str:
     parts = [f"{quoted(spec.name)} {spec.data_type}" for spec in structure]
     key = [quoted(spec.name) for spec in structure if spec.primary]
@@ -251,3 +260,5 @@ def _refill(database: Database, name: str, staged: StoredTable) -> Iterator[str]
     columns = ", ".join(map(quoted, staged.schema.names))
     yield f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {quoted(staged.location)}"
     yield f"DROP TABLE {quoted(staged.location)}"
+    if database.dialect.advance_id_sequence and _id_type(staged.structure) in _COUNTED_TYPES:
+        yield database.dialect.advance_id_sequence.format(table=table)

@@ -98,8 +98,8 @@ class Fleet:
     def environment(self, env: str) -> Environment:
         """The row tables that the catalog lists for `env`, with their declared structure."""
         structures = self._structures(env)
-        if not structures:
-            raise RefusedError(f"the catalog lists no tables for environment {env!r}")
+        if not structures and self.catalog.where(F.col(ENV) == env).isEmpty():
+            raise RefusedError(f"the catalog knows no environment {env!r}")
         rows = self.rows_of(env)
         return Environment(env, {name: Table(rows[name], structures[name]) for name in structures})
 

@@ -28,8 +28,9 @@ class ReleasedFleet(Fleet):
         super().__init__(spark, path, row_tables)
         self.root = root
         self._journal = Journal(root / "fleet" / "releases")
+        self._contents = root / "fleet" / "tables"
         self._releases = [
-            Location(spark, self._journal.entry(number + 1)["folder"])
+            self._contents / self._journal.entry(number + 1)["folder"]
             for number in range(self._journal.last_number())
         ]
 
@@ -38,10 +39,10 @@ class ReleasedFleet(Fleet):
 
         `rows` holds what takes their place, for every row table and for the catalog.
         """
-        folder = (self.root / "fleet" / "tables").fresh("release")
+        folder = self._contents.fresh("release")
         parts = {**rows, _REPLACED: replaced}
         for_each(self.spark, parts, lambda name: (folder / name).write(parts[name]))
-        self._journal.append({"folder": folder.path}, len(self._releases))
+        self._journal.append({"folder": folder.name}, len(self._releases))
         return ReleasedFleet(self.spark, self._folder.path, self.root, self.row_tables)
 
     def _open(self, name: str) -> DataFrame:

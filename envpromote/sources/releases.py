@@ -33,8 +33,8 @@ class ReleaseStore:
 
     def stage(self, env: str, name: str, table: Table) -> StoredTable:
         """Write the table to a new folder that no release names yet."""
-        folder = (self._root / safe_name(env) / "tables").fresh(name)
-        return StoredTable(table.structure, folder.path, folder.write(table.rows).schema)
+        folder = self._tables(env).fresh(name)
+        return StoredTable(table.structure, folder.name, folder.write(table.rows).schema)
 
     def publish(
         self, env: str, staged: Mapping[str, StoredTable], dropped: Collection[str], after: int
@@ -50,6 +50,9 @@ class ReleaseStore:
     def _journal(self, env: str) -> Journal:
         return Journal(self._root / safe_name(env) / "releases")
 
+    def _tables(self, env: str) -> Location:
+        return self._root / safe_name(env) / "tables"
+
     def _entries(self, env: str, release: int) -> dict[str, dict]:
         if release:
             return self._journal(env).entry(release)
@@ -59,5 +62,4 @@ class ReleaseStore:
     def _open(self, env: str, name: str, stored: StoredTable) -> Table:
         if stored.location is None:
             return Table(self._origin(env).tables[name].rows, stored.structure)
-        folder = Location(self._root.spark, stored.location)
-        return Table(folder.read(stored.schema), stored.structure)
+        return Table((self._tables(env) / stored.location).read(stored.schema), stored.structure)

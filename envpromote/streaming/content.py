@@ -14,9 +14,6 @@ from envpromote.operators.assets import classify_images
 from envpromote.streaming.jobs import StreamJob
 from envpromote.streaming.tables import StreamTable
 
-# Comes before the first batch of a stream, which is numbered 0.
-_STARTING_ROWS = -1
-
 
 def follow_edits(
     edits: DataFrame, folder: Location, target_rows: DataFrame, sources: Sequence[str]
@@ -37,7 +34,7 @@ def follow_edits(
         return rows.groupBy(ID).agg(winner).select("winner.*")
 
     table = StreamTable(folder / "table", target_rows.schema, winners)
-    table.add(target_rows, _STARTING_ROWS)
+    table.start_with(target_rows)
     return StreamJob(folder, clear_actors(edits.where(F.col(ENV).isin(*sources))), table.add, table)
 
 

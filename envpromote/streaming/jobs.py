@@ -1,15 +1,15 @@
 """Start streaming jobs, and feed them from an inbox folder or from a stored table."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from envpromote.common.locations import Location
+from envpromote.common.session import default_settings, is_local
 from envpromote.streaming.tables import StreamTable
 
 # State that grows with the input belongs on disk, not on the executors' heaps.
@@ -38,8 +38,12 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start, or go on after a stop; `trigger` takes the arguments of Spark's `trigger`."""
+        spark, settings = self.rows.sparkSession, dict(STATE_SETTINGS)
+        if is_local(spark):
+            # Each partition opens a state store; Spark's default of 200 suits only a cluster.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         writer = self.rows.writeStream.foreachBatch(self.handle).trigger(**trigger)
-        with _defaults(self.rows.sparkSession, STATE_SETTINGS):
+        with default_settings(spark, settings):
             return writer.start(checkpointLocation=(self.folder / "progress").path)
 
     def catch_up(self) -> None:
@@ -47,19 +51,6 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, for as long as a stream takes to start."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def read_inbox(inbox: Location, schema: StructType | str) -> DataFrame:
     """The Parquet files that arrive anywhere below `inbox`, as a stream."""
     inbox.make_folder()

@@ -1,7 +1,7 @@
 """The Parquet tables that streams write to, exactly once per batch."""
 
+from collections import deque
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -11,9 +11,10 @@ from envpromote.sources.journal import Journal
 
 # Up to this size a table is simply rewritten with every batch.
 SMALL_PART_BYTES = 32 * 2**20
+# A part that has been merged away stays for this many batches, for readers that still use it.
+GRACE_BATCHES = 100
 
 
-@dataclass(frozen=True)
 class StreamTable:
     """A table into which batches are merged; without `merge`, they are appended.
 
@@ -23,42 +24,66 @@ class StreamTable:
     is rewritten a logarithmic number of times rather than with every batch.
     """
 
-    folder: Location
-    schema: StructType | str
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    small_part_bytes: int = SMALL_PART_BYTES
+    def __init__(
+        self,
+        folder: Location,
+        schema: StructType | str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        small_part_bytes: int = SMALL_PART_BYTES,
+        grace_batches: int = GRACE_BATCHES,
+    ):
+        self._parts, self._schema, self._merge = folder / "parts", schema, merge
+        self._small_part_bytes, self._grace_batches = small_part_bytes, grace_batches
+        self._journal = Journal(folder / "batches")
+        self._own_parts: list[Location] = []
+        self._merged_away: deque[list[Location]] = deque()
 
     def read(self) -> DataFrame:
         """The table as of the last batch that was added in full."""
         parts = self._journal.entry(self._journal.last_number()).get("parts", [])
-        return self._merged(self._read(parts)) if len(parts) > 1 else self._read(parts)
+        return self._merge(self._read(parts)) if len(parts) > 1 else self._read(parts)
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Give a new table its first rows, which are unique by key and so need no merge."""
+        if self._journal.last_number() == 0:
+            self._journal.append({"batch_id": -1, "parts": [self._write(rows)]}, 0)
 
     def add(self, rows: DataFrame, batch_id: int) -> bool:
         """Merge a batch in; return false, and change nothing, if that was done before."""
         number = self._journal.last_number()
         state = self._journal.entry(number)
-        if state and batch_id <= state["batch_id"]:
+        if batch_id <= state.get("batch_id", -1):
             return False
         parts = state.get("parts", [])
         staying = self._parts_that_stay([part["bytes"] for part in parts])
-        folder = (self.folder / "parts").fresh("part")
-        folder.write(self._merged(self._read(parts[staying:]).unionByName(rows)))
-        new_part = {"path": folder.path, "bytes": folder.size()[1]}
-        self._journal.append({"batch_id": batch_id, "parts": [*parts[:staying], new_part]}, number)
+        merged = self._write(self._merge(self._read(parts[staying:]).unionByName(rows)))
+        parts = [*parts[:staying], merged]
+        self._journal.append({"batch_id": batch_id, "parts": parts}, number)
+        self._retire_all_but(parts)
         return True
 
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.folder / "batches")
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows) if self.merge else rows
-
     def _read(self, parts: Sequence[dict]) -> DataFrame:
-        return self.folder.spark.read.schema(self.schema).parquet(*(part["path"] for part in parts))
+        paths = ((self._parts / part["name"]).path for part in parts)
+        return self._parts.spark.read.schema(self._schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame) -> dict:
+        part = self._parts.fresh("part")
+        part.write(rows)
+        self._own_parts.append(part)
+        _, total_bytes = part.size()
+        return {"name": part.name, "bytes": total_bytes}
 
     def _parts_that_stay(self, sizes: Sequence[int]) -> int:
         for index, size in enumerate(sizes):
-            if size <= max(self.small_part_bytes, sum(sizes[index + 1 :])):
+            if size <= max(self._small_part_bytes, sum(sizes[index + 1 :])):
                 return index
         return len(sizes)
+
+    def _retire_all_but(self, parts: Sequence[dict]) -> None:
+        """Remove outdated parts in due time, but only those that this very object wrote."""
+        in_use = {part["name"] for part in parts}
+        self._merged_away.append([part for part in self._own_parts if part.name not in in_use])
+        self._own_parts = [part for part in self._own_parts if part.name in in_use]
+        if len(self._merged_away) > self._grace_batches:
+            for part in self._merged_away.popleft():
+                part.remove()

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from envpromote.common.locations import Location
+from envpromote.common.session import build_session
 from envpromote.plans.workspace import Workspace
-from envpromote.session import build_session
 from envpromote.sources.fleet import Fleet
 from tests.small_site import small_site
 from tests.support import write_fleet

@@ -92,7 +92,7 @@ def test_one_refused_row_rolls_all_tables_back(workspace, databases):
 
     databases["prod"].execute(['ALTER TABLE "articles" DROP CONSTRAINT positive'])
     status = promote_full(workspace, "dev", "prod", POLICIES, "nightly").status
-    assert {table["attempt"] for table in status["tables"]} == {1}
+    assert set(status["finished_in_attempt"].values()) == {1}
     assert bag(workspace.store.read("prod").rows["articles"], "id") == bag([(-7,), (900,)])
 
 

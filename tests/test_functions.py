@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from envpromote.functions import conversions, documents, hashing, identifiers, log_lines, times
-from envpromote.operators.snapshots import with_document
+from envpromote.operators import diff_responses, snapshots
+from envpromote.sources.fleet import RUNS, SCHEMAS
 from tests.support import frame
 
 UUID = "0a1b2c3d-4e5f-4a6b-8c7d-9e0f1a2b3c4d"
@@ -70,9 +71,13 @@ def test_only_null_and_false_are_not_truthy(spark):
 
 
 def test_the_last_of_a_repeated_json_key_counts(spark):
-    texts = frame(spark, "text string", [('{"a": 1, "a": 2}',)])
-    parsed = with_document(texts, "document", F.col("text"))
-    assert parsed.select(documents.member(F.col("document"), "$.a", "int")).first()[0] == 2
+    body = '{"data": null, "data": {"vendor": "a", "vendor": "b", "diff": {"fields": [1, 2]}}}'
+    run = {"snapshot_status": 200, "snapshot_body": body, "diff_status": 200, "diff_body": body}
+    runs = frame(spark, SCHEMAS[RUNS], [run])
+    settings = spark.conf.getAll
+    assert snapshots.metadata(runs).first().vendor == "b"
+    assert diff_responses.summary(runs).first().field_count == 2
+    assert spark.conf.getAll == settings
 
 
 @pytest.mark.parametrize("stand_in", [hashing.row_hash, hashing.row_digest])

@@ -155,9 +155,8 @@ def test_a_stopped_run_goes_on_where_it_was(workspace, fleet, monkeypatch, tmp_p
     assert state_of(workspace.store.read("prod")) == before
 
     status = start().status
-    assert [table["table_name"] for table in status["tables"] if table["attempt"] == 2] == [
-        "articles"
-    ]
+    attempts = status["finished_in_attempt"]
+    assert [name for name in attempts if attempts[name] == 2] == ["articles"]
     assert bag(workspace.store.read("prod").rows["articles"], "id") == bag([(1,), (3,)])
     assert len(list(tmp_path.glob("workspace/backups/*"))) == 1
 

@@ -102,6 +102,17 @@ def test_a_backfill_of_nothing_leaves_an_empty_table(spark, folder):
     assert job.table.read().isEmpty()
 
 
+def test_a_table_removes_only_outdated_parts_that_it_wrote_itself(spark, folder, tmp_path):
+    StreamTable(folder, "id bigint").add(spark.range(1), 0)
+    [inherited] = tmp_path.glob("parts/*")
+    table = StreamTable(folder, "id bigint", grace_batches=1)
+    for batch_id in range(1, 6):
+        earlier = table.read()
+        table.add(spark.range(1), batch_id)
+        assert earlier.count() == batch_id
+    assert inherited.exists() and len(list(tmp_path.glob("parts/*"))) == 3
+
+
 def test_small_batches_do_not_rewrite_a_large_table(spark, folder):
     def merge(rows):
         return rows.groupBy("id").agg(F.sum("total").alias("total"))

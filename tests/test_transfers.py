@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from envpromote.errors import ConflictError
 from envpromote.operators.structure import RowChange
 from envpromote.plans import snapshots, transfers
-from envpromote.plans.fleet import promote_fleet
+from envpromote.plans.fleet import promote_fleet, restore_fleet
 from envpromote.plans.full import promote_full
 from envpromote.plans.replace import replace_content
 from envpromote.sources.archives import Archive
@@ -79,7 +79,8 @@ def test_a_column_is_dropped_only_if_allowed(workspace, allow_drop):
 
 def test_snapshots_are_stored_or_quarantined(spark, folder):
     # Made-up answers: two wrapped documents, a bare one, and a sign-in page.
-    bodies = ['{"data": {"b": 1, "a": null}}', '{"data": "{}"}', '{"data": false}', "a\nb\nc\nd"]
+    bodies = ['{"data": 0, "data": {"b": 1, "a": null}}', '{"data": "{}"}', '{"data": false}']
+    bodies.append("a\nb\nc\nd")
     rows = [
         {"run_id": run_id, "snapshot_status": 200, "snapshot_body": body}
         for run_id, body in enumerate(bodies)
@@ -116,3 +117,8 @@ def test_the_fleet_job_leaves_a_site_as_its_own_promotion_would(request, site, t
         assert state_of(reopened().environment(env)) == state_of(workspace.store.read(env))
     with pytest.raises(ConflictError):
         outdated.publish(frame(fleet.spark, "env string, table_name string", []), {})
+
+    [backup] = tmp_path.glob("workspace/backups/fleet_*")
+    restored = restore_fleet(reopened(), workspace.root / "backups" / backup.name)
+    original = fleet.environment("prod")
+    assert state_of(restored.environment("prod").only(original.tables)) == state_of(original)
