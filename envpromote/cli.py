@@ -15,7 +15,7 @@ from envpromote import queries
 from envpromote.common.locations import Location
 from envpromote.common.session import build_session
 from envpromote.errors import PromotionError
-from envpromote.model import CONFIRMATION_WORD
+from envpromote.model import CONFIRMATION_WORD, ROW_TABLES
 from envpromote.plans import backups
 from envpromote.plans.audit import audit_promotion
 from envpromote.plans.fleet import promote_fleet, restore_fleet
@@ -25,7 +25,7 @@ from envpromote.plans.run import Outcome
 from envpromote.plans.schema import promote_schema
 from envpromote.plans.workspace import Workspace
 from envpromote.sources.archives import Archive
-from envpromote.sources.databases import Database, DatabaseStore
+from envpromote.sources.databases import Database
 from envpromote.sources.fleet import Fleet
 from envpromote.sources.fleet_releases import ReleasedFleet
 
@@ -44,7 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="[%(asctime)s] %(message)s")
     logging.getLogger("envpromote").setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
-        return options.command(Fleet(build_session(options.master), options.data), options)
+        fleet = Fleet(build_session(options.master), options.data, options.tables)
+        return options.command(fleet, options)
     except PromotionError as error:
         print(f"error: {error}", file=sys.stderr)
         return EXIT_REFUSED
@@ -55,8 +56,10 @@ def _parser() -> ArgumentParser:
     reading.add_argument("--data", required=True, help="folder with the fleet's tables")
     reading.add_argument("--master", help="Spark master, unless spark-submit gives one")
     reading.add_argument("--quiet", action="store_true", help="print results, but no progress")
+    reading.set_defaults(tables=ROW_TABLES)
     writing = ArgumentParser(add_help=False, parents=[reading])
     writing.add_argument("--workspace", required=True, help="folder for all that is written")
+    writing.add_argument("--tables", nargs="+", default=ROW_TABLES, help="the row tables to use")
     on_one_site = ArgumentParser(add_help=False, parents=[writing])
     on_one_site.add_argument("--databases", type=Path, help="TOML file that names live databases")
     promoting = ArgumentParser(add_help=False, parents=[on_one_site])
@@ -97,7 +100,7 @@ def _workspace(fleet: Fleet, options: Namespace) -> Workspace:
         return Workspace.over(fleet.environment, root)
     settings = tomllib.loads(options.databases.read_text("utf-8"))
     databases = {env: Database(fleet.spark, **settings[env]) for env in settings}
-    return Workspace(root, DatabaseStore(databases))
+    return Workspace.over_databases(databases, root)
 
 
 def _show(rows: DataFrame) -> None:
@@ -131,7 +134,8 @@ def _replace(fleet: Fleet, options: Namespace) -> int:
 
 def _fleet(fleet: Fleet, options: Namespace) -> int:
     """Carry out the latest content promotion requested for every target."""
-    released = ReleasedFleet(fleet.spark, options.data, Location(fleet.spark, options.workspace))
+    root = Location(fleet.spark, options.workspace)
+    released = ReleasedFleet(fleet.spark, options.data, root, fleet.row_tables)
     if options.restore:
         restore_fleet(released, Location(fleet.spark, options.restore))
     else:

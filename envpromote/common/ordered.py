@@ -88,6 +88,7 @@ def _with_preceding(
         blocks.groupBy(*block_keys)
         .agg(aggregate(value).alias(_CARRIED))
         .withColumn(_CARRIED, aggregate(F.col(_CARRIED)).over(_earlier(keys, [_BLOCK])))
+        .where(F.col(_CARRIED).isNotNull())
     )
     near = aggregate(value).over(_earlier(block_keys, order))
     return (

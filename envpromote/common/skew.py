@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from envpromote.common.frames import constant
 
-# A key is hot if it holds more than this share of the rows.
-HOT_SHARE = 0.002
-
-_SALT = "_salt"
+# A key is hot if it holds more than one in this many rows.
+MAX_HOT_KEYS = 500
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -31,14 +29,21 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
 
 
 def join_hot_keys(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str,
+    spread_other_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows`, in which some keys may be very frequent, with `other`.
 
     If one side is small, Spark broadcasts it and the large side is not shuffled. Otherwise the rows
     of hot keys are salted by a hash of `spread_by`, which a retried task reproduces, and only their
-    partners in `other` are copied for every salt. `how` is `inner`, `left`, `left_semi` or
-    `left_anti`.
+    partners in `other` are copied for every salt.
+
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. For an inner join in which `other` may
+    have hot keys as well, `spread_other_by` does the same the other way.
     """
     keys = list(keys)
     if is_small(other):
@@ -48,10 +53,21 @@ def join_hot_keys(
 
     # Both sides hash the keys in the same types, or they would disagree on which are hot.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    slices = _slices_of_hot_keys(rows, key_hash)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), slices))
-    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    left, right = _salt(rows, other, spread_by, _slices_of_hot_keys(rows, key_hash), "_salt")
+    salts = ["_salt"]
+    if spread_other_by and how == "inner":
+        slices = _slices_of_hot_keys(other, key_hash)
+        right, left = _salt(right, left, spread_other_by, slices, "_other_salt")
+        salts.append("_other_salt")
+    return left.join(right, keys + salts, how).drop(*salts)
+
+
+def with_group_size(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], name: str
+) -> DataFrame:
+    """Add the number of rows that share the keys, without gathering a group as a window would."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").cast("int").alias(name))
+    return join_hot_keys(rows, sizes, keys, spread_by, "inner")
 
 
 def _slices_of_hot_keys(rows: DataFrame, key_hash: Column) -> Column:
@@ -60,16 +76,18 @@ def _slices_of_hot_keys(rows: DataFrame, key_hash: Column) -> Column:
     Slices land in partitions by hash, so it takes many to even out, but each costs a copy of the
     key's partners. Growing with the root of the key's rows keeps both slices and copies small.
     """
-    most_frequent = F.expr(f"approx_top_k(key, {round(1 / HOT_SHARE)})")
+    most_frequent = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS})")
     counts, total = rows.select(key_hash.alias("key")).select(most_frequent, F.count("*")).first()
-    hot = {key: 8 * isqrt(count) for key, count in counts if count > HOT_SHARE * total}
+    hot = {key: min(8 * isqrt(n), n // 4) for key, n in counts if n * MAX_HOT_KEYS > total}
     hashes, slices = (constant(list(values), "array<bigint>") for values in (hot, hot.values()))
-    return F.coalesce(F.try_element_at(F.map_from_arrays(hashes, slices), key_hash), F.lit(1))
+    return F.greatest(F.try_element_at(F.map_from_arrays(hashes, slices), key_hash), F.lit(1))
 
 
-def with_group_size(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], name: str
-) -> DataFrame:
-    """Add the number of rows that share the keys, without gathering a group as a window would."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").cast("int").alias(name))
-    return join_hot_keys(rows, sizes, keys, spread_by, "inner")
+def _salt(
+    rows: DataFrame, partners: DataFrame, spread_by: Sequence[str], slices: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each of the rows one slice of its key, and each of the partners all of them."""
+    return (
+        rows.withColumn(name, F.pmod(F.xxhash64(*spread_by), slices)),
+        partners.withColumn(name, F.explode(F.sequence(F.lit(0), slices - 1))),
+    )

@@ -4,10 +4,12 @@ from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from envpromote.functions.columns import named
+from envpromote.model import ID
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,23 @@ class Table:
         """The columns that are both declared and stored, in declared order."""
         return [spec.name for spec in self.structure if spec.name in self.rows.columns]
 
+    @property
+    def key(self) -> list[str]:
+        """The columns that identify a row: `id` if there is one, else the primary key, if any."""
+        primary = (spec.name for spec in self.structure if spec.primary)
+        return [ID] if ID in self.rows.columns else [n for n in primary if n in self.rows.columns]
+
+    @property
+    def identity(self) -> Column:
+        """A row's key as one value; in a table without a key, the whole row stands in for it."""
+        parts = [named(name) for name in self.key or self.declared_columns]
+        return parts[0] if len(parts) == 1 else F.to_json(F.struct(*parts))
+
+    @property
+    def ids(self) -> DataFrame:
+        """The `identity` of each row, as the column `id`."""
+        return self.rows.select(self.identity.alias(ID))
+
     def declared(self) -> "Table":
         """The table without the stored columns that it does not declare."""
         return self.with_rows(self.rows.select(*map(named, self.declared_columns)))
@@ -79,6 +98,11 @@ class Environment:
         """The rows of each table by name."""
         return {name: table.rows for name, table in self.tables.items()}
 
+    @property
+    def ids(self) -> dict[str, DataFrame]:
+        """The `ids` of each table by name."""
+        return {name: table.ids for name, table in self.tables.items()}
+
     def declared(self) -> "Environment":
         """The environment without the stored columns that its tables do not declare."""
         return replace(self, tables={name: table.declared() for name, table in self.tables.items()})

@@ -52,6 +52,9 @@ SCHEMA_MODE = "schema"
 FULL_MODE = "full"
 REPLACE_MODE = "replace"
 
+# Runs are in order of their start; of two that started together, the higher id is the later.
+RUN_ORDER = ("started_at", "run_id")
+
 # The word that an operator has to give before content is replaced.
 CONFIRMATION_WORD = "SMART"
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envpromote.common.frames import Tables, labelled, row_id, stack, union_all
+from envpromote.common.scratch import materialize_if_large
 from envpromote.common.skew import join_hot_keys
 from envpromote.functions.columns import named
 from envpromote.model import ENV
@@ -111,6 +112,7 @@ def _referring_rows(tables: Tables, keys: DataFrame) -> DataFrame:
     parents = {parent: tables[parent] for _, parent in columns}
     ids = stack(parents, lambda rows: rows.select(ENV, row_id()))
     enforced = join_hot_keys(references, keys, [ENV, *key], ["values"], "left_semi")
+    enforced = materialize_if_large(enforced)
     in_use = join_hot_keys(enforced, ids, [*_TABLE, "row_id"], ["values"], "left_semi")
     each_once = in_use.select(*combination, "rows").distinct().drop("values")
     per_child = union_all([declared, each_once]).groupBy(*_TABLE, "child")

@@ -19,12 +19,15 @@ from envpromote.model import ENV, USERS
 from envpromote.operators import graph_joins, graphs
 from envpromote.operators.catalog import public_columns
 
-MAX_COLUMNS_PER_TASK = 50_000
+# The most columns of one environment that go to one task. Ordering takes one walk over the graph,
+# but the reach takes one from each table.
+ORDER_TASK_LIMIT = 500_000
+REACH_TASK_LIMIT = 50_000
 
 cloudpickle.register_pickle_by_value(graphs)
 
 
-def load_order(catalog: DataFrame, task_limit: int = MAX_COLUMNS_PER_TASK) -> DataFrame:
+def load_order(catalog: DataFrame, task_limit: int = ORDER_TASK_LIMIT) -> DataFrame:
     """Per `env` and table, its group of mutually referring tables and the wave in which it loads.
 
     Wave 0 refers to no other group. Loading goes up the waves and clearing goes down; a group
@@ -36,7 +39,7 @@ def load_order(catalog: DataFrame, task_limit: int = MAX_COLUMNS_PER_TASK) -> Da
 
 
 def cascade_reach(
-    catalog: DataFrame, protected: Collection[str], task_limit: int = MAX_COLUMNS_PER_TASK
+    catalog: DataFrame, protected: Collection[str], task_limit: int = REACH_TASK_LIMIT
 ) -> DataFrame:
     """Per `env` and unprotected table, what clearing it with CASCADE would empty as well."""
     return _per_environment(

@@ -49,7 +49,7 @@ def cascade_reach(links: DataFrame, protected: Collection[str], users: str) -> D
     while growing:
         rings.append(ring.withColumn("distance", F.lit(len(rings))))
         frontier = ring.withColumnRenamed("child", "parent")
-        onward = join_hot_keys(frontier, keys, [ENV, "parent"], ["table_name"], "inner")
+        onward = join_hot_keys(frontier, keys, [ENV, "parent"], ["table_name"], "inner", ["child"])
         unseen = onward.select(*found).distinct().join(union_all(rings), found, "left_anti")
         ring, growing = materialize_measured(unseen, F.count("*") > 0)
     is_other = F.col("distance") > 0

@@ -27,6 +27,7 @@ def orphans(tables: Tables, references: Mapping[str, str] = REFERENCES) -> DataF
         }
         return rows.select(row_id(), cells("column_name", values))
 
+    tables = {name: rows for name, rows in tables.items() if ID in rows.columns}
     children = {n: rows for n, rows in tables.items() if references.keys() & set(rows.columns)}
     values = stack(children, referring).dropna(subset=["missing_id"])
     ids = (

@@ -56,16 +56,16 @@ def tables_to_import(listings: DataFrame) -> DataFrame:
 def target_check(
     listings: DataFrame, runs: DataFrame, catalog: DataFrame, protected: Collection[str]
 ) -> DataFrame:
-    """Per run, the listed tables that its target has, lacks, or would lose rows of by mistake.
+    """Per run with a listing, the tables that its target has, lacks, or would clear by mistake.
 
     Clearing goes by the bare name. A public table is therefore endangered if it is protected, or
     if the export holds only a namesake from another schema and will not refill it.
     """
     name, exists = F.col("table_name"), F.col("exists")
     endangered = exists & (is_listed(protected) | ~F.col("in_public"))
-    return (
+    findings = (
         _in_target(listings, runs, catalog)
-        .groupBy("run_id", "target_env")
+        .groupBy("run_id")
         .agg(
             F.count("*").cast("int").alias("listed"),
             F.count_if(exists).cast("int").alias("present"),
@@ -73,6 +73,12 @@ def target_check(
             sorted_list(F.when(endangered, name), ",").alias("endangered_tables"),
         )
     )
+    return (
+        runs.select("run_id", "target_env")
+        .join(listings.select("run_id").distinct(), "run_id", "left_semi")
+        .join(findings, "run_id", "left")
+        .fillna(0, ["listed", "present"])
+    )
 
 
 def emptied_tables(
@@ -81,7 +87,7 @@ def emptied_tables(
     """The tables that an import cleared and, according to its log, did not refill.
 
     The `reason` is `load_failed` or `never_loaded`. A load that met only duplicate keys found rows
-    in the table, so that table is not empty. Runs without a log are not judged.
+    in the table, so that table is not empty. Runs without a log give no rows.
     """
     imports = runs.dropna(subset=["import_exit"])
     logged = imports.join(log.select("run_id").distinct(), "run_id", "left_semi")

@@ -49,11 +49,11 @@ def insert_verdicts(
         .groupBy("key")
         .agg(F.coalesce(F.min("existing_id"), F.min("incoming_id")).alias("holder_id"))
     )
-    judged = _with_id_taken(join_hot_keys(arriving, holders, ["key"], [ID], "left"), existing)
+    checked = _with_id_taken(join_hot_keys(arriving, holders, ["key"], [ID], "left"), existing)
     id_taken, key_taken = F.col("id_taken"), F.col("holder_id") != F.col(ID)
     outcome = F.when(id_taken, "id_conflict").when(key_taken, "pair_conflict").otherwise("inserted")
     conflict_id = F.when(id_taken, F.col(ID)).when(key_taken, F.col("holder_id"))
-    return judged.select(
+    return checked.select(
         ID, *natural_key, outcome.alias("outcome"), conflict_id.alias("conflict_id")
     )
 

@@ -39,12 +39,14 @@ def side_by_side(facts: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> Dat
     `in_source` and `in_target`, and the other columns of each side as `source` and `target`.
     """
     values = [name for name in facts.columns if name not in (ENV, *keys)]
+    # An environment that is in many pairs multiplies its facts, so they must not sit in one task.
+    scattered = facts.repartition(ENV, *keys)
 
     def side(name: str) -> DataFrame:
         # Testing a marker, not the struct, for null lets Spark prune the values that go unused.
         packed = F.struct(F.lit(True).alias("_present"), *values).alias(name)
-        own = facts.select(F.col(ENV).alias(f"{name}_env"), *keys, packed)
-        return join_hot_keys(own, pairs, [f"{name}_env"], keys, "inner")
+        own = scattered.select(F.col(ENV).alias(f"{name}_env"), *keys, packed)
+        return join_hot_keys(own, pairs, [f"{name}_env"], keys, "inner", spread_other_by=PAIR)
 
     return (
         side("source")

@@ -1,16 +1,12 @@
-"""Schema snapshots as the runs downloaded them: intake, contents and changes over time."""
+"""Schema snapshots as the runs downloaded them: which to accept, and what they hold."""
 
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from envpromote.common.frames import union_all, with_pinned
-from envpromote.common.ordered import with_preceding_last
-from envpromote.common.scratch import materialize
+from envpromote.common.frames import with_pinned
 from envpromote.common.session import default_settings
-from envpromote.common.skew import join_hot_keys, spread_if_small
-from envpromote.functions.columns import change_kind, differs, holds
+from envpromote.common.skew import spread_if_small
+from envpromote.functions.columns import holds
 from envpromote.functions.documents import (
     has_value,
     looks_like_snapshot,
@@ -20,12 +16,11 @@ from envpromote.functions.documents import (
     truthy_member,
 )
 from envpromote.functions.times import file_stamp
-from envpromote.model import ENV, HTTP_OK
-from envpromote.operators.catalog import environments, is_listed, public_columns
+from envpromote.model import HTTP_OK
 
+FIELD = ("run_id", "collection", "field")
 REJECTED_BODY_LINES = 3
 
-_FIELD = ["run_id", "collection", "field"]
 _FIELDS = "array<struct<collection:string,field:string,schema:variant>>"
 _RELATIONS = "array<struct<collection:string,field:string,related_collection:string>>"
 
@@ -70,10 +65,10 @@ def intake(runs: DataFrame) -> DataFrame:
     )
 
 
-def rejections(judged: DataFrame) -> DataFrame:
+def rejections(verdicts: DataFrame) -> DataFrame:
     """The rows of `intake` that were not accepted, with the opening lines that show why."""
     opening = F.substring_index("snapshot_body", "\n", REJECTED_BODY_LINES)
-    return judged.where(F.col("verdict") != "accepted").select(
+    return verdicts.where(F.col("verdict") != "accepted").select(
         "run_id", "source_env", "snapshot_status", "verdict", "body_bytes", opening.alias("opening")
     )
 
@@ -112,141 +107,38 @@ def metadata(runs: DataFrame) -> DataFrame:
     )
 
 
-def _definition(schema: Column) -> Column:
-    return F.struct(
-        member(schema, "$.data_type", "string").alias("data_type"),
-        member(schema, "$.is_nullable", "boolean").alias("is_nullable"),
-    )
-
+def contents(runs: DataFrame) -> DataFrame:
+    """The `documents` with their `fields` and `relations` as typed arrays, null where absent."""
 
-def fields(parsed: DataFrame) -> DataFrame:
-    """One typed row per field of each of the `documents`, with the collection it relates to.
+    def typed(element: Column) -> Column:
+        schema = element["schema"]
+        definition = F.struct(
+            member(schema, "$.data_type", "string").alias("data_type"),
+            member(schema, "$.is_nullable", "boolean").alias("is_nullable"),
+        )
+        defined = F.when(has_value(schema), definition).alias("definition")
+        return F.struct(element["collection"], element["field"], defined)
 
-    Fields and relations leave the document in one pass and meet again in a window, whose groups
-    are no larger than one document.
-    """
     document = F.col("document")
-    listed, relations = (
-        F.coalesce(member(document, path, data_type), F.array())
-        for path, data_type in (("$.fields", _FIELDS), ("$.relations", _RELATIONS))
-    )
-
-    def entry(element: Column, **roles: Column) -> Column:
-        absent = {"field_no": F.lit(None), "definition": F.lit(None), "relation": F.lit(None)}
-        names = {"collection": element["collection"], "field": element["field"]}
-        return F.struct(*(value.alias(name) for name, value in (names | absent | roles).items()))
-
-    def as_field(element: Column, index: Column) -> Column:
-        return entry(element, field_no=index + 1, definition=_definition(element["schema"]))
-
-    def as_relation(element: Column, index: Column) -> Column:
-        parent = element["related_collection"].alias("parent")
-        has_name = element["collection"].isNotNull() & element["field"].isNotNull()
-        return entry(element, relation=F.when(has_name, F.struct(index.alias("index"), parent)))
-
-    entries = F.concat(F.transform(listed, as_field), F.transform(relations, as_relation))
-    first_relation = F.min("relation").over(Window.partitionBy(*_FIELD))
     return (
-        parsed.select("run_id", F.inline(entries))
-        .withColumn("related_collection", first_relation["parent"])
-        .where(F.col("field_no").isNotNull())
-        .select("run_id", "field_no", "collection", "field", "definition.*", "related_collection")
-    )
-
-
-def _field_lists(runs: DataFrame) -> DataFrame:
-    """The runs whose snapshot has a fields array, with its complete elements as `fields`."""
-
-    def is_complete(element: Column) -> Column:
-        has_name = element["collection"].isNotNull() & element["field"].isNotNull()
-        return has_name & has_value(element["schema"])
-
-    def typed(element: Column) -> Column:
-        definition = _definition(element["schema"]).alias("definition")
-        return F.struct(element["collection"], element["field"], definition)
-
-    listed = member(F.col("document"), "$.fields", _FIELDS)
-    return materialize(
-        with_pinned(documents(runs), "fields", F.transform(F.filter(listed, is_complete), typed))
-        .where(F.col("fields").isNotNull())
-        .select("run_id", "started_at", "source_env", "target_env", "fields")
+        documents(runs)
+        .withColumn("fields", F.transform(member(document, "$.fields", _FIELDS), typed))
+        .withColumn("relations", member(document, "$.relations", _RELATIONS))
     )
 
 
-def _listed_as(lists: DataFrame, keys: list[str], array: str, side: str) -> DataFrame:
-    elements = lists.select(*keys, F.posexplode(array).alias("position", "element"))
-    definition = F.struct("position", "element.definition").alias(side)
-    return elements.select(*keys, "element.collection", "element.field", definition)
+def fields(parsed: DataFrame) -> DataFrame:
+    """One row per field of the `contents`, with the collection of its first relation."""
 
+    def elements(array: str) -> DataFrame:
+        exploded = parsed.select("run_id", F.posexplode(array).alias("position", "element"))
+        return exploded.select("run_id", "position", "element.*")
 
-def _changes(new: DataFrame, old: DataFrame, keys: list[str], edited: Column) -> DataFrame:
-    """Match two sides by field; of a field that one side repeats, the last counts."""
-    last = (F.max(side)["definition"].alias(side) for side in ("new", "old"))
-    change = change_kind(F.col("new").isNotNull(), F.col("old").isNotNull(), edited)
+    first = F.min_by("related_collection", "position").alias("related_collection")
+    relations = elements("relations").groupBy(*FIELD).agg(first)
     return (
-        union_all([new, old])
-        .groupBy(*keys, "collection", "field")
-        .agg(*last)
-        .withColumn("change", change)
-        .where(F.col("change").isNotNull())
-    )
-
-
-def target_diff(runs: DataFrame, catalog: DataFrame, protected: Collection[str]) -> DataFrame:
-    """The fields in which each stored snapshot differs from its target's catalog of today."""
-    targets = environments(catalog).withColumnRenamed(ENV, "target_env")
-    lists = join_hot_keys(_field_lists(runs), targets, ["target_env"], ["run_id"], "left_semi")
-    stored = _listed_as(lists, ["run_id"], "fields", "new")
-
-    nullable = F.when(F.col("is_nullable").isin("YES", "NO"), F.col("is_nullable") == "YES")
-    definition = F.struct("data_type", nullable.alias("is_nullable"))
-    columns = public_columns(catalog, protected).select(
-        F.col(ENV).alias("target_env"),
-        F.col("table_name").alias("collection"),
-        F.col("column_name").alias("field"),
-        F.struct(F.lit(0).alias("position"), definition.alias("definition")).alias("old"),
-    )
-    compared = lists.select("run_id", "target_env")
-    today = join_hot_keys(compared, columns, ["target_env"], ["run_id"], "inner")
-
-    same = (F.col("new.data_type") == F.col("old.data_type")) & (
-        F.col("new.is_nullable") == F.col("old.is_nullable")
-    )
-    unprotected = stored.where(~is_listed(protected, "collection"))
-    return _changes(unprotected, today, ["run_id"], ~holds(same)).select(
-        *_FIELD,
-        "change",
-        F.col("new.data_type").alias("source_type"),
-        F.col("old.data_type").alias("target_type"),
-    )
-
-
-def history(runs: DataFrame) -> DataFrame:
-    """The fields in which each snapshot differs from the one before it of the same source."""
-    lists = _field_lists(runs.where(F.col("source_env").isNotNull()))
-    sequence = with_preceding_last(
-        lists.select("run_id", "source_env", "started_at"),
-        "previous_run_id",
-        F.col("run_id"),
-        keys=["source_env"],
-        order=["started_at", "run_id"],
-    )
-    previous = lists.select(
-        F.col("run_id").alias("previous_run_id"), F.col("fields").alias("previous_fields")
-    )
-    changed = (
-        sequence.join(lists.select("run_id", "fields"), "run_id")
-        .join(previous, "previous_run_id")
-        .where(F.col("fields") != F.col("previous_fields"))
-    )
-    keys = ["run_id", "source_env", "previous_run_id"]
-    new = _listed_as(changed, keys, "fields", "new")
-    old = _listed_as(changed, keys, "previous_fields", "old")
-    return _changes(new, old, keys, differs(F.col("new"), F.col("old"))).select(
-        *_FIELD,
-        "source_env",
-        "previous_run_id",
-        "change",
-        F.col("old.data_type").alias("old_type"),
-        F.col("new.data_type").alias("new_type"),
+        elements("fields")
+        .join(relations, list(FIELD), "left")
+        .withColumn("field_no", F.col("position") + 1)
+        .select("run_id", "field_no", "collection", "field", "definition.*", "related_collection")
     )

@@ -7,15 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from envpromote.common.frames import (
-    Tables,
-    cells,
-    labelled,
-    literal_rows,
-    row_id,
-    session_of,
-    union_all,
-)
+from envpromote.common.frames import Tables, cells, labelled, literal_rows, session_of, union_all
 from envpromote.common.scratch import materialize
 from envpromote.common.skew import join_hot_keys
 from envpromote.environment import ColumnSpec, Structure, Table
@@ -61,9 +53,7 @@ def refilled(target: Table | None, source: Table) -> Table:
     """The target's table with exactly the source's rows; its own columns stay, and are null."""
     if target is None:
         return source
-    schema = target.rows.schema
-    own = {name: schema[name].dataType for name in schema.names if name not in source.rows.columns}
-    rows = apply_change(source.rows, RowChange(add=own))
+    rows = apply_change(source.rows, RowChange(add=change_to_fit(source, target).add))
     return Table(rows, merged_structure(source.structure, target.structure))
 
 
@@ -86,6 +76,20 @@ def row_change(source: Table, target: Table) -> RowChange:
     )
 
 
+def change_to_fit(incoming: Table, target: Table) -> RowChange:
+    """What incoming rows need so that the target loses neither a column nor a converted type."""
+    rows, stored = incoming.rows, {column.name: column.dataType for column in target.rows.schema}
+    typed = {name for name in rows.columns if stored.get(name, StringType()) != StringType()}
+    return RowChange(
+        add={name: data_type for name, data_type in stored.items() if name not in rows.columns},
+        convert={
+            spec.name: spec.data_type
+            for spec in incoming.structure
+            if spec.name in typed and _converts(rows, spec.name, spec.data_type)
+        },
+    )
+
+
 def _converts(rows: DataFrame, name: str, new_type: str | None) -> bool:
     return new_type in CONVERSIONS and isinstance(rows.schema[name].dataType, StringType)
 
@@ -121,7 +125,7 @@ def rejected_count(change: RowChange) -> Column:
     return sum(flags, F.lit(0))
 
 
-def rejected_values(rows: DataFrame, change: RowChange) -> DataFrame:
+def rejected_values(table: Table, change: RowChange) -> DataFrame:
     """The values that a change with conversions turns into null.
 
     One row per value: `row_id`, `column_name`, the `data_type` it does not fit, and `original`.
@@ -133,7 +137,8 @@ def rejected_values(rows: DataFrame, change: RowChange) -> DataFrame:
         ]
         for name, data_type in change.convert.items()
     }
-    values = rows.select(row_id(), cells("column_name", rejected))
+    row_id = table.identity.cast("string").alias("row_id")
+    values = table.rows.select(row_id, cells("column_name", rejected))
     return values.where(F.col("original").isNotNull())
 
 

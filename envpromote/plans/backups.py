@@ -70,7 +70,7 @@ def restore_report(
     )
     return (
         literal_rows(session_of(declared), tables, "table_name string, in_backup boolean")
-        .join(id_changes(replaced.rows, restored.rows), "table_name", "left")
+        .join(id_changes(replaced.ids, restored.ids), "table_name", "left")
         .join(differing, "table_name", "left")
         .fillna(0)
         .select(

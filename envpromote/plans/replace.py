@@ -47,7 +47,8 @@ def replace_content(
         return run.archive("export", lambda: workspace.export_content(wanted, policies)).read()
 
     _, exported = together(workspace.spark, export_protected, export_content)
-    records = run.stage(current, exported.tables, lambda name: Draft(exported.tables[name], True))
+    drafts = {name: Draft(table, rewritten=True) for name, table in exported.tables.items()}
+    records = run.stage(current, drafts, drafts.get)
     actions = _actions(backup.contents, exported.tables, policies)
     published = run.publish(records, [name for name in actions if actions[name] == "dropped"])
 

@@ -13,12 +13,12 @@ from envpromote.operators import snapshots
 def take_in(runs: DataFrame, folder: Location) -> DataFrame:
     """Store the accepted snapshots unchanged, quarantine the others, and return all verdicts."""
     verdict = ["run_id", "verdict", "body_bytes", "file_name"]
-    judged = snapshots.intake(runs)
-    accepted = judged.where(F.col("verdict") == "accepted").select(*verdict, "snapshot_body")
+    verdicts = snapshots.intake(runs)
+    accepted = verdicts.where(F.col("verdict") == "accepted").select(*verdict, "snapshot_body")
     stored = together(
         folder.spark,
         lambda: (folder / "accepted").write(accepted),
-        lambda: (folder / "rejected").write(snapshots.rejections(judged)),
+        lambda: (folder / "rejected").write(snapshots.rejections(verdicts)),
     )
     return union_all(stored).select(*verdict)
 
@@ -31,8 +31,8 @@ def store_payloads(runs: DataFrame, folder: Location) -> DataFrame:
 def store_fields(runs: DataFrame, folder: Location) -> DataFrame:
     """Store and return the table of fields, and quarantine the bodies that are not JSON."""
     unparsed = F.when(~F.col("is_json"), F.col("snapshot_body")).alias("snapshot_body")
-    parsed = snapshots.documents(runs).select("run_id", "is_json", "document", unparsed)
-    parsed = materialize(parsed)
+    contents = snapshots.contents(runs)
+    parsed = materialize(contents.select("run_id", "is_json", "fields", "relations", unparsed))
     not_json = parsed.where(~F.col("is_json")).select("run_id", "snapshot_body")
     fields, _ = together(
         folder.spark,

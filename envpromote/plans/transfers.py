@@ -169,7 +169,7 @@ def reshape_table(
     table = _table_of(current, name)
     quarantine = None
     if change.convert:
-        rejected = structure.rejected_values(table.rows, change)
+        rejected = structure.rejected_values(table, change)
         quarantine = workspace.set_aside(f"{env}_{name}", rejected)
     reshaped = Table(
         structure.apply_change(table.rows, change, allow_drop),

@@ -13,6 +13,7 @@ from envpromote.errors import RefusedError
 from envpromote.operators.validation import unsound_ids
 from envpromote.policies import Policies
 from envpromote.sources.archives import Archive
+from envpromote.sources.databases import Database, DatabaseStore
 from envpromote.sources.releases import ReleaseStore
 
 FULL_BACKUP = "full_backup"
@@ -31,7 +32,12 @@ def require_two_names(source: str | None, target: str | None) -> None:
 
 def require_sound_ids(*environments: Environment) -> None:
     """Refuse environments in which some row has no id or shares it with another."""
-    tables = {f"{env.name}.{name}": rows for env in environments for name, rows in env.rows.items()}
+    tables = {
+        f"{environment.name}.{name}": table.ids
+        for environment in environments
+        for name, table in environment.tables.items()
+        if table.key
+    }
     if not tables:
         return
     if unsound := sorted(unsound_ids(tables).collect()):
@@ -51,6 +57,11 @@ class Workspace:
         """A workspace that reads environments from `origin` and publishes changes under `root`."""
         return cls(root, ReleaseStore(root / "environments", origin))
 
+    @classmethod
+    def over_databases(cls, databases: Mapping[str, Database], root: Location) -> "Workspace":
+        """A workspace whose environments are live databases, which its jobs change in place."""
+        return cls(root, DatabaseStore(databases))
+
     @property
     def spark(self) -> SparkSession:
         """The session in which the jobs run."""

@@ -63,7 +63,7 @@ def preservation_proof(
 def orphans_after_promotion(
     spark: SparkSession, data_dir: str, source: str = DEV, target: str = PROD
 ) -> DataFrame:
-    """List the references that would point at nothing after a full promotion or a replacement."""
+    """List each value that would point at no row after a full promotion or a replacement."""
     fleet = Fleet(spark, data_dir)
     new = pick(fleet.rows_of(source), (ARTICLES, TRANSLATIONS, BLOCKS, FILES))
     old = fleet.rows_of(target)

@@ -5,7 +5,7 @@ from pyspark.sql.types import StringType
 
 from envpromote.common.scratch import scratch
 from envpromote.model import ARTICLES, EDITING_ONLY_COLUMNS, ID, LIVE_ONLY_COLUMNS
-from envpromote.operators import diff_responses, schema_diff, snapshots, structure
+from envpromote.operators import diff_responses, schema_diff, snapshot_changes, structure
 from envpromote.operators.pairs import promotion_pairs
 from envpromote.plans import snapshots as snapshot_jobs
 from envpromote.plans.transfers import reshape_table
@@ -38,12 +38,12 @@ def snapshot_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_target_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what applying each stored snapshot to its target again would change today."""
     fleet = Fleet(spark, data_dir)
-    return snapshots.target_diff(fleet.runs, fleet.catalog, fleet.policies.wide)
+    return snapshot_changes.target_diff(fleet.runs, fleet.catalog, fleet.policies.wide)
 
 
 def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace how the fields of each source changed from one snapshot to the next."""
-    return snapshots.history(Fleet(spark, data_dir).runs)
+    return snapshot_changes.history(Fleet(spark, data_dir).runs)
 
 
 def diff_response_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ paired_columns AS (
 ),
 
 -- The answers that the runs got.
-judged_runs AS (
+answered_runs AS (
     SELECT
         *,
         coalesce(
@@ -125,7 +125,7 @@ snapshots AS (
         coalesce((snapshot_json -> '$.data')::VARCHAR NOT IN ('null', 'false'), false) AS wrapped,
         CASE WHEN wrapped THEN snapshot_json -> '$.data' ELSE snapshot_json END AS document,
         coalesce(json_type(document, '$.fields') = 'ARRAY', false) AS has_fields
-    FROM judged_runs
+    FROM answered_runs
     WHERE snapshot_status = 200
 ),
 snapshot_elements AS (

@@ -2,7 +2,7 @@ WITH entries AS (
     SELECT *, unnest(list) AS entry, generate_subscripts(list, 1) AS entry_no
     FROM (
         SELECT run_id, apply_status, entity, json_extract(diff_json -> entity, '$[*]') AS list
-        FROM judged_runs, (VALUES ('collections'), ('fields'), ('relations')) entities(entity)
+        FROM answered_runs, (VALUES ('collections'), ('fields'), ('relations')) entities(entity)
         WHERE has_diff
     )
 ),

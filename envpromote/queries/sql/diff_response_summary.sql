@@ -7,7 +7,7 @@ WITH answers AS (
             coalesce(json_array_length(diff_json -> entity), 0)::INTEGER
             FOR entity IN ['collections', 'fields', 'relations']
         ] END AS counts
-    FROM judged_runs
+    FROM answered_runs
     WHERE diff_status IS NOT NULL
 )
 SELECT

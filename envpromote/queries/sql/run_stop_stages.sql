@@ -17,7 +17,7 @@ WITH staged AS (
         WHEN backup_bytes IS NULL OR run_mode = 'full' AND backup_bytes <= 0 THEN 'backup'
         WHEN export_bytes IS NULL OR run_mode = 'full' AND export_bytes <= 0 THEN 'export'
     END AS late
-    FROM judged_runs
+    FROM answered_runs
 )
 SELECT
     run_id, coalesce(early, late, 'none') AS stopped_at,

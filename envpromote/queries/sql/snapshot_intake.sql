@@ -7,5 +7,5 @@ SELECT
     CASE WHEN accepted THEN
         source_env || '_to_' || target_env || strftime(started_at, '_%Y%m%d_%H%M%S.json')
     END AS file_name
-FROM judged_runs
+FROM answered_runs
 WHERE snapshot_status IS NOT NULL

@@ -5,7 +5,7 @@ own and moved into place by one transaction, so the site sees all of a promotion
 """
 
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -19,10 +19,11 @@ from envpromote.environment import ColumnSpec, Environment, StoredTable, Structu
 from envpromote.errors import PromotionError, RefusedError
 from envpromote.functions.columns import named
 from envpromote.functions.sql_text import quoted_identifier as quoted
-from envpromote.model import ID, ROW_TABLES
+from envpromote.model import ID
 
 ROWS_PER_EXCHANGE = 2000
 STAGING_ATTEMPTS = 3
+STAGING_PREFIX = "envpromote_staged_"
 
 # Codes of java.sql.Types: those with one name in every database, and those that take a length.
 _STANDARD_TYPES = {4: "integer", -5: "bigint", 5: "smallint", 91: "date"}
@@ -30,8 +31,9 @@ _TEXT_TYPES = (1, 12)
 _DECIMAL_TYPES = (2, 3)
 _UNLIMITED = 2**31 - 1
 
-# The types of ids that a database counts up.
+# The types of keys that a database counts up, and of those that may hold a uuid.
 _COUNTED_TYPES = ("smallint", "integer", "bigint")
+_UUID_TYPES = ("uuid", "varchar", "char", "text")
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,16 @@ class Database:
         """The dialect that the URL calls for."""
         return POSTGRESQL if self.url.startswith("jdbc:postgresql:") else Dialect()
 
+    def table_names(self) -> list[str]:
+        """The tables of the connection's current schema."""
+        with closing(self._connect()) as connection:
+            found = connection.getMetaData().getTables(None, connection.getSchema(), None, None)
+            return [
+                row.getString("TABLE_NAME")
+                for row in _each_row(found)
+                if row.getString("TABLE_TYPE") == "TABLE"
+            ]
+
     def structure(self, table: str) -> Structure:
         """The table's columns in the connection's current schema; none if it does not exist."""
         with closing(self._connect()) as connection:
@@ -87,10 +99,12 @@ class Database:
                 if row.getString("TABLE_NAME") == table
             )
 
-    def read(self, table: str, structure: Structure) -> DataFrame:
-        """The table's rows, fetched by ranges of id over several connections."""
-        ranges, options = self._id_ranges(table, structure), self._options
-        return self.spark.read.jdbc(self.url, quoted(table), predicates=ranges, properties=options)
+    def read(self, table: str) -> Table:
+        """The table, whose rows are fetched by ranges of its key over several connections."""
+        structure = self.structure(table)
+        ranges, options = self._key_ranges(table, structure), self._options
+        rows = self.spark.read.jdbc(self.url, quoted(table), predicates=ranges, properties=options)
+        return Table(rows, structure)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert the rows into an existing table, in the types of its columns."""
@@ -137,13 +151,14 @@ class Database:
                 row.next()
                 return [row.getLong(i + 1) for i in range(row.getMetaData().getColumnCount())]
 
-    def _id_ranges(self, table: str, structure: Structure) -> list[str] | None:
-        """Conditions of which each row meets exactly one; ids are numbers or else uuids."""
-        id_type = _id_type(structure)
-        if id_type is None or self.connections == 1:
+    def _key_ranges(self, table: str, structure: Structure) -> list[str] | None:
+        """Conditions of which each row meets exactly one; text keys are split as uuids would be."""
+        splittable = (s for s in structure if s.data_type.startswith(_COUNTED_TYPES + _UUID_TYPES))
+        column = next((spec for spec in splittable if spec.primary or spec.name == ID), None)
+        if column is None or self.connections == 1:
             return None
-        key, steps = quoted(ID), range(1, self.connections)
-        if id_type in _COUNTED_TYPES:
+        key, steps = quoted(column.name), range(1, self.connections)
+        if column.data_type in _COUNTED_TYPES:
             low, high = self._numbers(f"SELECT MIN({key}), MAX({key}) FROM {quoted(table)}")
             bounds = sorted({low + (high - low) * step // self.connections for step in steps})
         else:
@@ -160,19 +175,16 @@ class DatabaseStore:
     reads, since each connection sees the database at its own moment.
     """
 
-    def __init__(self, databases: Mapping[str, Database], row_tables: Sequence[str] = ROW_TABLES):
+    def __init__(self, databases: Mapping[str, Database]):
         self._databases = databases
-        self._row_tables = row_tables
 
     def read(self, env: str) -> Environment:
-        """Those of the row tables that the database has."""
+        """All tables of the database, except those that are only staged."""
         if env not in self._databases:
             raise RefusedError(f"no database is given for environment {env!r}")
         database = self._databases[env]
-        found = for_each(database.spark, self._row_tables, database.structure)
-        structures = {name: structure for name, structure in found.items() if structure}
-        rows = for_each(database.spark, structures, lambda name: database.read(name, found[name]))
-        return Environment(env, {name: Table(rows[name], found[name]) for name in structures})
+        names = (name for name in database.table_names() if not name.startswith(STAGING_PREFIX))
+        return Environment(env, for_each(database.spark, names, database.read))
 
     def stage(self, env: str, name: str, table: Table) -> StoredTable:
         """Write the rows to a new table.
@@ -183,7 +195,7 @@ class DatabaseStore:
         database, rows = self._databases[env], table.declared().rows
         expected = rows.count()
         for _ in range(STAGING_ATTEMPTS):
-            staging = f"staged_{uuid.uuid4().hex}"
+            staging = STAGING_PREFIX + uuid.uuid4().hex
             database.execute([_create_table(staging, table.structure, with_key=False)])
             database.append(staging, rows)
             if database.count(staging) == expected:
@@ -228,10 +240,6 @@ def _column_spec(row: JavaObject, primary: Collection[str]) -> ColumnSpec:
     return ColumnSpec(name, data_type, nullable, primary=name in primary)
 
 
-def _id_type(structure: Structure) -> str | None:
-    return next((spec.data_type for spec in structure if spec.name == ID), None)
-
-
 def _create_table(name: str, structure: Structure, with_key: bool) -> str:
     parts = [f"{quoted(spec.name)} {spec.data_type}" for spec in structure]
     key = [quoted(spec.name) for spec in structure if spec.primary]
@@ -260,5 +268,6 @@ def _refill(database: Database, name: str, staged: StoredTable) -> Iterator[str]
     columns = ", ".join(map(quoted, staged.schema.names))
     yield f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {quoted(staged.location)}"
     yield f"DROP TABLE {quoted(staged.location)}"
-    if database.dialect.advance_id_sequence and _id_type(staged.structure) in _COUNTED_TYPES:
+    counted = [spec.name for spec in staged.structure if spec.data_type in _COUNTED_TYPES]
+    if database.dialect.advance_id_sequence and ID in counted:
         yield database.dialect.advance_id_sequence.format(table=table)

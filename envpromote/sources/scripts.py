@@ -7,16 +7,16 @@ are counted from the start of the file, and the wrong cuts are mended.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from envpromote.common.frames import union_all, with_pinned
 from envpromote.common.locations import Location
-from envpromote.common.ordered import with_preceding_sum
 from envpromote.common.scratch import materialize, materialize_measured
 from envpromote.common.skew import join_hot_keys
 from envpromote.functions import sql_text
-from envpromote.functions.columns import any_of, holds, named
+from envpromote.functions.columns import any_of, bind, holds, named
 from envpromote.model import PUBLIC_SCHEMA
+from envpromote.sources.text_files import read_pieces, with_sum_through_file
 
 # The fixed parts of `INSERT INTO public.table (names) VALUES (literals);`.
 _VERB = "INSERT "
@@ -36,9 +36,13 @@ def _opening(table: str) -> str:
     return f"{_VERB}INTO {PUBLIC_SCHEMA}.{sql_text.identifier(table)} ("
 
 
+def _full_head(table: str, schema: StructType) -> str:
+    return _opening(table) + ", ".join(map(sql_text.identifier, schema.names))
+
+
 def insert_statement(table: str, schema: StructType) -> Column:
     """The statement that inserts the current row into `table`, naming every column."""
-    head = _opening(table) + ", ".join(map(sql_text.identifier, schema.names)) + _VALUES
+    head = _full_head(table, schema) + _VALUES
     values = (sql_text.to_literal(named(field.name), field.dataType) for field in schema)
     return F.concat(F.lit(head), F.concat_ws(", ", *values), F.lit(_END))
 
@@ -56,55 +60,64 @@ def read_script(folder: Location, table: str, schema: StructType) -> DataFrame:
     but comments between it and the next insert; `problem` says what is wrong with that text.
     """
     head = F.substring_index("text", _VALUES, 1)
-    name_list = F.regexp_extract(head, rf"\A\Q{_opening(table)}\E({_NAME}(?:, *{_NAME})*+)\z", 1)
-    names = F.transform(F.regexp_extract_all(name_list, F.lit(_NAME), 0), sql_text.from_identifier)
     tail = F.substr("text", F.length(head) + len(_VALUES) + 1)
-    statements = with_pinned(_statements(folder), "names", names)
-    statements = with_pinned(statements, "tokens", F.regexp_extract_all(tail, F.lit(_TOKEN), 1))
-
-    def literal(field: StructField) -> Column:
-        return F.get("tokens", F.array_position("names", field.name).cast("int") - 1)
-
-    def value(field: StructField) -> Column:
-        return sql_text.from_literal(literal(field), field.dataType).alias(field.name)
-
-    ending = F.try_element_at("tokens", F.lit(-1))
-    known = F.size(F.array_intersect("names", F.lit(schema.names)))
+    literals = [F.col("literals")[index] for index in range(len(schema))]
+    values = (
+        sql_text.from_literal(literal, field.dataType).alias(field.name)
+        for literal, field in zip(literals, schema)
+    )
     ill_typed = any_of(
-        (literal(field) != sql_text.NULL) & value(field).isNull()
-        for field in schema
+        F.col("row")[field.name].isNull() & (literal != sql_text.NULL)
+        for literal, field in zip(literals, schema)
         if not isinstance(field.dataType, StringType)
     )
-    fault = (
-        F.when((F.size("names") == 0) | ~holds(ending.startswith(_END)), "unreadable")
-        .when((known != F.size("names")) | (known != F.size("tokens") - 1), "wrong_columns")
-        .when(ill_typed, "wrong_type")
-    )
+    ending, column_count = F.try_element_at("tokens", F.lit(-1)), F.array_max("places")
+    steps = {
+        "places": _column_places(head, table, schema),
+        "tokens": F.regexp_extract_all(tail, F.lit(_TOKEN), 1),
+        "literals": F.transform("places", lambda place: F.get("tokens", place - 1)),
+        "row": F.struct(*values),
+        "fault": F.when((column_count == 0) | ~holds(ending.startswith(_END)), "unreadable")
+        .when(~holds(column_count == F.size("tokens") - 1), "wrong_columns")
+        .when(ill_typed, "wrong_type"),
+    }
+    statements = _statements(folder)
+    for name, value in steps.items():
+        statements = with_pinned(statements, name, value)
+
     is_sound = F.col("fault").isNull()
     rest = F.substr(ending, F.lit(len(_END) + 1))
     has_rest = ~rest.rlike(_NOTHING_BUT_COMMENTS)
-    return with_pinned(statements, "fault", fault).select(
+    return statements.select(
         "file",
-        F.when(is_sound, F.struct(*map(value, schema))).alias("row"),
+        F.when(is_sound, F.col("row")).alias("row"),
         F.coalesce("fault", F.when(has_rest, "unreadable")).alias("problem"),
         F.when(~is_sound, F.col("text")).when(has_rest, rest).alias("unread"),
     )
 
 
+def _column_places(head: Column, table: str, schema: StructType) -> Column:
+    """For each column of the schema, its place from 1 in the statement's list, or 0.
+
+    Null if the list repeats a column or has one that the schema lacks.
+    """
+
+    def places(names: Column) -> Column:
+        known = F.lit(schema.names)
+        found = F.transform(known, lambda name: F.array_position(names, name).cast("int"))
+        return F.when(F.size(F.array_intersect(names, known)) == F.size(names), found)
+
+    listed = F.regexp_extract(head, rf"\A\Q{_opening(table)}\E({_NAME}(?:, *{_NAME})*+)\z", 1)
+    names = F.transform(F.regexp_extract_all(listed, F.lit(_NAME), 0), sql_text.from_identifier)
+    in_order = F.sequence(F.lit(1), F.lit(len(schema)))
+    return F.when(head == _full_head(table, schema), in_order).otherwise(bind(names, places))
+
+
 def _statements(folder: Location) -> DataFrame:
     """One row of `file` and `text` per statement; the text includes what follows up to the next."""
     text = F.col("text")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("'")))
-    pieces = (
-        folder.spark.read.text(folder.path, lineSep=_CUT)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("text"),
-        )
-        .withColumn("odd", quotes % 2)
-    )
+    pieces = read_pieces(folder, _CUT).withColumn("odd", quotes % 2)
     with_open_quote = pieces.where(F.col("odd") == 1).select("file").distinct()
     miscut_files, any_miscut = materialize_measured(with_open_quote, F.count("*") > 0)
     if any_miscut:
@@ -125,14 +138,13 @@ def _mend(pieces: DataFrame) -> DataFrame:
     text, so they stay apart and are read one by one.
     """
     odd, span, place = F.col("odd"), ["file", "span"], ["split", "place"]
-    counted = with_preceding_sum(pieces, "odd_before", odd, ["file"], ["place"], F.col("split"))
-    counted = materialize(counted)
+    counted = materialize(with_sum_through_file(pieces, "odd_before", odd))
     inside = F.col("odd_before") % 2 == 1
     spanned = inside | (odd == 1)
     spans = counted.where(spanned).withColumn("span", F.expr("odd_before div 2"))
     closed_well = (F.sum(odd) == 2) & F.bool_and(~inside | F.col("text").rlike(_CONTINUATION))
     verdicts = spans.groupBy(*span).agg(closed_well.alias("sound"))
-    judged = join_hot_keys(spans, verdicts, span, place, "inner")
+    checked = join_hot_keys(spans, verdicts, span, place, "inner")
     in_order = F.sort_array(F.collect_list(F.struct(*place, "text")))["text"]
-    mended = judged.where("sound").groupBy(*span).agg(F.array_join(in_order, _CUT).alias("text"))
-    return union_all([counted.where(~spanned), judged.where(~F.col("sound")), mended])
+    mended = checked.where("sound").groupBy(*span).agg(F.array_join(in_order, _CUT).alias("text"))
+    return union_all([counted.where(~spanned), checked.where(~F.col("sound")), mended])

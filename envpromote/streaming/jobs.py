@@ -20,6 +20,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 BACKFILL_DELIVERIES = 3
+BATCH_BYTES = 256 * 2**30
 
 
 @dataclass(frozen=True)
@@ -52,9 +53,10 @@ class StreamJob:
 
 
 def read_inbox(inbox: Location, schema: StructType | str) -> DataFrame:
-    """The Parquet files that arrive anywhere below `inbox`, as a stream."""
+    """The Parquet files that arrive anywhere below `inbox`; a large backlog takes many batches."""
     inbox.make_folder()
-    return inbox.spark.readStream.schema(schema).parquet(inbox.path, recursiveFileLookup=True)
+    reader = inbox.spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.parquet(inbox.path, recursiveFileLookup=True)
 
 
 def backfill(
@@ -65,8 +67,8 @@ def backfill(
 ) -> StreamJob:
     """Pass a stored table through a new streaming job, which can then go on with live input.
 
-    The rows reach `folder/inbox` in several deliveries. The job is started for each and stops
-    after it, so no batch has to hold the whole table.
+    The rows reach `folder/inbox` in several deliveries. The job stops after each, and goes on
+    from its stored progress for the next.
     """
     inbox, pending = folder / "inbox", folder.fresh("pending")
     job = follow(read_inbox(inbox, rows.schema), folder)

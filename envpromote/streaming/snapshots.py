@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from envpromote.common.locations import Location
 from envpromote.common.parallel import together
+from envpromote.model import RUN_ORDER
 from envpromote.operators import snapshots
-from envpromote.operators.run_history import RUN_ORDER
 from envpromote.streaming.jobs import StreamJob
 from envpromote.streaming.tables import StreamTable
 
@@ -18,9 +18,9 @@ def follow_snapshots(runs: DataFrame, folder: Location) -> StreamJob:
 
     A snapshot that arrives late adds to `accepted_count` but never displaces a newer one.
     """
-    judged = snapshots.intake(runs)
-    registry = StreamTable(folder / "registry", _accepted(judged).schema, _newest_per_source)
-    quarantine = StreamTable(folder / "quarantine", snapshots.rejections(judged).schema)
+    verdicts = snapshots.intake(runs)
+    registry = StreamTable(folder / "registry", _accepted(verdicts).schema, _newest_per_source)
+    quarantine = StreamTable(folder / "quarantine", snapshots.rejections(verdicts).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         together(
@@ -29,11 +29,11 @@ def follow_snapshots(runs: DataFrame, folder: Location) -> StreamJob:
             lambda: quarantine.add(snapshots.rejections(batch), batch_id),
         )
 
-    return StreamJob(folder, judged, handle, registry, quarantine)
+    return StreamJob(folder, verdicts, handle, registry, quarantine)
 
 
-def _accepted(judged: DataFrame) -> DataFrame:
-    accepted = judged.where((F.col("verdict") == "accepted") & F.col("source_env").isNotNull())
+def _accepted(verdicts: DataFrame) -> DataFrame:
+    accepted = verdicts.where((F.col("verdict") == "accepted") & F.col("source_env").isNotNull())
     count = F.lit(1).cast("bigint").alias("accepted_count")
     return accepted.select("source_env", *_SNAPSHOT, count)
 

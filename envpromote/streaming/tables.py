@@ -4,6 +4,7 @@ from collections import deque
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from envpromote.common.locations import Location
@@ -32,7 +33,8 @@ class StreamTable:
         small_part_bytes: int = SMALL_PART_BYTES,
         grace_batches: int = GRACE_BATCHES,
     ):
-        self._parts, self._schema, self._merge = folder / "parts", schema, merge
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._parts, self._merge = folder / "parts", merge
         self._small_part_bytes, self._grace_batches = small_part_bytes, grace_batches
         self._journal = Journal(folder / "batches")
         self._own_parts: list[Location] = []
@@ -63,6 +65,9 @@ class StreamTable:
         return True
 
     def _read(self, parts: Sequence[dict]) -> DataFrame:
+        if not parts:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+            return self._parts.spark.range(0).select(*nulls)
         paths = ((self._parts / part["name"]).path for part in parts)
         return self._parts.spark.read.schema(self._schema).parquet(*paths)
 

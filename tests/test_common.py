@@ -39,6 +39,13 @@ def test_hot_key_join_equals_a_plain_join(spark, configure, threshold, how):
     assert bag(joined) == bag(rows.join(other, "key", how))
 
 
+def test_keys_may_be_hot_on_either_side_or_on_both(spark, nothing_is_small):
+    rows = spark.range(400).selectExpr("id", "if(id < 200, id % 2, id - 198) AS key")
+    other = spark.range(400).selectExpr("id AS partner", "if(id < 99, 1 + id % 2, id - 99) AS key")
+    joined = join_hot_keys(rows, other, ["key"], ["id"], "inner", spread_other_by=["partner"])
+    assert bag(joined) == bag(rows.join(other, "key"))
+
+
 def test_hot_keys_and_nulls_are_spread_over_all_partitions(spark, nothing_is_small, uncoalesced):
     size = 3_000_000
     other = spark.range(size).select(F.col("id").alias("key"), F.col("id").alias("partner"))

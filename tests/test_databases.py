@@ -53,7 +53,7 @@ def databases(spark):
 
 @pytest.fixture
 def workspace(folder, databases):
-    return Workspace(folder, DatabaseStore(databases))
+    return Workspace.over_databases(databases, folder)
 
 
 def test_a_full_promotion_and_its_rollback(workspace):
@@ -83,6 +83,21 @@ def test_a_replacement_takes_over_the_structure(workspace):
     assert state_of(workspace.store.read("prod")) == dev | {"cms_users": prod["cms_users"]}
 
 
+def test_tables_with_other_keys_or_none_are_promoted_too(workspace, databases):
+    for env, code in (("dev", "de"), ("prod", "fr")):
+        databases[env].execute(
+            [
+                'CREATE TABLE "A B" ("code" char(2), "day" date, PRIMARY KEY ("code", "day"))',
+                'CREATE TABLE "notes" ("text" clob)',
+                f"""INSERT INTO "A B" VALUES ('en', '2025-01-01'), ('{code}', '2025-01-01')""",
+                f"""INSERT INTO "notes" VALUES '{code}', '{code}'""",
+            ]
+        )
+    report = promote_full(workspace, "dev", "prod", POLICIES).report
+    changes = bag(report, "table_name", "ids_added", "ids_removed")
+    assert ("A B", 1, 1) in changes and ("notes", 2, 2) in changes
+
+
 def test_one_refused_row_rolls_all_tables_back(workspace, databases):
     databases["prod"].execute(['ALTER TABLE "articles" ADD CONSTRAINT positive CHECK ("id" > 0)'])
     before = state_of(workspace.store.read("prod"))

@@ -77,7 +77,7 @@ def graphs_and_limit(request):
         return graphs | {f"e{seed}": random_graph(seed, 6) for seed in range(12)}, 3
     chain = {f"t{number}": [f"t{number - 1}"] for number in range(1200)}
     others = {f"e{seed}": random_graph(seed, 25) for seed in range(30)}
-    return graphs | others | {"chain": chain}, dependencies.MAX_COLUMNS_PER_TASK
+    return graphs | others | {"chain": chain}, dependencies.REACH_TASK_LIMIT
 
 
 def test_load_order(spark, graphs_and_limit):

@@ -4,15 +4,16 @@ import re
 from dataclasses import replace
 
 import pytest
-from pyspark.sql import functions as F
 
 from envpromote.common.locations import Location
 from envpromote.errors import ArchiveError, ConflictError, RefusedError
-from envpromote.operators import snapshots
+from envpromote.operators import snapshot_changes, snapshots
+from envpromote.operators.structure import RowChange
 from envpromote.plans.audit import audit_promotion
 from envpromote.plans.full import promote_full
 from envpromote.plans.replace import replace_content
 from envpromote.plans.schema import promote_schema
+from envpromote.plans.transfers import reshape_table
 from envpromote.sources.snapshots import read_snapshots
 from tests.small_site import NEW_FILE
 from tests.support import bag, state_of
@@ -71,19 +72,24 @@ def test_a_schema_promotion_loses_nothing_and_is_done_once(workspace):
     assert workspace.store.read("prod").release == prod.release == 1
 
 
-def test_a_written_snapshot_reads_like_a_downloaded_one(workspace):
+def test_written_snapshots_read_like_downloaded_ones(workspace):
     promote_schema(workspace, "dev", "prod")
-    files = read_snapshots(workspace.root / "snapshots")
-    [file] = files.collect()
-    assert file.accepted and re.fullmatch(r"dev_to_prod_\d{8}_\d{6}\.json", file.file_name)
-    runs = files.withColumns({"run_id": F.lit(1), "snapshot_status": F.lit(200)})
-    fields = snapshots.fields(snapshots.documents(runs))
+    runs = read_snapshots(workspace.root / "snapshots")
+    [run] = snapshots.intake(runs).collect()
+    assert re.fullmatch(r"dev_to_prod_\d{8}_\d{6}\.json", run.run_id)
+    assert (run.verdict, run.file_name) == ("accepted", run.run_id)
+    fields = snapshots.fields(snapshots.contents(runs))
     assert bag(fields, "collection", "field", "data_type") == bag(
         (name, spec.name, spec.data_type)
         for name, table in workspace.store.read("dev").tables.items()
         for spec in table.structure
     )
 
+    reshape_table(workspace, "dev", "articles", RowChange(drop=("slug",)), allow_drop=True)
+    promote_schema(workspace, "dev", "prod")
+    history = snapshot_changes.history(read_snapshots(workspace.root / "snapshots"))
+    assert bag(history, "collection", "field", "change") == bag([("articles", "slug", "deleted")])
+
 
 def test_a_full_promotion(workspace, fleet):
     before = state_of(workspace.store.read("prod"))
@@ -109,6 +115,12 @@ def test_a_full_promotion(workspace, fleet):
     assert state_of(workspace.store.read("prod")) == after
 
 
+def test_a_converted_column_keeps_its_type_through_a_full_promotion(workspace, fleet):
+    promote_schema(workspace, "dev", "prod")
+    promote_full(workspace, "dev", "prod", fleet.policies)
+    assert bag(workspace.store.read("prod").rows["articles"], "reading_time") == bag([(4,), (9,)])
+
+
 def test_a_replacement(workspace, fleet):
     dev, prod = map(state_of, workspace.read_pair("dev", "prod"))
     status = replace_content(workspace, "dev", "prod", fleet.policies, "SMART").status
