@@ -5,7 +5,13 @@ from pyspark.sql.types import StringType
 
 from envpromote.common.scratch import scratch
 from envpromote.model import ARTICLES, EDITING_ONLY_COLUMNS, ID, LIVE_ONLY_COLUMNS
-from envpromote.operators import diff_responses, schema_diff, snapshot_changes, structure
+from envpromote.operators import (
+    diff_responses,
+    schema_diff,
+    schema_losses,
+    snapshot_changes,
+    structure,
+)
 from envpromote.operators.pairs import promotion_pairs
 from envpromote.plans import snapshots as snapshot_jobs
 from envpromote.plans.transfers import reshape_table
@@ -69,7 +75,7 @@ def schema_apply_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every pair the target's values that the source's structure has no place for."""
     fleet = Fleet(spark, data_dir)
     pairs = promotion_pairs(fleet.runs, fleet.catalog)
-    return structure.apply_losses(fleet.tables(), fleet.catalog, pairs)
+    return schema_losses.apply_losses(fleet.tables(), fleet.catalog, pairs)
 
 
 def _aligned_columns(fleet: Fleet) -> DataFrame:

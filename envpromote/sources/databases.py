@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from envpromote.common.parallel import for_each
 from envpromote.environment import ColumnSpec, Environment, StoredTable, Structure, Table
-from envpromote.errors import PromotionError, RefusedError
+from envpromote.errors import ConflictError, PromotionError, RefusedError
 from envpromote.functions.columns import named
 from envpromote.functions.sql_text import quoted_identifier as quoted
 from envpromote.model import ID
@@ -38,7 +38,10 @@ _UUID_TYPES = ("uuid", "varchar", "char", "text")
 
 @dataclass(frozen=True)
 class Dialect:
-    """The few statements that differ between databases; the defaults are standard SQL."""
+    """The few statements that differ between databases.
+
+    The defaults are standard SQL, which cannot turn foreign keys off for the load.
+    """
 
     before_load: tuple[str, ...] = ()
     drop_table: str = "DROP TABLE {table}"
@@ -211,14 +214,16 @@ class DatabaseStore:
         A database has no release numbers; its own locks keep concurrent writers apart.
         """
         database = self._databases[env]
-        statements = [
-            database.dialect.drop_table.format(table=quoted(name))
-            for name in sorted(dropped)
-            if database.structure(name)
-        ]
-        for name, table in sorted(staged.items()):
-            if table.location is not None and database.structure(table.location):
-                statements += _refill(database, name, table)
+        present = set(database.table_names())
+        with_rows = [name for name in sorted(staged) if staged[name].location is not None]
+        waiting = [name for name in with_rows if staged[name].location in present]
+        # If none is left, this very transaction has been through before.
+        if waiting and waiting != with_rows:
+            raise ConflictError(f"some of the tables staged in {env!r} have been dropped")
+        drop = database.dialect.drop_table
+        statements = [drop.format(table=quoted(name)) for name in sorted(present & set(dropped))]
+        for name in waiting:
+            statements += _refill(database, name, staged[name])
         database.execute([*database.dialect.before_load, *statements])
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from envpromote.common.locations import Location
-from envpromote.common.parallel import together
 from envpromote.functions.hashing import row_hash
 from envpromote.model import ENV, ID
 from envpromote.operators.actors import clear_actors
@@ -48,11 +47,8 @@ def follow_image_references(rows: DataFrame, folder: Location, files: DataFrame)
         fails = F.col("image_state").isin("malformed", "dangling")
         checked = classify_images(batch, files, [ENV]).persist()
         try:
-            together(
-                batch.sparkSession,
-                lambda: loaded.add(checked.where(~fails).select(batch.columns), batch_id),
-                lambda: quarantine.add(checked.where(fails), batch_id),
-            )
+            quarantine.add(checked.where(fails), batch_id)
+            loaded.add(checked.where(~fails).select(batch.columns), batch_id)
         finally:
             checked.unpersist()
 

@@ -71,6 +71,15 @@ def test_running_aggregates_equal_a_loop(spark, either_size, uncoalesced, block)
     assert bag(both, "place", "total", "last") == bag(expected)
 
 
+def test_a_salted_join_survives_the_loss_of_its_shuffle_files(spark, nothing_is_small):
+    other = spark.range(9000).select(F.col("id").alias("key"), F.col("id").alias("partner"))
+    joined = join_hot_keys(materialize(lopsided(spark, 9000)), other, ["key"], ["id"], "left")
+    before = bag(joined.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(joined.collect()) == before
+
+
 def test_a_failure_waits_for_the_other_actions(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from envpromote.common.locations import Location
-from envpromote.errors import RefusedError
+from envpromote.errors import ConflictError, RefusedError
 from envpromote.plans.backups import restore
 from envpromote.plans.full import promote_full
 from envpromote.plans.replace import replace_content
@@ -124,6 +124,19 @@ def test_rows_that_a_retried_task_inserted_twice_are_staged_anew(workspace, monk
     assert published.rows["article_blocks"].count() == 1
 
 
+def test_publishing_needs_all_staged_tables_and_may_be_repeated(workspace, databases):
+    store, tables = workspace.store, workspace.store.read("dev").without(["cms_users"]).tables
+    staged = {name: store.stage("prod", name, table) for name, table in tables.items()}
+    databases["prod"].execute([f'DROP TABLE "{staged["articles"].location}"'])
+    with pytest.raises(ConflictError):
+        store.publish("prod", staged, (), after=0)
+
+    del staged["articles"]
+    for _ in range(2):
+        store.publish("prod", staged, ["reader_comments"], after=0)
+        assert store.read("prod").rows["article_blocks"].count() == 1
+
+
 def test_an_unknown_or_unreachable_database_is_refused(spark):
     store = DatabaseStore({"gone": Database(spark, "jdbc:nothing:here")})
     for env in ("gone", "unknown"):
