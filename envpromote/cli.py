@@ -6,6 +6,7 @@ import sys
 import tomllib
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -24,10 +25,13 @@ from envpromote.plans.replace import replace_content
 from envpromote.plans.run import Outcome
 from envpromote.plans.schema import promote_schema
 from envpromote.plans.workspace import Workspace
+from envpromote.queries.defaults import DEV, PROD, STAGING
 from envpromote.sources.archives import Archive
 from envpromote.sources.databases import Database
 from envpromote.sources.fleet import Fleet
 from envpromote.sources.fleet_releases import ReleasedFleet
+from envpromote.streaming import feeds
+from envpromote.streaming.jobs import read_inbox
 
 # Python itself exits with 1 after an unexpected error.
 EXIT_REFUSED = 2
@@ -35,6 +39,14 @@ EXIT_FAILED = 3
 
 SHOWN_ROWS = 100
 
+STREAMS = {
+    "log-counts": feeds.log_counts,
+    "import-progress": feeds.import_progress,
+    "snapshot-registry": feeds.snapshot_registry,
+    "reference-check": feeds.reference_check,
+    "content-sync": partial(feeds.content_sync, sources=(DEV, STAGING), target=PROD),
+}
+
 Command = Callable[[Fleet, Namespace], int]
 
 
@@ -88,6 +100,10 @@ def _parser() -> ArgumentParser:
     restore.add_argument("--drop-extra", action="store_true", help="drop the tables made since")
     audit = add("audit", _audit, on_one_site, "env", "backup")
     audit.add_argument("--policy", choices=("wide", "narrow"), default="wide")
+    follow = add("follow", _follow, writing)
+    follow.add_argument("stream", choices=STREAMS)
+    follow.add_argument("inbox", help="folder in which Parquet files arrive")
+    follow.add_argument("--every", help="keep running, with a batch this often: '30 seconds'")
     query = add("query", _query, reading)
     query.add_argument("name", choices=sorted(queries.available()), metavar="name")
     query.add_argument("--out", help="new folder for the whole result, instead of a preview")
@@ -172,6 +188,19 @@ def _audit(fleet: Fleet, options: Namespace) -> int:
     return 0 if audit.preservation.where(~F.col("preserved")).isEmpty() else EXIT_FAILED
 
 
+def _follow(fleet: Fleet, options: Namespace) -> int:
+    """Bring a stream's table up to date with its inbox, once or for good."""
+    stored, follow = STREAMS[options.stream](fleet)
+    arriving = read_inbox(Location(fleet.spark, options.inbox), stored.schema)
+    job = follow(arriving, Location(fleet.spark, options.workspace) / "streams" / options.stream)
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up()
+    print(f"{options.stream}: {job.table.read().count()} rows")
+    return 0
+
+
 def _query(fleet: Fleet, options: Namespace) -> int:
     """Run a report, or rehearse a job without changing anything."""
     result = queries.available()[options.name](fleet.spark, options.data)

@@ -28,6 +28,15 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small(rows) else rows
 
 
+def scatter_before_broadcast(rows: DataFrame, other: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Prepare `rows` for a join that repeats some of them very often.
+
+    If `other` is broadcast, the rows stay where they are read, and the one task that reads those
+    of a much repeated key would produce much of the result.
+    """
+    return rows.repartition(*by) if is_small(other) else rows
+
+
 def join_hot_keys(
     rows: DataFrame,
     other: DataFrame,

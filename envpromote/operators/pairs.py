@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from envpromote.common.scratch import materialize_if_large
-from envpromote.common.skew import join_hot_keys
+from envpromote.common.skew import join_hot_keys, scatter_before_broadcast
 from envpromote.model import ENV
 from envpromote.operators.catalog import environments, is_listed, public_tables
 from envpromote.policies import Policies
@@ -39,8 +39,7 @@ def side_by_side(facts: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> Dat
     `in_source` and `in_target`, and the other columns of each side as `source` and `target`.
     """
     values = [name for name in facts.columns if name not in (ENV, *keys)]
-    # An environment that is in many pairs multiplies its facts, so they must not sit in one task.
-    scattered = facts.repartition(ENV, *keys)
+    scattered = scatter_before_broadcast(facts, pairs, [ENV, *keys])
 
     def side(name: str) -> DataFrame:
         # Testing a marker, not the struct, for null lets Spark prune the values that go unused.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from envpromote.common.frames import cells, labelled, union_all
 from envpromote.common.ordered import with_preceding_last
 from envpromote.common.scratch import materialize
-from envpromote.common.skew import join_hot_keys
+from envpromote.common.skew import join_hot_keys, scatter_before_broadcast
 from envpromote.functions.columns import all_of, change_kind, differs, holds
 from envpromote.model import ENV, RUN_ORDER
 from envpromote.operators.catalog import environments, is_listed, public_columns
@@ -29,9 +29,8 @@ def target_diff(runs: DataFrame, catalog: DataFrame, protected: Collection[str])
         F.struct("data_type", nullable.alias("is_nullable")).alias("definition"),
     )
     compared = labelled(lists.select("run_id", "target_env"), side="old", position=0)
-    # The columns of a target are repeated for each of its runs, so they must not sit in one task.
     name = ["collection", "field"]
-    scattered = columns.repartition("target_env", *name)
+    scattered = scatter_before_broadcast(columns, compared, ["target_env", *name])
     today = join_hot_keys(compared, scattered, ["target_env"], ["run_id"], "inner", name)
 
     both = union_all([stored, today]).where(~is_listed(protected, "collection"))

@@ -1,44 +1,38 @@
 """The streaming jobs, backfilled from the stored tables; each returns its table at the end."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envpromote.common.scratch import scratch
-from envpromote.model import ENV, FILES, ID, IMAGE_COLUMN, TRANSLATIONS
+from envpromote.model import ENV, ID, IMAGE_COLUMN
 from envpromote.queries.defaults import DEV, PROD, STAGING
 from envpromote.sources.fleet import Fleet
-from envpromote.streaming.content import follow_edits, follow_image_references
-from envpromote.streaming.import_logs import follow_import_progress, follow_log_counts
+from envpromote.streaming import feeds
 from envpromote.streaming.jobs import backfill
-from envpromote.streaming.snapshots import follow_snapshots
 
 
 def stream_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the import logs and keep a live status row per run."""
-    log = Fleet(spark, data_dir).import_log
-    return backfill(log, scratch(spark, "log_counts"), follow_log_counts).table.read()
+    lines, follow = feeds.log_counts(Fleet(spark, data_dir))
+    return backfill(lines, scratch(spark, "log_counts"), follow).table.read()
 
 
 def stream_import_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the import logs and keep each run's inserted rows and errors minute by minute."""
-    fleet = Fleet(spark, data_dir)
-    follow = partial(follow_import_progress, runs=fleet.runs)
-    return backfill(fleet.import_log, scratch(spark, "import_progress"), follow).table.read()
+    lines, follow = feeds.import_progress(Fleet(spark, data_dir))
+    return backfill(lines, scratch(spark, "import_progress"), follow).table.read()
 
 
 def stream_snapshot_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the runs and keep the newest accepted snapshot of every source."""
-    job = backfill(Fleet(spark, data_dir).runs, scratch(spark, "snapshots"), follow_snapshots)
-    return job.table.read().drop("snapshot_body")
+    runs, follow = feeds.snapshot_registry(Fleet(spark, data_dir))
+    return backfill(runs, scratch(spark, "snapshots"), follow).table.read().drop("snapshot_body")
 
 
 def stream_content_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert translations from the editing environments into the live table; the newest wins."""
-    rows, sources = Fleet(spark, data_dir).table(TRANSLATIONS), (DEV, STAGING)
-    follow = partial(follow_edits, target_rows=rows.where(F.col(ENV) == PROD), sources=sources)
-    job = backfill(rows.where(F.col(ENV).isin(*sources)), scratch(spark, "content_sync"), follow)
+    edits, follow = feeds.content_sync(Fleet(spark, data_dir), (DEV, STAGING), PROD)
+    job = backfill(edits, scratch(spark, "content_sync"), follow)
     return job.table.read().select(
         ID,
         F.col(ENV).alias("origin"),
@@ -48,8 +42,7 @@ def stream_content_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load translations as they arrive, and set aside those whose image names no file."""
-    tables = Fleet(spark, data_dir, (TRANSLATIONS, FILES)).tables()
-    follow = partial(follow_image_references, files=tables[FILES])
-    job = backfill(tables[TRANSLATIONS], scratch(spark, "reference_check"), follow)
+    translations, follow = feeds.reference_check(Fleet(spark, data_dir))
+    job = backfill(translations, scratch(spark, "reference_check"), follow)
     problem = F.col("image_state").alias("problem")
     return job.quarantine.read().select(ENV, ID, problem, IMAGE_COLUMN, "file_id")

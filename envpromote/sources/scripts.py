@@ -11,12 +11,13 @@ from pyspark.sql.types import StringType, StructType
 
 from envpromote.common.frames import union_all, with_pinned
 from envpromote.common.locations import Location
+from envpromote.common.ordered import with_preceding_last, with_preceding_sum
 from envpromote.common.scratch import materialize, materialize_measured
 from envpromote.common.skew import join_hot_keys
 from envpromote.functions import sql_text
 from envpromote.functions.columns import any_of, bind, holds, named
 from envpromote.model import PUBLIC_SCHEMA
-from envpromote.sources.text_files import read_pieces, with_sum_through_file
+from envpromote.sources.text_files import read_pieces, through_each_file
 
 # The fixed parts of `INSERT INTO public.table (names) VALUES (literals);`.
 _VERB = "INSERT "
@@ -131,20 +132,29 @@ def _statements(folder: Location) -> DataFrame:
     return pieces.where(is_statement).select("file", restored.alias("text"))
 
 
-def _mend(pieces: DataFrame) -> DataFrame:
-    """Join the pieces from one that leaves a quote open to the one that closes it.
+def _with_inside(pieces: DataFrame) -> DataFrame:
+    """Count the `odd_before` each piece, and tell from that whether it starts `inside` a text.
 
-    A damaged statement leaves a quote open too. The pieces after it do not read as the rest of a
-    text, so they stay apart and are read one by one.
+    A damaged statement leaves a quote open too. So that it cannot turn the rest of its file inside
+    out, the count starts anew at each piece that does not read as the rest of a text.
     """
-    odd, span, place = F.col("odd"), ["file", "span"], ["split", "place"]
-    counted = materialize(with_sum_through_file(pieces, "odd_before", odd))
-    inside = F.col("odd_before") % 2 == 1
-    spanned = inside | (odd == 1)
-    spans = counted.where(spanned).withColumn("span", F.expr("odd_before div 2"))
-    closed_well = (F.sum(odd) == 2) & F.bool_and(~inside | F.col("text").rlike(_CONTINUATION))
-    verdicts = spans.groupBy(*span).agg(closed_well.alias("sound"))
-    checked = join_hot_keys(spans, verdicts, span, place, "inner")
+    counted = with_preceding_sum(pieces, "odd_before", F.col("odd"), *through_each_file())
+    restart = F.when(~F.col("text").rlike(_CONTINUATION), F.col("odd_before"))
+    restarted = with_preceding_last(counted, "last_restart", restart, *through_each_file())
+    since_restart = F.col("odd_before") - F.coalesce(restart, "last_restart", F.lit(0))
+    return restarted.withColumn("inside", since_restart % 2 == 1)
+
+
+def _mend(pieces: DataFrame) -> DataFrame:
+    """Join the pieces from one that leaves a quote open to the one, if any, that closes it."""
+    pieces = materialize(_with_inside(pieces))
+    span, place = ["file", "span"], ["split", "place"]
+    spanned = F.col("inside") | (F.col("odd") == 1)
+    # A span goes by the count that its opening piece has.
+    opening = F.col("odd_before") - F.col("inside").cast("int")
+    spans = pieces.where(spanned).withColumn("span", opening)
+    endings = spans.groupBy(*span).agg((F.sum("odd") == 2).alias("closed"))
+    spans = join_hot_keys(spans, endings, span, place, "inner")
     in_order = F.sort_array(F.collect_list(F.struct(*place, "text")))["text"]
-    mended = checked.where("sound").groupBy(*span).agg(F.array_join(in_order, _CUT).alias("text"))
-    return union_all([counted.where(~spanned), checked.where(~F.col("sound")), mended])
+    mended = spans.where("closed").groupBy(*span).agg(F.array_join(in_order, _CUT).alias("text"))
+    return union_all([pieces.where(~spanned), spans.where(~F.col("closed")), mended])

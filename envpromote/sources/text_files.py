@@ -17,9 +17,9 @@ def read_pieces(folder: Location, separator: str) -> DataFrame:
     )
 
 
-def with_sum_through_file(pieces: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add the sum of `value` over the earlier pieces of the file, split by split."""
-    return with_preceding_sum(pieces, name, value, ["file"], ["place"], block=F.col("split"))
+def through_each_file() -> tuple[list[str], list[str], Column]:
+    """The keys, order and block with which a running aggregate goes through a file's pieces."""
+    return ["file"], ["split", "place"], F.col("split")
 
 
 def read_lines(folder: Location) -> DataFrame:
@@ -27,7 +27,8 @@ def read_lines(folder: Location) -> DataFrame:
 
     `run_id` is the file's name and `line_no` counts from 1. A large file is read by many tasks.
     """
-    return with_sum_through_file(read_pieces(folder, "\n"), "earlier", F.lit(1)).select(
+    lines = read_pieces(folder, "\n")
+    return with_preceding_sum(lines, "earlier", F.lit(1), *through_each_file()).select(
         F.substring_index("file", "/", -1).alias("run_id"),
         (F.col("earlier") + 1).alias("line_no"),
         F.col("text").alias("line"),

@@ -15,9 +15,9 @@ from envpromote.sources.scripts import write_script
 from tests.support import bag, frame
 
 # Made-up fragments that imitate the script's own syntax.
+IMITATION = "\nINSERT INTO public.t (id) VALUES (-1);"
 FRAGMENTS = ["'", "''", ");", ", ", "\n", "\r", "\r\n", "\\", "--", "NULL", "😀", "\0", ") VALUES ("]
-FRAGMENTS += ["\nINSERT ", "\nINSERT INTO public.t (id) VALUES (-1);"]
-FRAGMENTS += ["\nINSERT INTO public.t (id, "]
+FRAGMENTS += ["\nINSERT ", IMITATION, "\nINSERT INTO public.t (id, "]
 
 
 def round_trip(workspace, name, rows):
@@ -74,6 +74,8 @@ def test_damaged_statements_are_quarantined_and_the_others_load(workspace, folde
         ("INSERT INTO public.t (id, a) VALUES (1, 'one');", None),
         ("INSERT INTO public.t (id, a) VALUES (2, 'cut sho", "unreadable"),
         ("INSERT INTO public.t (a, id) VALUES ('three', 3);\n-- it's fine", None),
+        ("INSERT INTO public.t (id, a) VALUES (0, 'cut again", "unreadable"),
+        (f"INSERT INTO public.t (id, a) VALUES (4, 'x{IMITATION}');", None),
         ("INSERT INTO public.t (id, a) VALUES ('four', 'four');", "wrong_type"),
         ("INSERT INTO public.t (id, a) VALUES (5);", "wrong_columns"),
         ("INSERT INTO public.t (id, b) VALUES (6, 'six');", "wrong_columns"),
@@ -86,6 +88,6 @@ def test_damaged_statements_are_quarantined_and_the_others_load(workspace, folde
     (tmp_path / "damaged.sql").write_text("\n".join(line for line, _ in lines))
     schema = StructType.fromDDL("id bigint, a string")
     loaded, quarantine = load_script(workspace, folder / "damaged.sql", "t", schema)
-    assert bag(loaded) == bag([(1, "one"), (3, "three"), (11, None)])
+    assert bag(loaded) == bag([(1, "one"), (3, "three"), (4, f"x{IMITATION}"), (11, None)])
     unread = [*(line for line in lines if line[1]), ("\nDROP TABLE t;", "unreadable")]
     assert bag(quarantine.read(), "unread", "problem") == bag(unread)
