@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from envpromote.common.frames import labelled, measure_during, union_all
+from envpromote.common.frames import labelled, literal_rows, measure_during, union_all
 from envpromote.common.locations import Location
 from envpromote.common.parallel import together
 from envpromote.environment import Environment, Table
@@ -58,7 +58,9 @@ def append_tables(
     incoming, current = workspace.read_pair(source, target)
     incoming = incoming.without(protected)
     if not incoming.tables:
-        raise RefusedError(f"all tables of {source!r} are protected")
+        schema = """table_name string, status string, incoming_rows bigint, conflicts bigint,
+            rows_before bigint, rows_after bigint"""
+        return Transfer(current, literal_rows(workspace.spark, [], schema))
     require_sound_ids(incoming, current.only(incoming.tables))
     existing = {name: table.emptied() for name, table in incoming.tables.items()}
     existing.update(current.tables)
