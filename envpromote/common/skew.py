@@ -16,10 +16,14 @@ from envpromote.common.frames import constant
 MAX_HOT_KEYS = 500
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate for the rows, which for a table is taken from its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """True if Spark's size estimate for the rows is within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
