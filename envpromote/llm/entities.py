@@ -10,6 +10,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from envpromote.llm.expressions import let, total
+
 GivenNames = Mapping[tuple[str, str], Sequence[str]]
 
 # Common given names by script and gender. Names that are also everyday words are left out.
@@ -35,8 +37,7 @@ TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Seño
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 
-# The kinds that their form gives away, in the order in which they are tried. A card number need
-# not pass its check digit, since a mistyped one is personal too.
+# The kinds that their form gives away, in the order in which they are tried.
 FORMS = {
     "email": r"[\p{LC}\d][\p{LC}\w.%+-]{0,255}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
@@ -70,10 +71,28 @@ def mention_pattern(text: Column, given_names: GivenNames) -> Column:
 
 
 def kind_of(mention: Column, given_names: GivenNames) -> Column:
-    """One of `FORMS`, `given_name` or `surname`."""
+    """One of `FORMS`, `given_name` or `surname`; null for a number that only looks like a card."""
     by_form = (F.when(mention.rlike(f"^(?:{form})$"), kind) for kind, form in FORMS.items())
     given = F.when(mention.isin(all_names(given_names)), "given_name")
-    return F.coalesce(*by_form, given, F.lit("surname"))
+    valid = with_check_digit(F.regexp_replace(mention, r"\D|\d$", "")) == digits_of(mention)
+    found = F.coalesce(*by_form, given, F.lit("surname"))
+    return let(found, lambda kind: F.when((kind != "card") | valid, kind))
+
+
+def digits_of(text: Column) -> Column:
+    """The text without all but its digits."""
+    return F.regexp_replace(text, r"\D", "")
+
+
+def with_check_digit(digits: Column) -> Column:
+    """The digits and the one that makes them pass Luhn's test."""
+
+    def weighted(digit: Column, place: Column) -> Column:
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 0, doubled).otherwise(digit).try_cast("int")
+
+    checksum = total(F.transform(F.split(F.reverse(digits), ""), weighted))
+    return F.concat(digits, F.pmod(-checksum, F.lit(10)).cast("string"))
 
 
 def _one_of(words: Iterable[str]) -> str:

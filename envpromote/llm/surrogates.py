@@ -21,8 +21,16 @@ from envpromote.common.scratch import materialize, materialize_measured
 from envpromote.common.skew import join_hot_keys
 from envpromote.errors import RefusedError
 from envpromote.llm.corpus import KEY, Corpus
-from envpromote.llm.entities import GIVEN_NAMES, GivenNames, all_names, kind_of, mention_pattern
-from envpromote.llm.expressions import let, total
+from envpromote.llm.entities import (
+    GIVEN_NAMES,
+    GivenNames,
+    all_names,
+    digits_of,
+    kind_of,
+    mention_pattern,
+    with_check_digit,
+)
+from envpromote.llm.expressions import let
 
 MAX_DRAWS = 64
 
@@ -66,29 +74,29 @@ def replace_personal_data(
         .withColumn("kind", kind_of(F.col("mention"), given_names))
         .withColumn("entity", _entity(F.col("kind"), F.col("mention")))
     )
-    surrogates = _assign(materialize(mentions.select(*_ENTITY).distinct()), key, given_names)
+    entities = mentions.where(F.col("kind").isNotNull()).select(*_ENTITY).distinct()
+    surrogates = _assign(materialize(entities), key, given_names)
     written = _in_format_of(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("written")
-    in_order = F.sort_array(F.collect_set(F.struct("number", written)))
+    in_order = F.sort_array(F.collect_set(F.struct("number", "kind", written)))
+    n_replaced = F.size(F.array_compact(in_order["kind"])).cast("long")
     replacements = (
-        join_hot_keys(mentions, surrogates, _ENTITY, KEY, "inner")
+        join_hot_keys(mentions, surrogates, _ENTITY, KEY, "left")
         .groupBy(*KEY)
-        .agg(in_order["written"].alias("replacements"))
+        .agg(in_order["written"].alias("replacements"), n_replaced.alias("n_replaced"))
     )
-    rows = corpus.join(materialize(replacements))
+    rows = corpus.join(materialize(replacements.where("n_replaced > 0")))
     pieces = F.zip_with(F.split(text, pattern), "replacements", lambda a, b: F.concat_ws("", a, b))
     new_text = F.when(F.col("replacements").isNotNull(), F.array_join(pieces, ""))
-    if not with_counts:
-        return corpus.documents(rows, new_text)
-    count = F.coalesce(F.array_size("replacements"), F.lit(0)).cast("long")
-    return corpus.documents(rows.withColumn("n_replaced", count), new_text, "n_replaced")
+    added = ["n_replaced"] if with_counts else []
+    return corpus.documents(rows.fillna(0, "n_replaced"), new_text, *added)
 
 
 def _entity(kind: Column, mention: Column) -> Column:
     """What all mentions of one thing have in common."""
-    national = _digits(F.regexp_replace(mention, r"^\+\d{1,3}[ .-]", ""))
+    national = digits_of(F.regexp_replace(mention, r"^\+\d{1,3}[ .-]", ""))
     return (
         F.when(kind == "phone", F.right(F.regexp_replace(national, "^0", ""), F.lit(10)))
-        .when(kind.isin(*_NUMBERS), _digits(mention))
+        .when(kind.isin(*_NUMBERS), digits_of(mention))
         .when(kind == "surname", F.lower(F.regexp_replace(mention, _ENDING, "")))
         .when(kind == "email", F.lower(mention))
         .otherwise(mention)
@@ -130,17 +138,20 @@ def _swaps(given_names: GivenNames, key: str) -> dict[str, str]:
 def _candidate(draw: int) -> Column:
     """An entity's surrogate in one draw, from the columns `kind`, `entity` and `seed`."""
     kind, entity, seed = F.col("kind"), F.col("entity"), F.col("seed")
-    longer = F.lit("na" * (draw // _DRAWS_IN_FORMAT))
-    model = F.when(kind.isin("email", "surname"), F.concat(F.substring_index(entity, "@", 1), longer))
-    scrambled = _scrambled(F.coalesce(model, entity), seed)
-    return let(
-        scrambled,
-        lambda new: F.when(kind == "email", F.concat(new, F.lit("@example."), _top_domain(entity)))
-        .when(kind == "ip", _address(entity, seed, draw < _DRAWS_IN_FORMAT))
-        .when(kind == "card", _with_check_digit(F.concat(entity.substr(1, 1), F.substr(new, F.lit(3)))))
-        .when(kind == "phone", F.concat(entity.substr(1, 1), F.substr(new, F.lit(2))))
-        .otherwise(new),
-    )
+    word = F.concat(F.substring_index(entity, "@", 1), F.lit("na" * (draw // _DRAWS_IN_FORMAT)))
+    model = F.when(kind.isin("email", "surname"), word).otherwise(entity)
+
+    def finished(new: Column) -> Column:
+        first = F.left(entity, F.lit(1))  # a card's network, a phone number's region
+        return (
+            F.when(kind == "email", F.concat(new, F.lit("@example."), _top_domain(entity)))
+            .when(kind == "ip", _address(entity, seed, draw < _DRAWS_IN_FORMAT))
+            .when(kind == "card", with_check_digit(F.concat(first, F.substr(new, F.lit(3)))))
+            .when(kind == "phone", F.concat(first, F.substr(new, F.lit(2))))
+            .otherwise(new)
+        )
+
+    return let(_scrambled(model, seed), finished)
 
 
 def _scrambled(model: Column, seed: Column) -> Column:
@@ -174,26 +185,11 @@ def _address(entity: Column, seed: Column, same_widths: bool) -> Column:
     return F.array_join(F.transform(F.split(entity, r"\."), octet), ".")
 
 
-def _with_check_digit(digits: Column) -> Column:
-    """The digits and the one that makes them pass Luhn's test."""
-
-    def weighted(digit: Column, place: Column) -> Column:
-        doubled = F.translate(digit, "0123456789", "0246813579")
-        return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
-
-    checksum = total(F.transform(F.split(F.reverse(digits), ""), weighted))
-    return F.concat(digits, F.pmod(-checksum, F.lit(10)).cast("string"))
-
-
-def _digits(text: Column) -> Column:
-    return F.regexp_replace(text, r"\D", "")
-
-
 def _in_format_of(kind: Column, mention: Column, surrogate: Column) -> Column:
     """The surrogate with the punctuation, case and ending of one mention."""
 
     def poured(char: Column, place: Column) -> Column:
-        from_end = F.length(_digits(F.substr(mention, place + 1)))
+        from_end = F.length(digits_of(F.substr(mention, place + 1)))
         replaced = char.between("0", "9") & (from_end <= F.length(surrogate))
         return F.when(replaced, F.substring(surrogate, -from_end, 1)).otherwise(char)
 
@@ -201,7 +197,8 @@ def _in_format_of(kind: Column, mention: Column, surrogate: Column) -> Column:
     halves = F.transform(F.split(surrogate, "(?<=['’-])"), lambda half: F.initcap(half))
     surname = F.concat(F.array_join(halves, ""), F.regexp_extract(mention, _ENDING, 0))
     return (
-        F.when(kind.isin(*_NUMBERS), F.array_join(F.transform(F.split(mention, ""), poured), ""))
+        F.when(kind.isNull(), mention)
+        .when(kind.isin(*_NUMBERS), F.array_join(F.transform(F.split(mention, ""), poured), ""))
         .when(kind == "surname", surname)
         .when(mention == F.upper(mention), F.upper(surrogate))
         .when(mention.rlike(r"^\p{Lu}"), capitalised)

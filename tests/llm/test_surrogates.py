@@ -7,7 +7,7 @@ from envpromote.llm.surrogates import replace_personal_data
 from tests.llm.samples import documents, odd_rows, texts_of
 
 # All people, addresses and numbers here are made up for the test.
-NUMBERS = ["+1 (774) 555-0102", "774.555.0102", "4000 0000 0000 0001", "4000000000000001"]
+NUMBERS = ["+1 (774) 555-0102", "774.555.0102", "4000 0000 0000 0002", "4000000000000002"]
 NUMBERS += ["000-12-3456", "192.0.2.17", "+49 30 1234 5678", "030/12345678"]
 
 
@@ -20,6 +20,10 @@ def digits(text: str) -> str:
     return re.sub(r"\D", "", text)
 
 
+def passes_luhn(number: str) -> bool:
+    return sum(sum(divmod(int(d) * (2 - n % 2), 10)) for n, d in enumerate(number)) % 10 == 0
+
+
 def test_numbers_keep_their_format_and_corefer_across_documents(spark, either_size):
     *new, joined = replaced(spark, [*NUMBERS, f"é😀 {' '.join(NUMBERS)}."])
     assert joined == f"é😀 {' '.join(new)}."
@@ -27,7 +31,7 @@ def test_numbers_keep_their_format_and_corefer_across_documents(spark, either_si
         assert before != after and re.sub(r"\d", "0", before) == re.sub(r"\d", "0", after)
     assert digits(new[0]) == "1" + digits(new[1])
     assert digits(new[2]) == new[3] and new[3].startswith("4")
-    assert sum(sum(divmod(int(d) * (2 - n % 2), 10)) for n, d in enumerate(new[3])) % 10 == 0
+    assert passes_luhn(new[3])
     assert all(int(octet) < 256 for octet in new[5].split("."))
     assert digits(new[6]) == "49" + digits(new[7]).removeprefix("0")
 
@@ -71,7 +75,7 @@ def test_a_crowded_format_still_gives_distinct_surrogates(spark):
 
 def test_other_texts_stay_and_lengths_follow(spark):
     harmless = "Version 1.2.3.4.5 of 2024-01-02 costs 12.50, see 999.1.1.1 or Public License @ 3."
-    rows = [row[:2] for row in odd_rows()] + [(1, harmless)]
+    rows = [row[:2] for row in odd_rows()] + [(1, harmless), (2, "Order 4000000000000001")]
     docs = documents(spark, rows + [(None, "at someone@a.test")] * 2)
     result = replace_personal_data(docs.selectExpr("*", "-1L as n_chars"), "test key").collect()
     assert Counter(row[:2] for row in result if row.n_chars == -1) == Counter(rows)
@@ -84,10 +88,11 @@ def test_no_documents(spark):
 
 
 def test_sample_corpus(spark, sample_dir, sample_rows):
-    personal = re.compile(r"\S+@\S+\.\w+|\+1 \(\d+\) \d+-\d+|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+")
+    personal = re.compile(r"\S+@\S+\.\w+|\+1 \(\d+\) \d+-\d+|\b[2-6]\d{15}\b|\b\d+(?:\.\d+){3}")
     result = {row.doc_id: row for row in surrogate_texts(spark, sample_dir).collect()}
     assert any(row.n_replaced for row in result.values())
     for doc_id, text, _ in sample_rows:
-        found, new = personal.findall(text), result[doc_id]
+        found = [own for own in personal.findall(text) if not own.isdigit() or passes_luhn(own)]
+        new = result[doc_id]
         assert new.n_replaced == len(found) and not any(value in new.text for value in found)
         assert personal.split(new.text) == personal.split(text)
