@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from envpromote.common.ordered import with_preceding_sum
 from envpromote.common.scratch import materialize_measured
 from envpromote.common.skew import join_hot_keys
-from envpromote.llm.expressions import let, or_empty, running_totals
+from envpromote.functions.columns import bind
+from envpromote.llm.expressions import or_empty, running_totals
 
 OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>\n"
 ESCAPES = {"&": "&amp;", "<": "&lt;"}
@@ -72,7 +73,7 @@ def read_messages(text: Column) -> Column:
         )
 
     turns = F.split(F.replace(text, F.lit(OPEN), F.lit("")), CLOSE)
-    return F.flatten(F.transform(turns, lambda turn: let(F.split(turn, SAY), messages)))
+    return F.flatten(F.transform(turns, lambda turn: bind(F.split(turn, SAY), messages)))
 
 
 def read_loss_text(text: Column, loss_spans: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envpromote.common.skew import estimated_bytes, is_small
+from envpromote.functions.columns import named
 
 KEY = ("doc_id", "digest")
 
@@ -36,10 +37,6 @@ def as_build_side(findings: DataFrame) -> DataFrame:
     return findings if is_small(findings) else findings.hint("shuffle_hash")
 
 
-def _named(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 class Corpus:
     """Documents as `rows` of `doc_id`, `digest`, `text`, `source` and the struct `given`.
 
@@ -50,13 +47,13 @@ class Corpus:
     def __init__(self, docs: DataFrame, source_column: str | None = None) -> None:
         self._schema = docs.schema
         doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
-        source = (_named(source_column) if source_column else F.lit(None)).cast("string")
+        source = (named(source_column) if source_column else F.lit(None)).cast("string")
         self.rows = spread(docs).select(
             doc_id.alias("doc_id"),
             F.xxhash64(doc_id, text.isNull(), text, source).alias("digest"),
             text.alias("text"),
             source.alias("source"),
-            F.struct(*(_named(name) for name in docs.columns if name != "text")).alias("given"),
+            F.struct(*(named(name) for name in docs.columns if name != "text")).alias("given"),
         )
 
     def join(self, findings: DataFrame, how: str = "left") -> DataFrame:

@@ -10,7 +10,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from envpromote.llm.expressions import let, total
+from envpromote.functions.columns import bind
+from envpromote.llm.expressions import total
 
 GivenNames = Mapping[tuple[str, str], Sequence[str]]
 
@@ -76,7 +77,7 @@ def kind_of(mention: Column, given_names: GivenNames) -> Column:
     given = F.when(mention.isin(all_names(given_names)), "given_name")
     valid = with_check_digit(F.regexp_replace(mention, r"\D|\d$", "")) == digits_of(mention)
     found = F.coalesce(*by_form, given, F.lit("surname"))
-    return let(found, lambda kind: F.when((kind != "card") | valid, kind))
+    return bind(found, lambda kind: F.when((kind != "card") | valid, kind))
 
 
 def digits_of(text: Column) -> Column:

@@ -1,17 +1,13 @@
 """Column expressions over texts and arrays that several operators need."""
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-
+from envpromote.functions.columns import bind
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once. Spark would otherwise repeat it for every element of a lambda."""
-    return F.transform(F.array(value), body)[0]
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -50,7 +46,7 @@ def running_totals(numbers: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
         return F.aggregate(powers, values, add_shifted)
 
-    return let(numbers.cast("array<int>"), scan)
+    return bind(numbers.cast("array<int>"), scan)
 
 
 def find_matches(text: Column, pattern: Column, group: int = 0) -> Column:
@@ -72,4 +68,4 @@ def find_matches(text: Column, pattern: Column, group: int = 0) -> Column:
         )
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, pattern, 0), located)
+    return bind(F.regexp_extract_all(text, pattern, 0), located)

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from envpromote.common.parallel import together
 from envpromote.common.scratch import materialize
 from envpromote.common.skew import join_hot_keys
+from envpromote.functions.columns import bind
 from envpromote.llm.corpus import KEY, Corpus
-from envpromote.llm.expressions import WORD, let, or_empty, total
+from envpromote.llm.expressions import WORD, or_empty, total
 from envpromote.llm.words import AS_WRITTEN, WHITE_SPACE, Words, record, text_function
 
 SYMBOLS = b"#*$%&|<>"
@@ -69,7 +70,7 @@ def apply_quality_rules(
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    cleaned = F.when(F.size("removed_lines") > 0, let(F.split("text", "\n"), other_lines))
+    cleaned = F.when(F.size("removed_lines") > 0, bind(F.split("text", "\n"), other_lines))
     return corpus.documents(corpus.join(kept, "inner"), cleaned)
 
 
@@ -107,7 +108,7 @@ def _profiles(corpus: Corpus) -> DataFrame:
         _word_measures, "struct<n_words:long,word_chars:long,n_symbols:long,n_repeat_words:long>"
     )
     worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    n_dup_lines = let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
+    n_dup_lines = bind(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
     profiles = corpus.rows.select(
         *KEY,
         F.xxhash64("source").alias("host"),

@@ -20,6 +20,7 @@ from envpromote.common.frames import constant, union_all, with_pinned
 from envpromote.common.scratch import materialize, materialize_measured
 from envpromote.common.skew import join_hot_keys
 from envpromote.errors import RefusedError
+from envpromote.functions.columns import bind
 from envpromote.llm.corpus import KEY, Corpus
 from envpromote.llm.entities import (
     GIVEN_NAMES,
@@ -30,7 +31,6 @@ from envpromote.llm.entities import (
     mention_pattern,
     with_check_digit,
 )
-from envpromote.llm.expressions import let
 
 MAX_DRAWS = 64
 
@@ -151,7 +151,7 @@ def _candidate(draw: int) -> Column:
             .otherwise(new)
         )
 
-    return let(_scrambled(model, seed), finished)
+    return bind(_scrambled(model, seed), finished)
 
 
 def _scrambled(model: Column, seed: Column) -> Column:
@@ -160,7 +160,7 @@ def _scrambled(model: Column, seed: Column) -> Column:
     def replaced(char: Column, place: Column) -> Column:
         choices = (F.when(char.rlike(test), own) for test, own in _ALPHABETS.items())
         alphabet = F.coalesce(*choices, char)
-        return let(alphabet, lambda own: F.substring(own, _pick(seed, place, 1, F.length(own)), 1))
+        return bind(alphabet, lambda own: F.substring(own, _pick(seed, place, 1, F.length(own)), 1))
 
     return F.array_join(F.transform(F.split(model, ""), replaced), "")
 
