@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from envpromote.common.frames import literal_rows, union_all
+from envpromote.common.frames import constant, literal_rows, union_all
 from envpromote.common.scratch import materialize, materialize_measured
 from envpromote.common.skew import join_hot_keys
 from envpromote.llm.components import connected_components, merge
@@ -99,11 +99,10 @@ def link_fingerprints(
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"radius must be between 0 and {MAX_RADIUS}")
     bucket, value = ["mask", "bits"], ["fingerprint"]
-    crowd = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
-    crowded_masks, buckets = [0], []
+    family = constant(covering_masks(radius), "array<long>").alias("family")
+    crowd, buckets = _dealt(fingerprints).select("fingerprint", family), []
     for depth in range(1, _MAX_COVERINGS + 1):
-        entries = _filed(crowd, crowded_masks, radius)
-        crowded_masks = []
+        entries, crowded_masks = _filed(crowd), []
         if depth < _MAX_COVERINGS:
             sizes = entries.groupBy(*bucket).count().where(F.col("count") > max_bucket)
             crowded, crowded_masks = materialize_measured(sizes, F.collect_set("mask"))
@@ -111,7 +110,11 @@ def link_fingerprints(
             buckets.append(entries)
             break
         buckets.append(join_hot_keys(entries, crowded, bucket, value, "left_anti"))
+        finer = [(mask, covering_masks(radius, mask)) for mask in crowded_masks]
+        families = literal_rows(crowd.sparkSession, finer, "mask long, family array<long>")
         crowd = materialize(join_hot_keys(entries, crowded, bucket, value, "left_semi"))
+        # The radius alone bounds the number of masks.
+        crowd = _dealt(crowd).join(F.broadcast(families), "mask")
 
     def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_links(batch["members"], radius) for batch in batches)
@@ -120,17 +123,15 @@ def link_fingerprints(
     return members.where(F.size("members") > 1).select("members").mapInArrow(span, "a long, b long")
 
 
-def _filed(crowd: DataFrame, masks: list[int], radius: int) -> DataFrame:
-    """File each fingerprint under all masks that refine its own."""
-    finer = [(mask, covering_masks(radius, mask)) for mask in masks]
-    families = literal_rows(crowd.sparkSession, finer, "mask long, family array<long>")
-    # Each row turns into many, so the rows are dealt out more thinly than their size would ask.
-    return (
-        crowd.repartition(shuffle_partitions(crowd), "fingerprint")
-        .join(F.broadcast(families), "mask")
-        .select("fingerprint", F.explode("family").alias("mask"))
-        .withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    )
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Each row is about to turn into many, so deal them out more thinly than their size asks."""
+    return rows.repartition(shuffle_partitions(rows), "fingerprint")
+
+
+def _filed(crowd: DataFrame) -> DataFrame:
+    """File each fingerprint under all masks of its `family`."""
+    entries = crowd.select("fingerprint", F.explode("family").alias("mask"))
+    return entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
 def _fingerprints(corpus: Corpus, shingle_words: int) -> DataFrame:

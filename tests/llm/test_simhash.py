@@ -77,7 +77,9 @@ def test_links_connect_what_all_close_pairs_would(spark, nothing_is_small, radiu
             flips = sum(1 << 63 - bit for bit in rng.sample(range(spread), rng.randrange(7)))
             values.add((centre ^ flips) - 2**63)
     frame = spark.createDataFrame([[value] for value in values], "fingerprint long")
-    links = link_fingerprints(frame, radius, max_bucket).collect()
+    found = link_fingerprints(frame, radius, max_bucket)
+    assert "NestedLoop" not in found._jdf.queryExecution().sparkPlan().toString()
+    links = found.collect()
     assert components(values, links) == components(values, close_pairs(values, radius))
 
 
