@@ -105,7 +105,8 @@ def _with_segments(rows: DataFrame, max_rows: int) -> DataFrame:
     overlong, n_overlong = materialize_measured(sizes.select(*key), F.count("*"))
     if not n_overlong:
         return rows.withColumn("segment", first)
-    short, long = (join_hot_keys(rows, overlong, key, _ORDER, f"left_{h}") for h in ("anti", "semi"))
+    short = join_hot_keys(rows, overlong, key, _ORDER, "left_anti")
+    long = join_hot_keys(rows, overlong, key, _ORDER, "left_semi")
     numbered = with_preceding_sum(long, "segment", F.lit(1), key, _ORDER)
     cut = numbered.withColumn("segment", F.floor(F.col("segment") / max_rows))
     return short.withColumn("segment", first).unionByName(cut)
@@ -119,7 +120,8 @@ def _merge_neighbours(rows: Column) -> Column:
         longer = last.withField("texts", F.concat(last["texts"], F.array(row["text"])))
         new = F.struct(row["role"].alias("role"), F.array(row["text"]).alias("texts"))
         extended = F.concat(F.slice(turns, 1, F.size(turns) - 1), F.array(longer))
-        return F.when(last["role"] == row["role"], extended).otherwise(F.concat(turns, F.array(new)))
+        same_role = last["role"] == row["role"]
+        return F.when(same_role, extended).otherwise(F.concat(turns, F.array(new)))
 
     return F.aggregate(rows, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
 

@@ -29,7 +29,7 @@ def merge(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def connected_components(links: DataFrame, max_links: int = MAX_LINKS_AT_ONCE) -> DataFrame:
-    """For each `node` in the links (`a` and `b`, non-null longs), a `root` that names its component."""
+    """For each `node` of the links (`a`, `b`: longs), a `root` that names its component."""
     moves = []
     links, count = materialize_measured(links.distinct(), F.count("*"))
     while count > max_links:
@@ -52,7 +52,7 @@ def connected_components(links: DataFrame, max_links: int = MAX_LINKS_AT_ONCE) -
 
 
 def _nearby_roots(links: DataFrame, seed: int, max_links: int) -> DataFrame:
-    """For each node of a run of about `max_links` links, the first-ranked node the run ties it to."""
+    """Tie each node of a run of about `max_links` links to the first-ranked one it reaches."""
 
     def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = []

@@ -49,7 +49,7 @@ def decontaminate(
     width: int = 10,
     max_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
-    """The documents in their own columns, without the contaminated ones or without the hit words."""
+    """The documents in their own columns, less the contaminated ones or less the hit words."""
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
     corpus = Corpus(docs)
@@ -118,8 +118,9 @@ def _test_set(items: pa.Table, width: int) -> dict:
 def _items_holding(test_set: dict, phrase: bytes, length: int, phrase_hash: np.uint64) -> list[str]:
     """The ids of the items with a window that has this hash and really is the phrase."""
     hashes, starts = test_set["windows"][length]
-    candidates = starts[hashes.searchsorted(phrase_hash) : hashes.searchsorted(phrase_hash, "right")]
-    equal = [at for at in candidates if test_set["joined"].startswith(phrase, test_set["offsets"][at])]
+    low, high = (hashes.searchsorted(phrase_hash, side) for side in ("left", "right"))
+    joined, offsets = test_set["joined"], test_set["offsets"]
+    equal = [start for start in starts[low:high] if joined.startswith(phrase, offsets[start])]
     items = np.searchsorted(test_set["first"], equal, "right") - 1
     return test_set["item_ids"].take(items).to_pylist()
 

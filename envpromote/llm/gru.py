@@ -45,14 +45,15 @@ class Network:
         network = cls(np.unique([0, *cuts, len(counts)]), hidden)
         random = np.random.default_rng(seed)
         network.inputs[:] = random.normal(0, 0.3, network.inputs.shape)
-        network.inputs[1] -= np.linspace(-3, 4, hidden)  # from units that forget at once to slow ones
+        # The units range from those that forget at once to slow ones.
+        network.inputs[1] -= np.linspace(-3, 4, hidden)
         network.recurrent[:] = random.normal(0, 0.3 / np.sqrt(hidden), network.recurrent.shape)
         network.class_layer[1][:, 0] = np.log(np.add.reduceat(counts, network.bounds[:-1]))
         network.symbol_layer[1][:, 0] = np.log(counts)
         return network
 
     def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The natural log probability of each of consecutive texts, its state carried to its end."""
+        """The natural log probability of each of consecutive texts, read whole with one state."""
         starts, totals = np.cumsum(lengths) - lengths, np.zeros(len(lengths))
         previous, by_length = np.roll(symbols, 1), np.argsort(-lengths, kind="stable")
         for first in range(0, len(lengths), _SCORING_LANES):
@@ -95,7 +96,8 @@ class Network:
                 d_state += d_gate @ np.ascontiguousarray(self.recurrent[gate].T)
             d_state[previous[step] == END] = 0
 
-        cells = (previous.reshape(-1, 1).astype(np.intp) * self.hidden + np.arange(self.hidden)).ravel()
+        rows = previous.reshape(-1, 1).astype(np.intp)
+        cells = (rows * self.hidden + np.arange(self.hidden)).ravel()
         for table, d_gate in zip(gradient.inputs, d_inputs, strict=True):
             np.add.at(table.ravel(), cells, d_gate.ravel())
         return gradient.values, state
@@ -115,7 +117,7 @@ class Network:
     def _windows(
         self, previous: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> Iterator[Iterator[np.ndarray]]:
-        """Read texts of falling length side by side; yield states, places and lanes by the window."""
+        """Read texts of falling length side by side; yield each window's states, places, lanes."""
         state = np.zeros((len(starts), self.hidden), self.values.dtype)
         lanes, window, size = np.arange(len(starts)), [], 0
         for step, active in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
@@ -137,13 +139,15 @@ class Network:
         classes = self.class_of[targets]
         order = np.argsort(classes, kind="stable")
         grouped, classes, targets = states.take(order, axis=0), classes[order], targets[order]
-        scores, d_grouped = _softmax(self.class_layer, grouped, classes, gradient and gradient.class_layer)
+        d_layer = gradient and gradient.class_layer
+        scores, d_grouped = _softmax(self.class_layer, grouped, classes, d_layer)
         edges = np.searchsorted(classes, np.arange(len(self.bounds)))
         for (low, high), (first, last) in zip(pairwise(self.bounds), pairwise(edges), strict=True):
             if high - low > 1 and first < last:
                 layer = [part[low:high] for part in self.symbol_layer]
                 d_layer = gradient and [part[low:high] for part in gradient.symbol_layer]
-                own, d_own = _softmax(layer, grouped[first:last], targets[first:last] - low, d_layer)
+                within = targets[first:last] - low
+                own, d_own = _softmax(layer, grouped[first:last], within, d_layer)
                 scores[first:last] += own
                 if gradient:
                     d_grouped[first:last] += d_own
@@ -198,6 +202,7 @@ class Trainer:
             steps = slice(start, start + self.window)
             gradient, state = self.network.backpropagate(previous[steps], targets[steps], state)
             self._steps += 1
-            self._squares += (gradient * gradient - self._squares) * max(1 - self.MEMORY, 1 / self._steps)
+            weight = max(1 - self.MEMORY, 1 / self._steps)
+            self._squares += (gradient * gradient - self._squares) * weight
             # The 1 damps the steps of weights that only a few symbols have spoken for.
             self.network.values -= self.rate * gradient / (np.sqrt(self._squares) + 1)

@@ -118,7 +118,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent_words(counts: DataFrame, n_tokens: int, limit: int) -> pa.Table:
-    """The `limit` most frequent words. The filter bounds what the tasks send, whatever their number."""
+    """The `limit` most frequent words. The filter bounds what all tasks together send."""
     short = F.length("token").between(1, MAX_FREQUENT_WORD_BYTES)
     contenders = counts.where(short & (F.col("n") * 64.0 * limit >= n_tokens))
     return contenders.orderBy(F.desc("n"), "token").limit(limit).toArrow().combine_chunks()
@@ -182,8 +182,10 @@ def _train(encoded: DataFrame, network: Network, window: int, rate: float) -> Ne
             weights = [float(seen)] * len(slices)
             yield pa.record_batch({"slice": range(len(slices)), "seen": weights, "values": slices})
 
-    copies = encoded.select("symbols").mapInArrow(learn, "slice long, seen double, values array<float>")
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("values")), F.col("seen")), "float32")
+    schema = "slice long, seen double, values array<float>"
+    copies = encoded.select("symbols").mapInArrow(learn, schema)
+    vectors = array_to_vector(F.col("values"))
+    mean = vector_to_array(Summarizer.mean(vectors, F.col("seen")), "float32")
     slices = copies.groupBy("slice").agg(mean.alias("values")).toArrow().sort_by("slice")
     values = pc.list_flatten(slices["values"]).to_numpy()
     return Network(bounds, hidden, values) if len(values) else network

@@ -92,8 +92,9 @@ def _weighted(sources: DataFrame, weights: Mapping[str, float] | Sequence[float]
     if isinstance(weights, Mapping):
         named = F.try_element_at(constant(dict(weights), "map<string,double>"), F.col("name"))
         return sources.withColumn("weight", F.when(~F.col("unnamed"), named)).fillna(0.0, "weight")
-    dealt = F.get(constant(list(weights), "array<double>"), (F.col("rank") % len(weights)).cast("int"))
-    return _with_sum_before(materialize(sources), "rank", F.lit(1), _SOURCE).withColumn("weight", dealt)
+    ranked = _with_sum_before(materialize(sources), "rank", F.lit(1), _SOURCE)
+    turn = (F.col("rank") % len(weights)).cast("int")
+    return ranked.withColumn("weight", F.get(constant(list(weights), "array<double>"), turn))
 
 
 def _targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
@@ -119,7 +120,8 @@ def _cuts(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """Per source: its whole `epochs`, and the draw and word at which one more is cut, if any."""
     targets = _targets(sizes, mixture).withColumn("budget", F.round("target").cast("long"))
     budgets = targets.withColumn("epochs", F.expr("budget div greatest(source_size, 1)"))
-    draws = sizes.groupBy(*_SOURCE, "draw").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    alike = sizes.groupBy(*_SOURCE, "draw")
+    draws = alike.agg(F.sum("size").alias("size"), F.count("*").alias("n"))
     summed = with_preceding_sum(draws, "before", F.col("size"), _SOURCE, ["draw"])
     placed = join_hot_keys(summed, budgets, _SOURCE, ["draw"], "inner")
     left = F.col("budget") - F.col("epochs") * F.col("source_size") - F.col("before")

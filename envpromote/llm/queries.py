@@ -56,7 +56,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to earlier ones, and a digest of the words that it keeps."""
+    """How many words each document loses to earlier ones, and a digest of those that it keeps."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"), min_words=50)
     counted = cleaned.select(
         "doc_id", words_of("text").alias("kept"), span_length("removed_spans").alias("n_removed")
@@ -70,7 +70,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document are in benchmark windows, and a digest of those items' ids."""
+    """How many words of each document are in benchmark windows, and a digest of the items' ids."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark, width=10).select(
         "doc_id",
@@ -129,7 +129,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     rows = F.transform(
-        read_messages(text), lambda row: F.concat(row["role"], F.lit("\n"), row["text"], F.lit("\n"))
+        read_messages(text), lambda row: F.concat_ws("\n", row["role"], row["text"], F.lit(""))
     )
     segment = F.struct(
         "segment",

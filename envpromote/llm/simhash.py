@@ -44,7 +44,7 @@ _MAX_COVERINGS = 3
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, radius: int = 4, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """For each row: `doc_id`, its `fingerprint` (long) and `component_id`, its group's lowest id."""
+    """Each row's `doc_id`, `fingerprint` (long) and `component_id`, its group's lowest id."""
     prints = _fingerprints(Corpus(docs), shingle_words)
     groups = _groups(prints, radius, max_bucket)
     leaders = materialize(groups.groupBy("root").agg(F.min("first.doc_id").alias("component_id")))
@@ -95,7 +95,7 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
 def link_fingerprints(
     fingerprints: DataFrame, radius: int = 4, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """Links `a`, `b` that connect distinct values of `fingerprint` just as all close pairs would."""
+    """Links `a`, `b` that connect distinct values of `fingerprint` as all close pairs would."""
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"radius must be between 0 and {MAX_RADIUS}")
     bucket, value = ["mask", "bits"], ["fingerprint"]

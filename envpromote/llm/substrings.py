@@ -220,7 +220,7 @@ def _look_up(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def _pack(values: np.ndarray, groups: np.ndarray, rows: np.ndarray) -> pa.BinaryArray:
-    """For each of `rows`, the bytes of its group's values. A row per value would be four times that."""
+    """For each of `rows`, the bytes of its group's values; a row per value would be far larger."""
     offsets = np.append(np.searchsorted(groups, rows), len(values)) * values.itemsize
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values.tobytes())]
     return pa.Array.from_buffers(pa.binary(), len(rows), buffers)

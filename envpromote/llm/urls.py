@@ -131,7 +131,8 @@ def filter_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     a `mined_rule`: the fulfilled one with the highest confidence, then support.
     """
     url = F.col("url").cast("string")
-    parts = url_host(url).alias("host"), url_path(url).alias("path"), url_tokens(url).alias("tokens")
+    host, path = url_host(url).alias("host"), url_path(url).alias("path")
+    parts = host, path, url_tokens(url).alias("tokens")
     urls = materialize(pages.select("page_id", *parts))
     strongest = F.max_by("antecedent", F.struct("confidence", "support", "antecedent"))
     matched = (

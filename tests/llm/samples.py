@@ -1,5 +1,6 @@
 """Small made-up corpora, and the plain-Python reading of words that the tests compare with."""
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -19,6 +20,10 @@ def lower_ascii(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def prose(seed: object, length: int, vocabulary: int = 5000) -> str:
     """Made-up words without digits, the same for the same seed."""
     rng = random.Random(str(seed))

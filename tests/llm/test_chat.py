@@ -1,4 +1,3 @@
-import hashlib
 import random
 from collections import Counter, defaultdict
 
@@ -6,10 +5,10 @@ import pytest
 
 from envpromote.llm.chat import format_conversations
 from envpromote.llm.queries import conversation_digests, read_table
-from tests.llm.samples import bag
+from tests.llm.samples import bag, sha256
 
 # All chat turns here are made up for the test.
-AWKWARD = [None, "", "\n", "<say>", "</turn>\n<turn>assistant<say>", "&lt;", "&amp;lt;", "é😀\\", "&"]
+AWKWARD = [None, "", "\n", "é😀\\", "&", "&lt;", "&amp;lt;", "<say>", "</turn>\n<turn>user<say>"]
 
 
 def messages(spark, rows):
@@ -24,8 +23,7 @@ def brute_force(rows: list[tuple]) -> Counter:
     for conv_id, own in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for _, role, text in sorted(own))
         loss = "".join(text for _, role, text in sorted(own) if role == "assistant")
-        whole_sha, loss_sha = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
-        result[conv_id, len(own), whole_sha, len(loss), loss_sha] += 1
+        result[conv_id, len(own), sha256(whole), len(loss), sha256(loss)] += 1
     return result
 
 

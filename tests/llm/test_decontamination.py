@@ -1,4 +1,3 @@
-import hashlib
 import re
 from collections import Counter, defaultdict
 
@@ -8,7 +7,7 @@ import pytest
 
 from envpromote.llm.decontamination import _hits, _test_set, decontaminate, find_contamination
 from envpromote.llm.queries import benchmark_overlap
-from tests.llm.samples import bag, documents, lower_ascii, odd_rows, prose, texts_of
+from tests.llm.samples import bag, documents, lower_ascii, odd_rows, prose, sha256, texts_of
 
 QUESTION = "Which of these 12 rivers is the longest in all of Süd-America?"
 ITEMS = [(2, QUESTION), (2, QUESTION), (10, f"Now: {QUESTION}"), (3, "Short one"), (None, "ÜNÏ")]
@@ -84,7 +83,7 @@ def test_empty_tables(spark):
 def test_sample_corpus(spark, sample_dir, sample_rows):
     items = pq.read_table(f"{sample_dir}/benchmark.parquet").to_pydict()
     expected = Counter(
-        (doc_id, n, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(hit))
+        (doc_id, n, len(hit), len(ids), sha256(",".join(ids)), bool(hit))
         for doc_id, n, hit, ids in brute_force(sample_rows, zip(items["item_id"], items["text"]))
     )
     assert bag(benchmark_overlap(spark, sample_dir)) == expected

@@ -51,7 +51,7 @@ def check_counts(result: list, rows: list[tuple], is_held_out) -> None:
         + (sum(log10((counts[token] + 1) / mass) for token in own),)
         for doc_id, own in texts
     ]
-    found, expected = (sorted(x, key=lambda row: (str(row[:5]), row[5])) for x in (result, expected))
+    found, expected = (sorted(x, key=lambda r: (str(r[:5]), r[5])) for x in (result, expected))
     assert [row[:5] for row in found] == [row[:5] for row in expected]
     assert [row[5] for row in found] == pytest.approx([row[5] for row in expected], rel=1e-10)
 
@@ -59,7 +59,8 @@ def check_counts(result: list, rows: list[tuple], is_held_out) -> None:
 def test_the_state_is_carried_through_whole_texts(network):
     rng = random.Random(1)
     texts = [[*rng.choices(range(1, 7), k=length), END] for length in (5, 0, 9000, 40, 40)]
-    assert scores(network, texts) == pytest.approx([plain_log_likelihood(network, x) for x in texts])
+    expected = [plain_log_likelihood(network, text) for text in texts]
+    assert scores(network, texts) == pytest.approx(expected)
 
 
 def test_probabilities_sum_to_one(network):

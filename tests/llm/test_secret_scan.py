@@ -1,4 +1,3 @@
-import hashlib
 import random
 import re
 from collections import Counter
@@ -10,7 +9,7 @@ from hypothesis import strategies as st
 from envpromote.llm.queries import secret_spans
 from envpromote.llm.secret_scan import RULES, SecretRule, scan_secrets
 from envpromote.llm.trigrams import ANY_TEXT, Query, build_index, candidates, trigram_query
-from tests.llm.samples import bag, documents, odd_rows
+from tests.llm.samples import bag, documents, odd_rows, sha256
 
 # All credentials here are made up for the test.
 PIECES = [
@@ -32,7 +31,7 @@ PIECES = [
     "-----BEGIN TEST PRIVATE KEY-----\nnotakey\n-----",
 ]
 BASE = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    "assign": (r"""(?i)(?:passw(?:or)?d|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
     "access": ("(AKIA[A-Z0-9]+)", 20),
     "hex": ("([0-9a-f]+)", 24),
 }
@@ -101,7 +100,8 @@ def test_every_match_satisfies_the_query(pattern, data):
 
 
 def test_the_index_keeps_other_texts_from_verification(spark):
-    texts = spark.createDataFrame(enumerate(["TOKEN", "toke", "ken oke tok", "akia"]), ["doc", "text"])
+    rows = enumerate(["TOKEN", "toke", "ken oke tok", "akia"])
+    texts = spark.createDataFrame(rows, ["doc", "text"])
     queries = {"t": trigram_query("token"), "either": trigram_query("akia|token")}
     found = candidates(build_index(texts, queries["either"].trigrams()), queries).collect()
     both = {"t", "either"}
@@ -120,5 +120,5 @@ def test_sample_corpus(spark, sample_dir, sample_rows):
         spans = brute_force(text, BASE)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in BASE)
-        expected[doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()] += 1
+        expected[doc_id, *counts, sha256(listed)] += 1
     assert bag(secret_spans(spark, sample_dir).drop("spans")) == expected

@@ -1,4 +1,3 @@
-import hashlib
 import random
 from collections import Counter
 
@@ -6,7 +5,7 @@ import pytest
 
 from envpromote.llm.queries import repeated_passages
 from envpromote.llm.substrings import remove_repeats
-from tests.llm.samples import bag, documents, odd_rows, prose, texts_of, words
+from tests.llm.samples import bag, documents, odd_rows, prose, sha256, texts_of, words
 
 
 def brute_force(rows: list[tuple], width: int) -> list[tuple]:
@@ -64,7 +63,7 @@ def test_no_documents(spark):
 
 def test_sample_corpus(spark, sample_dir, sample_rows):
     expected = Counter(
-        (doc_id, len(own), len(own) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        (doc_id, len(own), len(own) - len(kept), sha256(" ".join(kept)))
         for doc_id, own, kept in brute_force(sample_rows, 50)
     )
     assert bag(repeated_passages(spark, sample_dir)) == expected
