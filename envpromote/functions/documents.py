@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from envpromote.functions.columns import bind, holds
 
+# Options that lift the parser's default limits on strings and numbers.
+ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+
 
 def member(document: Column, path: str, data_type: str = "variant") -> Column:
     """The value at a JSON path as `data_type`; null if it is missing or does not fit."""
@@ -29,6 +32,12 @@ def parse_document(text: Column) -> Column:
     )
 
 
+def parse_sound_document(text: Column) -> Column:
+    """JSON that is known to be sound and to repeat no key, with strings of any length."""
+    enclosed = F.concat(F.lit("["), text, F.lit("]"))
+    return F.get(F.from_json(enclosed, "array<variant>", ANY_LENGTH), 0)
+
+
 def has_value(value: Column) -> Column:
     """True if the variant is present and not JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
@@ -42,7 +51,7 @@ def is_truthy(value: Column) -> Column:
 
 def string_member(document: Column, path: str) -> Column:
     """The value at a JSON path if it is a JSON string, otherwise null."""
-    is_string = F.schema_of_variant(member(document, path)) == "STRING"
+    is_string = F.to_json(member(document, path)).startswith('"')
     return F.when(is_string, member(document, path, "string"))
 
 

@@ -6,21 +6,25 @@ from pyspark.sql import functions as F
 from envpromote.common.frames import with_pinned
 from envpromote.common.session import default_settings
 from envpromote.common.skew import spread_if_small
-from envpromote.functions.columns import holds
+from envpromote.functions.columns import any_of, holds
 from envpromote.functions.documents import (
+    ANY_LENGTH,
     has_value,
     looks_like_snapshot,
     member,
     parse_document,
+    parse_sound_document,
     string_member,
     truthy_member,
 )
+from envpromote.functions.oversized_json import member_text, within_limits
 from envpromote.functions.times import file_stamp
 from envpromote.model import HTTP_OK
 
 FIELD = ("run_id", "collection", "field")
 REJECTED_BODY_LINES = 3
 
+_OBJECT_AND_ARRAY = ("struct<version:variant>", "array<variant>")
 _FIELDS = "array<struct<collection:string,field:string,schema:variant>>"
 _RELATIONS = "array<struct<collection:string,field:string,related_collection:string>>"
 
@@ -29,10 +33,14 @@ def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the text as a parsed JSON document, which is null if the text is not JSON.
 
     JSON lets an object repeat a key, and the last value counts. Spark reads such a document only
-    under a session setting, which it looks at when it analyses the expression.
+    under a session setting, which it looks at when it analyses the expression. Only the texts that
+    Spark rejects, and that may be past its limits, leave the JVM for a second reading.
     """
     with default_settings(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return with_pinned(rows, name, parse_document(text))
+        parsed = with_pinned(rows, name, parse_document(text))
+        retried = parsed.withColumn("_retry", within_limits(F.when(F.col(name).isNull(), text)))
+        second = parse_sound_document(F.col("_retry"))
+        return with_pinned(retried, name, F.coalesce(name, second)).drop("_retry")
 
 
 def intake_verdict() -> Column:
@@ -89,11 +97,14 @@ def documents(runs: DataFrame) -> DataFrame:
 def metadata(runs: DataFrame) -> DataFrame:
     """What each snapshot says about its origin, and as `payload` the JSON text to compare."""
     document, body = F.col("document"), F.col("snapshot_body")
-    is_object = member(document, "$", "struct<version:variant>").isNotNull()
-    # An object is copied from the body, which keeps its key order and is faster than `to_json`.
-    as_written = F.from_json(body, "data string")["data"]
-    data = F.when(is_object, as_written).otherwise(F.to_json(document))
-    return documents(runs).select(
+    nested = any_of(member(document, "$", kind).isNotNull() for kind in _OBJECT_AND_ARRAY)
+    # These are copied from the body, which keeps the order of keys and is faster than `to_json`.
+    as_written = F.from_json(body, "data string", ANY_LENGTH)["data"]
+    copy = F.when(nested, as_written).otherwise(F.to_json(document))
+    copied = with_pinned(documents(runs), "_copy", F.when(F.col("wrapped"), copy))
+    too_deep = F.when(F.col("wrapped") & F.col("_copy").isNull(), body)
+    data = F.coalesce("_copy", member_text(too_deep, "data"))
+    return copied.select(
         "run_id",
         "is_json",
         "wrapped",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from envpromote.functions import conversions, documents, hashing, identifiers, log_lines, times
 from envpromote.operators import diff_responses, snapshots
 from envpromote.sources.fleet import RUNS, SCHEMAS
-from tests.support import frame
+from tests.support import bag, frame
 
 UUID = "0a1b2c3d-4e5f-4a6b-8c7d-9e0f1a2b3c4d"
 
@@ -95,3 +95,21 @@ def test_rows_that_differ_slightly_hash_differently(spark, stand_in):
 def test_error_signatures_pair_quotes_from_the_left(spark):
     cases = {'relation "a1" has 12 "b': 'relation ? has # "b', '""x"\n"': "?x?", "١": "١"}
     check(spark, log_lines.signature, cases)
+
+
+def test_sound_json_past_the_parsers_default_limits_is_read(spark):
+    extremes = [f'"{"x" * 21_000_000}"', "[" * 1100 + "]" * 1100, "1" * 1100]
+    extremes += ['{"a":' * 4000 + "1" * 5000 + "}" * 4000, f'{{"{"k" * 60_000}": 1}}']
+    unsound = ["[" * 1100 + "NaN" + "]" * 1100, "[" * 90_000]
+    field = '"fields": [{"collection": "a", "field": "b"}]'
+    rows = [
+        {"run_id": n, "snapshot_status": 200, "diff_status": 200}
+        | dict.fromkeys(("snapshot_body", "diff_body"), body)
+        for n, value in enumerate(extremes + unsound)
+        for body in [f'{{"data": {{"version": {value}, {field}, "diff": {{{field}}}}}}}']
+    ]
+    runs, sound = frame(spark, SCHEMAS[RUNS], rows), bag([n] for n in range(len(extremes)))
+    read = snapshots.metadata(runs).where("has_version and payload is not null")
+    assert bag(read, "run_id") == sound
+    assert bag(snapshots.fields(snapshots.contents(runs)), "run_id") == sound
+    assert bag(diff_responses.summary(runs).where("field_count = 1"), "run_id") == sound
