@@ -1,7 +1,8 @@
 """Follow the logs of running imports.
 
-Lines may come weeks late and more than once, and none may be lost, so there is no watermark: the
-stream remembers the key of every line it has seen. The totals live in the output table.
+Lines may come weeks late and more than once, and none may be lost, so there is no watermark. The
+lines seen are remembered as one bit each, in a table with a row per run and block of line numbers.
+Only the bits that a batch adds to it count towards the totals.
 """
 
 from collections.abc import Callable
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from envpromote.common.locations import Location
 from envpromote.functions import log_lines
 from envpromote.functions.times import minute_start
-from envpromote.operators.import_logs import LINE
 from envpromote.streaming.jobs import StreamJob
 from envpromote.streaming.tables import StreamTable
 
@@ -21,47 +21,44 @@ STATUS_SCHEMA = """run_id bigint, line_count bigint, errors bigint, duplicates b
 PROGRESS_SCHEMA = """run_id bigint, minute_start timestamp_ntz, target_env string,
     line_count bigint, inserted bigint, errors bigint"""
 
+_BLOCK = ["run_id", "block"]
+
 
 def follow_log_counts(log: DataFrame, folder: Location) -> StreamJob:
     """Keep one status row per run: its lines, errors, duplicates, and how far its log has come."""
 
-    def summarise(lines: DataFrame) -> DataFrame:
-        return lines.select(
-            "run_id",
-            "line_count",
-            "errors",
-            "duplicates",
-            F.col("line_no").alias("last_line_no"),
-            F.col("logged_at").alias("last_logged_at"),
-        )
-
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy("run_id").agg(
             *_sums("line_count", "errors", "duplicates"),
             *(F.max(name).alias(name) for name in ("last_line_no", "last_logged_at")),
         )
 
-    return _follow(log, folder, summarise, StreamTable(folder / "status", STATUS_SCHEMA, merge))
+    return _follow(log, folder, merge, StreamTable(folder / "status", STATUS_SCHEMA, merge))
 
 
 def follow_import_progress(log: DataFrame, folder: Location, runs: DataFrame) -> StreamJob:
     """Keep one row per run and minute: its lines, inserted rows, errors and the run's target."""
-    counts = ("line_count", "inserted", "errors")
+    minute, counts = ("run_id", "minute_start"), ("line_count", "inserted", "errors")
 
-    def summarise(lines: DataFrame) -> DataFrame:
-        return (
-            lines.groupBy("run_id", minute_start(F.col("logged_at")).alias("minute_start"))
-            .agg(*_sums(*counts))
-            .join(runs.select("run_id", "target_env"), "run_id", "left")
-        )
+    def summarise(blocks: DataFrame) -> DataFrame:
+        totals = blocks.groupBy(*minute).agg(*_sums(*counts))
+        return totals.join(runs.select("run_id", "target_env"), "run_id", "left")
 
     def merge(rows: DataFrame) -> DataFrame:
-        target = F.max("target_env").alias("target_env")
-        return rows.groupBy("run_id", "minute_start").agg(target, *_sums(*counts))
+        return rows.groupBy(*minute).agg(F.max("target_env").alias("target_env"), *_sums(*counts))
 
     return _follow(log, folder, summarise, StreamTable(folder / "minutes", PROGRESS_SCHEMA, merge))
 
 
+def seen_lines(folder: Location) -> StreamTable:
+    """A log stream's memory: bit n of `lines` stands for line 64 * `block` + n of a run."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_BLOCK).agg(F.bit_or("lines").alias("lines"))
+
+    return StreamTable(folder / "seen", "run_id bigint, block bigint, lines bigint", merge)
+
+
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
@@ -72,19 +69,25 @@ def _follow(
     summarise: Callable[[DataFrame], DataFrame],
     table: StreamTable,
 ) -> StreamJob:
-    line = F.col("line")
-    counted = {
-        "line_count": F.lit(True),
-        "inserted": line.eqNullSafe(log_lines.ROW_INSERTED),
-        "errors": log_lines.is_error(line),
-        "duplicates": log_lines.is_duplicate(line),
+    line, seen = F.col("line"), seen_lines(folder)
+    bit = F.expr("shiftleft(1L, int(line_no & 63))")
+    bits = {
+        "line_count": bit,
+        "inserted": F.when(line == log_lines.ROW_INSERTED, bit).otherwise(0),
+        "errors": F.when(log_lines.is_error(line), bit).otherwise(0),
+        "duplicates": F.when(log_lines.is_duplicate(line), bit).otherwise(0),
     }
-    counts = (flag.cast("bigint").alias(name) for name, flag in counted.items())
-    new_lines = log.select(*LINE, "logged_at", *counts).dropDuplicates(list(LINE))
+    marked = log.withColumns(bits | {"block": F.shiftright("line_no", 6)}).drop("line")
 
     def handle(lines: DataFrame, batch_id: int) -> None:
-        if not table.add(summarise(lines), batch_id):
-            # A replayed batch still has to be read, or its lines would not be remembered.
-            lines.write.save(format="noop", mode="append")
+        blocks = lines.groupBy(*_BLOCK, minute_start(F.col("logged_at")).alias("minute_start")).agg(
+            *(F.bit_or(name).alias(name) for name in bits),
+            *(F.max(name).alias(f"last_{name}") for name in ("line_no", "logged_at")),
+        )
+        unseen = F.bitwise_not(F.coalesce("lines", F.lit(0)))
+        added = {name: F.bit_count(F.col(name).bitwiseAND(unseen)) for name in bits}
+        # The totals go first: a batch that is replayed after a stop must still find its lines new.
+        table.add(summarise(blocks.join(seen.read(), _BLOCK, "left").withColumns(added)), batch_id)
+        seen.add(lines.select(*_BLOCK, F.col("line_count").alias("lines")), batch_id)
 
-    return StreamJob(folder, new_lines, handle, table)
+    return StreamJob(folder, marked, handle, table)

@@ -12,13 +12,6 @@ from envpromote.common.locations import Location
 from envpromote.common.session import default_settings, is_local
 from envpromote.streaming.tables import StreamTable
 
-# State that grows with the input belongs on disk, not on the executors' heaps.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 BACKFILL_DELIVERIES = 3
 BATCH_BYTES = 256 * 2**30
 
@@ -39,9 +32,9 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start, or go on after a stop; `trigger` takes the arguments of Spark's `trigger`."""
-        spark, settings = self.rows.sparkSession, dict(STATE_SETTINGS)
+        spark, settings = self.rows.sparkSession, {}
         if is_local(spark):
-            # Each partition opens a state store; Spark's default of 200 suits only a cluster.
+            # A stream keeps its first setting for good; Spark's default suits only a cluster.
             settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         writer = self.rows.writeStream.foreachBatch(self.handle).trigger(**trigger)
         with default_settings(spark, settings):

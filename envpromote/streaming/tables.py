@@ -14,10 +14,12 @@ from envpromote.sources.journal import Journal
 SMALL_PART_BYTES = 32 * 2**20
 # A part that has been merged away stays for this many batches, for readers that still use it.
 GRACE_BATCHES = 100
+# Parts of earlier runs are never removed, so they are merged away only when there are more.
+MAX_INHERITED_PARTS = 32
 
 
 class StreamTable:
-    """A table into which batches are merged; without `merge`, they are appended.
+    """A table into which batches are merged; without `merge`, each is appended as its own part.
 
     `merge` reduces rows to one per key, and must give the same result when it is applied to some
     of the rows first. That lets a batch be merged with only the newest parts of a large table.
@@ -29,7 +31,7 @@ class StreamTable:
         self,
         folder: Location,
         schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
         small_part_bytes: int = SMALL_PART_BYTES,
         grace_batches: int = GRACE_BATCHES,
     ):
@@ -42,7 +44,11 @@ class StreamTable:
 
     def read(self) -> DataFrame:
         """The table as of the last batch that was added in full."""
-        parts = self._journal.entry(self._journal.last_number()).get("parts", [])
+        last = self._journal.last_number()
+        if self._merge is None:
+            entries = map(self._journal.entry, range(1, last + 1))
+            return self._read([part for entry in entries for part in entry["parts"]])
+        parts = self._journal.entry(last).get("parts", [])
         return self._merge(self._read(parts)) if len(parts) > 1 else self._read(parts)
 
     def start_with(self, rows: DataFrame) -> None:
@@ -56,6 +62,10 @@ class StreamTable:
         state = self._journal.entry(number)
         if batch_id <= state.get("batch_id", -1):
             return False
+        if self._merge is None:
+            self._journal.append({"batch_id": batch_id, "parts": [self._write(rows)]}, number)
+            self._own_parts.clear()
+            return True
         parts = state.get("parts", [])
         staying = self._parts_that_stay([part["bytes"] for part in parts])
         merged = self._write(self._merge(self._read(parts[staying:]).unionByName(rows)))
@@ -79,15 +89,18 @@ class StreamTable:
         return {"name": part.name, "bytes": total_bytes}
 
     def _parts_that_stay(self, sizes: Sequence[int]) -> int:
-        for index, size in enumerate(sizes):
-            if size <= max(self._small_part_bytes, sum(sizes[index + 1 :])):
+        inherited = max(len(sizes) - len(self._own_parts), 0)
+        for index in range(inherited if inherited <= MAX_INHERITED_PARTS else 0, len(sizes)):
+            if sizes[index] <= max(self._small_part_bytes, sum(sizes[index + 1 :])):
                 return index
         return len(sizes)
 
     def _retire_all_but(self, parts: Sequence[dict]) -> None:
-        """Remove outdated parts in due time, but only those that this very object wrote."""
+        """Remove outdated parts in due time or at exit, but only those that this object wrote."""
         in_use = {part["name"] for part in parts}
         self._merged_away.append([part for part in self._own_parts if part.name not in in_use])
+        for part in self._merged_away[-1]:
+            part.remove_at_exit()
         self._own_parts = [part for part in self._own_parts if part.name in in_use]
         if len(self._merged_away) > self._grace_batches:
             for part in self._merged_away.popleft():

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from envpromote.sources.fleet import IMPORT_LOG, RUNS, SCHEMAS
 from envpromote.streaming.content import follow_edits, follow_image_references
-from envpromote.streaming.import_logs import follow_log_counts
-from envpromote.streaming.jobs import STATE_SETTINGS, backfill, read_inbox
+from envpromote.streaming.import_logs import follow_log_counts, seen_lines
+from envpromote.streaming.jobs import backfill, read_inbox
 from envpromote.streaming.snapshots import follow_snapshots
 from envpromote.streaming.tables import StreamTable
 from tests.small_site import NEW_FILE, OLD_FILE
@@ -49,7 +49,15 @@ def test_repeated_and_late_lines_count_once_across_a_crash(spark, folder):
     deliver((1, 2, LATE, "ERROR: x"), (1, 1, EARLY, None), (2, 1, EARLY, ""))
     job.catch_up()
     assert bag(job.table.read()) == bag([(1, 2, 1, 0, 2, LATE), (2, 1, 0, 0, 1, EARLY)])
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_seen_lines_take_a_row_per_block(folder):
+    job, deliver = open_job(folder, SCHEMAS[IMPORT_LOG], follow_log_counts)
+    for numbers in (range(-64, 400), range(300, 576)):
+        deliver(*((1, number, EARLY, "ERROR:") for number in numbers))
+        job.catch_up()
+    assert job.table.read().collect() == [(1, 640, 640, 0, 575, EARLY)]
+    assert bag(seen_lines(folder).read(), "lines") == {(-1,): 10}
 
 
 def test_a_late_snapshot_is_counted_but_does_not_displace_a_newer_one(folder):
@@ -102,10 +110,24 @@ def test_a_backfill_of_nothing_leaves_an_empty_table(spark, folder):
     assert job.table.read().isEmpty()
 
 
+def test_appended_rows_are_written_once(spark, folder, tmp_path):
+    table = StreamTable(folder, "id bigint")
+    for batch_id in range(4):
+        table.add(spark.range(10), batch_id)
+    assert [spark.read.parquet(str(part)).count() for part in tmp_path.glob("parts/*")] == [10] * 4
+    assert table.read().count() == 40
+
+
+def test_restarts_leave_no_outdated_parts(spark, folder):
+    for batch_id in range(4):
+        StreamTable(folder, "id bigint", lambda rows: rows).add(spark.range(10), batch_id)
+    assert (folder / "parts" / "*").read().count() == 40
+
+
 def test_a_table_removes_only_outdated_parts_that_it_wrote_itself(spark, folder, tmp_path):
-    StreamTable(folder, "id bigint").add(spark.range(1), 0)
+    StreamTable(folder, "id bigint", lambda rows: rows).add(spark.range(1), 0)
     [inherited] = tmp_path.glob("parts/*")
-    table = StreamTable(folder, "id bigint", grace_batches=1)
+    table = StreamTable(folder, "id bigint", lambda rows: rows, grace_batches=1)
     for batch_id in range(1, 6):
         earlier = table.read()
         table.add(spark.range(1), batch_id)
