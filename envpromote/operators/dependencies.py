@@ -20,7 +20,7 @@ from envpromote.operators import graph_joins, graphs
 from envpromote.operators.catalog import public_columns
 
 # The most columns of one environment that go to one task. Ordering takes one walk over the graph,
-# but the reach takes one from each table.
+# but the reach may take one from each table.
 ORDER_TASK_LIMIT = 500_000
 REACH_TASK_LIMIT = 50_000
 

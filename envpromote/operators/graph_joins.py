@@ -1,21 +1,30 @@
 """The walks of `graphs` as repeated joins, for catalogs that are too large for one task.
 
 Each takes distinct rows of `env`, `child` table and referenced `parent`, which may be null.
+Values travel along the keys and along shortcuts that double in length with every pass, so a chain
+of a thousand tables takes a dozen passes.
 """
 
+import operator
 from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envpromote.common.frames import union_all
+from envpromote.common.parallel import together
 from envpromote.common.scratch import materialize, materialize_measured
 from envpromote.common.skew import join_hot_keys, with_group_size
+from envpromote.functions.columns import differs
 from envpromote.model import ENV
 from envpromote.operators.catalog import is_listed
 
 _TABLE = [ENV, "table_name"]
 
+# Shortcuts around a cycle would double for ever.
+_LONGEST_SHORTCUT = 2**29
+
 
 def load_order(links: DataFrame) -> DataFrame:
     """Per table, its `group_name`, whether it is `in_cycle`, and its `wave`."""
@@ -28,7 +37,7 @@ def load_order(links: DataFrame) -> DataFrame:
         .distinct()
     )
     # Counting downwards makes the longest chain the least value.
-    waves = _spread(between_groups, "parent", "child", F.lit(0), lambda depth: depth - 1).select(
+    waves = _spread(between_groups, _ends(between_groups, F.lit(0)), operator.sub).select(
         ENV, F.col("table_name").alias("group_name"), (-F.col("value")).alias("wave")
     )
     group = [ENV, "group_name"]
@@ -42,19 +51,14 @@ def load_order(links: DataFrame) -> DataFrame:
 
 
 def cascade_reach(links: DataFrame, protected: Collection[str], users: str) -> DataFrame:
-    """A breadth-first search down from all unprotected tables at once, one join per step."""
-    keys, found = _foreign_keys(links), [*_TABLE, "child"]
-    ring = _tables(links).where(~is_listed(protected)).withColumn("child", F.col("table_name"))
-    rings, growing = [], True
-    while growing:
-        rings.append(ring.withColumn("distance", F.lit(len(rings))))
-        frontier = ring.withColumnRenamed("child", "parent")
-        onward = join_hot_keys(frontier, keys, [ENV, "parent"], ["table_name"], "inner", ["child"])
-        unseen = onward.select(*found).distinct().join(union_all(rings), found, "left_anti")
-        ring, growing = materialize_measured(unseen, F.count("*") > 0)
+    """The distances down from all unprotected tables at once."""
+    origins = _tables(links).where(~is_listed(protected))
+    start = origins.withColumns({"origin": F.col("table_name"), "value": F.lit(0)})
     is_other = F.col("distance") > 0
     return (
-        union_all(rings)
+        _spread(_foreign_keys(links), start, operator.add)
+        .select(ENV, "origin", "table_name", "value")
+        .toDF(*_TABLE, "child", "distance")
         .groupBy(*_TABLE)
         .agg(
             F.count_if(is_other).cast("int").alias("reached"),
@@ -82,26 +86,45 @@ def _at_end(keys: DataFrame, end: str, values: DataFrame) -> DataFrame:
     return join_hot_keys(keys, at_end, [ENV, end], ["child", "parent"], "inner")
 
 
+def _ends(keys: DataFrame, value: Column) -> DataFrame:
+    """Each table at an end of a key, with a `value`."""
+    tables = keys.select(ENV, F.explode(F.array("child", "parent")).alias("table_name")).distinct()
+    return tables.withColumn("value", value)
+
+
 def _spread(
-    keys: DataFrame, sender: str, receiver: str, start: Column, step: Callable[[Column], Column]
+    keys: DataFrame, values: DataFrame, travel: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """Pass values along the keys until each table holds the least `value` that reaches it."""
-    tables = keys.select(ENV, F.explode(F.array("child", "parent")).alias("table_name")).distinct()
-    values, changing = tables.withColumns({"value": start, "lowered": F.lit(True)}), True
+    """Pass values down the keys until each table holds the least `value` that reaches it.
+
+    `travel` gives what becomes of a value over a number of keys. Further columns of `values` tell
+    apart values that travel side by side. Each table has one shortcut to an ancestor.
+    """
+    holder = [name for name in values.columns if name != "value"]
+    keys = keys.select(ENV, "child", "parent", F.lit(1).alias("length"))
+    shortcuts = keys.groupBy(ENV, "child", "length").agg(F.min("parent").alias("parent"))
+    changing = True
     while changing:
-        offers = _at_end(keys, sender, values.where("lowered")).select(
-            ENV, F.col(receiver).alias("table_name"), step(F.col(f"{sender}_value")).alias("offer")
+        ways = keys.unionByName(shortcuts)
+        senders = values.select(*holder, "value").withColumnRenamed("table_name", "parent")
+        offers = (
+            join_hot_keys(ways, senders, [ENV, "parent"], ["child"], "inner")
+            .withColumnRenamed("child", "table_name")
+            .select(*holder, travel(F.col("value"), F.col("length")).alias("offer"))
+        )
+        held, offered = F.min("value"), F.min("offer")
+        least = union_all([values, offers]).groupBy(*holder)
+        least = least.agg(F.least(held, offered).alias("value"), held.alias("held"))
+        onward = shortcuts.select(ENV, "child", "parent").toDF(ENV, "parent", "onward")
+        doubled = join_hot_keys(shortcuts, onward, [ENV, "parent"], ["child"], "inner").select(
+            ENV, "child", F.col("onward").alias("parent"), (F.col("length") * 2).alias("length")
         )
-        least = (
-            union_all([values, offers])
-            .groupBy(*_TABLE)
-            .agg(
-                F.least(F.min("value"), F.min("offer")).alias("value"),
-                (F.min("offer") < F.min("value")).alias("lowered"),
-            )
+        (values, changing), shortcuts = together(
+            keys.sparkSession,
+            partial(materialize_measured, least, F.bool_or(differs(F.col("value"), F.col("held")))),
+            partial(materialize, doubled.where(F.col("length") <= _LONGEST_SHORTCUT)),
         )
-        values, changing = materialize_measured(least, F.bool_or("lowered"))
-    return values.drop("lowered")
+    return values.drop("held")
 
 
 def _groups(tables: DataFrame, keys: DataFrame) -> DataFrame:
@@ -112,8 +135,9 @@ def _groups(tables: DataFrame, keys: DataFrame) -> DataFrame:
     """
     candidates = [tables.withColumn("value", F.col("table_name"))]
     while not keys.isEmpty():
-        above = _spread(keys, "parent", "child", F.col("table_name"), lambda name: name)
-        below = _spread(keys, "child", "parent", F.col("table_name"), lambda name: name)
+        own, upwards = _ends(keys, F.col("table_name")), keys.select(ENV, "child", "parent")
+        above = _spread(keys, own, lambda name, _: name)
+        below = _spread(upwards.toDF(ENV, "parent", "child"), own, lambda name, _: name)
         names = above.toDF(*_TABLE, "above").join(below.toDF(*_TABLE, "below"), _TABLE)
         settled = F.col("above") == F.col("below")
         candidates.append(names.where(settled).select(*_TABLE, F.col("above").alias("value")))

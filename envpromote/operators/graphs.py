@@ -5,6 +5,8 @@ module is sent to the executors with the task, so it imports nothing else from t
 """
 
 from collections.abc import Collection, Iterable, Iterator
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 
@@ -69,14 +71,19 @@ def _result(links: pa.Table, rows: Iterable[tuple], schema: pa.Schema) -> pa.Tab
     return pa.Table.from_pylist([dict(zip(schema.names, (env, *row))) for row in rows], schema)
 
 
+def _groups(parents: Neighbours, children: Neighbours) -> Iterator[set[str]]:
+    """The groups of mutually referring tables, each after those it refers to (Kosaraju)."""
+    seen = set()
+    for table in reversed(_finishing_order(children)):
+        if table not in seen:
+            yield {table}.union(*_rings(table, parents, seen))
+
+
 def load_order(links: pa.Table) -> pa.Table:
-    """Groups and waves by Kosaraju's algorithm, which meets each group after those it refers to."""
+    """Each table's group, and the wave after those of all groups that it refers to."""
     parents, children = _parents_and_children(links)
-    rows, waves, seen = [], {}, set()
-    for table in reversed(_finishing_order(children)):
-        if table in seen:
-            continue
-        group = {table}.union(*_rings(table, parents, seen))
+    rows, waves = [], {}
+    for group in _groups(parents, children):
         earlier = (waves[other] for name in group for other in parents[name] - group)
         wave, group_name = max(earlier, default=-1) + 1, min(group)
         waves |= dict.fromkeys(group, wave)
@@ -85,12 +92,31 @@ def load_order(links: pa.Table) -> pa.Table:
 
 
 def cascade_reach(links: pa.Table, protected: Collection[str], users: str) -> pa.Table:
-    """A breadth-first search down from each unprotected table."""
-    _, children = _parents_and_children(links)
-    rows = []
-    for table in children.keys() - set(protected):
-        seen = set()
-        distance = sum(1 for _ in _rings(table, children, seen))
-        seen.remove(table)
-        rows.append((table, len(seen), len(seen.intersection(protected)), users in seen, distance))
+    """Build each group's reach, as a set of bits, from those of the groups just below it.
+
+    The distance follows from the children's too, unless ways down meet again or lead back. Only
+    then is the table searched breadth-first.
+    """
+    parents, children = _parents_and_children(links)
+    place = {table: number for number, table in enumerate(children)}
+    guarded = sum(1 << place[table] for table in place if table in protected)
+    waiting = {table: len(own) for table, own in parents.items()}
+    rows, reach, distance = [], {}, {}
+    for group in reversed(list(_groups(parents, children))):
+        below = [child for table in group for child in children[table] - group]
+        bits = reduce(or_, (reach[child] for child in below), sum(1 << place[own] for own in group))
+        is_tree = len(group) == 1 and bits.bit_count() > sum(reach[x].bit_count() for x in below)
+        for table in group:
+            if is_tree:
+                distance[table] = max((distance[child] + 1 for child in below), default=0)
+            else:
+                distance[table] = sum(1 for _ in _rings(table, children, set()))
+            reach[table], others = bits, bits & ~(1 << place[table])
+            has_users = users in place and bool(others >> place[users] & 1)
+            counts = others.bit_count(), (others & guarded).bit_count()
+            rows += [] if table in protected else [(table, *counts, has_users, distance[table])]
+        for child in below:
+            waiting[child] -= 1
+            if not waiting[child]:
+                del reach[child]
     return _result(links, rows, REACH)

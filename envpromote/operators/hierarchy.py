@@ -66,7 +66,8 @@ def relatives(rows: DataFrame, parent: str, chosen: Column) -> DataFrame:
     """The `id` of each chosen row and of all rows below or above one.
 
     `below` marks the chosen rows and their descendants, `above` the chosen rows and their
-    ancestors, and `chosen` the chosen rows alone.
+    ancestors, and `chosen` the chosen rows alone. An unmarked row whose stride has left the
+    hierarchy is dropped from the walk, and comes back only if it is reached from below.
     """
     flags = [holds(chosen).alias(name) for name in ("chosen", "below", "above")]
     walked = rows.select(ID, *flags, F.col(parent).alias("next_id"))
@@ -79,20 +80,23 @@ def relatives(rows: DataFrame, parent: str, chosen: Column) -> DataFrame:
             .select(F.col("next_id").alias(ID), F.lit(True).alias("reached"))
             .distinct()
         )
-        below = F.col("below") | holds(F.col("onward.below"))
-        above = F.col("above") | holds(F.col("reached"))
+        was = {name: holds(F.col(name)) for name in ("chosen", "below", "above")}
+        below = was["below"] | holds(F.col("onward.below"))
+        above = was["above"] | holds(F.col("reached"))
         walked, progress = materialize_measured(
             join_hot_keys(walked, onward, ["next_id"], [ID], "left")
-            .join(reached, ID, "left")
+            .join(reached.dropna(), ID, "full")
             .select(
                 ID,
-                "chosen",
-                ((below != F.col("below")) | (above != F.col("above"))).alias("marked"),
+                was["chosen"].alias("chosen"),
+                ((below != was["below"]) | (above != was["above"])).alias("marked"),
                 below.alias("below"),
                 above.alias("above"),
                 "onward.next_id",
-            ),
+            )
+            .where("below or above or next_id is not null"),
             F.bool_or("marked"),
         )
         if not progress:
-            return walked.where(F.col("below") | F.col("above")).drop("marked", "next_id")
+            marked = walked.where("below or above").drop("marked", "next_id")
+            return marked.join(rows, ID, "left_semi")

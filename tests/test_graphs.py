@@ -2,11 +2,12 @@
 
 from functools import cache
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from envpromote.operators import dependencies, hierarchy
+from envpromote.operators import dependencies, graph_joins, hierarchy
 from tests.support import bag, frame
 
 PROTECTED = {"cms_users", "t3"}
@@ -93,6 +94,15 @@ def test_cascade_reach(spark, graphs_and_limit):
     assert bag(result) == bag(expected)
 
 
+def test_a_long_chain_takes_few_passes_by_joins(spark, monkeypatch):
+    measured = Mock(wraps=graph_joins.materialize_measured)
+    monkeypatch.setattr(graph_joins, "materialize_measured", measured)
+    chain = {f"t{number:04}": [f"t{number - 1:04}"] for number in range(1000)}
+    order = dependencies.load_order(catalog_of(spark, {"chain": chain}), task_limit=3)
+    assert bag(order, "table_name", "wave") == bag(zip(chain, range(1000)))
+    assert measured.call_count < 30
+
+
 @pytest.fixture
 def parents():
     """A long rooted chain, a long broken one, a long loop, a self-reference, and random rows."""
