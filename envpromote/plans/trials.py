@@ -1,12 +1,17 @@
 """Try a promotion without publishing it, to see what it would break and what it would keep."""
 
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from envpromote.common.frames import Tables, labelled, union_all
+from envpromote.common.frames import Tables, labelled, stack, union_all
+from envpromote.common.parallel import together
+from envpromote.common.scratch import materialize
+from envpromote.environment import Environment
 from envpromote.operators.actors import clear_actors
-from envpromote.operators.drift import preservation
+from envpromote.operators.drift import digests, id_changes, preservation
 from envpromote.plans.workspace import Workspace
 
 
@@ -27,10 +32,17 @@ def prove_preservation(
 ) -> DataFrame:
     """Save the target, and compare the copy with what a load under each `policy` would leave."""
     incoming, current = workspace.read_pair(source, target)
-    saved = workspace.back_up_tables(current, current.tables).read().rows
+    saved = workspace.back_up_tables(current, current.tables).read()
+
+    def hashed(state: Environment) -> dict[str, DataFrame]:
+        found = materialize(stack(state.rows, digests)) if state.tables else None
+        return {name: found.where(F.col("table_name") == name) for name in state.tables}
+
+    states = (partial(hashed, state) for state in (saved, current, incoming.only(saved.tables)))
+    before, kept, loaded = together(workspace.spark, *states)
 
     def proof(policy: str) -> DataFrame:
-        after = current.rows | incoming.only(saved).without(protections[policy]).rows
-        return labelled(preservation(saved, after), policy=policy)
+        after = kept | {name: loaded[name] for name in loaded if name not in protections[policy]}
+        return labelled(preservation(before, after, id_changes), policy=policy)
 
     return union_all(map(proof, protections))
