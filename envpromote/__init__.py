@@ -8,12 +8,15 @@ from envpromote.plans.replace import replace_content
 from envpromote.plans.schema import promote_schema
 from envpromote.plans.workspace import Workspace
 from envpromote.sources.fleet import Fleet
+from envpromote.sources.fleet_releases import ReleasedFleet, open_fleet
 
 __all__ = [
     "Fleet",
     "Location",
+    "ReleasedFleet",
     "Workspace",
     "build_session",
+    "open_fleet",
     "promote_full",
     "promote_schema",
     "replace_content",

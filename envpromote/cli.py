@@ -16,20 +16,24 @@ from envpromote import queries
 from envpromote.common.locations import Location
 from envpromote.common.session import build_session
 from envpromote.errors import PromotionError
-from envpromote.model import CONFIRMATION_WORD, ROW_TABLES
-from envpromote.plans import backups
+from envpromote.model import CONFIRMATION_WORD, ENV, ROW_TABLES
+from envpromote.operators.validation import CRITICAL
+from envpromote.plans import backups, repairs
 from envpromote.plans.audit import audit_promotion
-from envpromote.plans.fleet import promote_fleet, restore_fleet
+from envpromote.plans.catalogs import promote_catalog
+from envpromote.plans.fleet import gate_fleet_release, promote_fleet, restore_fleet
 from envpromote.plans.full import promote_full
 from envpromote.plans.replace import replace_content
 from envpromote.plans.run import Outcome
 from envpromote.plans.schema import promote_schema
+from envpromote.plans.scripts import load_script
+from envpromote.plans.sequences import Promotion, promote_in_sequence
 from envpromote.plans.workspace import Workspace
 from envpromote.queries.defaults import DEV, PROD, STAGING
 from envpromote.sources.archives import Archive
 from envpromote.sources.databases import Database
 from envpromote.sources.fleet import Fleet
-from envpromote.sources.fleet_releases import ReleasedFleet
+from envpromote.sources.fleet_releases import ReleasedFleet, open_fleet
 from envpromote.streaming import feeds
 from envpromote.streaming.jobs import read_inbox
 
@@ -56,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="[%(asctime)s] %(message)s")
     logging.getLogger("envpromote").setLevel(logging.WARNING if options.quiet else logging.INFO)
     try:
-        fleet = Fleet(build_session(options.master), options.data, options.tables)
+        fleet = open_fleet(build_session(options.master), options.data, options.tables)
         return options.command(fleet, options)
     except PromotionError as error:
         print(f"error: {error}", file=sys.stderr)
@@ -95,6 +99,17 @@ def _parser() -> ArgumentParser:
     replace.add_argument("--confirm", help=f"has to be {CONFIRMATION_WORD}")
     all_sites = add("fleet", _fleet, writing)
     all_sites.add_argument("--restore", metavar="BACKUP", help="roll back to this backup instead")
+    all_sites.add_argument("--gate", action="store_true", help="refuse or restore unfit targets")
+    catalog = add("catalog", _catalog, writing)
+    catalog.add_argument("source", nargs="?")
+    catalog.add_argument("target", nargs="?")
+    sequence = add("sequence", _sequence, writing)
+    step = {"nargs": 3, "metavar": ("MODE", "SOURCE", "TARGET"), "required": True}
+    sequence.add_argument("--step", action="append", help="one promotion; give several", **step)
+    sequence.add_argument("--confirm", help=f"{CONFIRMATION_WORD}, if a step replaces content")
+    add("repair", _repair, writing)
+    add("renumber", _renumber, on_one_site, "source", "target")
+    add("load", _load, on_one_site, "script")
     add("backup", _backup, on_one_site, "env")
     restore = add("restore", _restore, on_one_site, "env", "backup")
     restore.add_argument("--drop-extra", action="store_true", help="drop the tables made since")
@@ -106,23 +121,36 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--every", help="keep running, with a batch this often: '30 seconds'")
     query = add("query", _query, reading)
     query.add_argument("name", choices=sorted(queries.available()), metavar="name")
+    query.add_argument("--workspace", help="report on what has been published there")
     query.add_argument("--out", help="new folder for the whole result, instead of a preview")
     return parser
 
 
-def _workspace(fleet: Fleet, options: Namespace) -> Workspace:
+def _released(fleet: Fleet, options: Namespace) -> ReleasedFleet:
     root = Location(fleet.spark, options.workspace)
+    return ReleasedFleet(fleet.spark, options.data, root, fleet.row_tables)
+
+
+def _workspace(fleet: Fleet, options: Namespace) -> Workspace:
     if options.databases is None:
-        return Workspace.over(fleet.environment, root)
+        return Workspace.over_fleet(_released(fleet, options))
     settings = tomllib.loads(options.databases.read_text("utf-8"))
     databases = {env: Database(fleet.spark, **settings[env]) for env in settings}
-    return Workspace.over_databases(databases, root)
+    return Workspace.over_databases(databases, Location(fleet.spark, options.workspace))
 
 
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _keep(report: DataFrame, options: Namespace) -> int:
+    """Store a report whole, show its start, and say where it is."""
+    folder = (Location(report.sparkSession, options.workspace) / "reports").fresh("report")
+    _show(folder.write(report))
+    print(folder.path)
+    return 0
+
+
 def _conclude(outcome: Outcome) -> int:
     _show(outcome.report)
     print(json.dumps(outcome.status, indent=2))
@@ -150,12 +178,52 @@ def _replace(fleet: Fleet, options: Namespace) -> int:
 
 def _fleet(fleet: Fleet, options: Namespace) -> int:
     """Carry out the latest content promotion requested for every target."""
-    root = Location(fleet.spark, options.workspace)
-    released = ReleasedFleet(fleet.spark, options.data, root, fleet.row_tables)
+    released = _released(fleet, options)
     if options.restore:
         restore_fleet(released, Location(fleet.spark, options.restore))
-    else:
-        _show(promote_fleet(released))
+        return 0
+    return _conclude((gate_fleet_release if options.gate else promote_fleet)(released))
+
+
+def _catalog(fleet: Fleet, options: Namespace) -> int:
+    """Promote the whole structure to one target, or to all for which that is requested."""
+    report = promote_catalog(_released(fleet, options), options.source, options.target)
+    return _keep(report, options)
+
+
+def _sequence(fleet: Fleet, options: Namespace) -> int:
+    """Run several promotions, each on what the one before it published."""
+    steps = (Promotion(*step, options.confirm) for step in options.step)
+    report = promote_in_sequence(_released(fleet, options), steps)
+    report.orderBy("step", F.desc("moment")).show(2 * len(options.step), truncate=False)
+    failed = report.where((F.col("moment") == "after") & (F.col("severity") == CRITICAL))
+    return 0 if failed.isEmpty() else EXIT_FAILED
+
+
+def _repair(fleet: Fleet, options: Namespace) -> int:
+    """Apply the delete rules to the dangling references of all environments."""
+    repair = repairs.repair_references(_released(fleet, options))
+    _show(repair.report.groupBy("action").count())
+    print(repair.quarantine.path)
+    return 0
+
+
+def _renumber(fleet: Fleet, options: Namespace) -> int:
+    """Export the source's content under ids that are free in the target."""
+    workspace = _workspace(fleet, options)
+    done = repairs.renumber_colliding_ids(workspace, options.source, options.target)
+    _show(done.id_map.groupBy("table_name").count())
+    print(done.export.folder.path)
+    return 0
+
+
+def _load(fleet: Fleet, options: Namespace) -> int:
+    """Load a script of inserts into new content tables, and quarantine what fails."""
+    schemas = {name: rows.drop(ENV).schema for name, rows in fleet.tables().items()}
+    script = Location(fleet.spark, options.script)
+    load = load_script(_workspace(fleet, options), script, schemas, fleet.policies.narrow)
+    _show(load.counts)
+    print(load.quarantine.path)
     return 0
 
 
@@ -203,7 +271,9 @@ def _follow(fleet: Fleet, options: Namespace) -> int:
 
 def _query(fleet: Fleet, options: Namespace) -> int:
     """Run a report, or rehearse a job without changing anything."""
-    result = queries.available()[options.name](fleet.spark, options.data)
+    published = options.workspace and _released(fleet, options).release
+    query = queries.available()[options.name]
+    result = query(fleet.spark, options.workspace if published else options.data)
     if options.out:
         Location(fleet.spark, options.out).write(result)
     else:

@@ -29,16 +29,29 @@ class ColumnSpec:
 Structure = tuple[ColumnSpec, ...]
 
 
+@dataclass(frozen=True)
+class Amendment:
+    """A change that keeps the rows: `converted` columns get new values, `cleared` ones null."""
+
+    converted: tuple[str, ...] = ()
+    cleared: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True)
 class Table:
     """Rows with their structure.
 
     The two need not agree: shared storage holds the columns of all environments, and a catalog
     may declare columns of which no values are stored.
+
+    Two facts can spare a store from writing the rows. With an `amendment`, they are the rows that
+    the environment has already, but for its columns. `copy_at` is a folder that holds exactly them.
     """
 
     rows: DataFrame
     structure: Structure
+    amendment: Amendment | None = None
+    copy_at: str | None = None
 
     @classmethod
     def as_stored(cls, rows: DataFrame) -> "Table":
@@ -74,14 +87,32 @@ class Table:
 
     def with_rows(self, rows: DataFrame) -> "Table":
         """The same structure over other rows."""
-        return replace(self, rows=rows)
+        return Table(rows, self.structure)
+
+    def amended(self) -> "Table":
+        """The table, marked as holding the rows that its environment has already."""
+        return replace(self, amendment=self.amendment or Amendment())
+
+    def with_nulls(self, names: Collection[str]) -> "Table":
+        """The table with null in the named columns, whose types stay as they are."""
+        nulls = {name: F.lit(None).cast(self.rows.schema[name].dataType) for name in names}
+        amendment = self.amendment and replace(self.amendment, cleared=tuple(names))
+        return Table(self.rows.withColumns(nulls), self.structure, amendment)
+
+    def without_undeclared_values(self) -> "Table":
+        """The table with null in the stored columns that it does not declare, its key aside."""
+        return self.with_nulls(set(self.rows.columns) - {*self.declared_columns, *self.key})
+
+    def as_copied(self) -> "StoredTable | None":
+        """The table as stored at `copy_at`, if it has such a copy."""
+        return StoredTable(self.structure, self.copy_at, self.rows.schema) if self.copy_at else None
 
     def emptied(self) -> "Table":
         """The table without rows."""
         return self.with_rows(self.rows.where("false"))
 
     def extended(self, rows: DataFrame) -> "Table":
-        """The table with more rows."""
+        """The table with more rows, which have to be in its types."""
         return self.with_rows(self.rows.unionByName(rows, allowMissingColumns=True))
 
 
@@ -122,26 +153,33 @@ class Environment:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's rows were written. Without a location, only the structure is new."""
+    """Where a table's rows were written. Without a location, only the structure is new.
+
+    With an `amendment`, the rows stay, and the location holds only keys and converted values.
+    """
 
     structure: Structure
     location: str | None = None
     schema: StructType | None = None
+    amendment: Amendment | None = None
 
     def to_json(self) -> dict:
         """The form in which manifests and run records hold the table."""
         document = {"structure": [asdict(spec) for spec in self.structure]}
         if self.location is not None:
             document |= {"location": self.location, "schema": self.schema.jsonValue()}
+        if self.amendment is not None:
+            document["amendment"] = asdict(self.amendment)
         return document
 
     @classmethod
     def from_json(cls, document: Mapping) -> "StoredTable":
         """The reverse of `to_json`."""
         structure = tuple(ColumnSpec(**spec) for spec in document["structure"])
-        if "location" not in document:
-            return cls(structure)
-        return cls(structure, document["location"], StructType.fromJson(document["schema"]))
+        schema = StructType.fromJson(document["schema"]) if "schema" in document else None
+        columns = {kind: tuple(names) for kind, names in document.get("amendment", {}).items()}
+        amendment = Amendment(**columns) if columns else None
+        return cls(structure, document.get("location"), schema, amendment)
 
 
 class Store(Protocol):
@@ -154,9 +192,15 @@ class Store(Protocol):
         """Write a table where readers of the environment do not see it yet."""
 
     def publish(
-        self, env: str, staged: Mapping[str, StoredTable], dropped: Collection[str], after: int
+        self,
+        env: str,
+        staged: Mapping[str, StoredTable],
+        dropped: Collection[str],
+        after: int,
+        structure_from: str | None = None,
     ) -> None:
         """Show the staged tables and hide the dropped ones at once, on top of release `after`.
 
-        Repeating a call that went through changes nothing.
+        A store whose catalog lists more tables than `read` gives also takes over those of the
+        environment `structure_from`. Repeating a call that went through changes nothing.
         """

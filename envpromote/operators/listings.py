@@ -14,13 +14,17 @@ from envpromote.operators.import_logs import table_results
 
 # An entry reads `3706; 0 19199 TABLE DATA public articles owner`; fields count from 1.
 DATA_ENTRY = "TABLE DATA"
+SEQUENCE_ENTRY = "SEQUENCE SET"
+KIND_FIELD = 4
 SCHEMA_FIELD = 6
 TABLE_FIELD = 7
 
+_FIELD = r"[^ \t]+"
+
 
 def _listed_tables(listings: DataFrame) -> DataFrame:
     """One row per `run_id` and `table_name`; `in_public` if some line puts it in that schema."""
-    fields = F.regexp_extract_all("line", F.lit(r"[^ \t]+"), 0)
+    fields = F.regexp_extract_all("line", F.lit(_FIELD), 0)
     return (
         listings.where(F.col("line").contains(DATA_ENTRY))
         .select("run_id", fields.alias("fields"))
@@ -30,9 +34,9 @@ def _listed_tables(listings: DataFrame) -> DataFrame:
     )
 
 
-def _in_target(listings: DataFrame, runs: DataFrame, catalog: DataFrame) -> DataFrame:
+def _in_target(listings: DataFrame, runs: DataFrame, catalog: DataFrame, *more: str) -> DataFrame:
     """The listed tables of `runs`, with the run's `target_env` and whether each `exists` there."""
-    targets = runs.select("run_id", "target_env")
+    targets = runs.select("run_id", "target_env", *more)
     listed = join_hot_keys(_listed_tables(listings), targets, ["run_id"], ["table_name"], "inner")
     existing = public_tables(catalog).select(
         F.col(ENV).alias("target_env"), "table_name", F.lit(True).alias("exists")
@@ -81,26 +85,65 @@ def target_check(
     )
 
 
+def _lost_lines(lines: DataFrame) -> DataFrame:
+    """Per `run_id`, the `lost_lines`: numbers from 1 to its highest that have no text."""
+    numbers = lines.groupBy("run_id", "line_no").agg((F.count("line") > 0).alias("has_text"))
+    present = F.count_if(F.col("has_text") & (F.col("line_no") > 0))
+    lost = F.greatest(F.max("line_no"), F.lit(0)) - present
+    return numbers.groupBy("run_id").agg(lost.alias("lost_lines"))
+
+
+def sequence_check(listings: DataFrame) -> DataFrame:
+    """Per exported table, whether the export fails to set the sequence that counts up its ids.
+
+    Clearing a table restarts its ids, so without that entry the next insert collides. Where the
+    listing has `lost_lines`, a missing entry may only have been lost.
+    """
+    fields = F.col("fields")
+    kind = F.array_join(F.slice(fields, KIND_FIELD, 2), " ")
+    name = F.array_join(F.slice(fields, TABLE_FIELD, F.size(fields) - TABLE_FIELD), " ")
+    entries = (
+        listings.select("run_id", F.regexp_extract_all("line", F.lit(_FIELD), 0).alias("fields"))
+        .where((F.array_size(fields) > TABLE_FIELD) & ~F.get(fields, 0).startswith(";"))
+        .where(kind.isin(DATA_ENTRY, SEQUENCE_ENTRY))
+    )
+    is_data = kind == DATA_ENTRY
+    sequence = F.when(is_data, F.concat(name, F.lit("_id_seq"))).otherwise(name).alias("sequence")
+    tables = (
+        entries.groupBy("run_id", F.get(fields, SCHEMA_FIELD - 1).alias("table_schema"), sequence)
+        .agg(
+            F.max(F.when(is_data, name)).alias("table_name"),
+            F.bool_and(is_data).alias("sequence_missing"),
+        )
+        .where(F.col("table_name").isNotNull())
+        .drop("sequence")
+    )
+    return join_hot_keys(tables, _lost_lines(listings), ["run_id"], ["table_name"], "inner")
+
+
 def emptied_tables(
     listings: DataFrame, log: DataFrame, runs: DataFrame, catalog: DataFrame
 ) -> DataFrame:
-    """The tables that an import cleared and, according to its log, did not refill.
+    """The tables that an import cleared and whose refilling its log does not show.
 
-    The `reason` is `load_failed` or `never_loaded`. A load that met only duplicate keys found rows
-    in the table, so that table is not empty. Runs without a log give no rows.
+    The `reason` is `load_failed`, `never_loaded`, or `log_incomplete` if the table's line may just
+    be missing: the log has gaps, or the import ended well. A load that met only duplicate keys
+    found rows in the table, so that table is not empty. Runs without a log give no rows.
     """
     imports = runs.dropna(subset=["import_exit"])
-    logged = imports.join(log.select("run_id").distinct(), "run_id", "left_semi")
+    logged = imports.join(_lost_lines(log), "run_id")
     loads = (
         table_results(log)
         .groupBy("run_id", F.col("table_name").alias("qualified_name"))
         .agg(F.bool_or(F.col("status") != "failed").alias("has_rows"))
     )
-    reason = F.when(F.col("has_rows").isNull(), "never_loaded").otherwise("load_failed")
+    incomplete = (F.col("lost_lines") > 0) | (F.col("import_exit") == 0)
+    reason = F.when(F.col("has_rows").isNotNull(), "load_failed").when(incomplete, "log_incomplete")
     return (
-        _in_target(listings, logged, catalog)
+        _in_target(listings, logged, catalog, "lost_lines", "import_exit")
         .withColumn("qualified_name", F.concat(F.lit(f"{PUBLIC_SCHEMA}."), "table_name"))
         .join(loads, ["run_id", "qualified_name"], "left")
         .where(F.col("exists") & ~holds(F.col("has_rows")))
-        .select("run_id", "target_env", "table_name", reason.alias("reason"))
+        .withColumn("reason", reason.otherwise("never_loaded"))
+        .select("run_id", "target_env", "table_name", "reason")
     )

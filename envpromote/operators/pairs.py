@@ -9,6 +9,7 @@ from envpromote.common.scratch import materialize_if_large
 from envpromote.common.skew import join_hot_keys, scatter_before_broadcast
 from envpromote.model import ENV
 from envpromote.operators.catalog import environments, is_listed, public_tables
+from envpromote.operators.run_history import latest_runs
 from envpromote.policies import Policies
 
 PAIR = ("source_env", "target_env")
@@ -24,7 +25,7 @@ def between_known_environments(pairs: DataFrame, catalog: DataFrame) -> DataFram
     known = materialize_if_large(pairs.where(F.col("source_env") != F.col("target_env")))
     for side in PAIR:
         known = join_hot_keys(known, names.withColumnRenamed(ENV, side), [side], PAIR, "left_semi")
-    return known.select(pairs.columns)
+    return materialize_if_large(known.select(pairs.columns))
 
 
 def promotion_pairs(runs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -32,6 +33,14 @@ def promotion_pairs(runs: DataFrame, catalog: DataFrame) -> DataFrame:
     return between_known_environments(runs.select(*PAIR).distinct(), catalog)
 
 
+def latest_requests(runs: DataFrame, catalog: DataFrame, modes: Sequence[str]) -> DataFrame:
+    """Per `target_env`, the last run of one of the modes between two known environments."""
+    details = ("run_mode", "confirmation")
+    asked = latest_runs(runs.where(F.col("run_mode").isin(*modes)), PAIR, *details)
+    valid = between_known_environments(asked, catalog)
+    return latest_runs(valid, ["target_env"], "source_env", *details).drop("started_at")
+
+
 def side_by_side(facts: DataFrame, pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Match the facts of each pair's two environments on `keys`.
 

@@ -72,19 +72,33 @@ def row_change(source: Table, target: Table) -> RowChange:
 
 
 def change_to_fit(incoming: Table, target: Table) -> RowChange:
-    """What incoming rows need so that the target loses neither a column nor a converted type."""
-    rows, stored = incoming.rows, {column.name: column.dataType for column in target.rows.schema}
-    typed = {name for name in rows.columns if stored.get(name, StringType()) != StringType()}
+    """What incoming rows need to have their declared types and all columns of the target.
+
+    A key is never converted, since a row could lose its identity by that.
+    """
+    rows, values = incoming.rows, set(incoming.declared_columns) - set(incoming.key)
     return RowChange(
-        add={name: data_type for name, data_type in stored.items() if name not in rows.columns},
+        add={own.name: own.dataType for own in target.rows.schema if own.name not in rows.columns},
         convert={
             spec.name: spec.data_type
             for spec in incoming.structure
-            if spec.name in typed and is_converted(rows, spec.name, spec.data_type)
+            if spec.name in values and is_converted(rows, spec.name, spec.data_type)
         },
     )
 
 
+def change_to_stored_types(rows: DataFrame, stored: DataFrame) -> RowChange:
+    """The conversions that text columns need before the rows can join the `stored` ones."""
+    wanted = {f.name: f.dataType.typeName() for f in stored.schema if f.name in rows.columns}
+    return RowChange(convert={n: to for n, to in wanted.items() if is_converted(rows, n, to)})
+
+
+def in_types_of(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows with the columns that `stored` has too cast to its types."""
+    shared = (own for own in stored.schema if own.name in rows.columns)
+    return rows.withColumns({f.name: named(f.name).cast(f.dataType.simpleString()) for f in shared})
+
+
 def is_converted(rows: DataFrame, name: str, new_type: str) -> bool:
     """True if retyping the column to `new_type` changes its values."""
     return new_type in CONVERSIONS and isinstance(rows.schema[name].dataType, StringType)

@@ -1,17 +1,11 @@
 """Checks before a promotion, and counts and gates after it."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from envpromote.common.frames import (
-    Tables,
-    cells,
-    one_row_per_label,
-    pick,
-    row_id,
-    stack,
-    union_all,
-)
+from envpromote.common.frames import Tables, cells, one_row_per_label, pick, stack, union_all
 from envpromote.functions.columns import any_of, holds, sum_if
 from envpromote.functions.times import file_stamp
 from envpromote.model import (
@@ -19,6 +13,7 @@ from envpromote.model import (
     ARTICLES,
     ENV,
     FILES,
+    ID,
     NATURAL_KEYS,
     SETTINGS,
     TRANSLATIONS,
@@ -45,6 +40,13 @@ def table_severity(row_count: Column) -> Column:
     return F.coalesce(*levels, F.lit(OK))
 
 
+def environment_severity() -> Column:
+    """The severity of an environment with the row's `user_count` and `settings_count`."""
+    counts = {USERS: "user_count", SETTINGS: "settings_count"}
+    levels = (F.when(F.col(counts[name]) == 0, level) for name, level in SEVERITY_IF_EMPTY.items())
+    return F.coalesce(*levels, F.lit(OK))
+
+
 def table_sizes(tables: Tables) -> DataFrame:
     """The `row_count` of each `env` and `table_name` that has rows."""
     envs = stack(tables, lambda rows: rows.select(ENV))
@@ -56,15 +58,17 @@ def _rows_of(table: str) -> Column:
 
 
 def unsound_ids(tables: Tables) -> DataFrame:
-    """The tables in which an id is null or repeated, with the number of such `rows`."""
-    return (
-        stack(tables, lambda rows: rows.select(row_id()))
-        .groupBy("table_name", "row_id")
-        .count()
-        .where(F.col("row_id").isNull() | (F.col("count") > 1))
-        .groupBy("table_name")
-        .agg(F.sum("count").alias("rows"))
-    )
+    """The tables in which an id is null or repeated, with the number of such `rows`.
+
+    The tables hold `id` and whatever it is unique within. Those of one type share a shuffle.
+    """
+    by_type = defaultdict(dict)
+    for name, ids in tables.items():
+        by_type[ids.schema[ID].dataType][name] = ids
+    stacks = (stack(alike, lambda ids: ids) for alike in by_type.values())
+    unsound = F.col(ID).isNull() | (F.col("count") > 1)
+    found = union_all(ids.groupBy(ids.columns).count().where(unsound).drop(ID) for ids in stacks)
+    return found.groupBy("table_name").agg(F.sum("count").alias("rows"))
 
 
 def row_counts(tables: Tables, catalog: DataFrame) -> DataFrame:
@@ -95,8 +99,7 @@ def severity_gate(tables: Tables, catalog: DataFrame, runs: DataFrame) -> DataFr
         .agg(*(_rows_of(name).alias(count) for name, count in counted.items()))
     )
     backups = latest_runs(runs.where(has_usable_backup()), ["target_env"])
-    levels = (F.when(F.col(counted[name]) == 0, level) for name, level in SEVERITY_IF_EMPTY.items())
-    severity = F.coalesce(*levels, F.lit(OK))
+    severity = environment_severity()
     return (
         listed.join(sizes, ENV, "left")
         .withColumns({count: F.when(F.col(name), F.col(count)) for name, count in counted.items()})

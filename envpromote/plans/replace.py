@@ -1,13 +1,15 @@
 """Content replacement: everything but a narrow set of system tables becomes the source's."""
 
+import logging
 from collections.abc import Collection
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envpromote.common.frames import Tables, labelled, literal_rows, stack, union_all
+from envpromote.common.frames import Tables, labelled, literal_rows, union_all
 from envpromote.common.parallel import together
-from envpromote.environment import Environment
+from envpromote.environment import Table
 from envpromote.errors import RefusedError
 from envpromote.model import CONFIRMATION_WORD, FILES, REPLACE_MODE, TRANSLATIONS
 from envpromote.operators.assets import working_references
@@ -15,6 +17,14 @@ from envpromote.plans.run import Draft, Outcome, Run, closing_status
 from envpromote.plans.workspace import Workspace
 from envpromote.policies import Policies
 
+log = logging.getLogger(__name__)
+
+
+def require_confirmation(word: str | None) -> None:
+    """Refuse to replace content without the exact confirmation word."""
+    if word != CONFIRMATION_WORD:
+        raise RefusedError(f"replacing content needs the confirmation word {CONFIRMATION_WORD}")
+
 
 def replace_content(
     workspace: Workspace,
@@ -32,8 +42,7 @@ def replace_content(
     before and after, and for the translations the number of images that name a file.
     """
     run = Run(workspace, REPLACE_MODE, source, target, run_id)
-    if confirmation != CONFIRMATION_WORD:
-        raise RefusedError(f"replacing content needs the confirmation word {CONFIRMATION_WORD}")
+    require_confirmation(confirmation)
     if finished := run.outcome():
         return finished
     wanted, current = run.begin()
@@ -43,18 +52,23 @@ def replace_content(
         if current.only(policies.narrow).tables:
             run.archive("protected_export", lambda: workspace.export_protected(current, policies))
 
-    def export_content() -> Environment:
-        return run.archive("export", lambda: workspace.export_content(wanted, policies)).read()
+    def export_content() -> dict[str, Table]:
+        if not wanted.without(policies.narrow).tables:
+            log.warning("%s has no content tables; those of %s are only dropped", source, target)
+            return {}
+        export = run.archive("export", lambda: workspace.export_content(wanted, policies))
+        tables = export.read().tables
+        return {name: replace(tables[name], copy_at=export.folder_of(name).path) for name in tables}
 
     _, exported = together(workspace.spark, export_protected, export_content)
-    drafts = {name: Draft(table, rewritten=True) for name, table in exported.tables.items()}
+    drafts = {name: Draft(table, rewritten=True) for name, table in exported.items()}
     records = run.stage(current, drafts, drafts.get)
-    actions = _actions(backup.contents, exported.tables, policies)
+    actions = _actions(backup.contents, exported, policies)
     published = run.publish(records, [name for name in actions if actions[name] == "dropped"])
 
     rows_before = {name: entry["row_count"] for name, entry in backup.contents.items()}
     tables = [(name, action, rows_before.get(name, 0)) for name, action in actions.items()]
-    report = run.keep_report(_report(tables, published.rows))
+    report = run.keep_report(_report(workspace.spark, tables, published.rows))
     counts = report.collect()
     status = closing_status({row.table_name: row.rows_after for row in counts}, backup)
     status["working_refs"] = sum(row.working_refs or 0 for row in counts)
@@ -69,21 +83,21 @@ def _actions(
     return actions | {name: "replaced" if name in existing else "created" for name in incoming}
 
 
-def _report(tables: list[tuple], published: Tables) -> DataFrame:
-    one_row = F.lit(1).alias("rows"), F.lit(0).alias("working")
-    counts = [stack(published, lambda rows: rows.select(*one_row))]
+def _report(spark: SparkSession, tables: list[tuple], published: Tables) -> DataFrame:
+    counts = [literal_rows(spark, [], "table_name string, n bigint, working bigint")]
+    counts += [labelled(rows.select(), table_name=name, n=1) for name, rows in published.items()]
     if TRANSLATIONS in published and FILES in published:
         references = working_references(published[TRANSLATIONS], published[FILES])
         counts.append(labelled(references, table_name=TRANSLATIONS))
     totals = (
         union_all(counts)
         .groupBy("table_name")
-        .agg(F.sum("rows").alias("rows_after"), F.sum("working").alias("working_refs"))
+        .agg(F.sum("n").alias("rows_after"), F.sum("working").alias("working_refs"))
     )
     schema = "table_name string, action string, rows_before bigint"
     has_images = F.col("table_name") == TRANSLATIONS
     return (
-        literal_rows(totals.sparkSession, tables, schema)
+        literal_rows(spark, tables, schema)
         .join(totals, "table_name", "left")
         .fillna(0)
         .withColumn("working_refs", F.when(has_images, F.col("working_refs")))

@@ -6,18 +6,17 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from envpromote.common.frames import labelled, literal_rows, measure_during, union_all
+from envpromote.common.frames import labelled, literal_rows, union_all
 from envpromote.common.locations import Location
-from envpromote.common.parallel import together
-from envpromote.environment import Environment, Table
+from envpromote.common.parallel import for_each, together
+from envpromote.common.scratch import materialize
+from envpromote.environment import Amendment, Environment, Table
 from envpromote.errors import RefusedError
 from envpromote.model import ID, NATURAL_KEYS
 from envpromote.operators import actors, loading, selection, structure
 from envpromote.plans.workspace import Workspace, require_sound_ids
 from envpromote.sources.archives import Archive
-from envpromote.sources.scripts import read_script
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +35,14 @@ def _table_of(environment: Environment, name: str) -> Table:
     return environment.tables[name]
 
 
+def _fitted(workspace: Workspace, label: str, rows: DataFrame, target: Table) -> DataFrame:
+    """Incoming rows in the types that the target stores; values that do not fit are quarantined."""
+    change = structure.change_to_stored_types(rows, target.rows)
+    if change.convert:
+        workspace.set_aside(label, structure.rejected_values(target.with_rows(rows), change))
+    return structure.in_types_of(structure.apply_change(rows, change), target.rows)
+
+
 def refresh_tables(
     workspace: Workspace, source: str, target: str, protected: Collection[str]
 ) -> Environment:
@@ -82,9 +89,13 @@ def append_tables(
             (F.col("rows_before") + appended).alias("rows_after"),
         ),
     )
+
+    def extended(name: str) -> Table:
+        rows = _fitted(workspace, f"{target}_{name}", incoming.rows[name], existing[name])
+        return existing[name].extended(rows)
+
     loaded = [row.table_name for row in report.where(loads).collect()]
-    tables = {name: existing[name].extended(incoming.rows[name]) for name in loaded}
-    return Transfer(workspace.publish(current, tables), report)
+    return Transfer(workspace.publish(current, for_each(workspace.spark, loaded, extended)), report)
 
 
 def insert_rows(workspace: Workspace, source: str, target: str, name: str) -> Transfer:
@@ -113,7 +124,8 @@ def insert_rows(workspace: Workspace, source: str, target: str, name: str) -> Tr
         lambda: workspace.keep_report(f"{label}_counts", totals).first(),
     )
     log.info("%s: %d incoming, %d inserted, %d skipped", name, *counts)
-    tables = {name: old.extended(inserted)} if counts.inserted else {}
+    extended = old.extended(_fitted(workspace, label, inserted, old))
+    tables = {name: extended} if counts.inserted else {}
     return Transfer(workspace.publish(current, tables), verdicts, quarantine)
 
 
@@ -128,15 +140,16 @@ def merge_records(
     """Upsert the source's `chosen` rows of one table, without their user references.
 
     The columns in `keep` hold on to the target's values. The table is backed up first. The report
-    has the `id` and the `merge_action` of every resulting row.
+    has every resulting row with its `merge_action`.
     """
     incoming, current = workspace.read_pair(source, target)
     new, old = _table_of(incoming, name).rows, _table_of(current, name)
     require_sound_ids(incoming.only([name]), current.only([name]))
     workspace.back_up_tables(current, [name])
-    merged = loading.merge_rows(old.rows, actors.clear_actors(new.where(chosen)), keep)
+    arriving = _fitted(workspace, f"{target}_{name}", actors.clear_actors(new.where(chosen)), old)
+    merged = materialize(loading.merge_rows(old.rows, arriving, keep))
     published = workspace.publish(current, {name: old.with_rows(merged.drop(loading.MERGE_ACTION))})
-    return Transfer(published, merged.select(ID, loading.MERGE_ACTION))
+    return Transfer(published, merged)
 
 
 def export_records(workspace: Workspace, source: str, chosen: Column) -> Archive:
@@ -152,7 +165,7 @@ def clear_user_references(
     """Null the actor columns of all tables outside `exempt` that have them."""
     current = workspace.store.read(env)
     cleared = {
-        name: table.with_rows(actors.clear_actors(table.rows, strict))
+        name: table.amended().with_nulls(actors.actor_columns(table.rows, strict))
         for name, table in current.without(exempt).tables.items()
         if actors.actor_columns(table.rows, strict)
     }
@@ -164,7 +177,7 @@ def reshape_table(
 ) -> Transfer:
     """Add, convert and, only if allowed, drop columns of one table.
 
-    Values that a conversion rejects are quarantined. The report has each row's `id` and the number
+    Values that a conversion rejects are quarantined. The report has each new row with the number
     of its values that were `rejected`.
     """
     current = workspace.store.read(env)
@@ -176,24 +189,8 @@ def reshape_table(
     reshaped = Table(
         structure.apply_change(table.rows, change, allow_drop),
         structure.changed_structure(table.structure, change, allow_drop),
+        Amendment(converted=tuple(change.convert)),
     )
-    report = table.rows.select(ID, structure.rejected_count(change).alias("rejected"))
+    counted = table.rows.withColumn("rejected", structure.rejected_count(change))
+    report = structure.apply_change(counted, change, allow_drop)
     return Transfer(workspace.publish(current, {name: reshaped}), report, quarantine)
-
-
-def load_script(
-    workspace: Workspace, script: Location, name: str, schema: StructType
-) -> tuple[DataFrame, Location]:
-    """Load a script's inserts into a new table; return its rows and the quarantine of the rest.
-
-    The script is read a second time only if there is something to quarantine.
-    """
-
-    def write_rows(statements: DataFrame) -> DataFrame:
-        rows = statements.where(F.col("row").isNotNull()).select("row.*")
-        return (workspace.root / "loaded").fresh(name).write(rows)
-
-    statements = read_script(script, name, schema)
-    loaded, problems = measure_during(write_rows, statements, F.count("problem"))
-    unread = statements.drop("row").where(F.lit(problems > 0) & F.col("problem").isNotNull())
-    return loaded, workspace.set_aside(f"{name}_script", unread)

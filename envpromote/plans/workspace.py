@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from envpromote.common.frames import Tables
 from envpromote.common.locations import Location
 from envpromote.common.parallel import for_each
 from envpromote.environment import Environment, Store, Table
@@ -14,6 +15,7 @@ from envpromote.operators.validation import unsound_ids
 from envpromote.policies import Policies
 from envpromote.sources.archives import Archive
 from envpromote.sources.databases import Database, DatabaseStore
+from envpromote.sources.fleet_releases import FleetStore, ReleasedFleet
 from envpromote.sources.releases import ReleaseStore
 
 FULL_BACKUP = "full_backup"
@@ -38,9 +40,12 @@ def require_sound_ids(*environments: Environment) -> None:
         for name, table in environment.tables.items()
         if table.key
     }
-    if not tables:
-        return
-    if unsound := sorted(unsound_ids(tables).collect()):
+    require_unique(tables)
+
+
+def require_unique(ids: Tables) -> None:
+    """Refuse tables of ids in which an id is null or a row is repeated."""
+    if ids and (unsound := sorted(unsound_ids(ids).collect())):
         found = ", ".join(f"{rows} in {name}" for name, rows in unsound)
         raise RefusedError(f"rows with a missing or repeated id: {found}")
 
@@ -57,6 +62,11 @@ class Workspace:
         """A workspace that reads environments from `origin` and publishes changes under `root`."""
         return cls(root, ReleaseStore(root / "environments", origin))
 
+    @classmethod
+    def over_fleet(cls, fleet: ReleasedFleet) -> "Workspace":
+        """A workspace whose jobs publish releases of the fleet, catalog included."""
+        return cls(fleet.root, FleetStore(fleet))
+
     @classmethod
     def over_databases(cls, databases: Mapping[str, Database], root: Location) -> "Workspace":
         """A workspace whose environments are live databases, which its jobs change in place."""

@@ -1,5 +1,7 @@
 """Every job and report as a function of a session and the folder that holds a fleet's tables.
 
+A workspace serves as such a folder too, and stands for what has been published in it.
+
 The folder is only read. A query that writes does so in a new folder below `spark.checkpoint.dir`,
 which makes it a rehearsal: to change an environment for good, run the job from `envpromote.plans`
 or the command line with a workspace of your own.
@@ -15,19 +17,23 @@ from pyspark.sql import DataFrame
 
 TOPICS = ("promotions", "transfers", "catalog", "schemas", "content", "checks", "runs", "streams")
 
-# Queries with file sizes, hashes or estimates in their result. Their SQL gives what can be stated:
-# the other columns, or the true values that an estimate has to come close to.
+# Queries with file names, sizes, hashes or estimates in their result. Their SQL gives what can be
+# stated: the other columns, or the true values that an estimate has to come close to.
 PARTLY_STATED = frozenset(
     {
         "approx_drift_estimate",
         "backup_environment",
         "export_content",
+        "gate_fleet_release",
         "import_time_model",
         "import_time_percentiles",
         "table_fingerprints",
     }
 )
 
+# Queries whose steps build on one another; the tests replay them in plain Python.
+UNSTATED = frozenset({"release_sequence"})
+
 
 def available() -> dict[str, Callable[..., DataFrame]]:
     """All queries by name."""

@@ -1,59 +1,69 @@
 """What the catalogs and contents listings say a promotion would touch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from envpromote.common.scratch import materialize, scratch
 from envpromote.operators import catalog, dependencies, listings, pairs
-from envpromote.sources.fleet import Fleet
+from envpromote.sources.fleet_releases import open_fleet
 
 
 def content_table_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the tables of every environment that each policy leaves open to a promotion."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return catalog.content_table_lists(fleet.catalog, fleet.policies)
 
 
 def archive_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read from each export's listing the tables to import, in the order they are cleared."""
-    return listings.tables_to_import(Fleet(spark, data_dir).listings)
+    return listings.tables_to_import(open_fleet(spark, data_dir).listings)
 
 
 def archive_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tables of each export that its target lacks or would clear by mistake."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return listings.target_check(fleet.listings, fleet.runs, fleet.catalog, fleet.policies.wide)
 
 
 def actor_column_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the content tables of every environment that record who created or updated a row."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return catalog.actor_column_tables(fleet.catalog, fleet.policies.scrub)
 
 
 def policy_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the protection lists disagree, and which system tables none of them holds."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return catalog.policy_coverage(fleet.catalog, fleet.policies)
 
 
 def promotion_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every pair what a full promotion and a replacement would do to each table."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     requested = pairs.promotion_pairs(fleet.runs, fleet.catalog)
     return pairs.promotion_plan(fleet.catalog, requested, fleet.policies)
 
 
 def lost_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the foreign keys of protected tables that a replacement would remove for good."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return catalog.lost_relations(fleet.catalog, fleet.policies.narrow)
 
 
 def table_load_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the tables of every environment so that parents load first, and find the cycles."""
-    return dependencies.load_order(Fleet(spark, data_dir).catalog)
+    return dependencies.load_order(open_fleet(spark, data_dir).catalog)
 
 
 def cascade_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far clearing each content table with CASCADE would spread."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return dependencies.cascade_reach(fleet.catalog, fleet.policies.wide)
+
+
+def id_sequence_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the exported tables whose id sequence is not set, and store the list of them."""
+    checked = materialize(listings.sequence_check(open_fleet(spark, data_dir).listings))
+    missing = checked.where("sequence_missing").withColumn("perhaps_lost", F.col("lost_lines") > 0)
+    scratch(spark, "missing_sequences").write(missing.drop("sequence_missing"))
+    return checked

@@ -18,36 +18,36 @@ from envpromote.model import (
 from envpromote.operators import assets, hierarchy, integrity, summaries, validation
 from envpromote.plans import trials
 from envpromote.queries.defaults import DEV, PROD, stored_rehearsal
-from envpromote.sources.fleet import Fleet
+from envpromote.sources.fleet_releases import open_fleet
 
 
 def preflight_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every environment has its system tables and users, and that its keys are sound."""
-    fleet = Fleet(spark, data_dir, (ARTICLES, TRANSLATIONS, USERS))
+    fleet = open_fleet(spark, data_dir, (ARTICLES, TRANSLATIONS, USERS))
     return validation.preflight_checks(fleet.tables(), fleet.catalog, fleet.policies)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of every table of every environment, and tell empty from missing."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return validation.row_counts(fleet.tables(), fleet.catalog)
 
 
 def severity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fail the environments without users, warn of those without settings, and name a backup."""
-    fleet = Fleet(spark, data_dir, (USERS, SETTINGS))
+    fleet = open_fleet(spark, data_dir, (USERS, SETTINGS))
     return validation.severity_gate(fleet.tables(), fleet.catalog, fleet.runs)
 
 
 def working_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the translations whose image names a file, tolerantly and as a strict cast would."""
-    tables = Fleet(spark, data_dir, (TRANSLATIONS, FILES)).tables()
+    tables = open_fleet(spark, data_dir, (TRANSLATIONS, FILES)).tables()
     return assets.working_references(tables[TRANSLATIONS], tables[FILES], [ENV])
 
 
 def reference_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the images of each environment and language into null, malformed, dangling, working."""
-    tables = Fleet(spark, data_dir, (TRANSLATIONS, FILES)).tables()
+    tables = open_fleet(spark, data_dir, (TRANSLATIONS, FILES)).tables()
     return assets.reference_report(tables[TRANSLATIONS], tables[FILES], [ENV], ["languages_code"])
 
 
@@ -64,7 +64,7 @@ def orphans_after_promotion(
     spark: SparkSession, data_dir: str, source: str = DEV, target: str = PROD
 ) -> DataFrame:
     """List each value that would point at no row after a full promotion or a replacement."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     new = pick(fleet.rows_of(source), (ARTICLES, TRANSLATIONS, BLOCKS, FILES))
     old = fleet.rows_of(target)
     states = {
@@ -76,15 +76,15 @@ def orphans_after_promotion(
 
 def status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the users, settings, files, working images and backup of every promoted environment."""
-    fleet = Fleet(spark, data_dir, (TRANSLATIONS, *SYSTEM_TABLES))
+    fleet = open_fleet(spark, data_dir, (TRANSLATIONS, *SYSTEM_TABLES))
     return validation.status_report(fleet.tables(), fleet.runs)
 
 
 def table_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint every table of every environment, and find the ones that are exact copies."""
-    return summaries.fingerprints(Fleet(spark, data_dir).tables())
+    return summaries.fingerprints(open_fleet(spark, data_dir).tables())
 
 
 def hierarchy_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each article's chain of parents ends at a top article, not in a gap or a loop."""
-    return hierarchy.chain_ends(Fleet(spark, data_dir).table(ARTICLES), "parent_id", [ENV])
+    return hierarchy.chain_ends(open_fleet(spark, data_dir).table(ARTICLES), "parent_id", [ENV])

@@ -20,7 +20,7 @@ from envpromote.model import (
 from envpromote.operators import actors, assets, drift, integrity, summaries
 from envpromote.operators.pairs import promotion_pairs
 from envpromote.queries.defaults import DEV, PROD
-from envpromote.sources.fleet import Fleet
+from envpromote.sources.fleet_releases import open_fleet
 
 # The tables that both sides edit, and the content tables that use files.
 SHARED_TABLES = (ARTICLES, TRANSLATIONS, FILES)
@@ -31,13 +31,13 @@ def content_drift(
     spark: SparkSession, data_dir: str, source: str = DEV, target: str = PROD
 ) -> DataFrame:
     """List the rows that a promotion would add, remove or change, with the columns that differ."""
-    fleet = Fleet(spark, data_dir, SHARED_TABLES)
+    fleet = open_fleet(spark, data_dir, SHARED_TABLES)
     return drift.content_drift(fleet.rows_of(source), fleet.rows_of(target), LOCAL_COLUMNS)
 
 
 def approx_drift_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate from one stored sketch per environment and table how far each pair has drifted."""
-    fleet = Fleet(spark, data_dir, SHARED_TABLES)
+    fleet = open_fleet(spark, data_dir, SHARED_TABLES)
     sketches = summaries.row_sketches(fleet.tables(), LOCAL_COLUMNS)
     stored = scratch(spark, "row_sketches").write(sketches)
     pairs = promotion_pairs(fleet.runs, fleet.catalog)
@@ -49,14 +49,14 @@ def overwritten_edits(
 ) -> DataFrame:
     """Name the editors whose work a promotion would delete or replace with older content."""
     edited = (ARTICLES, TRANSLATIONS)
-    fleet = Fleet(spark, data_dir, (*edited, USERS))
+    fleet = open_fleet(spark, data_dir, (*edited, USERS))
     new, old = fleet.rows_of(source), fleet.rows_of(target)
     return drift.overwritten_edits(pick(new, edited), pick(old, edited), old[USERS])
 
 
 def misattached_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the live comments that would lose their article, or end up under another one."""
-    fleet = Fleet(spark, data_dir, (ARTICLES, COMMENTS))
+    fleet = open_fleet(spark, data_dir, (ARTICLES, COMMENTS))
     dev, prod = fleet.rows_of(DEV), fleet.rows_of(PROD)
     found = integrity.misattached_comments(prod[COMMENTS], prod[ARTICLES], dev[ARTICLES])
     return found.withColumnsRenamed({"slug_before": "prod_slug", "slug_after": "dev_slug"})
@@ -66,7 +66,7 @@ def missing_assets(
     spark: SparkSession, data_dir: str, source: str = DEV, target: str = PROD
 ) -> DataFrame:
     """List for copying the files that the source's content needs and the target lacks."""
-    fleet = Fleet(spark, data_dir, (*ILLUSTRATED_TABLES, FILES))
+    fleet = open_fleet(spark, data_dir, (*ILLUSTRATED_TABLES, FILES))
     new, old = fleet.rows_of(source), fleet.rows_of(target)
     folder = scratch(spark, "missing_assets")
     missing = assets.missing_files(pick(new, ILLUSTRATED_TABLES), new[FILES], old[FILES])
@@ -80,7 +80,7 @@ def unused_assets(
     spark: SparkSession, data_dir: str, source: str = DEV, target: str = PROD
 ) -> DataFrame:
     """Find the target's files that nothing would use after a full promotion."""
-    fleet = Fleet(spark, data_dir, (*ILLUSTRATED_TABLES, FILES, USERS, SETTINGS))
+    fleet = open_fleet(spark, data_dir, (*ILLUSTRATED_TABLES, FILES, USERS, SETTINGS))
     new, old = fleet.rows_of(source), fleet.rows_of(target)
     after = pick(new, ILLUSTRATED_TABLES) | pick(old, (USERS, SETTINGS))
     return assets.unused_files(old[FILES], after, before=pick(old, ILLUSTRATED_TABLES))
@@ -90,7 +90,7 @@ def remap_user_references(
     spark: SparkSession, data_dir: str, source: str = DEV, target: str = PROD
 ) -> DataFrame:
     """Point the source's articles at the same people in the target instead of clearing them all."""
-    fleet = Fleet(spark, data_dir, (ARTICLES, USERS))
+    fleet = open_fleet(spark, data_dir, (ARTICLES, USERS))
     new, old = fleet.rows_of(source), fleet.rows_of(target)
     columns = (*ACTOR_COLUMNS, "reviewer")
     mapping = actors.user_mapping(new[USERS], old[USERS])

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from envpromote.common.scratch import scratch
 from envpromote.plans.workspace import Workspace
 from envpromote.sources.fleet import Fleet
+from envpromote.sources.fleet_releases import ReleasedFleet, open_fleet
 
 DEV = "dev"
 STAGING = "staging"
@@ -15,7 +16,7 @@ PROD = "prod"
 
 def rehearsal(spark: SparkSession, data_dir: str) -> tuple[Fleet, Workspace]:
     """The fleet, and a new workspace in which environments are what their catalogs list."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return fleet, Workspace.over(fleet.environment, scratch(spark, "workspace"))
 
 
@@ -23,5 +24,10 @@ def stored_rehearsal(
     spark: SparkSession, data_dir: str, tables: Sequence[str]
 ) -> tuple[Fleet, Workspace]:
     """The fleet, and a new workspace in which environments are just `tables`, as stored."""
-    fleet = Fleet(spark, data_dir, tables)
+    fleet = open_fleet(spark, data_dir, tables)
     return fleet, Workspace.over(fleet.stored_environment, scratch(spark, "workspace"))
+
+
+def fleet_rehearsal(spark: SparkSession, data_dir: str) -> ReleasedFleet:
+    """The fleet, with a new workspace for its releases."""
+    return ReleasedFleet(spark, data_dir, scratch(spark, "workspace"))

@@ -5,72 +5,72 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from envpromote.operators import import_logs, import_times, listings, run_history
-from envpromote.sources.fleet import Fleet
+from envpromote.sources.fleet_releases import open_fleet
 
 FIRST_PREDICTED_DAY = date(2025, 7, 1)
 
 
 def log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines, errors and duplicate-key messages of every import log."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return import_logs.log_counts(fleet.import_log, fleet.runs)
 
 
 def archive_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each full promotion loaded cleanly, met only duplicates, or had other errors."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return import_logs.archive_outcomes(fleet.import_log, fleet.runs)
 
 
 def script_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each replacement's load completed, timed out, had errors or failed."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return import_logs.script_outcomes(fleet.import_log, fleet.runs)
 
 
 def first_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the errors among the first ten lines of every log."""
-    return import_logs.first_errors(Fleet(spark, data_dir).import_log)
+    return import_logs.first_errors(open_fleet(spark, data_dir).import_log)
 
 
 def log_error_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each error and its detail line into a record of the constraint and key that failed."""
-    return import_logs.error_records(Fleet(spark, data_dir).import_log)
+    return import_logs.error_records(open_fleet(spark, data_dir).import_log)
 
 
 def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the errors of all imports by kind."""
-    return import_logs.error_signatures(Fleet(spark, data_dir).import_log)
+    return import_logs.error_signatures(open_fleet(spark, data_dir).import_log)
 
 
 def table_load_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which tables of each archive load failed, so that only those are repeated."""
-    return import_logs.table_results(Fleet(spark, data_dir).import_log)
+    return import_logs.table_results(open_fleet(spark, data_dir).import_log)
 
 
 def emptied_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tables that an import cleared and never refilled, which no closing count shows."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return listings.emptied_tables(fleet.listings, fleet.import_log, fleet.runs, fleet.catalog)
 
 
 def run_stop_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the gate at which each run stopped, and whether it left its target half changed."""
-    return run_history.stop_stages(Fleet(spark, data_dir).runs)
+    return run_history.stop_stages(open_fleet(spark, data_dir).runs)
 
 
 def backup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the imports that ran without a usable backup, and the backup to fall back on."""
-    return run_history.backup_audit(Fleet(spark, data_dir).runs)
+    return run_history.backup_audit(open_fleet(spark, data_dir).runs)
 
 
 def import_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long imports take per mode and quarter, and how many hit the time limit."""
-    return import_times.percentiles(Fleet(spark, data_dir).runs)
+    return import_times.percentiles(open_fleet(spark, data_dir).runs)
 
 
 def import_time_model(
     spark: SparkSession, data_dir: str, since: date = FIRST_PREDICTED_DAY
 ) -> DataFrame:
     """Predict each import's duration from its export's size, and warn of likely timeouts."""
-    return import_times.predict_durations(Fleet(spark, data_dir).runs, since)
+    return import_times.predict_durations(open_fleet(spark, data_dir).runs, since)

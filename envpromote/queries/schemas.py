@@ -17,6 +17,7 @@ from envpromote.plans import snapshots as snapshot_jobs
 from envpromote.plans.transfers import reshape_table
 from envpromote.queries.defaults import PROD, stored_rehearsal
 from envpromote.sources.fleet import Fleet
+from envpromote.sources.fleet_releases import open_fleet
 
 # How the editing side's articles differ from the live side's.
 ARTICLE_CHANGE = structure.RowChange(
@@ -28,38 +29,39 @@ ARTICLE_CHANGE = structure.RowChange(
 
 def snapshot_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each downloaded snapshot; store the first kind and quarantine the other."""
-    return snapshot_jobs.take_in(Fleet(spark, data_dir).runs, scratch(spark, "snapshots"))
+    return snapshot_jobs.take_in(open_fleet(spark, data_dir).runs, scratch(spark, "snapshots"))
 
 
 def snapshot_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unwrap each snapshot, and tell whether it names its version, platform and vendor."""
-    return snapshot_jobs.store_payloads(Fleet(spark, data_dir).runs, scratch(spark, "snapshots"))
+    runs = open_fleet(spark, data_dir).runs
+    return snapshot_jobs.store_payloads(runs, scratch(spark, "snapshots"))
 
 
 def snapshot_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the snapshots into a typed table of fields and the collections they relate to."""
-    return snapshot_jobs.store_fields(Fleet(spark, data_dir).runs, scratch(spark, "snapshots"))
+    return snapshot_jobs.store_fields(open_fleet(spark, data_dir).runs, scratch(spark, "snapshots"))
 
 
 def snapshot_target_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what applying each stored snapshot to its target again would change today."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     return snapshot_changes.target_diff(fleet.runs, fleet.catalog, fleet.policies.wide)
 
 
 def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace how the fields of each source changed from one snapshot to the next."""
-    return snapshot_changes.history(Fleet(spark, data_dir).runs)
+    return snapshot_changes.history(open_fleet(spark, data_dir).runs)
 
 
 def diff_response_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each target said it would have to modify, and decide whether to apply."""
-    return diff_responses.summary(Fleet(spark, data_dir).runs)
+    return diff_responses.summary(open_fleet(spark, data_dir).runs)
 
 
 def diff_response_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every change in the targets' answers, and flag those that can lose data."""
-    return diff_responses.changes(Fleet(spark, data_dir).runs)
+    return diff_responses.changes(open_fleet(spark, data_dir).runs)
 
 
 def apply_schema_rows(spark: SparkSession, data_dir: str, target: str = PROD) -> DataFrame:
@@ -67,13 +69,12 @@ def apply_schema_rows(spark: SparkSession, data_dir: str, target: str = PROD) ->
     _, workspace = stored_rehearsal(spark, data_dir, [ARTICLES])
     reshaped = reshape_table(workspace, target, ARTICLES, ARTICLE_CHANGE)
     changed = (*ARTICLE_CHANGE.convert, *ARTICLE_CHANGE.add, *ARTICLE_CHANGE.drop)
-    articles = reshaped.target.rows[ARTICLES].select(ID, "slug", "status", *changed)
-    return articles.join(reshaped.report, ID)
+    return reshaped.report.select(ID, "slug", "status", *changed, "rejected")
 
 
 def schema_apply_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every pair the target's values that the source's structure has no place for."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     pairs = promotion_pairs(fleet.runs, fleet.catalog)
     return schema_losses.apply_losses(fleet.tables(), fleet.catalog, pairs)
 
@@ -85,22 +86,22 @@ def _aligned_columns(fleet: Fleet) -> DataFrame:
 
 def collection_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tables that are new, deleted or edited between the two sides of every pair."""
-    return schema_diff.collection_diff(_aligned_columns(Fleet(spark, data_dir)))
+    return schema_diff.collection_diff(_aligned_columns(open_fleet(spark, data_dir)))
 
 
 def field_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns that are new, deleted or edited between the two sides of every pair."""
-    return schema_diff.field_diff(_aligned_columns(Fleet(spark, data_dir)))
+    return schema_diff.field_diff(_aligned_columns(open_fleet(spark, data_dir)))
 
 
 def relation_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the foreign keys that are new, deleted or edited between the sides of every pair."""
-    return schema_diff.relation_diff(_aligned_columns(Fleet(spark, data_dir)))
+    return schema_diff.relation_diff(_aligned_columns(open_fleet(spark, data_dir)))
 
 
 def schema_diff_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the differences of every pair, and find the pairs that need no apply."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     pairs = promotion_pairs(fleet.runs, fleet.catalog)
     aligned = schema_diff.align_columns(fleet.catalog, pairs, fleet.policies.wide)
     return schema_diff.diff_summary(aligned, pairs)

@@ -10,7 +10,11 @@ loads AS (
 )
 SELECT
     e.run_id, target_env, e.table_name,
-    if(count(has_rows) = 0, 'never_loaded', 'load_failed') AS reason
+    CASE WHEN count(has_rows) > 0 THEN 'load_failed'
+        WHEN min(import_exit) = 0 OR e.run_id IN (
+            SELECT run_id FROM log_lines GROUP BY run_id HAVING count(line) < max(line_no)
+        ) THEN 'log_incomplete'
+        ELSE 'never_loaded' END AS reason
 FROM listing_entries e
 JOIN promotion_runs r ON r.run_id = e.run_id AND import_exit IS NOT NULL
 JOIN public_tables t ON t.env = target_env AND t.table_name = e.table_name

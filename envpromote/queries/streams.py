@@ -6,32 +6,32 @@ from pyspark.sql import functions as F
 from envpromote.common.scratch import scratch
 from envpromote.model import ENV, ID, IMAGE_COLUMN
 from envpromote.queries.defaults import DEV, PROD, STAGING
-from envpromote.sources.fleet import Fleet
+from envpromote.sources.fleet_releases import open_fleet
 from envpromote.streaming import feeds
 from envpromote.streaming.jobs import backfill
 
 
 def stream_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the import logs and keep a live status row per run."""
-    lines, follow = feeds.log_counts(Fleet(spark, data_dir))
+    lines, follow = feeds.log_counts(open_fleet(spark, data_dir))
     return backfill(lines, scratch(spark, "log_counts"), follow).table.read()
 
 
 def stream_import_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the import logs and keep each run's inserted rows and errors minute by minute."""
-    lines, follow = feeds.import_progress(Fleet(spark, data_dir))
+    lines, follow = feeds.import_progress(open_fleet(spark, data_dir))
     return backfill(lines, scratch(spark, "import_progress"), follow).table.read()
 
 
 def stream_snapshot_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the runs and keep the newest accepted snapshot of every source."""
-    runs, follow = feeds.snapshot_registry(Fleet(spark, data_dir))
+    runs, follow = feeds.snapshot_registry(open_fleet(spark, data_dir))
     return backfill(runs, scratch(spark, "snapshots"), follow).table.read().drop("snapshot_body")
 
 
 def stream_content_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert translations from the editing environments into the live table; the newest wins."""
-    edits, follow = feeds.content_sync(Fleet(spark, data_dir), (DEV, STAGING), PROD)
+    edits, follow = feeds.content_sync(open_fleet(spark, data_dir), (DEV, STAGING), PROD)
     job = backfill(edits, scratch(spark, "content_sync"), follow)
     return job.table.read().select(
         ID,
@@ -42,7 +42,7 @@ def stream_content_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load translations as they arrive, and set aside those whose image names no file."""
-    translations, follow = feeds.reference_check(Fleet(spark, data_dir))
+    translations, follow = feeds.reference_check(open_fleet(spark, data_dir))
     job = backfill(translations, scratch(spark, "reference_check"), follow)
     problem = F.col("image_state").alias("problem")
     return job.quarantine.read().select(ENV, ID, problem, IMAGE_COLUMN, "file_id")

@@ -21,10 +21,10 @@ from envpromote.operators.catalog import is_listed
 from envpromote.operators.loading import MERGE_ACTION
 from envpromote.operators.pairs import promotion_pairs
 from envpromote.operators.selection import REASON
-from envpromote.plans import transfers
-from envpromote.queries.defaults import DEV, PROD, rehearsal, stored_rehearsal
+from envpromote.plans import repairs, transfers
+from envpromote.queries.defaults import DEV, PROD, fleet_rehearsal, rehearsal, stored_rehearsal
 from envpromote.sources import scripts
-from envpromote.sources.fleet import Fleet
+from envpromote.sources.fleet_releases import open_fleet
 
 
 def refresh_imported_tables(
@@ -45,7 +45,7 @@ def refresh_imported_tables(
 
 def clear_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict for every pair which tables can be truncated, need a delete, or are blocked."""
-    fleet = Fleet(spark, data_dir)
+    fleet = open_fleet(spark, data_dir)
     pairs = promotion_pairs(fleet.runs, fleet.catalog)
     return clearing.clear_outcomes(fleet.tables(), fleet.catalog, pairs, fleet.policies.wide)
 
@@ -70,29 +70,26 @@ def null_actor_references(spark: SparkSession, data_dir: str, target: str = PROD
     """Clear who created and updated each content row, and tell which rows that changed."""
     fleet, workspace = stored_rehearsal(spark, data_dir, CONTENT_TABLES)
     before = workspace.store.read(target)
-    after = transfers.clear_user_references(workspace, target, fleet.policies.scrub)
+    transfers.clear_user_references(workspace, target, fleet.policies.scrub)
     shown = dict.fromkeys((*ACTOR_COLUMNS, "reviewer"), "string")
     shown["date_updated"] = "timestamp_ntz"
 
-    def changed(rows: DataFrame) -> DataFrame:
-        return rows.select(ID, actors.names_actor(rows).alias("changed"))
-
     def described(rows: DataFrame) -> DataFrame:
-        return rows.select(ID, *(column_or_null(rows, *column) for column in shown.items()))
+        cleared = actors.clear_actors(rows.withColumn("changed", actors.names_actor(rows)))
+        return cleared.select(ID, "changed", *(column_or_null(rows, *own) for own in shown.items()))
 
-    both = stack(before.rows, changed).join(stack(after.rows, described), ["table_name", ID])
-    return both.where(~is_listed(fleet.policies.scrub))
+    return stack(before.rows, described).where(~is_listed(fleet.policies.scrub))
 
 
 def actor_scrub_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the user references to clear, and those that an update of both columns would miss."""
-    fleet = Fleet(spark, data_dir, CONTENT_TABLES)
+    fleet = open_fleet(spark, data_dir, CONTENT_TABLES)
     return actors.scrub_counts(fleet.tables(), fleet.catalog, fleet.policies.scrub)
 
 
 def export_insert_script(spark: SparkSession, data_dir: str, source: str = DEV) -> DataFrame:
     """Write the source's translations as a script of inserts, and list the statements."""
-    rows = Fleet(spark, data_dir, [TRANSLATIONS]).rows_of(source)[TRANSLATIONS]
+    rows = open_fleet(spark, data_dir, [TRANSLATIONS]).rows_of(source)[TRANSLATIONS]
     scripts.write_script(scratch(spark, f"{source}_{TRANSLATIONS}_script"), TRANSLATIONS, rows)
     statement = scripts.insert_statement(TRANSLATIONS, rows.schema).alias("statement")
     size = F.octet_length("statement").cast("bigint")
@@ -106,7 +103,7 @@ def merge_selected_records(
     _, workspace = stored_rehearsal(spark, data_dir, [ARTICLES])
     chosen = F.col("status") == "published"
     merge = transfers.merge_records(workspace, source, target, ARTICLES, chosen, LIVE_ONLY_COLUMNS)
-    return merge.report.join(merge.target.rows[ARTICLES], ID).select(
+    return merge.report.select(
         ID,
         F.col(MERGE_ACTION).alias("action"),
         *("slug", "status", "parent_id", "subtitle", "legacy_code"),
@@ -121,3 +118,16 @@ def select_transfer(spark: SparkSession, data_dir: str, source: str = DEV) -> Da
     export = transfers.export_records(workspace, source, F.col("status") == "approved")
     reason = F.col(REASON).alias("reason")
     return stack(export.read().rows, lambda rows: rows.select(row_id(), reason))
+
+
+def renumber_colliding_ids(
+    spark: SparkSession, data_dir: str, source: str = DEV, target: str = PROD
+) -> DataFrame:
+    """Give articles new ids where the target has another under theirs, and rewrite references."""
+    _, workspace = stored_rehearsal(spark, data_dir, CONTENT_TABLES)
+    return repairs.renumber_colliding_ids(workspace, source, target).report
+
+
+def repair_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the delete rules to dangling references, and tell where keys can be checked again."""
+    return repairs.repair_references(fleet_rehearsal(spark, data_dir)).report

@@ -77,12 +77,16 @@ class Archive:
         """The manifest's entry for each table."""
         return self.manifest["tables"]
 
+    def folder_of(self, name: str) -> Location:
+        """Where a table's rows lie."""
+        return self.folder / self.contents[name]["location"]
+
     def read(self) -> Environment:
         """The archived tables; those of a data-only archive declare no structure."""
         tables = {}
         for name, entry in self.contents.items():
             stored = StoredTable.from_json(entry)
-            rows = (self.folder / stored.location).read(stored.schema)
+            rows = self.folder_of(name).read(stored.schema)
             tables[name] = Table(rows, stored.structure)
         return Environment(self.manifest["env"], tables)
 

@@ -7,7 +7,8 @@ own and moved into place by one transaction, so the site sees all of a promotion
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import closing
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from graphlib import CycleError, TopologicalSorter
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
@@ -20,6 +21,7 @@ from envpromote.errors import ConflictError, PromotionError, RefusedError
 from envpromote.functions.columns import named
 from envpromote.functions.sql_text import quoted_identifier as quoted
 from envpromote.model import ID
+from envpromote.sources.dialects import COUNTED_TYPES, POSTGRESQL, Dialect, create_table, staged_row
 
 ROWS_PER_EXCHANGE = 2000
 STAGING_ATTEMPTS = 3
@@ -31,38 +33,11 @@ _TEXT_TYPES = (1, 12)
 _DECIMAL_TYPES = (2, 3)
 _UNLIMITED = 2**31 - 1
 
-# The types of keys that a database counts up, and of those that may hold a uuid.
-_COUNTED_TYPES = ("smallint", "integer", "bigint")
+# The types of keys that may hold a uuid.
 _UUID_TYPES = ("uuid", "varchar", "char", "text")
 
-
-@dataclass(frozen=True)
-class Dialect:
-    """The few statements that differ between databases.
-
-    The defaults are standard SQL, which cannot turn foreign keys off for the load.
-    """
-
-    before_load: tuple[str, ...] = ()
-    drop_table: str = "DROP TABLE {table}"
-    retype_empty_column: tuple[str, ...] = (
-        "ALTER TABLE {table} DROP COLUMN {column}",
-        "ALTER TABLE {table} ADD COLUMN {column} {data_type}",
-    )
-    advance_id_sequence: str | None = None
-    properties: Mapping[str, str] = field(default_factory=dict)
-
-
-POSTGRESQL = Dialect(
-    before_load=("SET LOCAL session_replication_role = replica",),
-    drop_table="DROP TABLE {table} CASCADE",
-    retype_empty_column=("ALTER TABLE {table} ALTER COLUMN {column} TYPE {data_type} USING NULL",),
-    advance_id_sequence=(
-        "SELECT setval(pg_get_serial_sequence($name${table}$name$, 'id'), max(id)) FROM {table}"
-    ),
-    # Lets the server read Spark's strings as uuid or json where a column has that type.
-    properties={"stringtype": "unspecified"},
-)
+# Codes of java.sql.DatabaseMetaData for the delete rules that leave the referring rows alone.
+_RESTRICT, _NO_ACTION = 1, 3
 
 
 @dataclass(frozen=True)
@@ -102,6 +77,13 @@ class Database:
                 if row.getString("TABLE_NAME") == table
             )
 
+    def referrers(self, table: str) -> set[tuple[str, int]]:
+        """The tables with a foreign key to this one, each with the code of its delete rule."""
+        with closing(self._connect()) as connection:
+            keys = connection.getMetaData().getExportedKeys(None, connection.getSchema(), table)
+            rows = _each_row(keys)
+            return {(row.getString("FKTABLE_NAME"), row.getInt("DELETE_RULE")) for row in rows}
+
     def read(self, table: str) -> Table:
         """The table, whose rows are fetched by ranges of its key over several connections."""
         structure = self.structure(table)
@@ -116,9 +98,9 @@ class Database:
         typed = rows.withColumns({n: named(n).cast(schema[n].dataType) for n in rows.columns})
         typed.write.jdbc(self.url, quoted(table), "append", options)
 
-    def count(self, table: str) -> int:
-        """The number of rows, as counted by the database."""
-        return self._numbers(f"SELECT COUNT(*) FROM {quoted(table)}")[0]
+    def count(self, table: str, condition: str = "1 = 1") -> int:
+        """The number of rows that meet the condition, as counted by the database."""
+        return self._numbers(f"SELECT COUNT(*) FROM {quoted(table)} WHERE {condition}")[0]
 
     def execute(self, statements: Iterable[str]) -> None:
         """Run the statements in one transaction."""
@@ -156,12 +138,12 @@ class Database:
 
     def _key_ranges(self, table: str, structure: Structure) -> list[str] | None:
         """Conditions of which each row meets exactly one; text keys are split as uuids would be."""
-        splittable = (s for s in structure if s.data_type.startswith(_COUNTED_TYPES + _UUID_TYPES))
+        splittable = (s for s in structure if s.data_type.startswith(COUNTED_TYPES + _UUID_TYPES))
         column = next((spec for spec in splittable if spec.primary or spec.name == ID), None)
         if column is None or self.connections == 1:
             return None
         key, steps = quoted(column.name), range(1, self.connections)
-        if column.data_type in _COUNTED_TYPES:
+        if column.data_type in COUNTED_TYPES:
             low, high = self._numbers(f"SELECT MIN({key}), MAX({key}) FROM {quoted(table)}")
             bounds = sorted({low + (high - low) * step // self.connections for step in steps})
         else:
@@ -173,9 +155,10 @@ class Database:
 class DatabaseStore:
     """A `Store` with one database per environment.
 
-    It creates and drops tables and gives those that it refills the staged columns, but leaves
-    defaults, indexes and foreign keys as the target has them. Editing should pause while a job
-    reads, since each connection sees the database at its own moment.
+    Only tables whose rows come from elsewhere are emptied and refilled. All others are altered and
+    updated in place, so rows written to them meanwhile stay. Defaults, indexes and foreign keys are
+    left as the target has them. Editing of the content should pause while a job reads, since each
+    connection sees the database at its own moment.
     """
 
     def __init__(self, databases: Mapping[str, Database]):
@@ -190,42 +173,74 @@ class DatabaseStore:
         return Environment(env, for_each(database.spark, names, database.read))
 
     def stage(self, env: str, name: str, table: Table) -> StoredTable:
-        """Write the rows to a new table.
+        """Write the rows to a new table; of an amended table, only keys and converted values."""
+        if table.amendment is None:
+            return self._upload(env, name, table.declared(), with_key=False)
+        cleared = tuple(own for own in table.amendment.cleared if own in table.declared_columns)
+        amended = StoredTable(table.structure, amendment=replace(table.amendment, cleared=cleared))
+        if not table.amendment.converted:
+            return amended
+        if not table.key or set(table.key) & set(table.amendment.converted):
+            raise RefusedError(f"{name} has no stable key by which to convert its values in place")
+        needed = (s for s in table.structure if s.name in (*table.key, *table.amendment.converted))
+        values = Table(table.rows, tuple(replace(s, primary=s.name in table.key) for s in needed))
+        uploaded = self._upload(env, name, values.declared(), with_key=True)
+        return replace(amended, location=uploaded.location, schema=uploaded.schema)
+
+    def publish(
+        self,
+        env: str,
+        staged: Mapping[str, StoredTable],
+        dropped: Collection[str],
+        after: int,
+        structure_from: str | None = None,
+    ) -> None:
+        """Apply all staged changes in one transaction, which also drops the staging tables.
+
+        A database has no release numbers; its own locks keep concurrent writers apart.
+        """
+        database = self._databases[env]
+        dialect, present = database.dialect, set(database.table_names())
+        uploads = {table.location for table in staged.values()} - {None}
+        if uploads and uploads.isdisjoint(present):
+            return  # This very transaction has been through before.
+        if not uploads <= present:
+            raise ConflictError(f"some of the tables staged in {env!r} have been dropped")
+        kept = sorted(name for name, own in staged.items() if own.amendment or not own.location)
+        refilled = _parents_first(database, sorted(staged.keys() - set(kept)))
+        _require_safe_clearing(database, refilled, dropped)
+        for name in (name for name in kept if staged[name].location):
+            if database.count(name, f"NOT EXISTS (SELECT 1 {staged_row(name, staged[name])})"):
+                raise ConflictError(f"{name} has gained rows since its values were converted")
+
+        statements = list(dialect.turn_keys_off)
+        statements += (dialect.drop_table.format(table=quoted(n)) for n in dropped if n in present)
+        statements += (f"DELETE FROM {quoted(n)}" for n in reversed(refilled) if n in present)
+        for names, change in ((kept, dialect.amend), (refilled, dialect.refill)):
+            for name in names:
+                statements += change(name, database.structure(name), staged[name])
+        database.execute([*statements, *(f"DROP TABLE {quoted(name)}" for name in sorted(uploads))])
+
+    def _upload(self, env: str, name: str, table: Table, with_key: bool) -> StoredTable:
+        """Write the rows to a new staging table.
 
         A task that is lost just after it commits is run again and inserts its rows twice. The
-        count shows this, and the table is then staged anew.
+        count shows this, and the table is then staged anew. So an index is made only afterwards.
         """
-        database, rows = self._databases[env], table.declared().rows
+        database, rows = self._databases[env], table.rows
         expected = rows.count()
         for _ in range(STAGING_ATTEMPTS):
             staging = STAGING_PREFIX + uuid.uuid4().hex
-            database.execute([_create_table(staging, table.structure, with_key=False)])
+            database.execute([create_table(staging, table.structure, with_key=False)])
             database.append(staging, rows)
             if database.count(staging) == expected:
+                key = ", ".join(map(quoted, table.key))
+                index = f"CREATE INDEX {quoted(staging + '_key')} ON {quoted(staging)} ({key})"
+                database.execute([index] if with_key else [])
                 return StoredTable(table.structure, staging, rows.schema)
             database.execute([f"DROP TABLE {quoted(staging)}"])
         raise PromotionError(f"{name} did not arrive in {env!r} with its {expected} rows")
 
-    def publish(
-        self, env: str, staged: Mapping[str, StoredTable], dropped: Collection[str], after: int
-    ) -> None:
-        """Move all staged rows into place in one transaction, which also drops their tables.
-
-        A database has no release numbers; its own locks keep concurrent writers apart.
-        """
-        database = self._databases[env]
-        present = set(database.table_names())
-        with_rows = [name for name in sorted(staged) if staged[name].location is not None]
-        waiting = [name for name in with_rows if staged[name].location in present]
-        # If none is left, this very transaction has been through before.
-        if waiting and waiting != with_rows:
-            raise ConflictError(f"some of the tables staged in {env!r} have been dropped")
-        drop = database.dialect.drop_table
-        statements = [drop.format(table=quoted(name)) for name in sorted(present & set(dropped))]
-        for name in waiting:
-            statements += _refill(database, name, staged[name])
-        database.execute([*database.dialect.before_load, *statements])
-
 
 def _each_row(results: JavaObject) -> Iterator[JavaObject]:
     with closing(results):
@@ -245,34 +260,18 @@ def _column_spec(row: JavaObject, primary: Collection[str]) -> ColumnSpec:
     return ColumnSpec(name, data_type, nullable, primary=name in primary)
 
 
-def _create_table(name: str, structure: Structure, with_key: bool) -> str:
-    parts = [f"{quoted(spec.name)} {spec.data_type}" for spec in structure]
-    key = [quoted(spec.name) for spec in structure if spec.primary]
-    if with_key and key:
-        parts.append(f"PRIMARY KEY ({', '.join(key)})")
-    return f"CREATE TABLE {quoted(name)} ({', '.join(parts)})"
-
-
-def _refill(database: Database, name: str, staged: StoredTable) -> Iterator[str]:
-    """The statements that give a table the staged structure and exactly the staged rows."""
-    table = quoted(name)
-    old_types = {spec.name: spec.data_type for spec in database.structure(name)}
-    if not old_types:
-        yield _create_table(name, staged.structure, with_key=True)
-    else:
-        yield f"DELETE FROM {table}"
-        for spec in staged.structure:
-            column = quoted(spec.name)
-            if spec.name not in old_types:
-                yield f"ALTER TABLE {table} ADD COLUMN {column} {spec.data_type}"
-            elif spec.data_type != old_types[spec.name]:
-                for template in database.dialect.retype_empty_column:
-                    yield template.format(table=table, column=column, data_type=spec.data_type)
-        for column in sorted(old_types.keys() - {spec.name for spec in staged.structure}):
-            yield f"ALTER TABLE {table} DROP COLUMN {quoted(column)}"
-    columns = ", ".join(map(quoted, staged.schema.names))
-    yield f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {quoted(staged.location)}"
-    yield f"DROP TABLE {quoted(staged.location)}"
-    counted = [spec.name for spec in staged.structure if spec.data_type in _COUNTED_TYPES]
-    if database.dialect.advance_id_sequence and ID in counted:
-        yield database.dialect.advance_id_sequence.format(table=table)
+def _require_safe_clearing(database: Database, refilled: list[str], gone: Collection[str]) -> None:
+    """Refuse to empty a table if a delete rule would carry that into a table that has to stay."""
+    for name in () if database.dialect.turn_keys_off else refilled:
+        for child, rule in database.referrers(name):
+            if rule not in (_RESTRICT, _NO_ACTION) and child not in (*refilled, *gone):
+                raise RefusedError(f"clearing {name} would cascade into {child}, which has to stay")
+
+
+def _parents_first(database: Database, names: list[str]) -> list[str]:
+    """The tables in an order in which foreign keys let them be filled, if there is one."""
+    children = {n: {own for own, _ in database.referrers(n)} & set(names) - {n} for n in names}
+    try:
+        return [*TopologicalSorter(children).static_order()][::-1]
+    except CycleError:
+        return names

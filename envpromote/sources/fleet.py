@@ -16,6 +16,7 @@ from envpromote.policies import Policies
 
 CATALOG = "db_columns"
 POLICIES = "protected_tables"
+DELETE_RULES = "delete_rules"
 RUNS = "promotion_runs"
 LISTINGS = "archive_toc"
 IMPORT_LOG = "import_log"
@@ -28,6 +29,7 @@ SCHEMAS = {
         ordinal_position int, data_type string, is_nullable string, column_default string,
         is_primary boolean, ref_table string, ref_column string, on_delete string""",
     POLICIES: "policy string, table_name string",
+    DELETE_RULES: "env string, table_name string, column_name string, on_delete string",
     RUNS: """
         run_id bigint, started_at timestamp_ntz, run_mode string, source_env string,
         target_env string, confirmation string, source_ping boolean, target_ping boolean,
@@ -97,10 +99,7 @@ class Fleet:
 
     def environment(self, env: str) -> Environment:
         """The row tables that the catalog lists for `env`, with their declared structure."""
-        structures = self._structures(env)
-        if not structures and self.catalog.where(F.col(ENV) == env).isEmpty():
-            raise RefusedError(f"the catalog knows no environment {env!r}")
-        rows = self.rows_of(env)
+        structures, rows = self.structures(env), self.rows_of(env)
         return Environment(env, {name: Table(rows[name], structures[name]) for name in structures})
 
     def stored_environment(self, env: str) -> Environment:
@@ -108,10 +107,8 @@ class Fleet:
         rows = self.rows_of(env)
         return Environment(env, {name: Table.as_stored(rows[name]) for name in rows})
 
-    def _open(self, name: str) -> DataFrame:
-        return (self._folder / f"{name}.parquet").read(SCHEMAS.get(name))
-
-    def _structures(self, env: str) -> dict[str, Structure]:
+    def structures(self, env: str) -> dict[str, Structure]:
+        """The columns that the catalog lists for each row table of `env`."""
         bound = MAX_COLUMNS_PER_TABLE * len(self.row_tables)
         columns = self.catalog.where(
             (F.col(ENV) == env)
@@ -120,12 +117,17 @@ class Fleet:
         ).take(bound + 1)
         if len(columns) > bound:
             raise RefusedError(f"the catalog lists more columns for {env!r} than tables can have")
+        if not columns and self.catalog.where(F.col(ENV) == env).isEmpty():
+            raise RefusedError(f"the catalog knows no environment {env!r}")
         columns = sorted(set(columns), key=_catalog_order)
         return {
             name: tuple(map(_column_spec, group))
             for name, group in groupby(columns, key=lambda column: column.table_name)
         }
 
+    def _open(self, name: str) -> DataFrame:
+        return (self._folder / f"{name}.parquet").read(SCHEMAS.get(name))
+
 
 def _catalog_order(column: Row) -> tuple[str, int, str]:
     return column.table_name, column.ordinal_position, column.column_name

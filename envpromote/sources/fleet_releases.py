@@ -1,25 +1,58 @@
-"""A fleet as the promotions of all sites have left it."""
+"""A fleet as its promotions have left it, whether they covered one site or all of them."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from envpromote.common.frames import literal_rows, measure_during, union_all
 from envpromote.common.locations import Location
-from envpromote.common.parallel import for_each
+from envpromote.common.parallel import for_each, together
 from envpromote.common.skew import join_hot_keys
+from envpromote.environment import Environment, StoredTable, Table
+from envpromote.errors import ConflictError
+from envpromote.functions.columns import named
 from envpromote.model import ENV, ID, PUBLIC_SCHEMA, ROW_TABLES
-from envpromote.sources.fleet import CATALOG, Fleet
+from envpromote.operators import catalog_changes
+from envpromote.operators.catalog import is_listed
+from envpromote.operators.structure import in_types_of
+from envpromote.sources.fleet import CATALOG, SCHEMAS, Fleet
 from envpromote.sources.journal import Journal
 
-_REPLACED = "replaced"
+_TABLE = [ENV, "table_name"]
+_HOLDERS = "env string, table_name string, _part string"
+
+
+def open_fleet(spark: SparkSession, path: str, row_tables: Sequence[str] = ROW_TABLES) -> Fleet:
+    """The fleet in a data folder, or as last published in a workspace."""
+    root = Location(spark, path)
+    if not _journal(root).last_number():
+        return Fleet(spark, path, row_tables)
+    return ReleasedFleet(spark, _journal(root).entry(1)["origin"], root, row_tables)
+
+
+def _journal(root: Location) -> Journal:
+    return Journal(root / "fleet" / "releases")
+
+
+def _part_name(path: str) -> str:
+    """The last two segments of a part's path, one of which is unique to the run that wrote it."""
+    return "/".join(path.split("/")[-2:])
 
 
 class ReleasedFleet(Fleet):
-    """The fleet at `path` with the releases under `root` laid over it.
+    """The fleet at `path` as of the last release under `root`. The object never changes.
+
+    A release names the whole catalog, and a table of holders that tells for each replaced table of
+    an environment which part (a Parquet folder) has its rows. All other rows are still read from
+    `path`. So a release writes only the rows that it changes, and reading costs the same after any
+    number of releases.
 
-    A release lists the tables of environments that it replaces and holds their new rows. All other
-    rows are still read from where they were, so a release is as large as its change.
+    A table across environments has the column types of `path`. `environment` gives the types in
+    which a promotion of that site stored them.
     """
 
     def __init__(
@@ -27,36 +60,202 @@ class ReleasedFleet(Fleet):
     ):
         super().__init__(spark, path, row_tables)
         self.root = root
-        self._journal = Journal(root / "fleet" / "releases")
-        self._contents = root / "fleet" / "tables"
-        self._releases = [
-            self._contents / self._journal.entry(number + 1)["folder"]
-            for number in range(self._journal.last_number())
-        ]
+        self.release = _journal(root).last_number()
+        self._state = {"origin": path, "parts": {}} | _journal(root).entry(self.release)
+        is_root = self._state["origin"].rstrip("/") == root.path.rstrip("/")
+        self._origin = (Fleet if is_root else open_fleet)(spark, self._state["origin"], row_tables)
+
+    def latest(self) -> "ReleasedFleet":
+        """The same fleet with all that has been published since."""
+        return ReleasedFleet(self.spark, self._state["origin"], self.root, self.row_tables)
+
+    def environment(self, env: str) -> Environment:
+        """The tables that the catalog lists for `env`; columns that it does not list are null."""
+        own = self._holders.where(F.col(ENV) == env).select("table_name", "_part")
+        parts = dict(own.collect()) if "holders" in self._state else {}
+        unreplaced, tables = self._origin.rows_of(env), {}
+        for name, structure in self.structures(env).items():
+            rows = unreplaced[name].where(F.lit(name not in parts))
+            if parts.get(name):
+                part = StoredTable.from_json(self._state["parts"][parts[name]])
+                rows = Location(self.spark, part.location).read(part.schema)
+                rows = rows.where(F.col(ENV) == env).drop(ENV) if ENV in rows.columns else rows
+            tables[name] = Table(rows, structure).without_undeclared_values()
+        return Environment(env, tables, self.release)
+
+    def write_part(self, name: str, table: Table) -> StoredTable:
+        """Write rows to a new folder that no release names yet."""
+        folder = (self.root / "fleet" / "tables").fresh(name)
+        return StoredTable(table.structure, folder.path, folder.write(table.rows).schema)
 
     def publish(self, replaced: DataFrame, rows: Mapping[str, DataFrame]) -> "ReleasedFleet":
         """Replace the tables that `replaced` lists by `env` and `table_name`, all at once.
 
-        `rows` holds what takes their place, for every row table and for the catalog.
+        `rows` holds what takes their place by row table, and may hold their rows of the catalog.
+        """
+        names = rows.keys() - {CATALOG}
+        parts = for_each(self.spark, names, lambda n: self.write_part(n, Table(rows[n], ())))
+        catalog = None
+        if CATALOG in rows:
+            catalog = catalog_changes.with_tables_replaced(self.catalog, replaced, rows[CATALOG])
+        return self.add_release(catalog, replaced, parts)
+
+    def add_release(
+        self,
+        catalog: DataFrame | None,
+        replaced: DataFrame | None = None,
+        parts: Mapping[str, StoredTable] | None = None,
+        site_change: dict | None = None,
+    ) -> "ReleasedFleet":
+        """Publish a whole `catalog`, and `parts` as the rows of the `replaced` tables.
+
+        Raises `ConflictError` if another release has followed this one.
         """
-        folder = self._contents.fresh("release")
-        parts = {**rows, _REPLACED: replaced}
-        for_each(self.spark, parts, lambda name: (folder / name).write(parts[name]))
-        self._journal.append({"folder": folder.name}, len(self._releases))
-        return ReleasedFleet(self.spark, self._folder.path, self.root, self.row_tables)
+        folder = (self.root / "fleet" / "tables").fresh("release")
+
+        def write_catalog() -> dict:
+            if catalog is None:
+                return {}
+            (folder / CATALOG).write(catalog)
+            return {"catalog": (folder / CATALOG).path}
+
+        def write_holders() -> dict:
+            if replaced is None:
+                return {}
+            return self._write_holders(folder / "holders", replaced, parts)
+
+        new_catalog, new_holders = together(self.spark, write_catalog, write_holders)
+        state = self._state | new_catalog | new_holders | {"site_change": site_change}
+        _journal(self.root).append(state, self.release)
+        return self.latest()
+
+    @property
+    def _holders(self) -> DataFrame:
+        if "holders" not in self._state:
+            return literal_rows(self.spark, [], _HOLDERS)
+        return Location(self.spark, self._state["holders"]).read(_HOLDERS)
+
+    def _write_holders(
+        self, folder: Location, replaced: DataFrame, parts: Mapping[str, StoredTable]
+    ) -> dict:
+        """Write the next table of holders, and list the parts that it still names."""
+        added = {
+            _part_name(part.location): part.to_json() | {"table": name, "structure": []}
+            for name, part in parts.items()
+        }
+        names = [(part["table"], key) for key, part in added.items()]
+        new_parts = literal_rows(self.spark, names, "table_name string, _part string")
+        staying = self._holders.join(replaced, _TABLE, "left_anti")
+        holders = staying.unionByName(replaced.join(F.broadcast(new_parts), "table_name", "left"))
+        _, in_use = measure_during(folder.write, holders, F.collect_set("_part"))
+        known = self._state["parts"] | added
+        return {"holders": folder.path, "parts": {key: known[key] for key in sorted(in_use)}}
 
     def _open(self, name: str) -> DataFrame:
-        rows = super()._open(name)
-        if name != CATALOG and name not in self.row_tables:
-            return rows
-        schema = rows.schema
-        for release in self._releases:
-            replaced = (release / _REPLACED).read("env string, table_name string")
-            if name == CATALOG:
-                replaced = replaced.withColumn("table_schema", F.lit(PUBLIC_SCHEMA))
-                rows = rows.join(replaced, replaced.columns, "left_anti")
-            else:
-                envs = replaced.where(F.col("table_name") == name).select(ENV)
-                rows = join_hot_keys(rows, envs, [ENV], [ID], "left_anti")
-            rows = (release / name).read(schema).unionByName(rows)
-        return rows
+        if name == CATALOG and "catalog" in self._state:
+            return Location(self.spark, self._state["catalog"]).read(SCHEMAS[CATALOG])
+        original = self._origin.table(name)
+        if name not in self.row_tables or "holders" not in self._state:
+            return original
+
+        holders = self._holders.where(F.col("table_name") == name).drop("table_name")
+        unreplaced = join_hot_keys(original, holders, [ENV], [ID], "left_anti")
+        pieces = [unreplaced.select(*map(named, original.columns))]
+        for rows in self._parts_by_schema(name):
+            keys = [key for key in (ENV, "_part") if key in rows.columns]
+            held = join_hot_keys(rows, holders, keys, [ID], "inner").drop("_part")
+            pieces.append(in_types_of(held, original))
+        return union_all(pieces)
+
+    def _parts_by_schema(self, name: str) -> list[DataFrame]:
+        """One scan for all parts of a table that have the same columns."""
+        paths = defaultdict(list)
+        for part in self._state["parts"].values():
+            if part["table"] == name:
+                paths[json.dumps(part["schema"])].append(part["location"])
+        own_part = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+        return [
+            self.spark.read.schema(StructType.fromJson(json.loads(schema)))
+            .parquet(*alike)
+            .withColumn("_part", own_part)
+            for schema, alike in paths.items()
+        ]
+
+
+class FleetStore:
+    """A `Store` whose releases are those of a fleet, so that all jobs and reports see them."""
+
+    def __init__(self, fleet: ReleasedFleet):
+        self._fleet = fleet
+
+    def current(self) -> ReleasedFleet:
+        """The whole fleet as last published."""
+        if self._fleet.release != _journal(self._fleet.root).last_number():
+            self._fleet = self._fleet.latest()
+        return self._fleet
+
+    def read(self, env: str) -> Environment:
+        """The environment as last published."""
+        return self.current().environment(env)
+
+    def stage(self, env: str, name: str, table: Table) -> StoredTable:
+        """Write the table to a new part, unless a finished copy can serve as one."""
+        return table.as_copied() or self._fleet.write_part(name, table)
+
+    def publish(
+        self,
+        env: str,
+        staged: Mapping[str, StoredTable],
+        dropped: Collection[str],
+        after: int,
+        structure_from: str | None = None,
+    ) -> None:
+        """Add a release with the site's new tables and the catalog that describes them.
+
+        Releases of other single sites may have followed `after`; any other raises `ConflictError`.
+        """
+        fleet = self.current()
+        change = {
+            "env": env,
+            "staged": {name: table.to_json() for name, table in staged.items()},
+            "dropped": sorted(dropped),
+            "structure_from": structure_from,
+        }
+        for number in range(after + 1, fleet.release + 1):
+            other = _journal(fleet.root).entry(number)["site_change"]
+            if other == change:
+                return
+            if other is None or other["env"] == env:
+                raise ConflictError(f"{env!r} has changed since release {after}")
+
+        def tables(names: Collection[str]) -> DataFrame:
+            rows = [(env, name) for name in names]
+            return literal_rows(fleet.spark, rows, "env string, table_name string")
+
+        columns = [row for name, table in staged.items() for row in _catalog_rows(env, name, table)]
+        columns = literal_rows(fleet.spark, columns, SCHEMAS[CATALOG])
+        restructured = tables({*staged, *dropped})
+        if structure_from:
+            others = self._other_columns(fleet, structure_from, env)
+            columns = columns.unionByName(others)
+            restructured = restructured.unionByName(others.select(_TABLE))
+        if staged or dropped or not columns.isEmpty():
+            catalog = catalog_changes.with_tables_replaced(fleet.catalog, restructured, columns)
+            parts = {name: table for name, table in staged.items() if table.location}
+            self._fleet = fleet.add_release(catalog, tables({*parts, *dropped}), parts, change)
+
+    @staticmethod
+    def _other_columns(fleet: Fleet, source: str, target: str) -> DataFrame:
+        """The promoted catalog rows of the target's changed tables whose rows are not at hand."""
+        pair = literal_rows(fleet.spark, [(source, target)], "source_env string, target_env string")
+        others = fleet.catalog.where(F.col(ENV).isin(source, target) & ~is_listed(fleet.row_tables))
+        return catalog_changes.changed_tables(catalog_changes.promoted_columns(others, pair))
+
+
+def _catalog_rows(env: str, name: str, table: StoredTable) -> list[tuple]:
+    return [
+        (env, PUBLIC_SCHEMA, name, spec.name, position, spec.data_type)
+        + ("YES" if spec.nullable else "NO", spec.default, spec.primary)
+        + (spec.ref_table, spec.ref_column, spec.on_delete)
+        for position, spec in enumerate(table.structure, 1)
+    ]

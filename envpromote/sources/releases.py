@@ -32,12 +32,19 @@ class ReleaseStore:
         return Environment(env, tables, release)
 
     def stage(self, env: str, name: str, table: Table) -> StoredTable:
-        """Write the table to a new folder that no release names yet."""
+        """Write the table to a new folder that no release names yet, unless it has a copy."""
+        if table.copy_at:
+            return table.as_copied()
         folder = self._tables(env).fresh(name)
-        return StoredTable(table.structure, folder.name, folder.write(table.rows).schema)
+        return StoredTable(table.structure, folder.path, folder.write(table.rows).schema)
 
     def publish(
-        self, env: str, staged: Mapping[str, StoredTable], dropped: Collection[str], after: int
+        self,
+        env: str,
+        staged: Mapping[str, StoredTable],
+        dropped: Collection[str],
+        after: int,
+        structure_from: str | None = None,
     ) -> None:
         """Add the release that follows `after`; raise `ConflictError` if another one did."""
         if not staged and not dropped:
@@ -62,4 +69,5 @@ class ReleaseStore:
     def _open(self, env: str, name: str, stored: StoredTable) -> Table:
         if stored.location is None:
             return Table(self._origin(env).tables[name].rows, stored.structure)
-        return Table((self._tables(env) / stored.location).read(stored.schema), stored.structure)
+        rows = Location(self._root.spark, stored.location).read(stored.schema)
+        return Table(rows, stored.structure)

@@ -1,44 +1,27 @@
-"""Scripts of column inserts, the form in which a content replacement ships rows.
-
-A script is read like any large text file, in splits and by many tasks. It is cut wherever a line
-starts like an insert. In the rare files where such a line lies inside a quoted text, the quotes
-are counted from the start of the file, and the wrong cuts are mended.
-"""
+"""Scripts of column inserts, the form in which a content replacement ships rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from envpromote.common.frames import union_all, with_pinned
+from envpromote.common.frames import with_pinned
 from envpromote.common.locations import Location
-from envpromote.common.ordered import with_preceding_last, with_preceding_sum
-from envpromote.common.scratch import materialize, materialize_measured
-from envpromote.common.skew import join_hot_keys
 from envpromote.functions import sql_text
 from envpromote.functions.columns import any_of, bind, holds, named
-from envpromote.model import PUBLIC_SCHEMA
-from envpromote.sources.text_files import read_pieces, through_each_file
+from envpromote.model import ID, PUBLIC_SCHEMA
+from envpromote.sources.statements import NAME
 
 # The fixed parts of `INSERT INTO public.table (names) VALUES (literals);`.
-_VERB = "INSERT "
 _VALUES = ") VALUES ("
 _END = ");"
 
-_CUT = "\n" + _VERB
-_NAME = r'(?:"(?:[^"]++|"")*+"|\w++)'
 # Takes one literal after the other, and then all that is left as a last token.
 _TOKEN = rf"(?s)\G(?:(?!\A), *+(?!\)))?({sql_text.LITERAL}(?=[,)])|.+)"
-# A piece that starts inside a quoted text either never leaves it, or leaves it where a value ends.
-_CONTINUATION = rf"\A{sql_text.QUOTED_CONTENT}(?:\z|'[,)])"
-_NOTHING_BUT_COMMENTS = r"\A(?:\s++|--[^\n]*+)*+\z"
-
-
-def _opening(table: str) -> str:
-    return f"{_VERB}INTO {PUBLIC_SCHEMA}.{sql_text.identifier(table)} ("
 
 
 def _full_head(table: str, schema: StructType) -> str:
-    return _opening(table) + ", ".join(map(sql_text.identifier, schema.names))
+    names = ", ".join(map(sql_text.identifier, schema.names))
+    return f"INSERT INTO {PUBLIC_SCHEMA}.{sql_text.identifier(table)} ({names}"
 
 
 def insert_statement(table: str, schema: StructType) -> Column:
@@ -53,12 +36,17 @@ def write_script(folder: Location, table: str, rows: DataFrame) -> None:
     rows.select(insert_statement(table, rows.schema)).write.text(folder.path)
 
 
-def read_script(folder: Location, table: str, schema: StructType) -> DataFrame:
-    """One row per statement of the script: its `file`, its typed `row`, and what was `unread`.
+def leading_id(statement: Column) -> Column:
+    """The id, as text, of an insert that names it first, even if the rest is damaged."""
+    pattern = rf"\AINSERT INTO [^(\n]++\({ID}(?:,[^)\n]*+)?\) VALUES \(({sql_text.LITERAL})[,)]"
+    literal = F.nullif(F.regexp_extract(statement, pattern, 1), F.lit(""))
+    return sql_text.from_literal(literal, StringType())
+
+
+def read_inserts(statements: DataFrame, table: str, schema: StructType) -> DataFrame:
+    """Add to the statements for one table their typed `row`, or else their `problem`.
 
-    `row` is null unless the statement is a sound insert into `table`. Its columns may come in any
-    order, and those left out are null. `unread` is the statement if it gave no row, else anything
-    but comments between it and the next insert; `problem` says what is wrong with that text.
+    An insert's columns may come in any order, and those left out are null.
     """
     head = F.substring_index("text", _VALUES, 1)
     tail = F.substr("text", F.length(head) + len(_VALUES) + 1)
@@ -78,23 +66,15 @@ def read_script(folder: Location, table: str, schema: StructType) -> DataFrame:
         "tokens": F.regexp_extract_all(tail, F.lit(_TOKEN), 1),
         "literals": F.transform("places", lambda place: F.get("tokens", place - 1)),
         "row": F.struct(*values),
-        "fault": F.when((column_count == 0) | ~holds(ending.startswith(_END)), "unreadable")
+        "problem": F.when((column_count == 0) | ~holds(ending.startswith(_END)), "unreadable")
         .when(~holds(column_count == F.size("tokens") - 1), "wrong_columns")
         .when(ill_typed, "wrong_type"),
     }
-    statements = _statements(folder)
+    parsed = statements
     for name, value in steps.items():
-        statements = with_pinned(statements, name, value)
-
-    is_sound = F.col("fault").isNull()
-    rest = F.substr(ending, F.lit(len(_END) + 1))
-    has_rest = ~rest.rlike(_NOTHING_BUT_COMMENTS)
-    return statements.select(
-        "file",
-        F.when(is_sound, F.col("row")).alias("row"),
-        F.coalesce("fault", F.when(has_rest, "unreadable")).alias("problem"),
-        F.when(~is_sound, F.col("text")).when(has_rest, rest).alias("unread"),
-    )
+        parsed = with_pinned(parsed, name, value)
+    row = F.when(F.col("problem").isNull(), F.col("row")).alias("row")
+    return parsed.select(*statements.columns, row, "problem")
 
 
 def _column_places(head: Column, table: str, schema: StructType) -> Column:
@@ -108,53 +88,7 @@ def _column_places(head: Column, table: str, schema: StructType) -> Column:
         found = F.transform(known, lambda name: F.array_position(names, name).cast("int"))
         return F.when(F.size(F.array_intersect(names, known)) == F.size(names), found)
 
-    listed = F.regexp_extract(head, rf"\A\Q{_opening(table)}\E({_NAME}(?:, *{_NAME})*+)\z", 1)
-    names = F.transform(F.regexp_extract_all(listed, F.lit(_NAME), 0), sql_text.from_identifier)
+    listed = F.regexp_extract(head, rf"{NAME} \(({NAME}(?:, *{NAME})*+)\z", 1)
+    names = F.transform(F.regexp_extract_all(listed, F.lit(NAME), 0), sql_text.from_identifier)
     in_order = F.sequence(F.lit(1), F.lit(len(schema)))
     return F.when(head == _full_head(table, schema), in_order).otherwise(bind(names, places))
-
-
-def _statements(folder: Location) -> DataFrame:
-    """One row of `file` and `text` per statement; the text includes what follows up to the next."""
-    text = F.col("text")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("'")))
-    pieces = read_pieces(folder, _CUT).withColumn("odd", quotes % 2)
-    with_open_quote = pieces.where(F.col("odd") == 1).select("file").distinct()
-    miscut_files, any_miscut = materialize_measured(with_open_quote, F.count("*") > 0)
-    if any_miscut:
-        well_cut = join_hot_keys(pieces, miscut_files, ["file"], ["split"], "left_anti")
-        miscut = join_hot_keys(pieces, miscut_files, ["file"], ["split"], "left_semi")
-        pieces = union_all([well_cut, _mend(miscut)])
-    # Cutting took the verb from every statement but the first of its file.
-    lost_verb = text.startswith("INTO ")
-    restored = F.when(lost_verb, F.concat(F.lit(_VERB), text)).otherwise(text)
-    is_statement = lost_verb | ~text.rlike(_NOTHING_BUT_COMMENTS)
-    return pieces.where(is_statement).select("file", restored.alias("text"))
-
-
-def _with_inside(pieces: DataFrame) -> DataFrame:
-    """Count the `odd_before` each piece, and tell from that whether it starts `inside` a text.
-
-    A damaged statement leaves a quote open too. So that it cannot turn the rest of its file inside
-    out, the count starts anew at each piece that does not read as the rest of a text.
-    """
-    counted = with_preceding_sum(pieces, "odd_before", F.col("odd"), *through_each_file())
-    restart = F.when(~F.col("text").rlike(_CONTINUATION), F.col("odd_before"))
-    restarted = with_preceding_last(counted, "last_restart", restart, *through_each_file())
-    since_restart = F.col("odd_before") - F.coalesce(restart, "last_restart", F.lit(0))
-    return restarted.withColumn("inside", since_restart % 2 == 1)
-
-
-def _mend(pieces: DataFrame) -> DataFrame:
-    """Join the pieces from one that leaves a quote open to the one, if any, that closes it."""
-    pieces = materialize(_with_inside(pieces))
-    span, place = ["file", "span"], ["split", "place"]
-    spanned = F.col("inside") | (F.col("odd") == 1)
-    # A span goes by the count that its opening piece has.
-    opening = F.col("odd_before") - F.col("inside").cast("int")
-    spans = pieces.where(spanned).withColumn("span", opening)
-    endings = spans.groupBy(*span).agg((F.sum("odd") == 2).alias("closed"))
-    spans = join_hot_keys(spans, endings, span, place, "inner")
-    in_order = F.sort_array(F.collect_list(F.struct(*place, "text")))["text"]
-    mended = spans.where("closed").groupBy(*span).agg(F.array_join(in_order, _CUT).alias("text"))
-    return union_all([pieces.where(~spanned), spans.where(~F.col("closed")), mended])

@@ -9,6 +9,7 @@ from envpromote.common.locations import Location
 from envpromote.common.session import build_session
 from envpromote.plans.workspace import Workspace
 from envpromote.sources.fleet import Fleet
+from envpromote.sources.fleet_releases import ReleasedFleet
 from tests.small_site import small_site
 from tests.support import write_fleet
 
@@ -33,6 +34,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with the sample tables", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,6 +60,12 @@ def workspace(fleet, folder) -> Workspace:
     return Workspace.over(fleet.environment, folder / "workspace")
 
 
+@pytest.fixture
+def released(fleet, folder) -> ReleasedFleet:
+    """The small site as a fleet whose jobs publish releases."""
+    return ReleasedFleet(fleet.spark, (folder / "fleet").path, folder / "workspace")
+
+
 @pytest.fixture
 def configure(spark, request) -> Callable[[str, str], None]:
     """Set a session setting for the length of the test."""

@@ -18,6 +18,7 @@ UUIDS = [f"{n:08x}-abcd-4000-8000-00000000000f" for n in range(0, 2**32, 2**29)]
 UNREFERENCED_UUIDS = [uuid.replace("abcd", "eeee") for uuid in UUIDS[:4]]
 OTHER_TABLES = ["FAQ", "faq", "Press Kit", "menü", "😀", "ｚ", "cms_roles", "cms_x", "cmsx"]
 DATA_TYPES = ["text", "text", "uuid", "integer", "date"]
+DELETE_RULES = ["CASCADE", "SET NULL", "SET NULL", "RESTRICT", None]
 TIMES = [
     datetime(2024, 1, 1),
     datetime(2024, 3, 31, 2, 30, 15, 1),
@@ -80,6 +81,13 @@ def odd_fleet(seed: int) -> dict[str, list[dict]]:
         "import_log": _lines(
             random, lambda: {"line": random.choice(LOG_LINES), "logged_at": random.choice(TIMES)}
         ),
+        "delete_rules": [
+            (env, table, column, random.choice(DELETE_RULES))
+            for env in ENVS
+            for table, schema in schemas.items()
+            for column in schema.names[2:]
+            if random.random() < 0.9
+        ],
     }
 
 

@@ -6,6 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from envpromote.common.locations import Location
+from envpromote.environment import Amendment, ColumnSpec, StoredTable
 from envpromote.errors import ConflictError, RefusedError
 from envpromote.plans.backups import restore
 from envpromote.plans.full import promote_full
@@ -14,6 +15,7 @@ from envpromote.plans.schema import promote_schema
 from envpromote.plans.workspace import Workspace
 from envpromote.policies import Policies
 from envpromote.sources.databases import Database, DatabaseStore
+from envpromote.sources.dialects import POSTGRESQL
 from tests.support import bag, state_of
 
 POLICIES = Policies(dict.fromkeys(("narrow", "wide", "scrub"), frozenset({"cms_users"})))
@@ -142,3 +144,60 @@ def test_an_unknown_or_unreachable_database_is_refused(spark):
     for env in ("gone", "unknown"):
         with pytest.raises(RefusedError):
             store.read(env)
+
+
+def write_before_publishing(monkeypatch, workspace, database, statements):
+    publish = workspace.store.publish
+
+    def write_and_publish(*arguments):
+        database.execute(statements)
+        publish(*arguments)
+
+    monkeypatch.setattr(workspace.store, "publish", write_and_publish)
+
+
+def test_rows_that_kept_tables_gain_during_a_promotion_stay(workspace, databases, monkeypatch):
+    databases["dev"].execute(['ALTER TABLE "cms_users" ADD COLUMN "theme" integer'])
+    late = ["""INSERT INTO "cms_users" VALUES 'new'"""]
+    late += ["""INSERT INTO "reader_comments" VALUES (2, 'new')"""]
+    write_before_publishing(monkeypatch, workspace, databases["prod"], late)
+    promote_full(workspace, "dev", "prod", POLICIES)
+    prod = workspace.store.read("prod")
+    assert ("new", None) in bag(prod.rows["cms_users"])
+    assert bag(prod.rows["reader_comments"]) == bag([(1, None), (2, None)])
+
+
+def test_a_conversion_is_not_published_over_rows_that_it_missed(workspace, databases, monkeypatch):
+    late = ["""INSERT INTO "articles" VALUES (3, '7', NULL, NULL)"""]
+    write_before_publishing(monkeypatch, workspace, databases["prod"], late)
+    with pytest.raises(ConflictError, match="gained rows"):
+        promote_schema(workspace, "dev", "prod")
+    assert ("7",) in bag(workspace.store.read("prod").rows["articles"], "minutes")
+
+
+def test_a_change_of_type_alone_is_applied(workspace, databases):
+    for env, kind in (("dev", "bigint"), ("prod", "integer DEFAULT 7")):
+        databases[env].execute([f'ALTER TABLE "cms_users" ADD COLUMN "visits" {kind}'])
+    promote_schema(workspace, "dev", "prod")
+    users = workspace.store.read("prod").rows["cms_users"]
+    assert dict(users.dtypes)["visits"] == "bigint" and bag(users, "visits") == {(7,): 3}
+
+
+def test_a_cascade_into_a_kept_table_is_refused(workspace, databases):
+    key = 'FOREIGN KEY ("id") REFERENCES "articles" ON DELETE CASCADE'
+    databases["prod"].execute([f'ALTER TABLE "reader_comments" ADD {key}'])
+    with pytest.raises(RefusedError, match="cascade into reader_comments"):
+        promote_full(workspace, "dev", "prod", POLICIES)
+    promote_schema(workspace, "dev", "prod")
+    assert bag(workspace.store.read("prod").rows["reader_comments"]) == bag([(1, "0a")])
+
+
+def test_postgresql_amends_a_table_without_deleting():
+    old = (ColumnSpec("n", "integer"), ColumnSpec("by", "uuid"))
+    new = (ColumnSpec("n", "bigint"), old[1], ColumnSpec("note", "text"))
+    staged = StoredTable(new, amendment=Amendment(cleared=("by",)))
+    assert list(POSTGRESQL.amend("t", old, StoredTable.from_json(staged.to_json()))) == [
+        'ALTER TABLE "t" ALTER COLUMN "n" TYPE bigint USING "n"::bigint',
+        'ALTER TABLE "t" ADD COLUMN "note" text',
+        'UPDATE "t" SET "by" = NULL WHERE "by" IS NOT NULL',
+    ]

@@ -115,10 +115,26 @@ def test_a_full_promotion(workspace, fleet):
     assert state_of(workspace.store.read("prod")) == after
 
 
-def test_a_converted_column_keeps_its_type_through_a_full_promotion(workspace, fleet):
-    promote_schema(workspace, "dev", "prod")
-    promote_full(workspace, "dev", "prod", fleet.policies)
-    assert bag(workspace.store.read("prod").rows["articles"], "reading_time") == bag([(4,), (9,)])
+@pytest.mark.parametrize("order", [["full"], ["schema", "full"], ["full", "schema"]])
+def test_promoted_values_are_stored_in_their_declared_types(request, site, order):
+    site["articles"].append({"env": "dev", "id": 4, "reading_time": "soon"})
+    fleet, workspace = map(request.getfixturevalue, ("fleet", "workspace"))
+    status = {job: JOBS[job](workspace, "dev", "prod", fleet.policies).status for job in order}
+    articles = workspace.store.read("prod").rows["articles"]
+    assert dict(articles.dtypes)["reading_time"] == "int"
+    assert bag(articles, "reading_time") == bag([(4,), (9,), (None,)])
+    quarantine = workspace.spark.read.parquet(status["full"]["quarantine"]["articles"])
+    assert quarantine.collect() == [("4", "reading_time", "integer", "soon")]
+
+
+@pytest.mark.parametrize("job, action, rows", [("full", "untouched", 2), ("replace", "dropped", 0)])
+def test_a_source_without_content_tables_stops_nothing(request, site, job, action, rows):
+    system = ("cms_users", "cms_settings")
+    site["db_columns"] = [own for own in site["db_columns"] if own[0] == "prod" or own[2] in system]
+    fleet, workspace = map(request.getfixturevalue, ("fleet", "workspace"))
+    report = JOBS[job](workspace, "dev", "prod", fleet.policies).report
+    assert report.count() == 6
+    assert ("articles", action, rows) in bag(report, "table_name", "action", "rows_after")
 
 
 def test_a_replacement(workspace, fleet):
@@ -126,6 +142,7 @@ def test_a_replacement(workspace, fleet):
     status = replace_content(workspace, "dev", "prod", fleet.policies, "SMART").status
     kept = {name: prod[name] for name in fleet.policies.narrow}
     assert state_of(workspace.store.read("prod")) == dev | kept
+    assert all("/exports/" in f for f in workspace.store.read("prod").rows["articles"].inputFiles())
     assert [status[name] for name in ("users", "settings", "files", "working_refs")] == [1] * 4
 
     backup = Location(workspace.spark, status["backup"])

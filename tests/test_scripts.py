@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from envpromote.errors import RefusedError
 from envpromote.model import ROW_TABLES
-from envpromote.plans.transfers import load_script
+from envpromote.plans.scripts import load_script
 from envpromote.sources.fleet import Fleet
 from envpromote.sources.scripts import write_script
 from tests.support import bag, frame
@@ -23,9 +23,21 @@ FRAGMENTS += ["\nINSERT ", IMITATION, "\nINSERT INTO public.t (id, "]
 def round_trip(workspace, name, rows):
     script = workspace.root.fresh("script")
     write_script(script, name, rows)
-    loaded, quarantine = load_script(workspace, script, name, rows.schema)
-    assert quarantine.read().isEmpty()
-    assert bag(loaded) == bag(rows)
+    load = load_script(workspace, script, {name: rows.schema})
+    assert load.quarantine.read().collect() == []
+    assert bag(load.tables[name]) == bag(rows)
+
+
+@pytest.fixture
+def load_lines(workspace, folder, tmp_path):
+    """Load the lines as a script into the tables `t` and `u`; `users` is protected."""
+    schemas = dict.fromkeys(["t", "u", "users"], StructType.fromDDL("id bigint, a string"))
+
+    def load(lines):
+        (tmp_path / "script.sql").write_text("\n".join(lines))
+        return load_script(workspace, folder / "script.sql", schemas, ["users"])
+
+    return load
 
 
 def test_texts_that_imitate_statements_survive_any_split(spark, workspace, configure, either_size):
@@ -67,7 +79,7 @@ def test_a_type_without_a_literal_is_refused(spark, folder):
         write_script(folder / "script", "t", frame(spark, "id bigint, data binary", []))
 
 
-def test_damaged_statements_are_quarantined_and_the_others_load(workspace, folder, tmp_path):
+def test_damaged_statements_are_quarantined_and_the_others_load(load_lines):
     # The damage in this script is made up for the test.
     lines = [
         ("-- a comment\n", None),
@@ -80,14 +92,39 @@ def test_damaged_statements_are_quarantined_and_the_others_load(workspace, folde
         ("INSERT INTO public.t (id, a) VALUES (5);", "wrong_columns"),
         ("INSERT INTO public.t (id, b) VALUES (6, 'six');", "wrong_columns"),
         ("INSERT INTO public.t (id, id) VALUES (7, 7);", "wrong_columns"),
-        ("INSERT INTO public.other (id, a) VALUES (8, 'eight');", "unreadable"),
+        ("INSERT INTO public.other (id, a) VALUES (8, 'eight');", "unknown_table"),
         ("INSERT INTO public.t (id) VALUES (9, );", "unreadable"),
         ("INSERT INTO public.t (id, a) VALUES (10, now());", "unreadable"),
         ("INSERT INTO public.t (id) VALUES (11);\nDROP TABLE t;", None),
     ]
-    (tmp_path / "damaged.sql").write_text("\n".join(line for line, _ in lines))
-    schema = StructType.fromDDL("id bigint, a string")
-    loaded, quarantine = load_script(workspace, folder / "damaged.sql", "t", schema)
-    assert bag(loaded) == bag([(1, "one"), (3, "three"), (4, f"x{IMITATION}"), (11, None)])
-    unread = [*(line for line in lines if line[1]), ("\nDROP TABLE t;", "unreadable")]
-    assert bag(quarantine.read(), "unread", "problem") == bag(unread)
+    load = load_lines(line for line, _ in lines)
+    sound = [(1, "one"), (3, "three"), (4, f"x{IMITATION}"), (11, None)]
+    assert bag(load.tables["t"]) == bag(sound)
+    unread = [*(line for line in lines if line[1]), ("DROP TABLE t;", "unreadable")]
+    assert bag(load.quarantine.read(), "unread", "problem") == bag(unread)
+
+
+def test_sound_statements_between_damaged_ones_load(load_lines):
+    # The damage in this script is made up for the test.
+    values = ["(1, 'cut", "(2, NULL);", "(3, '');", "(4, ', also cut", "(5, '", "(6, ', 7);"]
+    values += ["(8, '", "(9, 'two;\nlines');", "(10, 12"]
+    load = load_lines(f"INSERT INTO public.t (id, a) VALUES {own}" for own in values)
+    assert bag(load.tables["t"]) == bag([(2, None), (3, ""), (9, "two;\nlines")])
+    assert bag(load.quarantine.read(), "row_id") == bag([own] for own in "1 4 5 6 8 10".split())
+
+
+def test_one_script_fills_several_tables(load_lines):
+    load = load_lines(
+        [
+            "SET search_path = 'a;b';",
+            "-- INSERT INTO public.t (id) VALUES (0);",
+            "\tINSERT INTO public.t (id) VALUES (1); INSERT INTO public.u (a, id) VALUES ('x', 2);",
+            "INSERT INTO public.u (id, a) VALUES (3, 'a;\n-- b\nSET c;\n'); -- it's done",
+            "INSERT INTO public.users (id) VALUES (4);",
+            "INSERT INTO audit.t (id) VALUES (5);",
+        ]
+    )
+    assert bag(load.tables["t"]) == bag([(1, None)])
+    assert bag(load.tables["u"]) == bag([(2, "x"), (3, "a;\n-- b\nSET c;\n")])
+    assert bag(load.quarantine.read(), "problem") == bag([("protected_table",), ("unreadable",)])
+    assert bag(load.counts) == bag([("t", 1, 0), ("u", 2, 0), ("users", 0, 1), (None, 0, 1)])

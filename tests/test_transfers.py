@@ -5,12 +5,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from envpromote.environment import Environment
 from envpromote.errors import ConflictError
-from envpromote.operators.structure import RowChange
+from envpromote.operators.structure import RowChange, in_types_of
 from envpromote.plans import snapshots, transfers
 from envpromote.plans.fleet import promote_fleet, restore_fleet
 from envpromote.plans.full import promote_full
 from envpromote.plans.replace import replace_content
+from envpromote.plans.schema import promote_schema
 from envpromote.sources.archives import Archive
 from envpromote.sources.fleet import RUNS, SCHEMAS
 from envpromote.sources.fleet_releases import ReleasedFleet
@@ -114,7 +116,12 @@ def test_the_fleet_job_leaves_a_site_as_its_own_promotion_would(request, site, t
     outdated = reopened()
     promote_fleet(reopened())
     for env in ("dev", "prod"):
-        assert state_of(reopened().environment(env)) == state_of(workspace.store.read(env))
+        own = workspace.store.read(env)
+        in_shared_types = {
+            name: table.with_rows(in_types_of(table.rows, fleet.table(name)))
+            for name, table in own.tables.items()
+        }
+        assert state_of(reopened().environment(env)) == state_of(Environment(env, in_shared_types))
     with pytest.raises(ConflictError):
         outdated.publish(frame(fleet.spark, "env string, table_name string", []), {})
 
@@ -122,3 +129,20 @@ def test_the_fleet_job_leaves_a_site_as_its_own_promotion_would(request, site, t
     restored = restore_fleet(reopened(), workspace.root / "backups" / backup.name)
     original = fleet.environment("prod")
     assert state_of(restored.environment("prod").only(original.tables)) == state_of(original)
+
+
+@pytest.mark.parametrize("job", ["merge", "append", "insert"])
+def test_arriving_rows_take_the_types_of_a_converted_target(request, site, tmp_path, job):
+    site["articles"][0] |= {"id": 4, "reading_time": "soon"}
+    workspace = request.getfixturevalue("workspace")
+    promote_schema(workspace, "dev", "prod")
+    jobs = {
+        "merge": lambda *pair: transfers.merge_records(*pair, "articles", F.lit(True)),
+        "append": lambda *pair: transfers.append_tables(*pair, site.keys() - {"articles"}),
+        "insert": lambda *pair: transfers.insert_rows(*pair, "articles"),
+    }
+    articles = jobs[job](workspace, "dev", "prod").target.rows["articles"]
+    assert dict(articles.dtypes)["reading_time"] == "int"
+    assert bag(articles, "id", "reading_time") == bag([(1, 5), (2, None), (3, 9), (4, None)])
+    quarantined = (workspace.root / "quarantine" / "*").read("row_id string, original string")
+    assert ("4", "soon") in bag(quarantined)
