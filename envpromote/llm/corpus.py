@@ -7,6 +7,7 @@ The caller's columns travel in one struct, so their names cannot clash with an o
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from envpromote.common.skew import estimated_bytes, is_small
 from envpromote.functions.columns import named
@@ -53,7 +54,7 @@ class Corpus:
             F.xxhash64(doc_id, text.isNull(), text, source).alias("digest"),
             text.alias("text"),
             source.alias("source"),
-            F.struct(*(named(name) for name in docs.columns if name != "text")).alias("given"),
+            F.struct(*(named(own) for own in docs.columns if own.lower() != "text")).alias("given"),
         )
 
     def join(self, findings: DataFrame, how: str = "left") -> DataFrame:
@@ -66,18 +67,18 @@ class Corpus:
     def documents(self, rows: DataFrame, new_text: Column | None = None, *added: str) -> DataFrame:
         """Working rows in the caller's columns again, followed by those named in `added`.
 
-        Where `new_text` is not null it replaces the text, and a column `n_chars` follows it. An
-        added column takes the place of a column of the caller that has its name.
+        Where `new_text` is not null it replaces the text, and an integer `n_chars` follows it.
+        An added column takes the place of a column of the caller that has its name.
         """
         changed = F.col("new_text")
         columns = []
         for field in self._schema:
-            value = F.col("given")[field.name]
-            if field.name == "text":
+            name, value = field.name.lower(), F.col("given")[field.name]
+            if name == "text":
                 value = F.coalesce(changed, F.col("text"))
-            elif field.name == "n_chars":
+            elif name == "n_chars" and isinstance(field.dataType, IntegerType | LongType):
                 value = F.coalesce(F.length(changed), value)
-            if field.name.lower() not in added:
+            if name not in added:
                 columns.append(value.alias(field.name))
         new_text = F.lit(None).cast("string") if new_text is None else new_text
         return rows.withColumn("new_text", new_text).select(*columns, *added)
