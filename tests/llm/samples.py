@@ -8,6 +8,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.support import frame
+
 # Names that the operators use for their own working columns.
 CLASHING = ("digest", "given", "kept", "spans", "hits", "size", "row", "new_text", "name", "a.b")
 
@@ -53,7 +55,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id, text and perhaps source, with extra columns whose names invite a clash."""
     padded = [(*row, "site")[:3] + CLASHING for row in rows]
     extra = "".join(f", `{name}` string" for name in CLASHING)
-    return spark.createDataFrame(padded, f"doc_id long, text string, source string{extra}")
+    return frame(spark, f"doc_id long, text string, source string{extra}", padded)
 
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
