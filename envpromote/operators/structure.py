@@ -10,14 +10,14 @@ from pyspark.sql.types import DataType, StringType
 from envpromote.common.frames import cells
 from envpromote.environment import ColumnSpec, Structure, Table
 from envpromote.functions.columns import named
-from envpromote.functions.conversions import CONVERSIONS, is_rejected
+from envpromote.functions.conversions import CONVERSIONS, converted, is_rejected
 
 
 @dataclass(frozen=True)
 class RowChange:
     """What a new structure means for the stored rows of one table.
 
-    `add` gives the Spark type of each new column, `convert` the catalog type to which a text
+    `add` gives the Spark type of each new column, `convert` the catalog type to which a
     column changes, and `drop` the columns that the new structure lacks.
     """
 
@@ -56,6 +56,15 @@ def row_change(source: Table, target: Table) -> RowChange:
     """What has to happen to the target's rows for them to fit the source's structure."""
     changes = column_changes(source.structure, target.structure)
     new_types = {spec.name: spec.data_type for spec in source.structure}
+
+    def takes_new_values(name: str) -> bool:
+        """Typed values go by way of their text, where the source stores another type or text."""
+        if is_converted(target.rows, name, new_types[name]):
+            return True
+        old = target.rows.schema[name].dataType
+        new = source.rows.schema[name].dataType if name in source.rows.columns else old
+        return new != old and (new_types[name] in CONVERSIONS or isinstance(new, StringType))
+
     return RowChange(
         add={
             name: source.rows.schema[name].dataType
@@ -65,7 +74,7 @@ def row_change(source: Table, target: Table) -> RowChange:
         convert={
             name: new_types[name]
             for name in target.declared_columns
-            if changes[name] == "retyped" and is_converted(target.rows, name, new_types[name])
+            if changes[name] == "retyped" and takes_new_values(name)
         },
         drop=tuple(name for name in target.declared_columns if changes[name] == "kept"),
     )
@@ -107,8 +116,8 @@ def is_converted(rows: DataFrame, name: str, new_type: str) -> bool:
 def apply_change(rows: DataFrame, change: RowChange, allow_drop: bool = False) -> DataFrame:
     """The rows in the new structure, in one projection. Columns go only if `allow_drop` is set."""
     added = {name: F.lit(None).cast(data_type) for name, data_type in change.add.items()}
-    converted = {name: CONVERSIONS[to](named(name)) for name, to in change.convert.items()}
-    reshaped = rows.withColumns(added | converted)
+    retyped = {name: converted(named(name), to) for name, to in change.convert.items()}
+    reshaped = rows.withColumns(added | retyped)
     return reshaped.drop(*change.drop) if allow_drop else reshaped
 
 
@@ -142,10 +151,10 @@ def rejected_values(table: Table, change: RowChange) -> DataFrame:
     """
     rejected = {
         name: [
-            F.lit(data_type).alias("data_type"),
-            F.when(is_rejected(named(name), data_type), named(name)).alias("original"),
+            F.lit(to).alias("data_type"),
+            F.when(is_rejected(named(name), to), named(name).cast("string")).alias("original"),
         ]
-        for name, data_type in change.convert.items()
+        for name, to in change.convert.items()
     }
     row_id = table.identity.cast("string").alias("row_id")
     values = table.rows.select(row_id, cells("column_name", rejected))

@@ -72,6 +72,15 @@ def test_a_schema_promotion_loses_nothing_and_is_done_once(workspace):
     assert workspace.store.read("prod").release == prod.release == 1
 
 
+def test_a_converted_column_can_become_text_again(workspace, fleet):
+    promote_schema(workspace, "dev", "prod")
+    as_text = fleet.environment("prod").only(["articles"]).tables
+    workspace.publish(workspace.store.read("dev"), as_text)
+    promote_schema(workspace, "dev", "prod")
+    articles = workspace.store.read("prod").rows["articles"]
+    assert bag(articles, "reading_time") == bag([("5",), (None,)])
+
+
 def test_written_snapshots_read_like_downloaded_ones(workspace):
     promote_schema(workspace, "dev", "prod")
     runs = read_snapshots(workspace.root / "snapshots")
