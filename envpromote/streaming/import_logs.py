@@ -54,7 +54,8 @@ def seen_lines(folder: Location) -> StreamTable:
     """A log stream's memory: bit n of `lines` stands for line 64 * `block` + n of a run."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_BLOCK).agg(F.bit_or("lines").alias("lines"))
+        merged = rows.groupBy(*_BLOCK).agg(F.bit_or("lines").alias("lines"))
+        return merged.sortWithinPartitions(*_BLOCK)
 
     return StreamTable(folder / "seen", "run_id bigint, block bigint, lines bigint", merge)
 
@@ -84,10 +85,19 @@ def _follow(
             *(F.bit_or(name).alias(name) for name in bits),
             *(F.max(name).alias(f"last_{name}") for name in ("line_no", "logged_at")),
         )
+        try:
+            count_new_lines(blocks.persist(), batch_id)
+        finally:
+            blocks.unpersist()
+
+    def count_new_lines(blocks: DataFrame, batch_id: int) -> None:
+        # Lines come from recent runs, so the files can skip most of what has been seen.
+        runs = F.col("run_id").between(*blocks.select(F.min("run_id"), F.max("run_id")).first())
         unseen = F.bitwise_not(F.coalesce("lines", F.lit(0)))
         added = {name: F.bit_count(F.col(name).bitwiseAND(unseen)) for name in bits}
+        counted = blocks.join(seen.read().where(runs), _BLOCK, "left").withColumns(added)
         # The totals go first: a batch that is replayed after a stop must still find its lines new.
-        table.add(summarise(blocks.join(seen.read(), _BLOCK, "left").withColumns(added)), batch_id)
-        seen.add(lines.select(*_BLOCK, F.col("line_count").alias("lines")), batch_id)
+        table.add(summarise(counted), batch_id)
+        seen.add(blocks.select(*_BLOCK, F.col("line_count").alias("lines")), batch_id)
 
     return StreamJob(folder, marked, handle, table)
