@@ -97,7 +97,8 @@ def mine_rules(examples: DataFrame, limits: MiningLimits = MiningLimits()) -> Da
     """Blocking rules from examples with `url` and the boolean `blocked`.
 
     A rule has its `antecedent` tokens, the rarest of them as `anchor`, its `support` in blocked
-    examples and its `confidence`. A rule that only adds tokens to another one is left out.
+    examples and its `confidence`. A rule that only adds tokens to another one is left out. So is
+    one that owes its confidence to stronger rules, and lacks it on the examples that they leave.
     """
     # URLs that differ only in numbers have one token set, which is then counted, not repeated.
     sets, n_blocked = materialize_measured(
@@ -113,15 +114,15 @@ def mine_rules(examples: DataFrame, limits: MiningLimits = MiningLimits()) -> Da
     confident = materialize(
         _fulfilled(sets, materialize(_frequent_combinations(sets, least, n_blocked, limits)))
         .groupBy("antecedent", "anchor")
-        .agg(
-            F.sum("n_blocked").alias("support"),
-            (F.sum("n_blocked") / F.sum("n")).alias("confidence"),
-        )
+        .agg(F.sum("n_blocked").alias("support"), _confidence())
         .where(F.col("confidence") >= limits.min_confidence)
     )
     contained = _fulfilled(confident.select(F.col("antecedent").alias("tokens")), confident)
     longer = contained.where(F.size("tokens") > F.size("antecedent")).select("tokens")
-    return materialize(confident.join(longer.toDF("antecedent"), "antecedent", "left_anti"))
+    minimal = materialize(confident.join(longer.toDF("antecedent"), "antecedent", "left_anti"))
+    decided = _strongest(sets, minimal).groupBy("antecedent").agg(_confidence())
+    borrowed = decided.where(F.col("confidence") < limits.min_confidence)
+    return materialize(minimal.join(borrowed, "antecedent", "left_anti"))
 
 
 def filter_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule] = ()) -> DataFrame:
@@ -134,12 +135,8 @@ def filter_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     host, path = url_host(url).alias("host"), url_path(url).alias("path")
     parts = host, path, url_tokens(url).alias("tokens")
     urls = materialize(pages.select("page_id", *parts))
-    strongest = F.max_by("antecedent", F.struct("confidence", "support", "antecedent"))
-    matched = (
-        _fulfilled(urls.select("tokens").distinct(), mined)
-        .groupBy("tokens")
-        .agg(F.array_join(strongest, " & ").alias("mined_rule"))
-    )
+    matched = _strongest(urls.select("tokens").distinct(), mined)
+    matched = matched.select("tokens", F.array_join("antecedent", " & ").alias("mined_rule"))
     decided = listed_verdict(F.col("host"), F.col("path"), listed)
     by_mining = F.when(F.col("mined_rule").isNull(), "allow").otherwise("block")
     return join_hot_keys(urls, materialize(matched), ["tokens"], ["page_id"], "left").select(
@@ -188,6 +185,16 @@ def _repeated(rows: DataFrame, times: str, run: int = 100_000) -> DataFrame:
     return dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), length)))
 
 
+def _confidence() -> Column:
+    return (F.sum("n_blocked") / F.sum("n")).alias("confidence")
+
+
+def _strongest(sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """The sets that fulfil a rule, each with the `antecedent` of the strongest one."""
+    best = F.max_by("antecedent", F.struct("confidence", "support", "antecedent"))
+    return _fulfilled(sets, rules).groupBy(sets.columns).agg(best.alias("antecedent"))
+
+
 def _fulfilled(sets: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each set of `tokens` with the rules that it fulfils, looked up by their anchors."""
     probes = sets.withColumn("anchor", F.explode("tokens"))

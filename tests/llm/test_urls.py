@@ -56,6 +56,12 @@ def test_rules_equal_brute_force_and_hold_for_unseen_urls(spark, nothing_is_smal
     assert set(bag(verdicts, "page_id", "verdict")) == expected
 
 
+def test_a_rule_that_borrows_its_confidence_is_pruned(spark):
+    rows = [("http://casino.test/games", True)] * 60 + [("http://wiki.test/games", False)] * 2
+    rows += [("http://wiki.test/help", False)] * 60
+    assert bag(mine_rules(examples(spark, rows), LIMITS), "antecedent") == {(("host:casino",),): 1}
+
+
 def test_a_frequent_url_with_many_tokens_does_not_explode(spark):
     rows = [(f"http://spam.test/{prose(0, 200)}", True)] * 50 + [("http://fine.test/", False)] * 50
     assert mine_rules(examples(spark, rows), LIMITS).count() == LIMITS.max_proposed_tokens
