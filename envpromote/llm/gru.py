@@ -99,7 +99,7 @@ class Network:
         rows = previous.reshape(-1, 1).astype(np.intp)
         cells = (rows * self.hidden + np.arange(self.hidden)).ravel()
         for table, d_gate in zip(gradient.inputs, d_inputs, strict=True):
-            np.add.at(table.ravel(), cells, d_gate.ravel())
+            table.ravel()[:] = np.bincount(cells, d_gate.ravel(), table.size)
         return gradient.values, state
 
     def _step(self, symbols: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
