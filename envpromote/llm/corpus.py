@@ -58,11 +58,16 @@ class Corpus:
         )
 
     def join(self, findings: DataFrame, how: str = "left") -> DataFrame:
-        """The rows with `findings`, which has at most one row for each `KEY`."""
+        """The rows with `findings`, which has at most one row for each `KEY`.
+
+        Findings grow with the corpus, so they are never broadcast, and the plan is the same at
+        every size. Each partition of them is hashed, which spares the texts a sort.
+        """
         found = findings.withColumnsRenamed({name: f"found_{name}" for name in KEY})
         same = F.col("doc_id").eqNullSafe(F.col("found_doc_id"))
         same &= F.col("digest") == F.col("found_digest")
-        return self.rows.join(as_build_side(found), same, how).drop("found_doc_id", "found_digest")
+        joined = self.rows.join(found.hint("shuffle_hash"), same, how)
+        return joined.drop("found_doc_id", "found_digest")
 
     def documents(self, rows: DataFrame, new_text: Column | None = None, *added: str) -> DataFrame:
         """Working rows in the caller's columns again, followed by those named in `added`.
