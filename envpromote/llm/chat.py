@@ -13,7 +13,7 @@ repeated rows stay. Rows without a `conv_id` form one conversation. A long text
 conversation of very many rows is cut into segments. Other columns play no part.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from envpromote.common.ordered import with_preceding_sum
@@ -40,12 +40,12 @@ def format_conversations(
     holds `max_rows` rows at most and is numbered from 0, so no task gathers an unbounded group.
     """
     rows = messages.select(
-        F.struct("conv_id").alias("conversation"),
+        "conv_id",
         "turn",
         *(or_empty(F.col(name).cast("string")).alias(name) for name in ("role", "text")),
     )
     ordered = F.sort_array(F.collect_list(F.struct(*_ORDER)))
-    segments = _with_segments(rows, max_rows).groupBy("conversation", "segment")
+    segments = _segments(rows, max_rows)
     laid_out = segments.agg(ordered.alias("rows")).withColumn(
         "pieces", _pieces(_merge_neighbours(F.col("rows")), loss_role)
     )
@@ -56,7 +56,7 @@ def format_conversations(
         return F.when(piece["loss"], span)
 
     return laid_out.select(
-        "conversation.conv_id",
+        "conv_id",
         "segment",
         F.array_join("pieces.text", "").alias("text"),
         F.array_compact(F.zip_with("pieces", ends, loss_span)).alias("loss_spans"),
@@ -98,18 +98,22 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def _with_segments(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Add each row's segment. Only the rows of overlong conversations are numbered, in ranges."""
+def _segments(rows: DataFrame, max_rows: int) -> GroupedData:
+    """The rows by segment. Only the rows of overlong conversations are numbered, in ranges.
+
+    If there are none, the groups stay partitioned by `conv_id` alone, which later steps can reuse.
+    """
     key, first = ["conversation"], F.lit(0).cast("long")
+    rows = rows.withColumn("conversation", F.struct("conv_id"))  # a null id then joins too
     sizes = rows.groupBy(*key).count().where(F.col("count") > max_rows)
     overlong, n_overlong = materialize_measured(sizes.select(*key), F.count("*"))
     if not n_overlong:
-        return rows.withColumn("segment", first)
+        return rows.groupBy("conv_id", first.alias("segment"))
     short = join_hot_keys(rows, overlong, key, _ORDER, "left_anti")
     long = join_hot_keys(rows, overlong, key, _ORDER, "left_semi")
     numbered = with_preceding_sum(long, "segment", F.lit(1), key, _ORDER)
     cut = numbered.withColumn("segment", F.floor(F.col("segment") / max_rows))
-    return short.withColumn("segment", first).unionByName(cut)
+    return short.withColumn("segment", first).unionByName(cut).groupBy("conv_id", "segment")
 
 
 def _merge_neighbours(rows: Column) -> Column:

@@ -52,4 +52,5 @@ def test_no_conversations(spark):
 def test_sample_conversations(spark, sample_dir):
     rows = read_table(spark, sample_dir, "conversations")
     digests = conversation_digests(format_conversations(rows))
+    assert digests._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert bag(digests.drop("formatted_chars")) == brute_force(rows.collect())
