@@ -34,9 +34,10 @@ from envpromote.llm.words import LOWER_CASE, Words, pieces
 
 RARE = 1
 
-# The broadcast table has at most this many words, of at most this many bytes each.
+# The broadcast table has at most this many words. Its short and its long words take 12 MB each at
+# most.
 MAX_FREQUENT_WORDS = 1 << 18
-MAX_FREQUENT_WORD_BYTES = 48
+SHORT_WORD_BYTES = 48
 
 _PIECE_BYTES = 4 << 20
 _AVERAGED_SLICES = 32
@@ -118,9 +119,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent_words(counts: DataFrame, n_tokens: int, limit: int) -> pa.Table:
-    """The `limit` most frequent words. The filter bounds what all tasks together send."""
-    short = F.length("token").between(1, MAX_FREQUENT_WORD_BYTES)
-    contenders = counts.where(short & (F.col("n") * 64.0 * limit >= n_tokens))
+    """The `limit` most frequent words. The filter bounds what all tasks together send.
+
+    A long word, such as a link in every footer, needs a share of the tokens that grows with its
+    length. The shares sum to one at most, which bounds the bytes of all long words together.
+    """
+    size, share = F.length("token"), F.col("n") / max(n_tokens, 1)
+    price = F.when(size <= SHORT_WORD_BYTES, 1 / 64).otherwise(size / SHORT_WORD_BYTES)
+    contenders = counts.where((size > 0) & (share * limit >= price))
     return contenders.orderBy(F.desc("n"), "token").limit(limit).toArrow().combine_chunks()
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from envpromote.llm.gru import END, Network
-from envpromote.llm.language_model import ModelSettings, score_documents
+from envpromote.llm.language_model import ModelSettings, _frequent_words, score_documents
 from envpromote.llm.queries import model_scores
 from tests.llm.samples import bag, documents, lower_ascii, odd_rows, words
 
@@ -100,6 +100,12 @@ def test_counts_are_exact_for_frequent_and_tail_words(spark, nothing_is_small):
     assert all(-np.inf < row.score < 0 for row in result)
 
 
+def test_a_long_word_stays_out_of_the_tail_join_if_it_is_frequent(spark):
+    sizes = {b"a": 500, b"b" * 200: 333, b"c" * 200: 2, b"d" * 9000: 165}
+    counts = spark.createDataFrame(list(sizes.items()), "token binary, n long")
+    assert _frequent_words(counts, 1000, 100)["token"].to_pylist() == [b"a", b"b" * 200]
+
+
 def test_nothing_to_learn_from(spark):
     assert not bag(score_documents(documents(spark, [])))
     result = score_documents(documents(spark, [(1, "a b")]), F.lit(True)).collect()
