@@ -21,15 +21,20 @@ KEPT_DEPTH = 100
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def may_pass_limits(text: Column) -> Column:
+    """False if the text is too short and too shallow to reach any limit of Spark's parser."""
+    openings = F.regexp_count(text, F.lit(r"[\[{]"))
+    large = (F.octet_length(text) > SPARK_MAX_KEY_LENGTH) | (openings >= SPARK_MAX_DEPTH)
+    return large | text.rlike("[0-9]{300}")
+
+
 def within_limits(text: Column) -> Column:
     """JSON that may pass one of those limits, in a form that does not; null for any other text.
 
     Arrays and objects below `KEPT_DEPTH` levels become strings of their JSON text, overlong numbers
     become doubles, and members with overlong keys are left out. No report looks at any of these.
     """
-    openings = F.regexp_count(text, F.lit(r"[\[{]"))
-    suspect = (F.octet_length(text) > SPARK_MAX_KEY_LENGTH) | (openings >= SPARK_MAX_DEPTH)
-    chosen = F.when(suspect | text.rlike("[0-9]{300}"), text)
+    chosen = F.when(may_pass_limits(text), text)
     return _rewritten(chosen, lambda value: _flattened(value, KEPT_DEPTH))
 
 

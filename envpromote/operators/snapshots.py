@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from envpromote.common.frames import with_pinned
 from envpromote.common.session import default_settings
-from envpromote.common.skew import spread_if_small
+from envpromote.common.skew import is_small, spread_if_small
 from envpromote.functions.columns import any_of, holds
 from envpromote.functions.documents import (
     ANY_LENGTH,
@@ -17,7 +17,7 @@ from envpromote.functions.documents import (
     string_member,
     truthy_member,
 )
-from envpromote.functions.oversized_json import member_text, within_limits
+from envpromote.functions.oversized_json import may_pass_limits, member_text, within_limits
 from envpromote.functions.times import file_stamp
 from envpromote.model import HTTP_OK
 
@@ -36,8 +36,19 @@ def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
     under a session setting, which it looks at when it analyses the expression. Only the texts that
     Spark rejects, and that may be past its limits, leave the JVM for a second reading.
     """
+    return _with_document(rows, name, text, _may_need_second_reading(rows, text))
+
+
+def _may_need_second_reading(rows: DataFrame, text: Column) -> bool:
+    """A small input is searched first, which costs less than starting Python on every core."""
+    return not is_small(rows) or not rows.where(may_pass_limits(text)).isEmpty()
+
+
+def _with_document(rows: DataFrame, name: str, text: Column, read_twice: bool) -> DataFrame:
     with default_settings(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
         parsed = with_pinned(rows, name, parse_document(text))
+        if not read_twice:
+            return parsed
         retried = parsed.withColumn("_retry", within_limits(F.when(F.col(name).isNull(), text)))
         second = parse_sound_document(F.col("_retry"))
         return with_pinned(retried, name, F.coalesce(name, second)).drop("_retry")
@@ -83,8 +94,12 @@ def rejections(verdicts: DataFrame) -> DataFrame:
 
 def documents(runs: DataFrame) -> DataFrame:
     """The runs whose download succeeded, with `is_json`, `wrapped` and the unwrapped `document`."""
+    return _documents(runs, _may_need_second_reading(runs, F.col("snapshot_body")))
+
+
+def _documents(runs: DataFrame, read_twice: bool) -> DataFrame:
     fetched = spread_if_small(runs.where(F.col("snapshot_status") == HTTP_OK))
-    parsed = with_document(fetched, "_body", F.col("snapshot_body"))
+    parsed = _with_document(fetched, "_body", F.col("snapshot_body"), read_twice)
     return (
         with_pinned(parsed, "_data", truthy_member(F.col("_body"), "$.data"))
         .withColumn("is_json", F.col("_body").isNotNull())
@@ -101,9 +116,10 @@ def metadata(runs: DataFrame) -> DataFrame:
     # These are copied from the body, which keeps the order of keys and is faster than `to_json`.
     as_written = F.from_json(body, "data string", ANY_LENGTH)["data"]
     copy = F.when(nested, as_written).otherwise(F.to_json(document))
-    copied = with_pinned(documents(runs), "_copy", F.when(F.col("wrapped"), copy))
+    read_twice = _may_need_second_reading(runs, body)
+    copied = with_pinned(_documents(runs, read_twice), "_copy", F.when(F.col("wrapped"), copy))
     too_deep = F.when(F.col("wrapped") & F.col("_copy").isNull(), body)
-    data = F.coalesce("_copy", member_text(too_deep, "data"))
+    data = F.coalesce("_copy", member_text(too_deep, "data")) if read_twice else F.col("_copy")
     return copied.select(
         "run_id",
         "is_json",

@@ -113,3 +113,15 @@ def test_sound_json_past_the_parsers_default_limits_is_read(spark):
     assert bag(read, "run_id") == sound
     assert bag(snapshots.fields(snapshots.contents(runs)), "run_id") == sound
     assert bag(diff_responses.summary(runs).where("field_count = 1"), "run_id") == sound
+
+
+def test_few_ordinary_documents_are_read_without_python(spark, folder):
+    def stored(name: str, body: str):
+        run = {"run_id": 1, "snapshot_status": 200, "snapshot_body": body}
+        return snapshots.metadata((folder / name).write(frame(spark, SCHEMAS[RUNS], [run])))
+
+    for name, version in {"ordinary": "1", "deep": "[" * 1100 + "]" * 1100}.items():
+        read = stored(name, f'{{"data": {{"version": {version}}}}}')
+        plan = read._jdf.queryExecution().executedPlan().toString()
+        assert ("Python" in plan) == (name == "deep")
+        assert bag(read.where("payload is not null"), "has_version") == bag([[True]])
