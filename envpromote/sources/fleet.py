@@ -12,6 +12,7 @@ from envpromote.common.parallel import for_each
 from envpromote.environment import ColumnSpec, Environment, Structure, Table
 from envpromote.errors import RefusedError
 from envpromote.model import ENV, PUBLIC_SCHEMA, ROW_TABLES
+from envpromote.operators.validation import table_sizes
 from envpromote.policies import Policies
 
 CATALOG = "db_columns"
@@ -67,6 +68,10 @@ class Fleet:
         """Several tables by name; all row tables unless `names` is given."""
         return for_each(self.spark, self.row_tables if names is None else names, self.table)
 
+    def sizes(self) -> DataFrame:
+        """The `row_count` of each `env` and `table_name` that has rows."""
+        return table_sizes(self.tables())
+
     def rows_of(self, env: str) -> dict[str, DataFrame]:
         """One environment's rows of each row table, whether or not its catalog lists the table."""
         belongs = F.col(ENV) == env

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from envpromote.common.frames import literal_rows, measure_during, union_all
+from envpromote.common.frames import labelled, literal_rows, measure_during, union_all
 from envpromote.common.locations import Location
 from envpromote.common.parallel import for_each, together
 from envpromote.common.skew import join_hot_keys
@@ -43,6 +43,11 @@ def _part_name(path: str) -> str:
     return "/".join(path.split("/")[-2:])
 
 
+def _holder_keys(part: DataFrame) -> list[str]:
+    """The columns by which a part's rows find their holder; the part of one site has no `env`."""
+    return [key for key in (ENV, "_part") if key in part.columns]
+
+
 class ReleasedFleet(Fleet):
     """The fleet at `path` as of the last release under `root`. The object never changes.
 
@@ -83,6 +88,22 @@ class ReleasedFleet(Fleet):
             tables[name] = Table(rows, structure).without_undeclared_values()
         return Environment(env, tables, self.release)
 
+    def sizes(self) -> DataFrame:
+        """Rows are counted where they lie, so that only the counts have to meet their holders."""
+        original, holders = self._origin.sizes(), self._holders
+        if "holders" not in self._state:
+            return original
+        scans = defaultdict(list)
+        for name in self.row_tables:
+            for rows in self._parts_by_schema(name):
+                marked = labelled(rows.select(_holder_keys(rows)), table_name=name)
+                scans[tuple(marked.columns)].append(marked)
+        pieces = [original.join(holders, _TABLE, "left_anti")]
+        for keys, alike in scans.items():
+            counts = union_all(alike).groupBy(*keys).agg(F.count("*").alias("row_count"))
+            pieces.append(counts.join(holders, list(keys)).drop("_part"))
+        return union_all(pieces)
+
     def write_part(self, name: str, table: Table) -> StoredTable:
         """Write rows to a new folder that no release names yet."""
         folder = (self.root / "fleet" / "tables").fresh(name)
@@ -162,8 +183,7 @@ class ReleasedFleet(Fleet):
         unreplaced = join_hot_keys(original, holders, [ENV], [ID], "left_anti")
         pieces = [unreplaced.select(*map(named, original.columns))]
         for rows in self._parts_by_schema(name):
-            keys = [key for key in (ENV, "_part") if key in rows.columns]
-            held = join_hot_keys(rows, holders, keys, [ID], "inner").drop("_part")
+            held = join_hot_keys(rows, holders, _holder_keys(rows), [ID], "inner").drop("_part")
             pieces.append(in_types_of(held, original))
         return union_all(pieces)
 

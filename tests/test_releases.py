@@ -5,6 +5,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from envpromote.environment import Table
 from envpromote.errors import ConflictError, RefusedError
 from envpromote.model import ACTOR_COLUMNS, ROW_TABLES
 from envpromote.plans.catalogs import promote_catalog
@@ -170,3 +171,16 @@ def test_the_development_workflow_equals_a_replay(spark, data_root):
             rows[target][name] = [row | dict.fromkeys(ACTOR_COLUMNS) for row in rows[source][name]]
         expected.append((step, "after", *standing(source, target)))
     assert bag(release_sequence(spark, str(data_root / "sf0.001"))) == bag(expected)
+
+
+def test_sizes_count_only_the_rows_that_a_release_still_holds(spark, released):
+    def articles_of(*envs: str):
+        return frame(spark, "env string, table_name string", [(env, "articles") for env in envs])
+
+    envs = ["dev", "dev", "prod", "prod", "prod", "prod"]
+    shared = frame(spark, "id bigint, env string", enumerate(envs))
+    fleet = released.publish(articles_of("dev", "prod", "bare"), {"articles": shared})
+    own = fleet.write_part("articles", Table(frame(spark, "id bigint", [(1,)]), ()))
+    sizes = bag(fleet.add_release(None, articles_of("prod"), {"articles": own}).sizes())
+    untouched = bag(released.sizes().where("table_name != 'articles'"))
+    assert sizes == untouched + bag([("dev", "articles", 2), ("prod", "articles", 1)])
