@@ -1,7 +1,8 @@
 """Finding personal data in text: addresses, numbers and names, in Spark expressions only.
 
 Given names come from lists. A surname is a capitalised word after a given name or a title, and is
-then found wherever else that text has it. Names in scripts without capitals are not found.
+then found wherever else that text has it, also in capitals. Names in scripts without capitals are
+not found. A bank account is known by its country and length, so a mistyped one is found too.
 """
 
 import re
@@ -36,11 +37,34 @@ GIVEN_NAMES: GivenNames = {
 # Forms of address that a surname follows.
 TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# European countries by the length of their international bank account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE",
+    24: "AD CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    29: "UA",
+    31: "MT",
+}
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_NATIONAL_IBANS = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[0-9A-Z]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 
 # The kinds that their form gives away, in the order in which they are tried.
 FORMS = {
     "email": r"[\p{LC}\d][\p{LC}\w.%+-]{0,255}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}",
+    "iban": rf"(?=[A-Z][A-Z]\d)(?:{_NATIONAL_IBANS})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "card": r"(?<!\d\.)(?:[2-6]\d{3}(?:[ -]?\d{4}){3}(?:\d{3})?|3\d{3}[ -]?\d{6}[ -]?\d{4,5})",
@@ -65,8 +89,9 @@ def mention_pattern(text: Column, given_names: GivenNames) -> Column:
     capital, word_end = r"(?=\p{Lu})(?<!\p{L})", r"(?!\p{L})"
     full_name = rf"{capital}(?:{_one_of(TITLES)}\.? |{given} ){{1,6}}+({_SURNAME}){word_end}"
     surnames = F.array_distinct(F.regexp_extract_all(text, F.lit(full_name), 1))
+    spellings = F.flatten(F.transform(surnames, lambda name: F.array(name, F.upper(name))))
     # In falling order, a double name comes before its first half.
-    names = F.concat_ws("|", F.sort_array(surnames, asc=False), F.lit(given))
+    names = F.concat_ws("|", F.sort_array(spellings, asc=False), F.lit(given))
     opening = rf"(?<![0-9A-Za-z])(?:{'|'.join(FORMS.values())}|{capital}(?:"
     return F.concat(F.lit(opening), names, F.lit(rf"){word_end})(?![0-9A-Za-z])"))
 
@@ -96,5 +121,15 @@ def with_check_digit(digits: Column) -> Column:
     return F.concat(digits, F.pmod(-checksum, F.lit(10)).cast("string"))
 
 
+def iban_of(country: Column, account: Column) -> Column:
+    """The international form of a national account number, with its check digits (ISO 13616)."""
+
+    def append(remainder: Column, char: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(char, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), append)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+
 def _one_of(words: Iterable[str]) -> str:
     return f"(?:{'|'.join(map(re.escape, words)) or '(?!)'})"

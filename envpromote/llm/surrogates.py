@@ -27,6 +27,7 @@ from envpromote.llm.entities import (
     GivenNames,
     all_names,
     digits_of,
+    iban_of,
     kind_of,
     mention_pattern,
     with_check_digit,
@@ -38,7 +39,8 @@ MAX_DRAWS = 64
 _DRAWS_IN_FORMAT = 2
 
 _ENTITY = ("kind", "entity")
-_NUMBERS = ("card", "phone", "ssn")
+_NUMBERS = ("card", "iban", "phone", "ssn")
+_SEPARATOR = "[^0-9A-Z]"
 
 # Each character is replaced by one of its own class: digits, then vowels and consonants by script.
 _ALPHABETS = {
@@ -96,8 +98,8 @@ def _entity(kind: Column, mention: Column) -> Column:
     national = digits_of(F.regexp_replace(mention, r"^\+\d{1,3}[ .-]", ""))
     return (
         F.when(kind == "phone", F.right(F.regexp_replace(national, "^0", ""), F.lit(10)))
-        .when(kind.isin(*_NUMBERS), digits_of(mention))
-        .when(kind == "surname", F.lower(F.regexp_replace(mention, _ENDING, "")))
+        .when(kind.isin(*_NUMBERS), F.regexp_replace(mention, _SEPARATOR, ""))
+        .when(kind == "surname", F.regexp_replace(F.lower(mention), _ENDING, ""))
         .when(kind == "email", F.lower(mention))
         .otherwise(mention)
     )
@@ -143,10 +145,12 @@ def _candidate(draw: int) -> Column:
 
     def finished(new: Column) -> Column:
         first = F.left(entity, F.lit(1))  # a card's network, a phone number's region
+        country = F.left(entity, F.lit(2))
         return (
             F.when(kind == "email", F.concat(new, F.lit("@example."), _top_domain(entity)))
             .when(kind == "ip", _address(entity, seed, draw < _DRAWS_IN_FORMAT))
             .when(kind == "card", with_check_digit(F.concat(first, F.substr(new, F.lit(3)))))
+            .when(kind == "iban", iban_of(country, F.upper(F.substr(new, F.lit(5)))))
             .when(kind == "phone", F.concat(first, F.substr(new, F.lit(2))))
             .otherwise(new)
         )
@@ -189,18 +193,19 @@ def _in_format_of(kind: Column, mention: Column, surrogate: Column) -> Column:
     """The surrogate with the punctuation, case and ending of one mention."""
 
     def poured(char: Column, place: Column) -> Column:
-        from_end = F.length(digits_of(F.substr(mention, place + 1)))
-        replaced = char.between("0", "9") & (from_end <= F.length(surrogate))
+        from_end = F.length(F.regexp_replace(F.substr(mention, place + 1), _SEPARATOR, ""))
+        replaced = ~char.rlike(_SEPARATOR) & (from_end <= F.length(surrogate))
         return F.when(replaced, F.substring(surrogate, -from_end, 1)).otherwise(char)
 
     capitalised = F.concat(F.upper(surrogate.substr(1, 1)), F.substr(surrogate, F.lit(2)))
     halves = F.transform(F.split(surrogate, "(?<=['’-])"), lambda half: F.initcap(half))
-    surname = F.concat(F.array_join(halves, ""), F.regexp_extract(mention, _ENDING, 0))
+    surname = F.concat(F.array_join(halves, ""), F.regexp_extract(F.lower(mention), _ENDING, 0))
+    in_capitals = mention == F.upper(mention)
     return (
         F.when(kind.isNull(), mention)
         .when(kind.isin(*_NUMBERS), F.array_join(F.transform(F.split(mention, ""), poured), ""))
-        .when(kind == "surname", surname)
-        .when(mention == F.upper(mention), F.upper(surrogate))
+        .when(kind == "surname", F.when(in_capitals, F.upper(surname)).otherwise(surname))
+        .when(in_capitals, F.upper(surrogate))
         .when(mention.rlike(r"^\p{Lu}"), capitalised)
         .otherwise(surrogate)
     )

@@ -55,6 +55,30 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert re.fullmatch(r"\w+ [Α-Ω][α-ω]+ος", greek) and "Δοκιμ" not in greek
 
 
+def test_a_surname_in_capitals_is_the_same_person(spark):
+    english, russian, unintroduced = replaced(
+        spark, ["QUILLBY: I am Dr. Quillby.", "Анна Тестова. ТЕСТОВА", "QUILLBY and NASA"]
+    )
+    speaker, surname = re.fullmatch(r"(\w+): I am Dr\. (\w+)\.", english).groups()
+    assert speaker == surname.upper() != "QUILLBY"
+    surname, signed = re.fullmatch(r"\w+ (\w+ова)\. (\w+)", russian).groups()
+    assert signed == surname.upper() != "ТЕСТОВА"
+    assert unintroduced == "QUILLBY and NASA"
+
+
+def test_bank_accounts_keep_country_and_format_and_get_valid_check_digits(spark):
+    accounts = ["DE00 1234 5678 0000 0000 01", "DE00123456780000000001", "NL00 TEST 0000 0000 01"]
+    others = ["DE00 1234 5678", "XX00123456780000000001"]
+    *new, unchanged = replaced(spark, [*accounts, ", ".join(others)])
+    assert unchanged == ", ".join(others)
+    assert new[0].replace(" ", "") == new[1]
+    for before, after in zip(accounts, new):
+        assert after[:2] == before[:2] and after[4:] != before[4:]
+        assert re.fullmatch(re.sub(r"\d", r"\\d", re.sub("[A-Z]", "[A-Z]", before)), after)
+        rotated = (after[4:] + after[:4]).replace(" ", "")
+        assert int("".join(str(int(char, 36)) for char in rotated)) % 97 == 1
+
+
 def test_the_key_decides_the_surrogates(spark):
     texts = ["<some.one+7@mail.test.org>", "SOME.ONE+7@MAIL.TEST.ORG", "写信someone@mail.test。"]
     new = replaced(spark, texts)
