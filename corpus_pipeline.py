@@ -5,13 +5,19 @@ last keep the columns they were given; the last has a row for each time a docume
 adds `epoch`. The operators' own docstrings say what becomes of null, empty and repeated rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from envpromote.common.locations import Location
 from envpromote.common.scratch import scratch
+from envpromote.common.session import build_session
+from envpromote.errors import ConflictError
 from envpromote.llm.decontamination import decontaminate
 from envpromote.llm.mixing import mix_sources
 from envpromote.llm.quality import apply_quality_rules
-from envpromote.llm.queries import MIXTURE, read_table, surrogate_key
+from envpromote.llm.queries import MIXTURE, SURROGATE_KEY_SETTING, read_table, surrogate_key
 from envpromote.llm.simhash import drop_near_duplicates
 from envpromote.llm.surrogates import replace_personal_data
 
@@ -50,13 +56,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`.
+def write_mix(spark: SparkSession, data_dir: str, output: Location) -> DataFrame:
+    """Apply all stages to the table `documents`, and write the mix to the new folder `output`.
 
-    Each stage's result is written to a new folder under `spark.checkpoint.dir` and read back, so
-    a lost executor never repeats an earlier stage.
+    Each earlier stage's result is written under `spark.checkpoint.dir` and read back, so a lost
+    executor never repeats a finished stage. These tables are about as large as the corpus, and the
+    first three still hold its personal data, so each goes as soon as the next one is written.
     """
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch(spark, "corpus")
-    for name, stage in STAGES:
-        docs = (folder / name).write(stage(spark, docs, sf_dir))
+    if output.exists():
+        raise ConflictError(f"{output.path} already exists")
+    docs, folder = read_table(spark, data_dir, "documents"), scratch(spark, "corpus")
+    tables = [folder / name for name, _ in STAGES[:-1]] + [output]
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            docs = tables[number].write(stage(spark, docs, data_dir))
+            if number:
+                tables[number - 1].remove()
+    finally:
+        folder.remove()
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The mix of the table `documents`, written to a new folder under `spark.checkpoint.dir`."""
+    return write_mix(spark, sf_dir, scratch(spark, "mix"))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """The entry point for `spark-submit`. Unlike `run`, it refuses the public surrogate key."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    if not spark.conf.get(SURROGATE_KEY_SETTING, None):
+        parser.error(f"set {SURROGATE_KEY_SETTING} to a secret of your own")
+    write_mix(spark, options.data, Location(spark, options.output))
+
+
+if __name__ == "__main__":
+    main()
