@@ -3,6 +3,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from envpromote.common.locations import Location
+from envpromote.errors import ConflictError
+from envpromote.llm.queries import SURROGATE_KEY_SETTING
 from tests.llm.samples import documents, odd_rows, prose, texts_of, words
 
 
@@ -39,6 +42,53 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, folder):
     assert abs(before - after) <= 2 and max(states[-1].values()) == 3
 
 
+@pytest.fixture
+def stage_inputs(spark, data_dir, monkeypatch) -> list[Location]:
+    """Let the stages pass their documents on, and note one file that each of them has read."""
+    documents(spark, [(1, "one two")]).write.parquet(f"{data_dir}/documents.parquet")
+    inputs = []
+
+    def pass_on(spark, docs, data_dir):
+        assert not any(file.exists() for file in inputs[1:])
+        inputs.append(Location(spark, docs.inputFiles()[0]))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, pass_on) for name in "abcd"])
+    return inputs
+
+
+def test_only_the_documents_and_the_mix_are_left(spark, data_dir, stage_inputs):
+    assert corpus_pipeline.run(spark, data_dir).count() == 1
+    assert [file.exists() for file in stage_inputs] == [True, False, False, False]
+
+
+def test_a_failed_run_leaves_no_copy_of_the_documents(spark, data_dir, stage_inputs):
+    name, pass_on = corpus_pipeline.STAGES[-1]
+
+    def fail(*arguments):
+        pass_on(*arguments)
+        raise RuntimeError("the last stage fails")
+
+    corpus_pipeline.STAGES[-1] = name, fail
+    with pytest.raises(RuntimeError, match="the last stage fails"):
+        corpus_pipeline.run(spark, data_dir)
+    assert [file.exists() for file in stage_inputs] == [True, False, False, False]
+
+
+def test_the_command_needs_a_key_and_a_new_folder(
+    spark, data_dir, stage_inputs, configure, monkeypatch
+):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    arguments = [data_dir, f"{data_dir}/mix"]
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    configure(SURROGATE_KEY_SETTING, "made up for the test")
+    corpus_pipeline.main(arguments)
+    with pytest.raises(ConflictError):
+        corpus_pipeline.main(arguments)
+    assert spark.read.parquet(arguments[1]).count() == 1
+
+
 def test_no_documents(spark, data_dir):
     docs = documents(spark, [])
     docs.write.parquet(f"{data_dir}/documents.parquet")
