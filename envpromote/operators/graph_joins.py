@@ -9,10 +9,11 @@ import operator
 from collections.abc import Callable, Collection
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from envpromote.common.frames import union_all
+from envpromote.common.ordered import with_preceding_sum
 from envpromote.common.parallel import together
 from envpromote.common.scratch import materialize, materialize_measured
 from envpromote.common.skew import join_hot_keys, with_group_size
@@ -51,22 +52,36 @@ def load_order(links: DataFrame) -> DataFrame:
 
 
 def cascade_reach(links: DataFrame, protected: Collection[str], users: str) -> DataFrame:
-    """The distances down from all unprotected tables at once."""
-    origins = _tables(links).where(~is_listed(protected))
-    start = origins.withColumns({"origin": F.col("table_name"), "value": F.lit(0)})
+    """Search down from all unprotected tables at once, with one bit for each of them.
+
+    These origins are numbered in blocks of 64. A table holds a row per block and distance, with the
+    bits of the origins that lie that far above it. Tables that share such a set are counted
+    together before its bits are taken apart.
+    """
+    unprotected, number = _tables(links).where(~is_listed(protected)), F.col("number")
+    numbered = with_preceding_sum(unprotected, "number", F.lit(1), [ENV], ["table_name"])
+    slots = {"block": F.shiftright(number, 6), "bit": (number % 64).cast("int")}
+    origins = materialize(numbered.withColumns(slots).drop("number"))
+    start = origins.withColumns({"distance": F.lit(0), "origins": F.expr("shiftleft(1L, bit)")})
     is_other = F.col("distance") > 0
-    return (
-        _spread(_foreign_keys(links), start, operator.add)
-        .select(ENV, "origin", "table_name", "value")
-        .toDF(*_TABLE, "child", "distance")
-        .groupBy(*_TABLE)
+    totals = (
+        _pass_down(_foreign_keys(links), start.drop("bit"), _nearest_origins)
+        .groupBy(ENV, "block", "origins")
         .agg(
-            F.count_if(is_other).cast("int").alias("reached"),
-            F.count_if(is_listed(protected, "child")).cast("int").alias("protected_reached"),
-            F.bool_or(is_other & (F.col("child") == users)).alias("reaches_users"),
+            F.count_if(is_other).alias("reached"),
+            F.count_if(is_listed(protected)).alias("protected_reached"),
+            F.bool_or(is_other & (F.col("table_name") == users)).alias("reaches_users"),
             F.max("distance").alias("max_distance"),
         )
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit("origins", "bit") == 1)
+        .groupBy(ENV, *slots)
+        .agg(
+            *(F.sum(name).cast("int").alias(name) for name in ("reached", "protected_reached")),
+            *(F.max(name).alias(name) for name in ("reaches_users", "max_distance")),
+        )
     )
+    return origins.join(totals, [ENV, *slots]).drop(*slots)
 
 
 def _tables(links: DataFrame) -> DataFrame:
@@ -92,39 +107,69 @@ def _ends(keys: DataFrame, value: Column) -> DataFrame:
     return tables.withColumn("value", value)
 
 
-def _spread(
-    keys: DataFrame, values: DataFrame, travel: Callable[[Column, Column], Column]
+def _pass_down(
+    keys: DataFrame, held: DataFrame, absorb: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Pass values down the keys until each table holds the least `value` that reaches it.
+    """Offer the rows that each table holds to its children, until nothing changes.
 
-    `travel` gives what becomes of a value over a number of keys. Further columns of `values` tell
-    apart values that travel side by side. Each table has one shortcut to an ancestor.
+    `absorb` takes the held rows and the offered ones, which also have the `length` of their way.
+    It returns the rows to hold next, marked as `changed` or not. Beside its keys, each table has
+    one shortcut to an ancestor.
     """
-    holder = [name for name in values.columns if name != "value"]
     keys = keys.select(ENV, "child", "parent", F.lit(1).alias("length"))
     shortcuts = keys.groupBy(ENV, "child", "length").agg(F.min("parent").alias("parent"))
     changing = True
     while changing:
-        ways = keys.unionByName(shortcuts)
-        senders = values.select(*holder, "value").withColumnRenamed("table_name", "parent")
-        offers = (
-            join_hot_keys(ways, senders, [ENV, "parent"], ["child"], "inner")
-            .withColumnRenamed("child", "table_name")
-            .select(*holder, travel(F.col("value"), F.col("length")).alias("offer"))
-        )
-        held, offered = F.min("value"), F.min("offer")
-        least = union_all([values, offers]).groupBy(*holder)
-        least = least.agg(F.least(held, offered).alias("value"), held.alias("held"))
+        ways, senders = keys.unionByName(shortcuts), held.withColumnRenamed("table_name", "parent")
+        offers = join_hot_keys(ways, senders, [ENV, "parent"], ["child"], "inner")
+        absorbed = absorb(held, offers.drop("parent").withColumnRenamed("child", "table_name"))
         onward = shortcuts.select(ENV, "child", "parent").toDF(ENV, "parent", "onward")
         doubled = join_hot_keys(shortcuts, onward, [ENV, "parent"], ["child"], "inner").select(
             ENV, "child", F.col("onward").alias("parent"), (F.col("length") * 2).alias("length")
         )
-        (values, changing), shortcuts = together(
+        (held, changing), shortcuts = together(
             keys.sparkSession,
-            partial(materialize_measured, least, F.bool_or(differs(F.col("value"), F.col("held")))),
+            partial(materialize_measured, absorbed, F.bool_or("changed")),
             partial(materialize, doubled.where(F.col("length") <= _LONGEST_SHORTCUT)),
         )
-    return values.drop("held")
+        held = held.drop("changed")
+    return held
+
+
+def _nearest_origins(held: DataFrame, offers: DataFrame) -> DataFrame:
+    """Keep each bit of `origins` only at the least `distance` at which a table has it."""
+    place, origins = [*_TABLE, "block"], F.col("origins")
+    offers = offers.withColumn("distance", F.col("distance") + F.col("length"))
+    by_distance = Window.partitionBy(*place).orderBy("distance")
+    nearer = by_distance.rowsBetween(Window.unboundedPreceding, -1)
+    not_nearer = F.bitwise_not(F.coalesce(F.bit_or(origins).over(nearer), F.lit(0)))
+    return (
+        union_all([held.withColumn("known", origins), offers])
+        .groupBy(*place, "distance")
+        .agg(F.bit_or(origins).alias("origins"), F.bit_or("known").alias("known"))
+        .withColumn("origins", origins.bitwiseAND(not_nearer))
+        .where(origins != 0)
+        .withColumn("changed", differs(origins, F.col("known")))
+        .drop("known")
+    )
+
+
+def _spread(
+    keys: DataFrame, values: DataFrame, travel: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Pass values down the keys until each table holds the least `value` that reaches it.
+
+    `travel` gives what becomes of a value over a number of keys.
+    """
+
+    def keep_least(held: DataFrame, offers: DataFrame) -> DataFrame:
+        offers = offers.select(*_TABLE, travel(F.col("value"), F.col("length")).alias("offer"))
+        before = F.min("value")
+        after = F.least(before, F.min("offer"))
+        by_table = union_all([held, offers]).groupBy(*_TABLE)
+        return by_table.agg(after.alias("value"), differs(after, before).alias("changed"))
+
+    return _pass_down(keys, values, keep_least)
 
 
 def _groups(tables: DataFrame, keys: DataFrame) -> DataFrame:

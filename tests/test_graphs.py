@@ -103,6 +103,22 @@ def test_a_long_chain_takes_few_passes_by_joins(spark, monkeypatch):
     assert measured.call_count < 30
 
 
+def test_tables_that_all_reach_each_other_are_not_written_as_pairs(spark, monkeypatch):
+    write, sizes = graph_joins.materialize_measured, []
+
+    def counted(rows, measure):
+        written, (size, result) = write(rows, F.struct(F.count("*"), measure))
+        sizes.append(size)
+        return written, result
+
+    monkeypatch.setattr(graph_joins, "materialize_measured", counted)
+    spokes = {f"t{number}": ["cms_users"] for number in range(200)}
+    wheel = spokes | {"cms_users": list(spokes)}
+    result = dependencies.cascade_reach(catalog_of(spark, {"wheel": wheel}), PROTECTED, 3)
+    assert bag(result) == bag(expected_reach("wheel", wheel))
+    assert max(sizes) < len(wheel) ** 2 / 30
+
+
 @pytest.fixture
 def parents():
     """A long rooted chain, a long broken one, a long loop, a self-reference, and random rows."""
