@@ -12,6 +12,7 @@ rows each count; if the cut falls on them they share it evenly, rounded down. Re
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,13 @@ class Mixture:
     max_epochs: int = 3
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if not all(0 <= value < inf for value in (*weights, self.total_share, self.max_epochs)):
+            raise ValueError("weights, total_share and max_epochs must be finite and not negative")
+        if not any(weights):
+            raise ValueError("at least one of the weights must be positive")
+
 
 def plan_mix(docs: DataFrame, mixture: Mixture, source_column: str = "source") -> DataFrame:
     """For each row: `doc_id`, `size`, its source's `source_size` and `target`, and `taken`.

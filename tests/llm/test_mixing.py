@@ -60,6 +60,12 @@ def test_named_weights_and_seeds(spark):
     assert one != other
 
 
+@pytest.mark.parametrize("weights", [(), {}, (0, 0), (2, -1), {"a": float("nan")}])
+def test_weights_that_define_no_mix_are_refused(weights):
+    with pytest.raises(ValueError, match="weights"):
+        Mixture(weights)
+
+
 def test_odd_rows_all_count(spark):
     rows = odd_rows() + [(7, "a b c d", "twins")] * 3
     planned = plan_mix(documents(spark, rows), Mixture({"twins": 1}, 1e-4)).collect()
