@@ -1,17 +1,17 @@
 """URL filtering by association rules.
 
 A URL is a set of tokens. FP-growth finds the combinations that are frequent among URLs labelled as
-blocked; those with enough support and confidence over all labelled URLs become rules. An inverted
-index from a token to its rules finds the rules that a URL fulfils. A hand-made list of hosts and
-paths takes precedence over the mined rules.
+blocked, and those of long URLs are counted level by level; those with enough support and confidence
+over all labelled URLs become rules. An inverted index from a token to its rules finds the rules
+that a URL fulfils. A hand-made list of hosts and paths takes precedence over the mined rules.
 
 A null URL, or one without `://`, has an empty host and path and no tokens, and is allowed. A long
-URL is matched on all its tokens. Examples without a label are ignored, and repeated ones each
-count. Without blocked examples there are no rules. Each page row gets one verdict, whatever its
-id. Other columns play no part.
+URL is mined and matched on all its tokens. Examples without a label are ignored, and repeated ones
+each count. Without blocked examples there are no rules. Each page row gets one verdict, whatever
+its id. Other columns play no part.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil
 from typing import Literal
@@ -20,15 +20,20 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from envpromote.common.frames import literal_rows
+from envpromote.common.frames import literal_rows, union_all
 from envpromote.common.scratch import materialize, materialize_measured
 from envpromote.common.skew import join_hot_keys
+from envpromote.functions.columns import sum_if
 from envpromote.llm.corpus import shuffle_partitions
 from envpromote.llm.expressions import lower_ascii, or_empty
 
 _URL = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _RULES = "antecedent array<string>, anchor string, support long, confidence double"
 
+# FP-growth lists every subset of a frequent set, so baskets with more tokens than this are counted
+# level by level instead. The rules are the same either way.
+_SHORT_BASKET_TOKENS = 10
+
 
 @dataclass(frozen=True)
 class ListedRule:
@@ -48,15 +53,12 @@ class MiningLimits:
 
     A rule has at most `max_rule_tokens` tokens. It must hold for `min_count` blocked examples and
     `min_support` of them, and `min_confidence` of the examples that it holds for must be blocked.
-    FP-growth lists every subset of a frequent set, so an example proposes only combinations of its
-    `max_proposed_tokens` most telling tokens. Rules are then counted on all tokens of all examples.
     """
 
     min_support: float = 0.002
     min_count: int = 20
     min_confidence: float = 0.95
     max_rule_tokens: int = 3
-    max_proposed_tokens: int = 10
 
 
 def url_host(url: Column) -> Column:
@@ -104,7 +106,8 @@ def mine_rules(examples: DataFrame, limits: MiningLimits = MiningLimits()) -> Da
     sets, n_blocked = materialize_measured(
         examples.where(F.col("blocked").isNotNull())
         .groupBy(url_tokens(F.col("url")).alias("tokens"))
-        .agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked")),
+        .agg(F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked"))
+        .withColumn("set_id", F.monotonically_increasing_id()),
         F.sum("n_blocked"),
     )
     least = max(limits.min_count, ceil(limits.min_support * (n_blocked or 0)), 1)
@@ -112,7 +115,7 @@ def mine_rules(examples: DataFrame, limits: MiningLimits = MiningLimits()) -> Da
         return literal_rows(examples.sparkSession, [], _RULES)
 
     confident = materialize(
-        _fulfilled(sets, materialize(_frequent_combinations(sets, least, n_blocked, limits)))
+        _fulfilled(sets, materialize(_candidates(sets, least, limits)))
         .groupBy("antecedent", "anchor")
         .agg(F.sum("n_blocked").alias("support"), _confidence())
         .where(F.col("confidence") >= limits.min_confidence)
@@ -149,32 +152,92 @@ def filter_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     )
 
 
-def _frequent_combinations(
-    sets: DataFrame, least: int, n_blocked: int, limits: MiningLimits
-) -> DataFrame:
-    """The short token combinations that at least `least` blocked examples propose."""
-    mentions = sets.withColumn("token", F.explode("tokens"))
-    frequent = (
-        mentions.groupBy("token")
-        .agg(F.sum("n").alias("uses"), F.sum("n_blocked").alias("blocked_uses"))
-        .where(F.col("blocked_uses") >= least)
-    )
+def _candidates(sets: DataFrame, least: int, limits: MiningLimits) -> DataFrame:
+    """Combinations in at least `least` blocked examples, among them all that can become rules.
+
+    A set's basket holds its frequent tokens, except those that are confident alone and so are part
+    of no longer rule. A frequent combination is either in a long blocked basket, or it has all its
+    support from the short ones.
+    """
+    mentions = sets.select("set_id", "n", "n_blocked", F.explode("tokens").alias("token"))
+    counted = mentions.groupBy("token").agg(*_counts()).where(F.col("support") >= least)
     # An item starts with its token's count, so that the least item of a set is its rarest token.
-    item = F.concat(F.lpad(F.col("uses").cast("string"), 19, "0"), "token").alias("item")
-    ranked = F.struct((F.col("uses") / F.col("blocked_uses")).alias("dullness"), item)
-    proposed = F.slice(F.sort_array(F.collect_list(ranked)), 1, limits.max_proposed_tokens)
-    baskets = materialize(
-        join_hot_keys(mentions, materialize(frequent), ["token"], ["tokens"], "inner")
-        .where("n_blocked > 0")
-        .groupBy("tokens", "n_blocked")
-        .agg(proposed["item"].alias("items"))
+    uses = (F.col("support") + F.col("allowed")).cast("string")
+    frequent = materialize(counted.withColumn("item", F.concat(F.lpad(uses, 19, "0"), "token")))
+    confident, is_long = F.col("confidence") >= limits.min_confidence, F.col("is_long")
+    baskets, (n_short, n_long) = materialize_measured(
+        join_hot_keys(mentions, frequent.where(~confident), ["token"], ["set_id"], "inner")
+        .groupBy("set_id", "n", "n_blocked")
+        .agg(_endings())
+        .withColumn("is_long", F.size("endings") > _SHORT_BASKET_TOKENS),
+        F.array(sum_if(~is_long, F.col("n_blocked")), sum_if(is_long, F.col("n_blocked"))),
     )
-    miner = FPGrowth(minSupport=(least - 0.5) / n_blocked, numPartitions=shuffle_partitions(sets))
-    model = miner.fit(_repeated(baskets, "n_blocked").select("items"))
+    found = [frequent.where(confident).select(F.array("item").alias("items"))]
+    if (n_short or 0) >= least:
+        found.append(_by_fp_growth(baskets.where(~is_long), least, n_short, limits))
+    if n_long:
+        found.extend(_by_levels(baskets, least, limits))
     tokens = F.transform(F.sort_array("items"), lambda own: F.substr(own, F.lit(20)))
+    rule = F.sort_array(tokens).alias("antecedent"), tokens[0].alias("anchor")
+    return union_all(found).select(*rule).distinct()
+
+
+def _by_fp_growth(
+    baskets: DataFrame, least: int, n_blocked: int, limits: MiningLimits
+) -> DataFrame:
+    """The combinations of `items` that are frequent in these baskets and short enough for rules."""
+    blocked = baskets.where("n_blocked > 0").withColumn("items", F.col("endings.item"))
+    miner = FPGrowth(
+        minSupport=(least - 0.5) / n_blocked, numPartitions=shuffle_partitions(baskets)
+    )
+    model = miner.fit(_repeated(blocked, "n_blocked").select("items"))
     return model.freqItemsets.where(
         (F.size("items") <= limits.max_rule_tokens) & (F.col("freq") >= least)
-    ).select(F.sort_array(tokens).alias("antecedent"), tokens[0].alias("anchor"))
+    ).select("items")
+
+
+def _by_levels(baskets: DataFrame, least: int, limits: MiningLimits) -> Iterator[DataFrame]:
+    """For each length from two on, the confident combinations of `items` in long blocked baskets.
+
+    All baskets count towards them. Two combinations with the same `stem` and different endings form
+    one of the next length, provided that both are frequent and not yet confident.
+    """
+    basket, partitions = ("set_id", "n", "n_blocked", "is_long"), shuffle_partitions(baskets)
+    confident = F.col("confidence") >= limits.min_confidence
+    in_long = F.bool_or(F.col("is_long") & (F.col("n_blocked") > 0)).alias("in_long")
+    # If a token rules out no allowed example, every rule built on that is as good without it.
+    narrower = F.col("allowed") < F.col("allowed_before")
+    later = F.slice("endings", F.col("position") + 2, F.size("endings"))
+    stems = baskets.withColumn("stem", F.array().cast("array<string>")).repartition(partitions)
+    for length in range(2, limits.max_rule_tokens + 1):
+        is_last = length == limits.max_rule_tokens
+        held = (
+            stems.select("*", F.posexplode("endings").alias("position", "first"))
+            .withColumn("second", F.explode(later))
+            .select(
+                *basket,
+                F.array_append("stem", F.col("first.item")).alias("stem"),
+                F.col("second.item").alias("item"),
+                F.least("first.allowed", "second.allowed").alias("allowed_before"),
+            )
+        )
+        # Unwritten, these many rows would look as small as the baskets, and might be broadcast.
+        held = held if is_last else materialize(held)
+        frequent = materialize(
+            held.groupBy("stem", "item", "allowed_before")
+            .agg(*_counts(), in_long)
+            .where((F.col("support") >= least) & F.col("in_long") & narrower)
+        )
+        yield frequent.where(confident).select(F.array_append("stem", F.col("item")).alias("items"))
+        growing = frequent.where(~confident).select("stem", "item", "allowed")
+        if is_last or growing.isEmpty():
+            return
+        stems = (
+            join_hot_keys(held, growing, ["stem", "item"], ["set_id"], "inner")
+            .repartition(partitions, "set_id", "stem")
+            .groupBy(*basket, "stem")
+            .agg(_endings())
+        )
 
 
 def _repeated(rows: DataFrame, times: str, run: int = 100_000) -> DataFrame:
@@ -189,6 +252,17 @@ def _confidence() -> Column:
     return (F.sum("n_blocked") / F.sum("n")).alias("confidence")
 
 
+def _counts() -> tuple[Column, ...]:
+    """The blocked examples as `support`, the others as `allowed`, and the `confidence`."""
+    support = F.sum("n_blocked")
+    return support.alias("support"), (F.sum("n") - support).alias("allowed"), _confidence()
+
+
+def _endings() -> Column:
+    """The items in order, each with the `allowed` examples of the combination that it ends."""
+    return F.sort_array(F.collect_list(F.struct("item", "allowed"))).alias("endings")
+
+
 def _strongest(sets: DataFrame, rules: DataFrame) -> DataFrame:
     """The sets that fulfil a rule, each with the `antecedent` of the strongest one."""
     best = F.max_by("antecedent", F.struct("confidence", "support", "antecedent"))

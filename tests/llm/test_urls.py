@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 
@@ -10,6 +11,7 @@ from envpromote.llm.urls import MiningLimits, filter_urls, mine_rules
 from tests.llm.samples import bag, prose
 
 LIMITS = MiningLimits(min_count=8, min_confidence=0.95)
+TRACKING = "?utm_source=feed&utm_medium=email&utm_campaign=spring&ref=home&lang=en"
 
 
 def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
@@ -32,6 +34,33 @@ def pages(spark, urls):
     return spark.createDataFrame(rows, "page_id long, url string, tokens string, host string")
 
 
+def brute_force_rules(rows: list[tuple[str, bool]], limits: MiningLimits) -> Counter:
+    """Each rule's antecedent, support and confidence, from all combinations of all tokens."""
+
+    def subsets(tokens) -> set[tuple]:
+        sizes = range(1, limits.max_rule_tokens + 1)
+        return {subset for size in sizes for subset in combinations(sorted(tokens), size)}
+
+    held, uses, blocked = [], Counter(), Counter()
+    for url, bad in rows:
+        parts = zip(("host", "path", "query"), urlsplit(url)[1:4])
+        own = subsets({f"{k}:{run}" for k, text in parts for run in re.findall("[a-z]+", text)})
+        held.append((own, bad))
+        uses.update(own)
+        blocked.update(own if bad else ())
+    frequent = {own: n / uses[own] for own, n in blocked.items() if n >= limits.min_count}
+    strong = {own for own, confidence in frequent.items() if confidence >= limits.min_confidence}
+    decided = {own: [] for own in strong if subsets(own) & strong == {own}}
+    for own, bad in held:
+        if fulfilled := own & decided.keys():
+            decided[max(fulfilled, key=lambda x: (frequent[x], blocked[x], x))].append(bad)
+    return Counter(
+        (own, blocked[own], frequent[own])
+        for own, labels in decided.items()
+        if not labels or sum(labels) / len(labels) >= limits.min_confidence
+    )
+
+
 def test_rules_equal_brute_force_and_hold_for_unseen_urls(spark, nothing_is_small):
     training = labelled_urls(1, 500)
     uses, blocked = Counter(), Counter()
@@ -64,7 +93,35 @@ def test_a_rule_that_borrows_its_confidence_is_pruned(spark):
 
 def test_a_frequent_url_with_many_tokens_does_not_explode(spark):
     rows = [(f"http://spam.test/{prose(0, 200)}", True)] * 50 + [("http://fine.test/", False)] * 50
-    assert mine_rules(examples(spark, rows), LIMITS).count() == LIMITS.max_proposed_tokens
+    tokens = {"host:spam", *(f"path:{word}" for word in prose(0, 200).split())}
+    rules = mine_rules(examples(spark, rows), LIMITS)
+    assert bag(rules, "antecedent") == {((token,),): 1 for token in tokens}
+
+
+def test_a_tracking_query_does_not_hide_a_pair_of_harmless_tokens(spark):
+    # Made-up URLs. The pair has its support only from the long and the short ones together.
+    bad, fine = "http://free.test/pills", ["http://free.test/maps", "http://shop.test/pills"]
+    rows = [(bad + TRACKING, True)] * 7 + [(bad, True)] + [(url, False) for url in fine] * 40
+    rows += [(f"http://wiki.test/{TRACKING}", label) for label in (True, False)] * 2
+    rules = mine_rules(examples(spark, rows), LIMITS)
+    assert bag(rules, "antecedent", "support") == {(("host:free", "path:pills"), 8): 1}
+
+    verdicts = filter_urls(pages(spark, enumerate(url + TRACKING for url in (bad, *fine))), rules)
+    assert set(bag(verdicts, "page_id", "verdict")) == {(0, "block"), (1, "allow"), (2, "allow")}
+
+
+def test_rules_from_long_and_short_urls_equal_brute_force(spark, either_size):
+    # Made-up URLs that are bad by one, two, three or four words of their slug, or by chance.
+    rng, rows, vocabulary = random.Random(3), [], "abcdefghijklmnopqr"
+    for _ in range(400):
+        slug = rng.sample(vocabulary, rng.choice([3, 6, 8, 9, 12])) + ["z"] * (rng.random() < 0.05)
+        bad = any({*own} <= {*slug} for own in ("z", "ab", "cde", "fghi")) or rng.random() < 0.05
+        rows.append((f"http://site.test/{'-'.join(slug)}{rng.choice(['', '', TRACKING])}", bad))
+    limits = MiningLimits(min_count=8, max_rule_tokens=4)
+    expected = brute_force_rules(rows, limits)
+    assert {len(own) for own, _, _ in expected} == {1, 2, 3, 4}
+    rules = mine_rules(examples(spark, rows), limits)
+    assert bag(rules, "antecedent", "support", "confidence") == expected
 
 
 def test_the_longest_listed_rule_decides(spark):
