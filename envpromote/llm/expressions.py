@@ -50,20 +50,29 @@ def running_totals(numbers: Column) -> Column:
 
 
 def find_matches(text: Column, pattern: Column, group: int = 0) -> Column:
-    """All leftmost, non-overlapping matches as structs of `start`, `end` and `value`.
+    """All leftmost, non-overlapping matches as structs of `start`, `end`, `value`, `match_start`.
 
     Positions count code points from 0, and the end is exclusive. They are those of `group`, which
-    has to close the match. The pattern must not match the empty text.
+    has to close the match; the whole match begins at `match_start`. The pattern must not match the
+    empty text.
     """
 
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(
+        texts = F.zip_with(
+            matches,
             F.regexp_extract_all(text, pattern, group) if group else matches,
+            lambda match, value: F.struct(match.alias("match"), value.alias("value")),
+        )
+        spans = F.zip_with(
+            texts,
             running_totals(steps),
-            lambda value, end: F.struct(
-                (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
+            lambda own, end: F.struct(
+                (end - F.length(own["value"])).alias("start"),
+                end.alias("end"),
+                own["value"].alias("value"),
+                (end - F.length(own["match"])).alias("match_start"),
             ),
         )
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())

@@ -39,7 +39,7 @@ BASE = {
 
 def brute_force(text: str | None, rules: dict) -> tuple:
     found = [
-        (match.start(1), order, kind, match.end(1))
+        (match.start(0 if kind in BASE else 1), order, kind, match.end(1))
         for order, (kind, (pattern, least)) in enumerate(rules.items())
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -64,6 +64,17 @@ def test_spans_equal_a_full_scan(spark, either_size):
     assert {span[0] for _, spans in found for span in spans} == rules.keys()
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark):
+    # These credentials are made up for the test.
+    texts = ["😀 Token = 'abcdef'", "password = abcde", "secret=" + "0f" * 12, "Bearer " + "t" * 20]
+    assert bag(scan_secrets(documents(spark, enumerate(texts)))) == {
+        (0, (("assign", 2, 17),)): 1,
+        (1, ()): 1,
+        (2, (("assign", 0, 31), ("hex", 7, 31))): 1,
+        (3, (("bearer", 7, 27),)): 1,
+    }
+
+
 @pytest.mark.parametrize(
     ("pattern", "trigrams"),
     [
