@@ -3,7 +3,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from envpromote.common.locations import Location
 from envpromote.common.session import build_session
@@ -83,6 +83,19 @@ def nothing_is_small(configure) -> None:
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def plans_of_writes(monkeypatch) -> dict[str, str]:
+    """The plan behind every table that the test writes, by the table's path."""
+    plans, write = {}, Location.write
+
+    def write_and_note(folder: Location, rows: DataFrame) -> DataFrame:
+        plans[folder.path] = rows._jdf.queryExecution().sparkPlan().toString()
+        return write(folder, rows)
+
+    monkeypatch.setattr(Location, "write", write_and_note)
+    return plans
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request) -> None:
     """Run a test once with the plans for small tables and once with those for large ones."""

@@ -1,10 +1,12 @@
 """Promotions of single sites, of the catalog and of the whole fleet, on one published state."""
 
+import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
+from envpromote.common import skew
 from envpromote.environment import Table
 from envpromote.errors import ConflictError, RefusedError
 from envpromote.model import ACTOR_COLUMNS, ROW_TABLES
@@ -91,6 +93,18 @@ def test_the_fleet_job_checks_ids_before_any_write(request, site):
     assert not released.root.exists()
 
 
+def test_lists_of_many_sites_are_not_broadcast_for_their_small_files(
+    request, site, monkeypatch, plans_of_writes
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1, raising=False)
+    site["promotion_runs"] = [(1, DAY, "full", "dev", "prod")]
+    released = request.getfixturevalue("released")
+    report = promote_fleet(released).report
+    assert report.groupBy().sum("rows_before", "rows_after").first() == (7, 9)
+    plans = [plan for path, plan in plans_of_writes.items() if path.startswith(released.root.path)]
+    assert plans and not re.findall(r"BroadcastHashJoin \[(?:\w*env|rows_from)#.*", "".join(plans))
+
+
 def test_reading_after_ten_releases_takes_the_plan_that_it_takes_after_two(spark, released):
     shapes, own = [], released.table("cms_settings").where("env = 'dev'")
     for number in range(10):
