@@ -198,3 +198,12 @@ def test_sizes_count_only_the_rows_that_a_release_still_holds(spark, released):
     sizes = bag(fleet.add_release(None, articles_of("prod"), {"articles": own}).sizes())
     untouched = bag(released.sizes().where("table_name != 'articles'"))
     assert sizes == untouched + bag([("dev", "articles", 2), ("prod", "articles", 1)])
+
+
+def test_published_rows_find_their_part_without_a_pattern_search(spark, released):
+    replaced = frame(spark, "env string, table_name string", [("prod", "articles")])
+    rows = frame(spark, "id bigint, env string", [(7, "prod")])
+    fleet = released.publish(replaced, {"articles": rows})
+    assert bag(fleet.rows_of("prod")["articles"], "id") == {(7,): 1}
+    for read in (fleet.table("articles"), fleet.sizes()):
+        assert "regexp" not in read._jdf.queryExecution().optimizedPlan().toString()
