@@ -3,16 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from envpromote.common.frames import Tables, cells, labelled, row_id, stack, union_all
+from envpromote.common.frames import Tables, labelled, row_id, stack, union_all
+from envpromote.common.parallel import for_each
 from envpromote.common.scratch import materialize, materialize_measured
-from envpromote.common.skew import join_hot_keys
+from envpromote.common.skew import broadcast_if_few, has_few_rows, join_counted, partitioned
 from envpromote.functions.columns import holds, named
 from envpromote.model import ENV, ID
 from envpromote.operators.catalog import is_listed, stored_columns
 
 ROW = [ENV, "table_name", "row_id"]
 _KEY = [ENV, "table_name", "column_name"]
-_PARENT = [ENV, "ref_table", "value"]
+
+# Joins sort by their keys, which is fastest if the first one tells most rows apart.
+_CHILD = ["row_id", "table_name", ENV]
+_PARENT = ["value", "ref_table", ENV]
 
 
 def foreign_keys(tables: Tables, catalog: DataFrame, rules: DataFrame) -> DataFrame:
@@ -23,7 +27,8 @@ def foreign_keys(tables: Tables, catalog: DataFrame, rules: DataFrame) -> DataFr
     declared = stored_columns(catalog, tables).where(is_listed(tables, "ref_table"))
     configured = rules.groupBy(*_KEY).agg(F.max("on_delete").alias("configured"))
     rule = F.coalesce("configured", "on_delete").alias("rule")
-    return declared.join(configured, _KEY, "left").select(*_KEY, "ref_table", rule).distinct()
+    keys = declared.join(partitioned(configured), _KEY, "left")
+    return keys.select(*_KEY, "ref_table", rule).distinct()
 
 
 def references(tables: Tables, keys: DataFrame) -> DataFrame:
@@ -31,15 +36,27 @@ def references(tables: Tables, keys: DataFrame) -> DataFrame:
     # There are no more of these than the tables have columns.
     used = set(keys.select("table_name", "column_name").distinct().collect())
 
+    key = F.struct("column_name", "ref_table", "rule")
+
     def values(name: str) -> DataFrame:
+        """A row meets all keys of its environment at once, before it is split into values."""
         columns = [column for column in tables[name].columns if (name, column) in used]
-        texts = {own: [named(own).cast("string").alias("value")] for own in columns or [ID]}
-        found = tables[name].where(F.lit(bool(columns)))
-        return labelled(found.select(ENV, row_id(), cells("column_name", texts)), table_name=name)
-
-    filled = union_all(map(values, tables)).dropna(subset=["value"])
+        texts = (named(own).cast("string").alias(f"_{i}") for i, own in enumerate(columns))
+        rows = tables[name].where(F.lit(bool(columns))).select(ENV, row_id(), *texts)
+        by_env = keys.where(F.col("table_name") == name).groupBy(ENV)
+        own_keys = by_env.agg(F.collect_list(key).alias("keys"))
+        chosen = (F.when(F.col("column_name") == c, F.col(f"_{i}")) for i, c in enumerate(columns))
+        value = F.coalesce(*chosen, F.lit(None).cast("string")).alias("value")
+        found = join_counted(rows, own_keys, [ENV], ["row_id"], "inner")
+        found = labelled(found, table_name=name).select("*", F.inline("keys"))
+        return found.select(*ROW, "column_name", "ref_table", "rule", value)
+
+    filled = union_all(for_each(keys.sparkSession, tables, values).values())
     ids = stack(tables, lambda rows: rows.select(ENV, row_id()))
-    return _flag_parents(join_hot_keys(filled, keys, _KEY, ["row_id"], "inner"), ids, "present")
+    parents = ids.select(*_CHILD, F.lit(True)).toDF(*_PARENT, "present")
+    # Spark itself splits the partition of a hot parent here, without a pass to search for one.
+    links = filled.dropna(subset=["value"]).join(broadcast_if_few(parents), _PARENT, "left")
+    return links.fillna({"present": False})
 
 
 def repair_actions(links: DataFrame) -> DataFrame:
@@ -51,32 +68,36 @@ def repair_actions(links: DataFrame) -> DataFrame:
     """
     deleted = _cascade(links.where(F.col("rule") == "CASCADE"))
     action = F.when(F.col("deleted"), "deleted").when(F.col("rule") == "SET NULL", "nulled")
+    shrunk = _table_names(deleted, "table_name") & _table_names(links, "ref_table")
+    at_risk = links.where(F.col("present") & is_listed(shrunk, "ref_table"))
     actions = materialize(
-        _flag_parents(links, deleted, "parent_deleted")
-        .where(~F.col("present") | F.col("parent_deleted"))
-        .join(deleted.withColumn("deleted", F.lit(True)), ROW, "left")
+        links.where("not present")
+        .unionByName(_links_to(deleted.where(is_listed(shrunk)), at_risk))
+        .join(partitioned(deleted.withColumn("deleted", F.lit(True))), _CHILD, "left")
         .select(
             *ROW,
             "column_name",
             F.col("value").alias("missing_id"),
             action.otherwise("blocked").alias("action"),
-            "parent_deleted",
+            F.col("present").alias("parent_deleted"),
         )
     )
     ready = actions.groupBy(ENV).agg(F.bool_and(F.col("action") != "blocked").alias("env_ready"))
-    return join_hot_keys(actions, ready, [ENV], ["row_id"], "inner")
+    return join_counted(actions, ready, [ENV], ["row_id"], "inner")
 
 
 def apply_actions(rows: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One table after its `repair_actions`, and the rows that they delete."""
     is_nulled = F.col("action") == "nulled"
+    changes = actions.where(F.col("action") != "blocked")
     by_row = (
-        actions.where(F.col("action") != "blocked")
-        .groupBy(ENV, F.col("row_id").try_cast(rows.schema[ID].dataType).alias(ID))
+        changes.groupBy(ENV, F.col("row_id").try_cast(rows.schema[ID].dataType).alias(ID))
         .agg(
             F.bool_or(~is_nulled).alias("_deleted"),
             F.collect_set(F.when(is_nulled, F.col("column_name"))).alias("_nulled"),
         )
+        # Hashing the changes spares the whole rows a sort.
+        .hint("broadcast" if has_few_rows(changes) else "shuffle_hash")
     )
     values = (
         F.when(~holds(F.array_contains("_nulled", name)), named(name)).alias(name)
@@ -87,33 +108,51 @@ def apply_actions(rows: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataF
     return repaired, deleted.select(*map(named, rows.columns))
 
 
-def _flag_parents(links: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    """Add whether each link's parent is one of the `rows`."""
-    parents = rows.select(*ROW, F.lit(True)).toDF(*_PARENT, name)
-    return join_hot_keys(links, parents, _PARENT, ["row_id"], "left").fillna({name: False})
+def _table_names(rows: DataFrame, column: str) -> set[str]:
+    return {name for (name,) in rows.select(column).distinct().collect()}
+
+
+def _links_to(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The links whose parent is one of the `rows`."""
+    return join_counted(links, rows.select(_CHILD).toDF(*_PARENT), _PARENT, ["row_id"], "left_semi")
+
+
+def _children(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The other rows that have a link to one of the `rows`."""
+    found = _links_to(rows, links).select(_CHILD)
+    return found.join(partitioned(rows), _CHILD, "left_anti").distinct()
 
 
 def _cascade(links: DataFrame) -> DataFrame:
     """The rows from which a chain of the links leads to a missing parent.
 
-    Each pass follows the links of the rows that are left. A key within one table can form long
-    chains, so it also gets shortcuts, whose length doubles with every pass.
+    Only a table that links lead to can hand a deletion on. The links of all other tables, which
+    are usually most, are followed once, when it is known which parents go.
+    """
+    dangling, intact = links.where("not present"), links.where("present").drop("present", "rule")
+    hands_on = is_listed(_table_names(intact, "ref_table"))
+    parents = _with_descendants(dangling.where(hands_on), intact.where(hands_on))
+    leaves = union_all([dangling.where(~hands_on), _links_to(parents, intact.where(~hands_on))])
+    return materialize(parents.unionByName(leaves.select(_CHILD).distinct()))
+
+
+def _with_descendants(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The `rows` and all from which a chain of the links leads to them, each once.
+
+    Each pass follows the links by one step. A key within one table can form long chains, so it
+    also gets shortcuts, whose length doubles with every pass.
     """
-    dangling = links.where("not present").select(ROW).distinct()
-    found, more = materialize_measured(dangling, F.count("*"))
-    is_chain = F.col("ref_table") == F.col("table_name")
-    links = links.where("present").drop("present", "rule").withColumn("length", F.lit(1))
-    deleted, length = [found], 1
-    while more:
-        longest = links.where(is_chain & (F.col("length") == length))
+    found, more = materialize_measured(rows.select(_CHILD).distinct(), F.count("*"))
+    if not more:
+        return found
+    steps = links = materialize(links)
+    longest = links.where(F.col("ref_table") == F.col("table_name"))
+    while True:
+        new, more = materialize_measured(_children(found, steps), F.count("*"))
+        if not more:
+            return found
+        found = found.unionByName(new)
         onward = longest.select(*_KEY, "row_id", "value").toDF(*_KEY, "value", "onward")
-        doubled = join_hot_keys(longest, onward, [*_KEY, "value"], ["row_id"], "inner")
-        hit = _flag_parents(links, union_all(deleted), "hit").where("hit").select(ROW).distinct()
-        new, more = materialize_measured(hit.join(deleted[-1], ROW, "left_anti"), F.count("*"))
-        if more:
-            length *= 2
-            shortcuts = doubled.withColumns({"value": F.col("onward"), "length": F.lit(length)})
-            links = links.where("length = 1").unionByName(shortcuts.drop("onward"))
-            links = materialize(links.join(deleted[-1], ROW, "left_anti"))
-            deleted.append(new)
-    return union_all(deleted)
+        doubled = join_counted(longest, onward, ["value", *_KEY], ["row_id"], "inner")
+        longest = materialize(doubled.drop("value").withColumnRenamed("onward", "value").distinct())
+        steps = links.unionByName(longest)

@@ -9,7 +9,7 @@ from envpromote.common.frames import labelled, measure_during, union_all
 from envpromote.common.locations import Location, safe_name
 from envpromote.common.parallel import for_each
 from envpromote.common.scratch import materialize
-from envpromote.common.skew import join_hot_keys
+from envpromote.common.skew import join_counted
 from envpromote.environment import Environment
 from envpromote.errors import PromotionError
 from envpromote.model import CONTENT_TABLES, ENV, ID
@@ -56,7 +56,7 @@ def repair_references(fleet: ReleasedFleet) -> Repair:
 
     def repaired(name: str) -> DataFrame:
         own = F.col("table_name") == name
-        rows = join_hot_keys(tables[name], changed.where(own).select(ENV), [ENV], [ID], "left_semi")
+        rows = join_counted(tables[name], changed.where(own).select(ENV), [ENV], [ID], "left_semi")
         kept, deleted = repairs.apply_actions(rows.select(tables[name].columns), report.where(own))
         (quarantine / "deleted" / safe_name(name)).write(deleted)
         return kept

@@ -68,6 +68,24 @@ def test_a_long_cascade_takes_few_passes(spark, monkeypatch):
     assert measured.call_count <= 11
 
 
+def test_a_cascade_does_not_rewrite_the_links_of_tables_without_children(spark, plans_of_writes):
+    def links(table, count, parent):
+        return spark.range(count).selectExpr(
+            *("'e' as env", f"'{table}' as table_name", "'c' as column_name", "'t' as ref_table"),
+            *("'CASCADE' as rule", "string(id) as row_id"),
+            *(f"string({parent}) as value", f"{parent} >= 0 as present"),
+        )
+
+    chain_and_loop = links("t", 5, "if(id = 4, 4, id - 1)")
+    leaves = links("leaf", 1000, "case id when 0 then -1 when 1 then 3 else 4 end")
+    actions = repairs.repair_actions(chain_and_loop.union(leaves))
+    gone = [("t", 0), ("t", 1), ("t", 2), ("t", 3), ("leaf", 0), ("leaf", 1)]
+    assert bag(actions, "table_name", "row_id", "action", "parent_deleted") == bag(
+        (table, str(number), "deleted", number > 0) for table, number in gone
+    )
+    assert sum(spark.read.parquet(path).count() for path in plans_of_writes) < 100
+
+
 def test_colliding_ids_move_past_every_id_in_use(request, site):
     ours = [(1, 3, LATE), (2, 1, None), (3, 3, LATE), (4, 40, EARLY)]
     site["articles"] = [article("dev", *own) for own in ours]
