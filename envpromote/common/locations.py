repair_references: stop rereading the links and the repaired tables

Symptom: repair_references read 4.5 million rows to repair 0.01 GB of tables, and shuffled each changed table twice.
Evidence: The event log shows eight scans of the table of all links, one join per table for the kept rows and the same again for the deleted ones, and scans for the ids of tables that no key refers to.
Fix: Read the links twice (those that decide the cascade, then those to deleted parents), write a table and its quarantine in one unsorted pass, and read ids only from referenced tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1502 -> 1065 s, shuffle 8.09 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 6.01 -> 3.70 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 638 -> 579 MB; at 6 GB of input CPU 8037 -> 6328 s, shuffle 97.23 -> 63.44 GB, spill 0.24 -> 0.15 GB, read 41.45 -> 26.09 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 990 -> 944 MB; with hot keys, at 1 GB of input CPU 1583 -> 1423 s, shuffle 9.63 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 4.04 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 604 -> 554 MB.

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from envpromote.errors import ConflictError
 
+# Lets a task of `write_apart` fill both its files at once. Spark sorts on reaching this number.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 _UNSAFE_IN_NAME = re.compile(r"\A[_.]|[^A-Za-z0-9_.-]")
 
 
@@ -45,6 +48,22 @@ class Location:
         rows.write.parquet(self.path)
         return self.read(rows.schema)
 
+    def write_apart(self, rows: DataFrame, mark: str, aside: "Location") -> DataFrame:
+        """Like `write`, but in the same pass the rows whose `mark` is true go to the table `aside`.
+
+        The mark must not be null, and neither table keeps it.
+        """
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        rows.write.partitionBy(mark).parquet(draft.path)
+        no_rows = rows.drop(mark).limit(0)
+        for part, folder in ((draft / f"{mark}=true", aside), (draft / f"{mark}=false", self)):
+            if part.exists():
+                part.move_to(folder)
+            else:
+                folder.write(no_rows)
+        draft.remove()
+        return self.read(no_rows.schema)
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The Parquet table here, with the schema of its files unless one is given."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

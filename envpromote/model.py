@@ -20,6 +20,9 @@ ROW_TABLES = CONTENT_TABLES + SYSTEM_TABLES
 # Columns that record who created and who last updated a row.
 ACTOR_COLUMNS = ("user_created", "user_updated")
 
+# Marks the rows that leave a table for the quarantine when the table is written.
+DELETED = "_deleted"
+
 # The table whose id a column holds, wherever that column occurs.
 REFERENCES = {
     "parent_id": ARTICLES,

@@ -1,6 +1,6 @@
 """Apply delete rules to the references that unchecked loads left dangling."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from envpromote.common.frames import Tables, labelled, row_id, stack, union_all
@@ -8,7 +8,7 @@ from envpromote.common.parallel import for_each
 from envpromote.common.scratch import materialize, materialize_measured
 from envpromote.common.skew import broadcast_if_few, has_few_rows, join_counted, partitioned
 from envpromote.functions.columns import holds, named
-from envpromote.model import ENV, ID
+from envpromote.model import DELETED, ENV, ID
 from envpromote.operators.catalog import is_listed, stored_columns
 
 ROW = [ENV, "table_name", "row_id"]
@@ -33,8 +33,9 @@ def foreign_keys(tables: Tables, catalog: DataFrame, rules: DataFrame) -> DataFr
 
 def references(tables: Tables, keys: DataFrame) -> DataFrame:
     """Each non-null `value` of a key as text, with its row, and whether its parent is `present`."""
-    # There are no more of these than the tables have columns.
-    used = set(keys.select("table_name", "column_name").distinct().collect())
+    # The numbers of tables and of their columns bound these.
+    kinds = keys.select("table_name", "column_name", "ref_table").distinct().collect()
+    used = {(kind.table_name, kind.column_name) for kind in kinds}
 
     key = F.struct("column_name", "ref_table", "rule")
 
@@ -53,28 +54,35 @@ def references(tables: Tables, keys: DataFrame) -> DataFrame:
 
     filled = union_all(for_each(keys.sparkSession, tables, values).values())
     ids = stack(tables, lambda rows: rows.select(ENV, row_id()))
+    ids = ids.where(is_listed({kind.ref_table for kind in kinds}))
     parents = ids.select(*_CHILD, F.lit(True)).toDF(*_PARENT, "present")
     # Spark itself splits the partition of a hot parent here, without a pass to search for one.
     links = filled.dropna(subset=["value"]).join(broadcast_if_few(parents), _PARENT, "left")
     return links.fillna({"present": False})
 
 
-def repair_actions(links: DataFrame) -> DataFrame:
+def repair_actions(links: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """What becomes of each of the `references` that dangles once all cascades have run.
 
     `action` is `deleted` if the row goes, else `nulled` under SET NULL, else `blocked`.
     `parent_deleted` tells whether the value named a row at first, and `env_ready` whether nothing
-    in the environment is blocked.
+    in the environment is blocked. The `keys` behind the links, if given, spare a pass over them.
     """
-    deleted = _cascade(links.where(F.col("rule") == "CASCADE"))
-    action = F.when(F.col("deleted"), "deleted").when(F.col("rule") == "SET NULL", "nulled")
-    shrunk = _table_names(deleted, "table_name") & _table_names(links, "ref_table")
+    # Only a table that links lead to can hand a deletion on. All links that neither dangle nor
+    # cascade into such a table are followed once, when it is known which parents go.
+    cascades = F.col("rule") == "CASCADE"
+    hands_on = cascades & is_listed(_table_names(links if keys is None else keys, "ref_table"))
+    decisive = materialize(links.where(~F.col("present") | hands_on))
+    parents = _cascade(decisive.where(hands_on))
+    shrunk = _table_names(parents, "table_name")
     at_risk = links.where(F.col("present") & is_listed(shrunk, "ref_table"))
+    broken = decisive.where("not present").unionByName(_links_to(parents, at_risk))
+
+    # A row has no more links than columns, so a window may gather them.
+    deleted = F.bool_or(cascades).over(Window.partitionBy(*_CHILD)) & F.isnotnull("row_id")
+    action = F.when(deleted, "deleted").when(F.col("rule") == "SET NULL", "nulled")
     actions = materialize(
-        links.where("not present")
-        .unionByName(_links_to(deleted.where(is_listed(shrunk)), at_risk))
-        .join(partitioned(deleted.withColumn("deleted", F.lit(True))), _CHILD, "left")
-        .select(
+        broken.select(
             *ROW,
             "column_name",
             F.col("value").alias("missing_id"),
@@ -86,14 +94,14 @@ def repair_actions(links: DataFrame) -> DataFrame:
     return join_counted(actions, ready, [ENV], ["row_id"], "inner")
 
 
-def apply_actions(rows: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One table after its `repair_actions`, and the rows that they delete."""
+def apply_actions(rows: DataFrame, actions: DataFrame) -> DataFrame:
+    """One table after its `repair_actions`; the rows that go stay whole, marked as `DELETED`."""
     is_nulled = F.col("action") == "nulled"
     changes = actions.where(F.col("action") != "blocked")
     by_row = (
         changes.groupBy(ENV, F.col("row_id").try_cast(rows.schema[ID].dataType).alias(ID))
         .agg(
-            F.bool_or(~is_nulled).alias("_deleted"),
+            F.bool_or(~is_nulled).alias(DELETED),
             F.collect_set(F.when(is_nulled, F.col("column_name"))).alias("_nulled"),
         )
         # Hashing the changes spares the whole rows a sort.
@@ -103,9 +111,8 @@ def apply_actions(rows: DataFrame, actions: DataFrame) -> tuple[DataFrame, DataF
         F.when(~holds(F.array_contains("_nulled", name)), named(name)).alias(name)
         for name in rows.columns
     )
-    repaired = rows.join(by_row, [ENV, ID], "left").where(~holds(F.col("_deleted"))).select(*values)
-    deleted = rows.join(by_row.where("_deleted"), [ENV, ID], "left_semi")
-    return repaired, deleted.select(*map(named, rows.columns))
+    deleted = holds(F.col(DELETED)).alias(DELETED)
+    return rows.join(by_row, [ENV, ID], "left").select(*values, deleted)
 
 
 def _table_names(rows: DataFrame, column: str) -> set[str]:
@@ -124,16 +131,9 @@ def _children(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _cascade(links: DataFrame) -> DataFrame:
-    """The rows from which a chain of the links leads to a missing parent.
-
-    Only a table that links lead to can hand a deletion on. The links of all other tables, which
-    are usually most, are followed once, when it is known which parents go.
-    """
+    """The rows from which a chain of the links leads to a missing parent."""
     dangling, intact = links.where("not present"), links.where("present").drop("present", "rule")
-    hands_on = is_listed(_table_names(intact, "ref_table"))
-    parents = _with_descendants(dangling.where(hands_on), intact.where(hands_on))
-    leaves = union_all([dangling.where(~hands_on), _links_to(parents, intact.where(~hands_on))])
-    return materialize(parents.unionByName(leaves.select(_CHILD).distinct()))
+    return _with_descendants(dangling, intact)
 
 
 def _with_descendants(rows: DataFrame, links: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from envpromote.common.frames import labelled, measure_during, union_all
-from envpromote.common.locations import Location, safe_name
+from envpromote.common.locations import UNSORTED_WRITES, Location
 from envpromote.common.parallel import for_each
 from envpromote.common.scratch import materialize
+from envpromote.common.session import default_settings
 from envpromote.common.skew import join_counted
 from envpromote.environment import Environment
 from envpromote.errors import PromotionError
@@ -45,7 +46,7 @@ def repair_references(fleet: ReleasedFleet) -> Repair:
     """
     tables, quarantine = fleet.tables(), (fleet.root / "quarantine").fresh("repair")
     keys = materialize(repairs.foreign_keys(tables, fleet.catalog, fleet.table(DELETE_RULES)))
-    actions = repairs.repair_actions(materialize(repairs.references(tables, keys)))
+    actions = repairs.repair_actions(materialize(repairs.references(tables, keys)), keys)
     blocked = F.col("action") == "blocked"
     totals = F.struct(F.count_if(blocked), F.collect_set(F.when(~blocked, F.col("table_name"))))
     report, (n_blocked, names) = measure_during((quarantine / "actions").write, actions, totals)
@@ -57,11 +58,11 @@ def repair_references(fleet: ReleasedFleet) -> Repair:
     def repaired(name: str) -> DataFrame:
         own = F.col("table_name") == name
         rows = join_counted(tables[name], changed.where(own).select(ENV), [ENV], [ID], "left_semi")
-        kept, deleted = repairs.apply_actions(rows.select(tables[name].columns), report.where(own))
-        (quarantine / "deleted" / safe_name(name)).write(deleted)
-        return kept
+        return repairs.apply_actions(rows.select(tables[name].columns), report.where(own))
 
-    published = fleet.publish(changed, for_each(fleet.spark, names, repaired))
+    marked = for_each(fleet.spark, names, repaired)
+    with default_settings(fleet.spark, UNSORTED_WRITES):
+        published = fleet.publish(changed, marked, aside=quarantine / "deleted")
     dangling = repairs.references(published.tables(), keys).where("not present").count()
     if dangling != n_blocked:
         raise PromotionError(f"{dangling} references still dangle; only {n_blocked} are blocked")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from envpromote.common.frames import labelled, literal_rows, measure_during, union_all
-from envpromote.common.locations import Location
+from envpromote.common.locations import Location, safe_name
 from envpromote.common.parallel import for_each, together
 from envpromote.common.skew import broadcast_if_few, join_counted, partitioned
 from envpromote.environment import Environment, StoredTable, Table
 from envpromote.errors import ConflictError
 from envpromote.functions.columns import named
-from envpromote.model import ENV, ID, PUBLIC_SCHEMA, ROW_TABLES
+from envpromote.model import DELETED, ENV, ID, PUBLIC_SCHEMA, ROW_TABLES
 from envpromote.operators import catalog_changes
 from envpromote.operators.catalog import is_listed
 from envpromote.operators.structure import in_types_of
@@ -106,18 +106,28 @@ class ReleasedFleet(Fleet):
             pieces.append(counts.join(partitioned(holders), list(keys)))
         return union_all(pieces).select(original.columns)
 
-    def write_part(self, name: str, table: Table) -> StoredTable:
-        """Write rows to a new folder that no release names yet."""
+    def write_part(self, name: str, table: Table, aside: Location | None = None) -> StoredTable:
+        """Write rows to a new folder that no release names yet.
+
+        With `aside`, the rows that are marked as `DELETED` go to a table `name` in that folder.
+        """
         folder = (self.root / "fleet" / "tables").fresh(name)
-        return StoredTable(table.structure, folder.path, folder.write(table.rows).schema)
+        if aside is None:
+            written = folder.write(table.rows)
+        else:
+            written = folder.write_apart(table.rows, DELETED, aside / safe_name(name))
+        return StoredTable(table.structure, folder.path, written.schema)
 
-    def publish(self, replaced: DataFrame, rows: Mapping[str, DataFrame]) -> "ReleasedFleet":
+    def publish(
+        self, replaced: DataFrame, rows: Mapping[str, DataFrame], aside: Location | None = None
+    ) -> "ReleasedFleet":
         """Replace the tables that `replaced` lists by `env` and `table_name`, all at once.
 
         `rows` holds what takes their place by row table, and may hold their rows of the catalog.
+        With `aside`, those that are marked as `DELETED` are first stored there, and not published.
         """
-        names = rows.keys() - {CATALOG}
-        parts = for_each(self.spark, names, lambda n: self.write_part(n, Table(rows[n], ())))
+        tables = {name: Table(rows[name], ()) for name in rows.keys() - {CATALOG}}
+        parts = for_each(self.spark, tables, lambda n: self.write_part(n, tables[n], aside))
         catalog = None
         if CATALOG in rows:
             catalog = catalog_changes.with_tables_replaced(self.catalog, replaced, rows[CATALOG])

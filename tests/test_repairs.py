@@ -4,11 +4,12 @@ from datetime import datetime
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from envpromote.errors import RefusedError
 from envpromote.operators import repairs
 from envpromote.plans.repairs import renumber_colliding_ids, repair_references
-from tests.support import bag
+from tests.support import bag, frame
 
 EARLY, LATE = datetime(2024, 1, 1), datetime(2025, 1, 1)
 
@@ -86,6 +87,80 @@ def test_a_cascade_does_not_rewrite_the_links_of_tables_without_children(spark,
     assert sum(spark.read.parquet(path).count() for path in plans_of_writes) < 100
 
 
+def test_links_are_read_twice_however_deep_the_cascade(spark, folder, plans_of_writes):
+    links = spark.range(20).selectExpr(
+        *("'e' as env", "'t' as table_name", "'c' as column_name", "'t' as ref_table"),
+        *("'CASCADE' as rule", "string(id) as row_id", "string(id - 1) as value"),
+        "id > 0 as present",
+    )
+    links.write.orc((folder / "links").path)
+    actions = repairs.repair_actions(spark.read.orc((folder / "links").path))
+    assert bag(actions, "action") == {("deleted",): 20}
+    assert sum(plan.count("FileScan orc") for plan in plans_of_writes.values()) == 2
+
+
+def test_only_the_ids_of_referenced_tables_are_read(spark, fleet):
+    schema = "env string, table_name string, column_name string, ref_table string, rule string"
+    keys = frame(spark, schema, [("prod", "reader_comments", "articles_id", "articles", None)])
+    links = repairs.references(fleet.tables(), keys)
+    assert bag(links, "row_id", "value", "present") == {("1", "2", True): 1}
+    read = {path.rpartition("/")[2] for path in links.inputFiles()}
+    assert read == {"reader_comments.parquet", "articles.parquet"}
+
+
+def test_one_pass_over_a_table_fills_it_and_its_quarantine(request, site, monkeypatch):
+    site["reader_comments"] = [{"env": "prod", "id": 1, "articles_id": 99, "message": "gone"}]
+    site["db_columns"].append(key("prod", "reader_comments", "articles_id", "articles", "CASCADE"))
+    written, parquet = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path):
+        written.append(writer._df)
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    released = request.getfixturevalue("released")
+    repair = repair_references(released)
+    deleted = (repair.quarantine / "deleted" / "reader_comments").read()
+    assert bag(deleted) == bag(released.table("reader_comments"))
+    assert repair.fleet.table("reader_comments").isEmpty()
+    assert sum("message" in rows.columns for rows in written if rows.inputFiles()) == 1
+
+
+def test_copies_are_repaired_alike_and_a_table_may_lose_no_row(request, site, either_size):
+    site["articles"] = [article("prod", 1, 99)] * 2 + [article("prod", 2), article(None, 3, 99)]
+    site["reader_comments"] = [{"env": "prod", "id": 1, "articles_id": 1, "message": ""}]
+    site["db_columns"] += [
+        key("prod", "articles", "parent_id", "articles", "CASCADE"),
+        key("prod", "reader_comments", "articles_id", "articles", "SET NULL"),
+    ]
+    repair = repair_references(request.getfixturevalue("released"))
+    actions = {("articles", "1", "deleted"): 2, ("reader_comments", "1", "nulled"): 2}
+    assert bag(repair.report, "table_name", "row_id", "action") == actions
+    assert bag(repair.fleet.table("articles"), "env", "id") == bag([("prod", 2), (None, 3)])
+    comments = repair.fleet.table("reader_comments")
+    assert bag(comments, "articles_id", "message") == {(None, ""): 1}
+    deleted = repair.quarantine / "deleted"
+    assert bag((deleted / "articles").read(), "id", "parent_id") == {(1, 99): 2}
+    none = (deleted / "reader_comments").read()
+    assert none.isEmpty() and none.dtypes == comments.dtypes
+
+
+def test_a_row_without_an_id_or_a_rule_is_not_deleted(spark):
+    schema = """env string, table_name string, ref_table string, value string, present boolean,
+        row_id string, column_name string, rule string"""
+    cases = {
+        (None, "a", "CASCADE"): "blocked",
+        (None, "b", "SET NULL"): "nulled",
+        ("1", "a", "CASCADE"): "deleted",
+        ("1", "c", None): "deleted",
+        ("2", "c", None): "blocked",
+    }
+    links = frame(spark, schema, [("e", "t", "u", "", False, *case) for case in cases])
+    assert bag(repairs.repair_actions(links), "row_id", "column_name", "action") == bag(
+        (own_id, column, action) for (own_id, column, _), action in cases.items()
+    )
+
+
 def test_colliding_ids_move_past_every_id_in_use(request, site):
     ours = [(1, 3, LATE), (2, 1, None), (3, 3, LATE), (4, 40, EARLY)]
     site["articles"] = [article("dev", *own) for own in ours]
