load_content_script: revisit only the doubtful parts of a script

Symptom: load_content_script read 7.8 million rows to load 678,536 inserts, because a few odd statements sent all their neighbours through extra passes.
Evidence: The script was scanned three times; 316,690 pieces were stored and scanned eleven times to mend 17,298, and 474,689 statements were parsed again to quarantine 9,038.
Fix: Keep only the pieces that may begin or end inside a quoted text and follow the quotes through those; store unfinished statements apart, so that their failure does not have the finished ones parsed again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1140 -> 861 s, shuffle 0.30 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 13.69 -> 8.08 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 252 -> 210 MB; at 6 GB of input CPU 5162 -> 3095 s, shuffle 6.37 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 81.82 -> 48.60 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 638 -> 252 MB; with hot keys, at 1 GB of input CPU 1243 -> 735 s, shuffle 0.30 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 13.62 -> 8.04 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -41,19 +41,24 @@ def load_script(
     others, *by_table = _sorted_by_table(read_statements(script), names)
     inserts = {name: read_inserts(own, name, schemas[name]) for name, own in zip(names, by_table)}
 
-    def load(name: str) -> tuple[DataFrame, tuple[int, int]]:
+    def load(name: str) -> tuple[DataFrame, tuple[int, list[bool]]]:
         def write_rows(parsed: DataFrame) -> DataFrame:
             rows = parsed.where(F.col("problem").isNull()).select("row.*")
             return (workspace.root / "loaded").fresh(name).write(rows)
 
-        totals = F.struct(F.count_if(F.col("problem").isNull()), F.count("problem"))
+        sound = F.col("problem").isNull()
+        totals = F.struct(F.count_if(sound), F.collect_set(F.when(~sound, F.col("finished"))))
         return measure_during(write_rows, inserts[name], totals)
 
     loads = for_each(workspace.spark, names, load)
     problem = F.when(F.col("table_name").isNull(), "unreadable")
     problem = problem.when(is_listed(protected), "protected_table").otherwise("unknown_table")
-    # A table's statements are parsed a second time only if some of them failed.
-    failed = [inserts[name].drop("row") for name, (_, (_, problems)) in loads.items() if problems]
+    # A table's finished statements, and its unfinished ones, are parsed again only if one failed.
+    failed = [
+        inserts[name].where(F.col("finished").isin(failed_among)).drop("row")
+        for name, (_, (_, failed_among)) in loads.items()
+        if failed_among
+    ]
     unread = union_all([others.withColumn("problem", problem), *failed]).dropna(subset=["problem"])
     text = F.col("text")
     row_id = leading_id(text).alias("row_id")
@@ -69,11 +74,15 @@ def load_script(
 
 
 def _sorted_by_table(statements: DataFrame, names: list[str]) -> list[DataFrame]:
-    """The statements for none of the tables, then those for each, in files of their own."""
+    """The statements for none of the tables, then those for each, in files of their own.
+
+    Those that are not `finished`, for they do not end as an insert does, lie apart from the rest.
+    """
     number = F.array_position(constant(names, "array<string>"), F.col("table_name"))
     numbered = statements.withColumn("number", F.coalesce(number, F.lit(0)))
+    numbered = numbered.withColumn("finished", F.col("text").endswith(");"))
     folder = scratch(statements.sparkSession, "statements")
-    numbered.write.partitionBy("number").parquet(folder.path)
+    numbered.write.partitionBy("number", "finished").parquet(folder.path)
     folder.remove_at_exit()
     stored = folder.read(numbered.schema)
     return [stored.where(F.col("number") == own) for own in range(len(names) + 1)]

@@ -2,11 +2,11 @@
 
 Files are cut wherever a line ends in a semicolon, and a pattern splits each piece into its
 statements. In the files where such a line may end inside a quoted text, the quotes are followed
-from the start of the file and the wrong cuts are mended. A damaged statement reaches only as far as
-the next insert, so it takes no sound one with it.
+through the pieces that may begin or end in one, and the wrong cuts are mended. A damaged statement
+reaches only as far as the next insert, so it takes no sound one with it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from envpromote.common.frames import union_all
@@ -14,6 +14,7 @@ from envpromote.common.locations import Location
 from envpromote.common.ordered import with_preceding_last, with_preceding_sum
 from envpromote.common.scratch import materialize, materialize_measured
 from envpromote.common.skew import join_hot_keys
+from envpromote.functions.columns import holds
 from envpromote.functions.sql_text import LITERAL, QUOTED_CONTENT, from_identifier
 from envpromote.model import PUBLIC_SCHEMA
 from envpromote.sources.text_files import read_pieces, through_each_file
@@ -49,15 +50,12 @@ def read_statements(folder: Location) -> DataFrame:
 
     Inserts may be indented, share a line or span many. The name is null for other schemas.
     """
-    pieces = read_pieces(folder, _CUT).withColumn("opens", F.col("text").rlike(rf"\A{_OPENS}"))
-    suspects = pieces.where("opens").select("file").distinct()
-    suspects, any_suspect = materialize_measured(suspects, F.count("*") > 0)
-    if any_suspect:
-        well_cut = join_hot_keys(pieces, suspects, ["file"], ["split"], "left_anti")
-        miscut = join_hot_keys(pieces, suspects, ["file"], ["split"], "left_semi")
-        pieces = union_all([well_cut, _mend(miscut)])
-
     text = F.col("text")
+    pieces = read_pieces(folder, _CUT)
+    doubtful, any_opens = materialize_measured(_doubtful_pieces(pieces), F.bool_or("opens"))
+    if any_opens:
+        pieces = union_all([pieces.where(~_is_doubtful(text)), _mend(doubtful)])
+
     table = F.nullif(F.regexp_extract(text, rf"\A{_TABLE}", 1), F.lit(""))
     return (
         pieces.select("file", F.explode(_split(text)).alias("text"))
@@ -67,6 +65,42 @@ def read_statements(folder: Location) -> DataFrame:
     )
 
 
+def _opens(text: Column) -> Column:
+    """True if the piece, read from outside a quoted text, ends inside one.
+
+    Its last quote must then begin a value or be a doubled one, which is far quicker to test.
+    """
+    may_open = F.substring_index(text, "'", -2).rlike(r"(?:\A|[(, ])'")
+    return may_open & text.rlike(rf"\A{_OPENS}")
+
+
+def _is_doubtful(text: Column) -> Column:
+    """False for a plain piece, which begins and ends outside a text whatever comes before it."""
+    return _opens(text) | text.rlike(_STAYS_INSIDE) | text.rlike(_CLOSES)
+
+
+def _doubtful_pieces(pieces: DataFrame) -> DataFrame:
+    """The doubtful pieces, each with how it reads from outside a quoted text and from inside one.
+
+    One empty piece stands for all the plain ones of a split, from the first `place` to the `last`.
+    """
+    text, opens = F.col("text"), F.col("opens")
+    marked = pieces.withColumn("text", F.when(_is_doubtful(text), text))
+    own_place = F.when(text.isNotNull(), F.col("place")).alias("own_place")
+    merged = marked.groupBy("file", "split", "text", own_place)
+    merged = merged.agg(F.min("place").alias("place"), F.max("place").alias("last"))
+    read = merged.drop("own_place").withColumns(
+        {
+            "opens": holds(_opens(text)),
+            "closes": holds(text.rlike(_CLOSES)),
+            "stays": holds(text.rlike(_STAYS_INSIDE)),
+        }
+    )
+    opens_next = F.when(F.col("closes"), text.rlike(_CLOSES + _OPENS))
+    reopens = opens_next.otherwise(F.col("stays") | opens)
+    return read.withColumn("reopens", reopens).fillna({"text": ""})
+
+
 def _split(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_STATEMENT), 1)
 
@@ -85,19 +119,28 @@ def _freed(statement: Column) -> Column:
     return F.when(encloses, apart).otherwise(F.array(statement))
 
 
+def _flags(pieces: DataFrame) -> DataFrame:
+    """The `_doubtful_pieces` of the files in which one opens a text, with `bytes` for their text.
+
+    A text that is left open ends at a plain piece, so it counts as closed before a gap.
+    """
+    suspects = materialize(pieces.where("opens").select("file").distinct())
+    flags = pieces.withColumn("bytes", F.octet_length("text")).drop("text")
+    flags = join_hot_keys(flags, suspects, ["file"], ["split"], "left_semi")
+    split = Window.partitionBy("file", "split")
+    following = F.lead("place").over(split.orderBy("place"))
+    no_gap = F.coalesce(following, F.max("last").over(split) + 1) == F.col("place") + 1
+    left_open = {name: F.col(name) & no_gap for name in ("opens", "reopens")}
+    return materialize(flags.withColumns(left_open).drop("last"))
+
+
 def _with_spans(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The pieces, and the `span` of each: the last piece up to it that starts outside a text.
 
     Most pieces end outside or inside a text however they start, for one that does not read as the
     rest of a text starts anew. The others keep or flip the state, and the flips can be counted.
     """
-    text, opens, along = F.col("text"), F.col("opens"), through_each_file()
-    read = pieces.withColumns({"closes": text.rlike(_CLOSES), "stays": text.rlike(_STAYS_INSIDE)})
-    opens_next = F.when(F.col("closes"), text.rlike(_CLOSES + _OPENS))
-    reopens = opens_next.otherwise(F.col("stays") | opens)
-    read = materialize(read.withColumn("reopens", reopens))
-
-    flags = read.withColumn("bytes", F.octet_length(text)).drop("text")
+    flags, opens, along = _flags(pieces), F.col("opens"), through_each_file()
     flips = (opens & ~F.col("reopens")).cast("int")
     flags = materialize(with_preceding_sum(flags, "flips", flips, *along))
     settles = F.when(opens == F.col("reopens"), opens.cast("int") + F.col("flips"))
@@ -110,7 +153,7 @@ def _with_spans(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
         (start.isNull() & F.col("closes")).alias("closes"),
         "bytes",
     )
-    return read.select("file", "split", "place", "text"), materialize(spans)
+    return pieces.select("file", "split", "place", "text"), materialize(spans)
 
 
 def _mend(pieces: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Scripts of inserts: exact round trips, and going on after damage."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from random import Random
@@ -12,6 +13,7 @@ from envpromote.model import ROW_TABLES
 from envpromote.plans.scripts import load_script
 from envpromote.sources.fleet import Fleet
 from envpromote.sources.scripts import write_script
+from envpromote.sources.statements import read_statements
 from tests.support import bag, frame
 
 # Made-up fragments that imitate the script's own syntax.
@@ -113,6 +115,42 @@ def test_sound_statements_between_damaged_ones_load(load_lines):
     assert bag(load.quarantine.read(), "row_id") == bag([own] for own in "1 4 5 6 8 10".split())
 
 
+def test_quotes_are_followed_only_through_doubtful_pieces(spark, folder, tmp_path, plans_of_writes):
+    values = [f"({n}, 'plain')" for n in range(1000)] + ["(-1, 'two;\nlines')"]
+    lines = [f"INSERT INTO public.t (id, a) VALUES {own};" for own in values]
+    (tmp_path / "script.sql").write_text("\n".join(lines))
+    assert bag(read_statements(folder / "script.sql"), "text") == bag([line] for line in lines)
+    assert sum(spark.read.parquet(path).count() for path in plans_of_writes) < 50
+    assert sum(plan.count("FileScan text") for plan in plans_of_writes.values()) == 1
+
+
+@pytest.mark.parametrize("split_bytes", [23, 170, 100_000])
+def test_a_plain_insert_ends_an_open_text_in_any_split(folder, tmp_path, configure, split_bytes):
+    # The damage in this script is made up for the test.
+    head = "INSERT INTO public.t (id, a) VALUES "
+    cut, plain, stray = f"{head}(1, 'cut", f"{head}(2, 'plain');", "rest');"
+    mended = [f"{head}(3,'a'';\n;\nb');", f"{head}('c;\nd', 'e;\n');", f"{head}(NULL, '');"]
+    block = "\n".join([f"{cut};", plain, stray, plain, *mended, plain, ""])
+    (tmp_path / "script.sql").write_text(block * 7)
+    configure("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    expected = [cut, stray, *mended, *[plain] * 3] * 7
+    assert bag(read_statements(folder / "script.sql"), "text") == bag([own] for own in expected)
+
+
+def test_an_unfinished_insert_has_no_finished_one_parsed_again(load_lines, plans_of_writes):
+    # The damage in this script is made up for the test.
+    values = ["(1, 'one');", "(2, 'cut", "(3, NULL);", "(3, NULL);"]
+    load = load_lines(f"INSERT INTO public.t (id, a) VALUES {own}" for own in values)
+    assert bag(load.counts) == bag([("t", 3, 1), ("u", 0, 0)])
+    plan = plans_of_writes[load.quarantine.path]
+    assert re.search(r"PartitionFilters: \[[^\]]*finished", plan)
+
+
+def test_an_empty_script_loads_empty_tables(load_lines):
+    load = load_lines([])
+    assert bag(load.counts) == bag([("t", 0, 0), ("u", 0, 0)]) and load.tables["t"].isEmpty()
+
+
 def test_one_script_fills_several_tables(load_lines):
     load = load_lines(
         [
