@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from envpromote.common.frames import literal_rows
+from envpromote.common.frames import distinct_for_join, literal_rows
 from envpromote.common.parallel import together
 from envpromote.common.scratch import materialize
-from envpromote.common.skew import join_hot_keys
+from envpromote.common.skew import is_small, join_hot_keys, partitioned
 from envpromote.errors import PromotionError, RefusedError
+from envpromote.functions.columns import all_of
 from envpromote.model import ENV, FULL_MODE, SCHEMA_MODE
 from envpromote.operators import catalog_changes
 from envpromote.operators.catalog import public_columns
@@ -43,15 +44,21 @@ def promote_catalog(
         fleet = fleet.add_release(catalog)
 
     key = ["target_env", *COLUMN]
-    published = public_columns(fleet.catalog).withColumnRenamed(ENV, "target_env").distinct()
+    published = public_columns(fleet.catalog).withColumnRenamed(ENV, "target_env")
+    published = published.select(*key, "ordinal_position", *ATTRIBUTES)
+    if is_small(requests):
+        # With more requests, leaving the other environments out would cost a shuffle of its own.
+        published = published.join(requests, "target_env", "left_semi")
     snapshots = snapshots.withColumnRenamed(ENV, "source_env")
     due = join_hot_keys(snapshots, requests, ["source_env"], COLUMN, "inner", ["target_env"])
-    compared = [*key, *ATTRIBUTES]
-    if pending := due.select(compared).subtract(published.select(compared)).count():
+    due = due.select(*key, *ATTRIBUTES)
+    equal = all_of(due[name].eqNullSafe(published[name]) for name in due.columns)
+    # A catalog compresses so well that Spark would take a large one for small and broadcast it.
+    if pending := due.join(partitioned(published), equal, "left_anti").distinct().count():
         raise PromotionError(f"{pending} published columns differ from those in {folder.path}")
     changes = promoted.select(*key, "change")
     changes = join_hot_keys(changes, requests, ["target_env"], COLUMN, "inner")
-    report = changes.join(published, key)
+    report = changes.join(partitioned(distinct_for_join(published, key)), key)
     return report.select(*key, "run_id", "change", "ordinal_position", *ATTRIBUTES)
 
 

@@ -2,20 +2,23 @@
 
 import re
 from datetime import datetime
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from envpromote.common import skew
 from envpromote.environment import Table
-from envpromote.errors import ConflictError, RefusedError
+from envpromote.errors import ConflictError, PromotionError, RefusedError
 from envpromote.model import ACTOR_COLUMNS, ROW_TABLES
+from envpromote.operators import catalog_changes
 from envpromote.plans.catalogs import promote_catalog
 from envpromote.plans.fleet import gate_fleet_release, promote_fleet
 from envpromote.plans.sequences import Promotion, promote_in_sequence
 from envpromote.plans.workspace import Workspace
 from envpromote.queries.checks import row_counts
 from envpromote.queries.promotions import DEVELOPMENT_WORKFLOW, release_sequence
+from envpromote.sources.fleet import CATALOG, SCHEMAS
 from tests.support import bag, frame, state_of
 
 DAY = datetime(2025, 1, 1)
@@ -51,6 +54,50 @@ def test_the_whole_catalog_is_promoted_once(released, tmp_path):
     assert set(bag(again, "change")) == {("same",), ("kept",)} and released.latest().release == 1
 
 
+def shuffle_keys(rows):
+    """The columns by which each shuffle in the plan deals out its rows."""
+    plan = re.sub(r"#\d+", "", rows._jdf.queryExecution().executedPlan().toString())
+    return [tuple(keys.split(", ")) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
+
+
+def test_copies_in_the_catalog_cost_no_shuffle_of_their_own(released, monkeypatch):
+    written = Mock(wraps=catalog_changes.materialize)
+    monkeypatch.setattr(catalog_changes, "materialize", written)
+    report = promote_catalog(released, "dev", "prod")
+    assert shuffle_keys(report) == [("target_env", "table_name", "column_name")] * 2
+    assert not any("data_type" in keys for keys in shuffle_keys(*written.call_args.args))
+
+
+def test_a_shared_source_with_copied_conflicting_and_nameless_columns(spark, either_size):
+    columns = [("a", "id", 1, "text")] * 3 + [("b", "id", 5, "text")] * 2
+    columns += [("c", "id", 1, "text"), ("c", "id", 2, None), ("d", "", 1, "text")]
+    columns += [("a", None, 2, "text"), ("b", None, 6, "text")] * 2 + [(None, "id", 1, "text")]
+    catalog = frame(spark, SCHEMAS[CATALOG], [(env, "public", "t", *own) for env, *own in columns])
+    requests = frame(spark, "source_env string, target_env string", ["ab", "ac", "bd"])
+    promoted = catalog_changes.promoted_columns(catalog, requests)
+    assert bag(promoted, "target_env", "column_name", "change", "ordinal_position") == bag(
+        [
+            *[("b", "id", "same", 5), ("b", None, "kept", 6), ("b", None, "added", 7)],
+            *[("c", "id", "same", 1), ("c", "id", "edited", 2), ("c", None, "added", 3)],
+            *[("d", "", "kept", 1), ("d", "id", "added", 2), ("d", None, "added", 3)],
+        ]
+    )
+
+
+def test_a_column_that_is_published_twice_is_reported_once(request, site):
+    site["db_columns"] += [("prod", "public", "own", "id", 1, "text", "NO", None, True)] * 2
+    released = request.getfixturevalue("released")
+    report = promote_catalog(released, "dev", "prod").where("table_name = 'own'")
+    assert bag(report, "column_name", "change") == {("id", "kept"): 1}
+    assert released.latest().catalog.where("table_name = 'own'").count() == 2
+
+
+def test_a_published_catalog_that_differs_from_the_snapshot_is_noticed(released, monkeypatch):
+    monkeypatch.setattr(catalog_changes, "with_tables_replaced", lambda catalog, *_: catalog)
+    with pytest.raises(PromotionError, match="published columns differ"):
+        promote_catalog(released, "dev", "prod")
+
+
 @pytest.mark.parametrize("pair", [("dev", "dev"), ("dev", None), ("", "prod"), ("dev", "typo")])
 def test_a_catalog_promotion_refuses_bad_names(released, pair):
     with pytest.raises(RefusedError):
